@@ -3,10 +3,11 @@
 SITE = "site_id"
 PROBE = "probe_id"
 DATE = "obs_date"
+TARGET_DATE = "target_date"
 HORIZON = "horizon_days"
 SITE_DAY = (SITE, DATE)
 PROBE_DAY = (PROBE, DATE)
-FORECAST_KEY = (SITE, "target_date", HORIZON)
+FORECAST_KEY = (SITE, TARGET_DATE, HORIZON)
 
 # Of two fetches, the one that is greater in these columns is the newer.
 FETCH_ORDER = ("fetched_at", "fetch_id")

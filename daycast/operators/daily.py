@@ -93,7 +93,7 @@ class DailySeries:
         )
 
     def _calendar(self, first: int, last: int) -> WindowSpec:
-        return self.in_order.rangeBetween(first, last)
+        return self.whole.orderBy(F.unix_date(self.date)).rangeBetween(first, last)
 
     def _with_gap_after(self, rows: DataFrame) -> DataFrame:
         days_to_next = F.datediff(F.lead(self.date).over(self.in_order), self.date)

@@ -16,19 +16,36 @@ ROWS_PER_BLOCK = 250_000
 MAX_LISTED_SERIES = 10_000
 
 
-def time_blocks(rows: DataFrame, key: str, time: str, rows_per_block: int = ROWS_PER_BLOCK) -> Column:
-    """A block expression that suits how dense each series of ``rows`` is.
+def time_blocks(rows: DataFrame, key: str, time: str, rows_per_block: int = ROWS_PER_BLOCK) -> Column | None:
+    """A block expression that suits how long and dense each series of ``rows`` is; None if all are short.
 
-    A series is cut into days, or into minutes if one of its days has more than ``rows_per_block`` rows.
-    Where too many series are that dense to name them in the plan, all are cut into minutes. The choice costs
-    one scan of two columns and only affects how work is spread, never a result.
+    A series with more than ``rows_per_block`` rows is cut into days, or into minutes if a single day has that
+    many. Where too many series are long to name them in the plan, all are cut like the densest. The choice
+    costs one scan of two columns and only affects how work is spread, never a result.
     """
     day = F.col(time).cast("date")
-    crowded_days = rows.where(day.isNotNull()).groupBy(key, day).count().where(F.col("count") > rows_per_block)
-    dense = [row[0] for row in crowded_days.select(key).distinct().take(MAX_LISTED_SERIES + 1)]
-    is_dense = F.lit(True) if len(dense) > MAX_LISTED_SERIES else F.col(key).isin(dense)
-    minute = F.when(is_dense, F.hour(time) * 60 + F.minute(time)).otherwise(0)
-    return F.unix_date(day).cast("bigint") * MINUTES_PER_DAY + minute
+    long_series = (
+        rows.where(day.isNotNull())
+        .groupBy(key, day)
+        .count()
+        .groupBy(key)
+        .agg(F.sum("count").alias("length"), (F.max("count") > rows_per_block).alias("dense"))
+        .where(F.col("length") > rows_per_block)
+        .orderBy(F.desc("dense"))
+        .take(MAX_LISTED_SERIES + 1)
+    )
+    if not long_series:
+        return None
+
+    def among(series: list) -> Column:
+        return F.lit(True) if len(series) > MAX_LISTED_SERIES else F.col(key).isin(series)
+
+    midnight = F.unix_date(day).cast("bigint") * MINUTES_PER_DAY
+    return (
+        F.when(among([row[key] for row in long_series if row.dense]), midnight + F.hour(time) * 60 + F.minute(time))
+        .when(among([row[key] for row in long_series]), midnight)
+        .otherwise(0)
+    )
 
 
 def with_previous(

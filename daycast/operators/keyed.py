@@ -1,6 +1,7 @@
-"""Choosing rows per key. Both operators reduce on the map side, so a hot key never fills one task."""
+"""Combining rows and choosing among them. Choices start on the map side, so a hot key never fills one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,3 +22,8 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
     ranked = rows.withColumn("_recency", F.row_number().over(newest_first))
     return ranked.where(F.col("_recency") <= count).drop("_recency")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames with the same column names."""
+    return reduce(DataFrame.unionByName, parts)

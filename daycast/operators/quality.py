@@ -4,10 +4,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.functions.values import names_where
+from daycast.operators.columns import FLOATING_TYPES
 
 
 class QualityError(ValueError):
@@ -46,26 +47,18 @@ def check(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> Dat
     ``unexpected_count`` those that break the rule. ``exists`` rules and rules on an absent column have no
     counts, and succeed only if the column is there.
     """
+    return rows.groupBy(*by).agg(suite_results(rows, rules).alias("results")).select(*by, F.inline("results"))
+
+
+def suite_results(rows: DataFrame, rules: Sequence[Rule]) -> Column:
+    """The rows of ``check`` as one aggregate array, which can also be observed on a write at no extra pass."""
     types = dict(rows.dtypes)
-    counters, results = ["count(*) AS row_count"], []
-    for number, rule in enumerate(rules):
-        counts = ["bigint(NULL)"] * 3
-        if _is_row_rule(rule, types):
-            counters.append(f"count_if({_missing(rule.column, types)}) AS missing_{number}")
-            counters.append(f"count_if({_broken(rule, types)}) AS unexpected_{number}")
-            counts = ["row_count", f"missing_{number}", f"unexpected_{number}"]
-        results.append(
-            f"named_struct('rule_name', '{rule.name}', 'column_name', '{rule.column}',"
-            f" 'min_value', {_number(rule.min_value)}, 'max_value', {_number(rule.max_value)},"
-            f" 'element_count', {counts[0]}, 'missing_count', {counts[1]}, 'unexpected_count', {counts[2]},"
-            f" 'success', coalesce({counts[2]} = 0, {rule.column in types}))"
-        )
-    totals = rows.groupBy(*by).agg(*map(F.expr, counters))
-    report = totals.selectExpr(*by, f"inline(array({', '.join(results)}))")
-    judged = "IF(rule_name = 'not_null', element_count, element_count - missing_count)"
-    return report.selectExpr(
-        *report.columns[:-1], f"try_divide(100D * unexpected_count, {judged}) AS unexpected_percent", "success"
-    )
+    return F.expr(f"array({', '.join(_result(rule, types) for rule in rules)})")
+
+
+def breaks(rows: DataFrame, rule: Rule) -> Column:
+    """Whether a row breaks a ``between`` or ``not_null`` rule; never null."""
+    return F.expr(_broken(rule, dict(rows.dtypes)))
 
 
 def with_failed_columns(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -92,12 +85,31 @@ def require_rows(rows: DataFrame, what: str, at_least: int = 1, at_most: int | N
         raise QualityError(f"{what} has more than {at_most} rows")
 
 
+def _result(rule: Rule, types: dict[str, str]) -> str:
+    checked = missing = unexpected = "bigint(NULL)"
+    if _is_row_rule(rule, types):
+        checked = "count(*)"
+        missing = f"count_if({_missing(rule.column, types)})"
+        unexpected = f"count_if({_broken(rule, types)})"
+    judged = checked if rule.name == "not_null" else f"{checked} - {missing}"
+    return f"""struct(
+        '{rule.name}' AS rule_name,
+        '{rule.column}' AS column_name,
+        {_number(rule.min_value)} AS min_value,
+        {_number(rule.max_value)} AS max_value,
+        {checked} AS element_count,
+        {missing} AS missing_count,
+        {unexpected} AS unexpected_count,
+        try_divide(100D * {unexpected}, {judged}) AS unexpected_percent,
+        coalesce({unexpected} = 0, {rule.column in types}) AS success)"""
+
+
 def _is_row_rule(rule: Rule, types: dict[str, str]) -> bool:
     return rule.name != "exists" and rule.column in types
 
 
 def _missing(column: str, types: dict[str, str]) -> str:
-    nan = f" OR isnan(`{column}`)" if types[column] in ("float", "double") else ""
+    nan = f" OR isnan(`{column}`)" if types[column] in FLOATING_TYPES else ""
     return f"(`{column}` IS NULL{nan})"
 
 

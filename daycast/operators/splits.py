@@ -1,6 +1,7 @@
 """Time-ordered splits into a ``subset`` column of 'train' and 'test'."""
 
 import datetime
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -13,6 +14,8 @@ from daycast.operators.quality import QualityError
 # A fraction, because floor(0.8 * n) in floating point can be off by one.
 TRAIN_SHARE = Fraction(4, 5)
 
+CLASS_COUNTS = ("train_pos", "train_neg", "test_pos", "test_neg")
+
 
 def is_train() -> Column:
     """Whether a row of a split set is a training row."""
@@ -68,5 +71,11 @@ def verify_split(rows: DataFrame, date: str) -> dict:
     return summary.asDict()
 
 
+def class_counts(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the training and test rows with an ``outcome`` of 1 and of 0."""
+    cells = [side & (F.col("outcome") == label) for side in (is_train(), ~is_train()) for label in (1, 0)]
+    return cases.groupBy(*keys).agg(*(F.count_if(cell).alias(name) for name, cell in zip(CLASS_COUNTS, cells)))
+
+
 def _subset(trains: Column) -> Column:
     return F.when(trains, "train").otherwise("test")

@@ -1,16 +1,16 @@
-"""Spark sessions, the shared scratch folder, and ways to compute a DataFrame only once."""
+"""Spark sessions, the shared scratch folder, and helpers for jobs with several outputs."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_STEPS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -18,13 +18,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a join on site and date reuse the partitioning that a window over sites has left behind.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
@@ -38,14 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="daycast-")
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="daycast-"))
+    root = configured or context.getCheckpointDir()
     return f"{root.rstrip('/')}/daycast-{context.applicationId}"
 
 
@@ -60,20 +58,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block. Lineage is kept, so lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
-) -> list[Result]:
-    """Apply ``action`` to every item, letting the Spark jobs of independent items overlap."""
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps so that their Spark jobs overlap, and return their results in order."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

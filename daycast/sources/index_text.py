@@ -5,14 +5,19 @@ Text from '#' to the end of a line is a comment. A *record* is a line that, with
 A value of -1 means "not known yet"; a day is *complete* if none of its 17 index values is below 0.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daycast.domain import DATE, INDEX_VALUES
 from daycast.functions.text import NUMBER, lines, parse_date
-from daycast.sources.inputs import read_input
 
-# The fields of a record, in order, and the types they are read as.
+# The 28 fields of a record, in order, as the index's publisher spells them.
+HEADER = (
+    "YYYY MM DD days days_m BSR dB Kp1 Kp2 Kp3 Kp4 Kp5 Kp6 Kp7 Kp8 ap1 ap2 ap3 ap4 ap5 ap6 ap7 ap8"
+    " Ap SN F10.7obs F10.7adj D"
+).split()
+
+# The same fields as columns, and the types they are read as.
 FIELDS = {
     **dict.fromkeys(("yyyy", "mm", "dd"), "int"),
     **dict.fromkeys(("days", "days_m", "bsr", "db", *INDEX_VALUES, "sn", "f107_obs", "f107_adj", "d"), "double"),
@@ -24,16 +29,17 @@ _FIRST_VALUE = list(FIELDS).index(INDEX_VALUES[0])
 _FILE = ("fetch_id", "site_id", "fetched_at")
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The fetched files of one feed: 'archive' for a site's history, 'nowcast' for its last days."""
-    return read_input(spark, data_dir, "index_files").where(F.col("feed") == feed)
-
+def index_records(files: DataFrame, line_counts: Observation | None = None) -> DataFrame:
+    """One row per record: its file, ``line_no`` from 1, ``obs_date`` and the 28 fields as written.
 
-def index_records(files: DataFrame) -> DataFrame:
-    """One row per record: its file, ``line_no`` from 1, ``obs_date`` and the 28 fields as written."""
+    ``line_counts`` receives the number of ``malformed_lines`` once the rows have been computed.
+    """
+    parsed = files.withColumn("content", _content_lines(F.col("body"))).withColumn("records", _records(F.col("content")))
+    counted = parsed.select(*_FILE, "records", (F.size("content") - F.size("records")).alias("malformed"))
+    if line_counts is not None:
+        counted = counted.observe(line_counts, F.coalesce(F.sum("malformed"), F.lit(0)).alias("malformed_lines"))
     fields = [f"{data_type}(fields[{at}]) AS {name}" for at, (name, data_type) in enumerate(FIELDS.items())]
-    records = files.select(*_FILE, F.inline(_records(_content_lines(F.col("body")))))
-    return records.selectExpr(*_FILE, "line_no", DATE, *fields)
+    return counted.select(*_FILE, F.inline("records")).selectExpr(*_FILE, "line_no", DATE, *fields)
 
 
 def index_days(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from daycast.domain import INDEX_VALUES, PLASMA_VALUES, SOLAR_VALUES, WEATHER_VALUES
+from daycast.operators.columns import without_nan
 
 # Input is split into micro-batches of about this size, so that a long backlog makes steady progress.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -60,28 +61,24 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
     """An input table, with NaN as null in its scalar columns unless ``keep_nan`` is set."""
-    rows = spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
-    return rows if keep_nan else _without_nan(rows, name)
+    rows = spark.read.schema(schema_of(name)).parquet(input_path(data_dir, name))
+    return rows if keep_nan else without_nan(rows)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, with NaN as null in its scalar columns."""
     reader = spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A stream's path must be a folder or a pattern; the pattern also matches a table that is a single file.
-    return _without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name)
+    return without_nan(reader.parquet(input_path(data_dir, f"{{{name}}}")))
 
 
 def schema_of(name: str) -> str:
     """An input table's schema in DDL form."""
     return ", ".join(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
-
-
-def _without_nan(rows: DataFrame, name: str) -> DataFrame:
-    return rows.selectExpr(
-        *(
-            f"nanvl({column}, {data_type}(NULL)) AS {column}" if data_type in ("float", "double") else column
-            for column, data_type in SCHEMAS[name].items()
-        )
-    )

@@ -18,8 +18,7 @@ def archive_hours(archive: DataFrame) -> DataFrame:
     Fetches whose arrays are null or differ in length are skipped, and so are null epochs. For a repeated
     epoch the newest fetch wins, then the last position, whatever its values.
     """
-    sound = archive.where(" AND ".join(f"array_size({name}) = array_size(epochs)" for name in ARRAYS.values()))
-    zipped = sound.select(
+    zipped = _sound(archive).select(
         PROBE, *FETCH_ORDER, F.posexplode(F.arrays_zip("epochs", *ARRAYS.values())).alias("position", "hour")
     )
     hours = zipped.select(
@@ -31,3 +30,12 @@ def archive_hours(archive: DataFrame) -> DataFrame:
     ).where(f"{PROBE} IS NOT NULL AND epoch_at IS NOT NULL")
     newest = newest_per_key(hours, [PROBE, "epoch_at"], [*FETCH_ORDER, "position"])
     return newest.select(PROBE, "epoch_at", *SOLAR_VALUES)
+
+
+def archive_epochs(archive: DataFrame) -> DataFrame:
+    """The probe and ``epoch_at`` of every delivered hour, repeats included. It needs no shuffle."""
+    return _sound(archive).select(PROBE, F.explode("epochs").alias("epoch_at"))
+
+
+def _sound(archive: DataFrame) -> DataFrame:
+    return archive.where(" AND ".join(f"array_size({name}) = array_size(epochs)" for name in ARRAYS.values()))

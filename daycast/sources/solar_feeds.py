@@ -28,10 +28,14 @@ _DOCUMENT = rf"\A\s*+{_json_array_of(_json_array_of(_JSON_STRING))}\s*+\z"
 
 
 def feed_readings(files: DataFrame) -> DataFrame:
-    """One row per reading of both documents of each fetch; the other feed's columns are null."""
-    plasma = headed_rows(files, "plasma_json", PLASMA_VALUES).withColumn("feed", F.lit("plasma"))
-    mag = headed_rows(files, "mag_json", ["bz_gsm"]).withColumn("feed", F.lit("mag"))
-    return plasma.unionByName(mag, allowMissingColumns=True)
+    """One row per reading of both documents of each fetch."""
+    return both_feeds(headed_rows(files, "plasma_json", PLASMA_VALUES), headed_rows(files, "mag_json", ["bz_gsm"]))
+
+
+def both_feeds(plasma: DataFrame, mag: DataFrame) -> DataFrame:
+    """The rows of both feeds, told apart by ``feed``; the other feed's columns are null."""
+    tagged_mag = mag.withColumn("feed", F.lit("mag"))
+    return plasma.withColumn("feed", F.lit("plasma")).unionByName(tagged_mag, allowMissingColumns=True)
 
 
 def headed_rows(files: DataFrame, document: str, columns: Sequence[str]) -> DataFrame:

@@ -7,9 +7,10 @@ The axis runs from ``start_at`` by ``interval_seconds`` up to, not including, ``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.domain import DATE, WEATHER_VALUES
+from daycast.domain import DATE, FETCH_ORDER, SITE_DAY, WEATHER_VALUES
 from daycast.functions.times import SECONDS_PER_DAY, step_count, step_time
 from daycast.functions.values import count_true, nan_to_null
+from daycast.operators.keyed import newest_per_key
 
 _PAYLOAD = ("fetch_id", "site_id", "fetched_at")
 
@@ -36,6 +37,12 @@ def complete_days(payloads: DataFrame) -> DataFrame:
     return steps.where("is_complete").select(*_PAYLOAD, F.col("step_at").cast("date").alias(DATE), *WEATHER_VALUES)
 
 
+def newest_weather(payloads: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Each site's days, or only the given ones, from the newest sound payload that has them complete."""
+    newest = newest_per_key(complete_days(payloads), SITE_DAY, FETCH_ORDER)
+    return newest if days is None else newest.join(days, list(SITE_DAY), "left_semi")
+
+
 def unsound_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload that is not sound, with the first ``reason`` that applies."""
     reason = (

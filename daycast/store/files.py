@@ -1,0 +1,95 @@
+"""Small JSON records on whichever file system Spark writes its data to."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can reach. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._glob(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many names in the folder match a glob pattern."""
+        return len(self._glob(pattern))
+
+    def fingerprint(self) -> str:
+        """A name that changes with the path, size or modification time of anything directly in the folder."""
+        entries = sorted(f"{s.getPath().toString()} {s.getLen()} {s.getModificationTime()}" for s in self._glob("*"))
+        return uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(entries)).hex
+
+    def absolute(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        files, path = self._locate(".")
+        return files.makeQualified(path).toString()
+
+    def read_record(self, name: str) -> dict[str, Any] | None:
+        """The record ``<name>.json``, or None if there is none."""
+        files, path = self._locate(f"{name}.json")
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_record(self, name: str, record: dict[str, Any]) -> None:
+        """Create ``<name>.json`` by a rename, so that readers see all of it or nothing."""
+        files, path = self._locate(f"{name}.json")
+        _, draft = self._locate(f"_{uuid.uuid4().hex}.draft")
+        stream = files.create(draft, False)
+        try:
+            stream.write(bytearray(json.dumps(record, default=str).encode()))
+        finally:
+            stream.close()
+        if files.exists(path) or not files.rename(draft, path):
+            raise FileExistsError(f"{self.path}/{name}.json was written by another job")
+
+    def _glob(self, pattern: str) -> Any:
+        files, path = self._locate(pattern)
+        return files.globStatus(path) or []
+
+    def _locate(self, name: str) -> tuple[Any, Any]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class History:
+    """Records numbered 1, 2, 3, ... of which the last is the current one."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def __len__(self) -> int:
+        return self.folder.count("[0-9]*.json")
+
+    def read(self, number: int | None = None) -> dict[str, Any]:
+        """The record with that number, or the current one."""
+        record = self.folder.read_record(f"{len(self) if number is None else number:08d}")
+        if record is None:
+            raise LookupError(f"{self.folder.path} has no {'entry' if number is None else f'entry {number}'}")
+        return record
+
+    def append(self, record: dict[str, Any], after: int | None = None) -> int:
+        """Add a record and return its number. With ``after``, fail unless that record is still the last."""
+        number = (len(self) if after is None else after) + 1
+        self.folder.write_record(f"{number:08d}", record)
+        return number
+
+
+def new_data_name() -> str:
+    """A name for a data folder that no earlier attempt can have used."""
+    return f"data-{uuid.uuid4().hex}"
