@@ -26,7 +26,6 @@ PROBE_FIELD = Field(PROBE, "bigint", "Probe that measured the solar wind")
 DATE_FIELD = Field(DATE, "date", "UTC day of the observations")
 TARGET_DATE_FIELD = Field(TARGET_DATE, "date", "UTC day that the forecast is for")
 HORIZON_FIELD = Field(HORIZON, "int", "Days from the scored day to the forecast day")
-PROBABILITY_FIELD = Field("probability", "double", "Probability that ap reaches the storm threshold")
 FETCH_FIELDS = (
     Field("fetched_at", "timestamp_ntz", "When the row's source was fetched, in UTC"),
     Field("fetch_id", "bigint", "Fetch that the row came from"),
@@ -113,19 +112,19 @@ SOLAR = TableSpec(
     ),
 )
 
+_FORECAST_KEY_FIELDS = (SITE_FIELD, TARGET_DATE_FIELD, HORIZON_FIELD)
+_VERDICT_FIELDS = (
+    Field("probability", "double", "Probability that ap reaches the storm threshold"),
+    Field("ap_threshold", "int", "Value of ap from which a day counts as a storm"),
+    Field("prediction", "int", "1 if a storm is predicted, otherwise 0"),
+)
+
 PREDICTIONS = TableSpec(
     name="predictions",
     description="The current storm forecast per site, day and horizon",
     keys=FORECAST_KEY,
     event_time=TARGET_DATE,
-    fields=(
-        SITE_FIELD,
-        TARGET_DATE_FIELD,
-        HORIZON_FIELD,
-        PROBABILITY_FIELD,
-        Field("ap_threshold", "int", "Value of ap from which a day counts as a storm"),
-        Field("prediction", "int", "1 if a storm is predicted, otherwise 0"),
-    ),
+    fields=(*_FORECAST_KEY_FIELDS, *_VERDICT_FIELDS),
 )
 
 DELIVERED_FORECASTS = replace(
@@ -133,9 +132,10 @@ DELIVERED_FORECASTS = replace(
     name="delivered_forecasts",
     description="The latest delivered forecast per site, day and horizon",
     fields=(
-        *PREDICTIONS.fields,
+        *_FORECAST_KEY_FIELDS,
         Field("forecast_id", "bigint", "Number of the delivery; within a site, later ones are greater"),
         Field("model_version", "int", "Version of the model that made the forecast"),
+        *_VERDICT_FIELDS,
     ),
     precedence=("forecast_id",),
 )

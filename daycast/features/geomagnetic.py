@@ -37,8 +37,8 @@ def with_index_features(days: DataFrame, series: DailySeries = SITE_SERIES) -> D
     summarised = days.select(
         "*", row_mean(KP_SLOTS).cast("float").alias("kp_mean"), F.greatest(*KP_SLOTS).alias("kp_max")
     )
-    in_order = series.in_order
-    return summarised.select("*", *(F.lag(*lag).over(in_order).alias(name) for name, lag in (KP_LAGS | AP_LAGS).items()))
+    in_order, lags = series.in_order, KP_LAGS | AP_LAGS
+    return summarised.select("*", *(F.lag(*lag).over(in_order).alias(name) for name, lag in lags.items()))
 
 
 def with_labels(days: DataFrame) -> DataFrame:

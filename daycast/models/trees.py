@@ -46,13 +46,14 @@ class Trees:
 
     def route(self, bins: np.ndarray, level: int) -> np.ndarray:
         """For each tree and row, the node it reaches on that level, counted from the left."""
+        # Taking 1 from both sides of a test wraps the missing bin round to the last, which sends it right.
+        shift = self.missing_right.astype(np.uint8)[:, :, None]
+        limit = self.last_left_bin[:, :, None] - shift
         position = np.zeros((len(self.feature), bins.shape[1]), np.uint8)
         for width in (2**above for above in range(level)):
             turns_right = np.zeros(position.shape, bool)
             for at, node in enumerate(range(width - 1, 2 * width - 1)):
-                tested = bins[self.feature[:, node]]
-                missing_right = (tested == MISSING_BIN) & self.missing_right[:, node, None]
-                turns_right |= (position == at) & ((tested > self.last_left_bin[:, node, None]) | missing_right)
+                turns_right |= (position == at) & (bins[self.feature[:, node]] - shift[:, node] > limit[:, node])
             position += position + turns_right
         return position
 

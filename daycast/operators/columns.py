@@ -1,8 +1,9 @@
-"""Operations on many columns at once, chosen by their type or name."""
+"""Adding and converting columns."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 FLOATING_TYPES = ("float", "double")
 
@@ -24,6 +25,15 @@ def narrow_to_float(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that must be computed only once per row.
+
+    Spark pushes a filter below a projection by pasting in the expression, once for each mention. It cannot do
+    that with the output of a generator, so the value is passed through one.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def all_present(columns: Iterable[str]) -> str:
     """The SQL condition that none of the columns is null."""
     return " AND ".join(f"`{name}` IS NOT NULL" for name in columns)

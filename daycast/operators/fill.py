@@ -76,7 +76,8 @@ def with_previous(
         f"previous_{name}": F.coalesce(_last_before(name, block_keys, order), f"previous_{name}")
         for name in columns
     }
-    joined = blocked.join(carried_in, block_keys, "left").withColumns(previous)
+    # The summary leaves its window partitioned by series. The join must not adopt that for the rows as well.
+    joined = blocked.join(carried_in.repartition(*block_keys), block_keys, "left").withColumns(previous)
     return joined.select(*rows.columns, *previous)
 
 

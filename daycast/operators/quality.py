@@ -53,7 +53,19 @@ def check(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> Dat
 def suite_results(rows: DataFrame, rules: Sequence[Rule]) -> Column:
     """The rows of ``check`` as one aggregate array, which can also be observed on a write at no extra pass."""
     types = dict(rows.dtypes)
-    return F.expr(f"array({', '.join(_result(rule, types) for rule in rules)})")
+    return F.expr(
+        f"""transform(array({", ".join(_counted(rule, types) for rule in rules)}), rule -> struct(
+            rule.rule_name,
+            rule.column_name,
+            rule.min_value,
+            rule.max_value,
+            nvl2(rule.missing_count, count(*), NULL) AS element_count,
+            rule.missing_count,
+            rule.unexpected_count,
+            try_divide(100D * rule.unexpected_count, count(*) - IF(rule.rule_name = 'not_null', 0, rule.missing_count))
+                AS unexpected_percent,
+            coalesce(rule.unexpected_count = 0, rule.has_column) AS success))"""
+    )
 
 
 def breaks(rows: DataFrame, rule: Rule) -> Column:
@@ -61,11 +73,13 @@ def breaks(rows: DataFrame, rule: Rule) -> Column:
     return F.expr(_broken(rule, dict(rows.dtypes)))
 
 
-def with_failed_columns(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``failed_columns``: the columns of the rules that a row breaks, in the suite's order."""
+def split_by_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no rule, and the others with the ``failed_columns`` of their rules, in suite order."""
     types = dict(rows.dtypes)
-    broken = [(rule.column, F.expr(_broken(rule, types))) for rule in rules if _is_row_rule(rule, types)]
-    return rows.withColumn("failed_columns", names_where(broken).cast("array<string>"))
+    broken = [(rule.column, _broken(rule, types)) for rule in rules if _is_row_rule(rule, types)]
+    fails = F.expr(" OR ".join(["false", *(condition for _, condition in broken)]))
+    failed_columns = names_where((name, F.expr(condition)) for name, condition in broken).cast("array<string>")
+    return rows.where(~fails), rows.where(fails).withColumn("failed_columns", failed_columns)
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
@@ -85,23 +99,15 @@ def require_rows(rows: DataFrame, what: str, at_least: int = 1, at_most: int | N
         raise QualityError(f"{what} has more than {at_most} rows")
 
 
-def _result(rule: Rule, types: dict[str, str]) -> str:
-    checked = missing = unexpected = "bigint(NULL)"
+def _counted(rule: Rule, types: dict[str, str]) -> str:
+    missing = unexpected = "bigint(NULL)"
     if _is_row_rule(rule, types):
-        checked = "count(*)"
-        missing = f"count_if({_missing(rule.column, types)})"
-        unexpected = f"count_if({_broken(rule, types)})"
-    judged = checked if rule.name == "not_null" else f"{checked} - {missing}"
-    return f"""struct(
-        '{rule.name}' AS rule_name,
-        '{rule.column}' AS column_name,
-        {_number(rule.min_value)} AS min_value,
-        {_number(rule.max_value)} AS max_value,
-        {checked} AS element_count,
-        {missing} AS missing_count,
-        {unexpected} AS unexpected_count,
-        try_divide(100D * {unexpected}, {judged}) AS unexpected_percent,
-        coalesce({unexpected} = 0, {rule.column in types}) AS success)"""
+        missing, unexpected = f"count_if({_missing(rule.column, types)})", f"count_if({_broken(rule, types)})"
+    return (
+        f"struct('{rule.name}' AS rule_name, '{rule.column}' AS column_name, {rule.column in types} AS has_column,"
+        f" {_number(rule.min_value)} AS min_value, {_number(rule.max_value)} AS max_value,"
+        f" {missing} AS missing_count, {unexpected} AS unexpected_count)"
+    )
 
 
 def _is_row_rule(rule: Rule, types: dict[str, str]) -> bool:

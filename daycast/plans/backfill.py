@@ -18,6 +18,7 @@ from daycast.domain import (
 from daycast.features.solar import PROBE_SERIES, drop_report, is_complete, solar_features
 from daycast.functions.times import day_before
 from daycast.functions.values import names_where
+from daycast.operators.columns import narrow_to_float
 from daycast.operators.keyed import union_all
 from daycast.plans.fetched_files import export_records
 from daycast.plans.solar_wind import solar_archive_hourly
@@ -121,12 +122,13 @@ def table_version_compare(spark: SparkSession, data_dir: str, store_dir: str | N
     if not first.exists():
         first.upsert(work.input(GEOMAGNETIC.name))
     # Rows of version 1 have no fetch, which makes them older than any row of the archive.
-    both = first.read().unionByName(index_text.index_days(work.index_feed("archive")), allowMissingColumns=True)
-    second.upsert(both, newest_by=FETCH_ORDER)
+    archive = narrow_to_float(index_text.index_records(work.index_feed("archive")))
+    second.upsert(first.read().unionByName(archive, allowMissingColumns=True), newest_by=[*FETCH_ORDER, "line_no"])
 
     values = F.struct(*INDEX_VALUES)
     before = work.store.read(GEOMAGNETIC.name, version=1).select(*SITE_DAY, values.alias("before"))
     after = work.store.read(GEOMAGNETIC.name).select(*SITE_DAY, values.alias("after"))
+    was_storm, is_storm = (F.col(name)["ap"] >= AP_THRESHOLD for name in ("before", "after"))
     return (
         after.join(before, list(SITE_DAY), "left")
         .groupBy(SITE)
@@ -134,7 +136,7 @@ def table_version_compare(spark: SparkSession, data_dir: str, store_dir: str | N
             F.count("before").alias("rows_v1"),
             F.count("*").alias("rows_v2"),
             F.count_if(F.col("before") != F.col("after")).alias("changed_rows"),
-            F.count_if((F.col("before.ap") >= AP_THRESHOLD) != (F.col("after.ap") >= AP_THRESHOLD)).alias("label_flips"),
+            F.count_if(was_storm != is_storm).alias("label_flips"),
         )
     )
 

@@ -18,7 +18,7 @@ INDEX_BACKFILL = f"SELECT * FROM {sql.upserted(sql.STORED_INDEX, sql.ARCHIVE_DAY
 
 INDEX_CSV_BACKFILL = f"""
     SELECT site_id, obs_date, {sql.INDEX}
-    FROM {sql.newest(sql.complete(sql.CSV_LINES), "site_id, obs_date", "fetched_at DESC, fetch_id DESC, line_no DESC")}"""
+    FROM {sql.newest(sql.complete(sql.CSV_LINES), "site_id, obs_date", f"{sql.NEWEST_FETCH}, line_no DESC")}"""
 
 WEATHER_BACKFILL = f"""
     SELECT * FROM {sql.upserted(sql.STORED_WEATHER, _weather_since_first("geomagnetic_daily"), sql.WEATHER)}"""
@@ -44,7 +44,8 @@ UPSERT_CHANGE_REPORT = f"""
 
 TABLE_VERSION_COMPARE = f"""
     SELECT site_id, count(v1.site_id) AS rows_v1, count(*) AS rows_v2,
-           count(v1.site_id) FILTER ({sql.each("v1.{0} IS DISTINCT FROM v2.{0}", INDEX_VALUES, " OR ")}) AS changed_rows,
+           count(v1.site_id) FILTER ({sql.each("v1.{0} IS DISTINCT FROM v2.{0}", INDEX_VALUES, " OR ")})
+               AS changed_rows,
            count(*) FILTER ((v1.ap >= 15) <> (v2.ap >= 15)) AS label_flips
     FROM ({INDEX_BACKFILL}) v2 LEFT JOIN {sql.STORED_INDEX} v1 USING (site_id, obs_date)
     GROUP BY ALL"""

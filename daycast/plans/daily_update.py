@@ -12,8 +12,9 @@ from daycast.features.scoring_window import run_dates
 from daycast.operators.fill import time_blocks, with_previous
 from daycast.operators.keyed import last_rows, newest_per_key
 from daycast.session import materialize, run_together
-from daycast.sources.index_text import recent_complete_days, unusable_files
+from daycast.sources.index_text import parse_files, recent_complete_days, recent_days, unusable_files
 from daycast.sources.weather import newest_weather
+from daycast.store import FeatureStore
 from daycast.store.tables import Field, Table, TableSpec
 from daycast.workspace import Workspace
 
@@ -103,12 +104,17 @@ def newest_nowcasts(work: Workspace) -> DataFrame:
 
 
 def load_newest_nowcasts(work: Workspace) -> DataFrame:
-    """Upsert and return the complete recent days of each site's newest nowcast; report sites without any."""
-    files, table = newest_nowcasts(work), work.table(GEOMAGNETIC)
+    """Load each site's newest nowcast into the geomagnetic table, and return the upserted days."""
+    return load_nowcasts(newest_nowcasts(work), work.table(GEOMAGNETIC), work.store)
+
+
+def load_nowcasts(files: DataFrame, table: Table, store: FeatureStore) -> DataFrame:
+    """Upsert and return the files' complete recent days, and report the files that have none."""
+    parsed = materialize(parse_files(files))
     loaded, _ = run_together(
-        work.spark,
-        lambda: table.upsert(recent_complete_days(files)),
-        lambda: work.store.report("unusable_nowcasts", unusable_files(files)),
+        store.spark,
+        lambda: table.upsert(recent_days(parsed)),
+        lambda: store.report(f"{table.spec.name}_unusable_files", unusable_files(parsed)),
     )
     return loaded
 

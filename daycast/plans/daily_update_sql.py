@@ -11,7 +11,8 @@ DAILY_FEATURE_UPDATE = f"""
 DAILY_UPDATE_CATCH_UP = f"""
     WITH states AS (
         SELECT fetch_id, obs_date, [{sql.INDEX}] AS written,
-               lag([{sql.INDEX}]) OVER (PARTITION BY site_id, obs_date ORDER BY fetched_at NULLS FIRST, fetch_id) AS found
+               lag([{sql.INDEX}]) OVER (PARTITION BY site_id, obs_date ORDER BY fetched_at NULLS FIRST, fetch_id)
+                   AS found
         FROM (FROM {sql.NOWCAST_DAYS} UNION ALL BY NAME FROM {sql.STORED_INDEX}))
     SELECT fetch_id, site_id, max(obs_date) AS latest_date,
            (count(written) FILTER (found IS NULL))::INT AS inserted,

@@ -32,7 +32,7 @@ _SOLAR_RANGE = """
     SELECT 'between', '{0[0]}', count(*), count(*) FILTER ({0[0]} NOT BETWEEN '{0[1]}'::FLOAT AND '{0[2]}'::FLOAT)
     FROM features"""
 
-_BROKEN = ", ".join(f"CASE WHEN {name} NOT BETWEEN 0 AND {high} THEN '{name}' END" for name, high in _INDEX_BOUNDS.items())
+_BROKEN = sql.each("CASE WHEN {0[0]} NOT BETWEEN 0 AND {0[1]} THEN '{0[0]}' END", _INDEX_BOUNDS.items())
 
 INDEX_QUALITY_REPORT = _range_report(sql.STORED_INDEX, _INDEX_BOUNDS)
 

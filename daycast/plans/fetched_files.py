@@ -32,7 +32,7 @@ def nowcast_complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every index file for emptiness, malformed lines and a usable recent day."""
-    return index_text.audit(read_input(spark, data_dir, "index_files"))
+    return index_text.audit(index_text.parse_files(read_input(spark, data_dir, "index_files")))
 
 
 def csv_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from daycast.plans import shared_sql as sql
 _NUMBERS = ("days", "days_m", "bsr", "db", *INDEX_VALUES, "sn", "f107_obs", "f107_adj", "d")
 
 INDEX_TEXT_TO_CSV = f"""
-    SELECT fetch_id, site_id, line_no, year(obs_date)::INT AS yyyy, month(obs_date)::INT AS mm, day(obs_date)::INT AS dd,
+    SELECT fetch_id, site_id, line_no,
+           year(obs_date)::INT AS yyyy, month(obs_date)::INT AS mm, day(obs_date)::INT AS dd,
            {", ".join(f"fields[{at}]::DOUBLE AS {name}" for at, name in enumerate(_NUMBERS, 4))}
     FROM {sql.INDEX_LINES} WHERE feed = 'archive' AND obs_date IS NOT NULL"""
 

@@ -56,8 +56,8 @@ CLASS_REPORT = f"""
     SELECT horizon_days, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
     FROM classes GROUP BY horizon_days
     UNION ALL
-    SELECT horizon_days, 'weighted avg', sum("precision" * support) / sum(support), sum(recall * support) / sum(support),
-           sum(f1 * support) / sum(support), sum(support)::BIGINT
+    SELECT horizon_days, 'weighted avg', sum("precision" * support) / sum(support),
+           sum(recall * support) / sum(support), sum(f1 * support) / sum(support), sum(support)::BIGINT
     FROM classes GROUP BY horizon_days
     UNION ALL
     SELECT horizon_days, 'accuracy', NULL, NULL, sum(tp) / sum(support), sum(support)::BIGINT
@@ -94,7 +94,8 @@ CHAMPION_SELECTION = f"""
           FROM {_ranked("shared", "horizon_days, model_version")} GROUP BY horizon_days, model_version)"""
 
 SITE_HINDCAST_METRICS = f"""
-    WITH monthly AS (SELECT *, date_trunc('month', target_date)::DATE AS month_start FROM {_CASES} WHERE horizon_days = 1)
+    WITH monthly AS (
+        SELECT *, date_trunc('month', target_date)::DATE AS month_start FROM {_CASES} WHERE horizon_days = 1)
     SELECT site_id, month_start, tp + fp + fn + tn AS case_count, tp + fn AS positives, {_ACCURACY}, {_RATIOS}, roc_auc
     FROM (SELECT site_id, month_start, {sql.CONFUSION}, {_AUC}
           FROM {_ranked("monthly", "site_id, month_start")} GROUP BY site_id, month_start)"""

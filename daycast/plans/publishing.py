@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.catalog import DELIVERED_FORECASTS
-from daycast.domain import DATE, FORECAST_KEY, HORIZON, KP_SLOTS, SITE, SITE_DAY, TARGET_DATE
+from daycast.domain import DATE, HORIZON, KP_SLOTS, SITE, SITE_DAY, TARGET_DATE
 from daycast.features.forecasts import latest_run, with_prediction
 from daycast.functions.display import heat_intensity, one_decimal, risk_category
 from daycast.functions.times import midnight_millis
@@ -29,7 +29,8 @@ def context_export(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """
     work = Workspace(spark, data_dir, store_dir)
     documents = publish_context(work.store, _newest_context(work))
-    return documents.select(SITE, F.inline("context")).selectExpr(SITE, "date AS date_text", "geomagnetic.*", "weather.*")
+    entries = documents.select(SITE, F.inline("context"))
+    return entries.selectExpr(SITE, "date AS date_text", "geomagnetic.*", "weather.*")
 
 
 def prediction_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def prediction_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
     work = Workspace(spark, data_dir, store_dir)
     table = work.store.table(DELIVERED_FORECASTS)
     table.upsert(with_prediction(work.input("forecast_log")))
-    return table.read().select(*FORECAST_KEY, "forecast_id", "model_version", "probability", "ap_threshold", "prediction")
+    return table.read()
 
 
 def dashboard_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:

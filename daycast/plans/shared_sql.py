@@ -8,6 +8,10 @@ from collections.abc import Iterable
 
 from daycast.domain import HORIZONS, INDEX_VALUES, KP_SLOTS, PLASMA_VALUES, SOLAR_VALUES, WEATHER_VALUES
 
+NEWEST_FETCH = "fetched_at DESC, fetch_id DESC"
+NUMBER = "-?[0-9]+([.][0-9]+)?"
+LAGS = (1, 2, 3)
+
 
 def each(template: str, items: Iterable[object], separator: str = ", ") -> str:
     """The template once per item, which stands in for ``{0}``."""
@@ -31,7 +35,7 @@ def real_date(year: str, month: str, day: str) -> str:
              THEN TRY_CAST({year} || '-' || ltrim({month}, '0') || '-' || ltrim({day}, '0') AS DATE) END"""
 
 
-def newest(rows: str, keys: str, order: str = "fetched_at DESC, fetch_id DESC") -> str:
+def newest(rows: str, keys: str, order: str = NEWEST_FETCH) -> str:
     """The first row of each key in the given order."""
     return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1)"
 
@@ -63,7 +67,7 @@ def calendar(days: str, keys: str) -> str:
 
 def solar_features(days: str, keys: str = "probe_id") -> str:
     """The 19 solar features on a gapless calendar."""
-    lags = ", ".join(f"(lag({c}, {k}) OVER w)::FLOAT AS {c}_lag{k}" for c in ("vsw", "bz", "pressure") for k in (1, 2, 3))
+    lags = ", ".join(f"(lag({c}, {k}) OVER w)::FLOAT AS {c}_lag{k}" for c in ("vsw", "bz", "pressure") for k in LAGS)
     return f"""(
         WITH solar_days AS MATERIALIZED {days}
         SELECT {keys}, obs_date, {each("d.{0}::FLOAT AS {0}", SOLAR_VALUES)}, {lags},
@@ -86,7 +90,7 @@ def complete(rows: str) -> str:
 
 def index_features(days: str) -> str:
     """Geomagnetic days with the Kp summaries, all lags, leads and labels, and their position in the series."""
-    lags = ", ".join(f"lag({c}, {k}) OVER w AS {c}_lag_{k}" for c in ("kp_mean", "kp_max", "ap") for k in (1, 2, 3))
+    lags = ", ".join(f"lag({c}, {k}) OVER w AS {c}_lag_{k}" for c in ("kp_mean", "kp_max", "ap") for k in LAGS)
     return f"""(
         SELECT *, {lags},
                {each("lead(ap, {0}) OVER w AS ap_lead_{0}, (lead(ap, {0}) OVER w >= 15)::INT AS y_{0}", HORIZONS)},
@@ -95,13 +99,12 @@ def index_features(days: str) -> str:
         WINDOW w AS (PARTITION BY site_id ORDER BY obs_date))"""
 
 
-NUMBER = "-?[0-9]+([.][0-9]+)?"
 KP = each("{0}", KP_SLOTS)
 SLOTS = each("{0}", INDEX_VALUES[:-1])
 INDEX = each("{0}", INDEX_VALUES)
 WEATHER = each("{0}", WEATHER_VALUES)
-KP_FEATURES = f"kp_mean, kp_max, {each('kp_mean_lag_{0}', (1, 2, 3))}, {each('kp_max_lag_{0}', (1, 2, 3))}"
-AP_LAGS = each("ap_lag_{0}", (1, 2, 3))
+KP_FEATURES = f"kp_mean, kp_max, {each('kp_mean_lag_{0}', LAGS)}, {each('kp_max_lag_{0}', LAGS)}"
+AP_LAGS = each("ap_lag_{0}", LAGS)
 LABELS = each("y_{0}", HORIZONS)
 PRESSURE = "1.6726e-6 * density::DOUBLE * vsw::DOUBLE * vsw::DOUBLE"
 CATEGORY = """
@@ -196,7 +199,7 @@ _MEASURED = "CASE WHEN NOT list_contains([999.9, 999.99, 9999, 99.99, 'NaN'::DOU
 ARCHIVE_HOURS = filled(
     f"""(
     SELECT probe_id, epoch_at, {each(_MEASURED, SOLAR_VALUES)}
-    FROM {newest(_ARCHIVE_POSITIONS, "probe_id, epoch_at", "fetched_at DESC, fetch_id DESC, place DESC")}
+    FROM {newest(_ARCHIVE_POSITIONS, "probe_id, epoch_at", f"{NEWEST_FETCH}, place DESC")}
     WHERE epoch_at IS NOT NULL)""",
     "probe_id",
     "epoch_at",

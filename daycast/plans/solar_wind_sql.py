@@ -24,7 +24,9 @@ def _means(clean: str, keys: str) -> str:
 
 _LIVE_PAIRS = _paired(sql.PLASMA, sql.MAG, "probe_id", "reading_id DESC")
 _FETCH = "fetch_id, probe_id, fetched_at"
-_FETCHED_PAIRS = _paired("(FROM fetched WHERE feed = 'plasma')", "(FROM fetched WHERE feed = 'mag')", _FETCH, "row_no DESC")
+_FETCHED_PAIRS = _paired(
+    "(FROM fetched WHERE feed = 'plasma')", "(FROM fetched WHERE feed = 'mag')", _FETCH, "row_no DESC"
+)
 
 SOLAR_ARCHIVE_HOURLY = f"SELECT * FROM {sql.ARCHIVE_HOURS}"
 

@@ -50,13 +50,12 @@ class Recipe:
 
     def labelled_rows(self, store: FeatureStore, tables: Tables) -> DataFrame:
         """One row per site and day with the features and the label of every horizon."""
-        view = self.view.get_or_create(store)
-        labelled = with_labels(with_index_features(view.base(tables)))
+        labelled = with_labels(with_index_features(self.view.get_or_create(store).read(tables)))
         if self.open_future == "zero":
             labelled = labelled.fillna(0, list(LABELS.values()))
         if self.open_future == "drop_tail":
             labelled = with_future_flag(labelled).where("has_all_futures")
-        return view.attach(labelled, tables).select(*SITE_DAY, *self.features, *LABELS.values())
+        return labelled.select(*SITE_DAY, *self.features, *LABELS.values())
 
 
 def per_horizon(rows: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.domain import AP_SLOTS, DATE, INDEX_VALUES, KP_SLOTS
-from daycast.functions.text import lines, parse_date, parse_float
+from daycast.functions.text import NUMBER, lines, parse_date, parse_float
+from daycast.operators.columns import with_costly_column
 
 # Header names of the date and of the 17 index values, which are stored under the same names in lower case.
 REQUIRED_NAMES = ("YYYY", "MM", "DD", *(name.capitalize() for name in KP_SLOTS), *AP_SLOTS, "Ap")
 
-_VALUE_COLUMNS = [f"line.numbers[{at}] AS {name}" for at, name in enumerate(INDEX_VALUES)]
+_DATE_CELLS = 3
+_ALL_NUMBERS = rf"\A{NUMBER}(?:,{NUMBER}){{{len(REQUIRED_NAMES) - 1}}}\z"
 
 
 def header_check(files: DataFrame) -> DataFrame:
@@ -29,12 +31,12 @@ def header_check(files: DataFrame) -> DataFrame:
 
 def complete_lines(files: DataFrame) -> DataFrame:
     """One row per line that has a real date and all 17 values, from the files whose header is accepted."""
-    complete = F.filter(
-        _parsed_lines(), lambda line: line[DATE].isNotNull() & F.forall(line["numbers"], F.isnotnull)
-    )
-    file_columns = ("fetch_id", "site_id", "fetched_at")
-    exploded = _with_header(files).select(*file_columns, F.posexplode(complete).alias("position", "line"))
-    return exploded.selectExpr(*file_columns, "position", f"line.{DATE}", *_VALUE_COLUMNS)
+    origin = ("fetch_id", "site_id", "fetched_at")
+    split = _with_header(files).select(*origin, F.posexplode(_required_cells()).alias("position", "cells"))
+    numeric = split.where(F.array_join("cells", ",").rlike(_ALL_NUMBERS))
+    values = [f"float(double(cells[{at}])) AS {name}" for at, name in enumerate(INDEX_VALUES, _DATE_CELLS)]
+    dated = with_costly_column(numeric, DATE, _date(F.col("cells"))).where(F.col(DATE).isNotNull())
+    return dated.selectExpr(*origin, "position", DATE, *values)
 
 
 def look_up_day(files: DataFrame, day: Column) -> DataFrame:
@@ -42,19 +44,16 @@ def look_up_day(files: DataFrame, day: Column) -> DataFrame:
 
     ``status`` is 'found', or tells why not: 'no_file', 'missing_columns' or 'no_data'.
     """
-    matches = F.filter(_parsed_lines(), lambda line: line[DATE] == day)
+    last_match = F.try_element_at(F.filter(_required_cells(), lambda cells: _date(cells) == day), F.lit(-1))
     status = (
         F.when(F.col("body").isNull(), "no_file")
         .when(F.size("absent") > 0, "missing_columns")
-        .when(F.col("line").isNull(), "no_data")
+        .when(F.col("cells").isNull(), "no_data")
         .otherwise("found")
     )
-    return (
-        _with_header(files)
-        .withColumns({DATE: day, "line": F.try_element_at(matches, F.lit(-1))})
-        .withColumn("status", status)
-        .selectExpr("fetch_id", "site_id", DATE, "status", *_VALUE_COLUMNS)
-    )
+    values = [parse_float(F.col("cells")[at]).alias(name) for at, name in enumerate(INDEX_VALUES, _DATE_CELLS)]
+    found = _with_header(files).withColumn("cells", last_match)
+    return found.select("fetch_id", "site_id", day.alias(DATE), status.alias("status"), *values)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -68,15 +67,15 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_lines() -> Column:
-    """The date and the 17 ``numbers`` of every line below an accepted header; null below any other."""
+def _required_cells() -> Column:
+    """The cells of the required columns, in their order, for every line below an accepted header; else null."""
 
-    def required_cells(cells: Column) -> Column:
+    def pick(cells: Column) -> Column:
         return F.transform("positions", lambda position: F.trim(F.get(cells, position)))
 
-    def parse(cells: Column) -> Column:
-        numbers = F.transform(F.slice(cells, 4, len(INDEX_VALUES)), parse_float)
-        return F.struct(parse_date(cells[0], cells[1], cells[2]).alias(DATE), numbers.alias("numbers"))
+    split = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.split(line, ","))
+    return F.when(F.size("absent") == 0, F.transform(split, pick))
+
 
-    cells = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.split(line, ","))
-    return F.when(F.size("absent") == 0, F.transform(F.transform(cells, required_cells), parse))
+def _date(cells: Column) -> Column:
+    return parse_date(cells[0], cells[1], cells[2])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daycast.domain import DATE, INDEX_VALUES
 from daycast.functions.text import NUMBER, lines, parse_date
+from daycast.operators.columns import with_costly_column
 
 # The 28 fields of a record, in order, as the index's publisher spells them.
 HEADER = (
@@ -24,7 +25,7 @@ FIELDS = {
 }
 RECENT_DAYS = 7
 
-_RECORD = rf"\A[ \t]*+{NUMBER}(?:[ \t]++{NUMBER}){{{len(FIELDS) - 1}}}[ \t]*+\z"
+_RECORD = rf"\A{NUMBER}(?: ++{NUMBER}){{{len(FIELDS) - 1}}}\z"
 _FIRST_VALUE = list(FIELDS).index(INDEX_VALUES[0])
 _FILE = ("fetch_id", "site_id", "fetched_at")
 
@@ -34,96 +35,85 @@ def index_records(files: DataFrame, line_counts: Observation | None = None) -> D
 
     ``line_counts`` receives the number of ``malformed_lines`` once the rows have been computed.
     """
-    parsed = files.withColumn("content", _content_lines(F.col("body"))).withColumn("records", _records(F.col("content")))
-    counted = parsed.select(*_FILE, "records", (F.size("content") - F.size("records")).alias("malformed"))
+    numbered = files.select(*_FILE, F.posexplode(_bare_lines(F.col("body"))).alias("at", "text"))
+    split = with_costly_column(numbered, "fields", F.when(F.col("text").rlike(_RECORD), _fields(F.col("text"))))
+    dated = with_costly_column(split, DATE, _date(F.col("fields")))
     if line_counts is not None:
-        counted = counted.observe(line_counts, F.coalesce(F.sum("malformed"), F.lit(0)).alias("malformed_lines"))
+        dated = dated.observe(line_counts, F.expr(f"count_if(text <> '' AND {DATE} IS NULL) AS malformed_lines"))
     fields = [f"{data_type}(fields[{at}]) AS {name}" for at, (name, data_type) in enumerate(FIELDS.items())]
-    return counted.select(*_FILE, F.inline("records")).selectExpr(*_FILE, "line_no", DATE, *fields)
+    return dated.where(F.col(DATE).isNotNull()).selectExpr(*_FILE, "at + 1 AS line_no", DATE, *fields)
 
 
-def index_days(files: DataFrame) -> DataFrame:
-    """One row per file and date with the 17 index values; for a repeated date the last line wins."""
-    return _day_rows(_with_days(files), F.col("days"))
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per file with its line counts, its date range and its ``recent_days``.
 
-
-def recent_complete_days(files: DataFrame) -> DataFrame:
-    """The complete days among each file's seven latest dates.
-
-    The seven are chosen first, so an incomplete day is not made up for by an older one.
+    Those are the complete days among its seven latest dates; for a repeated date the last line counts. The seven
+    are chosen first, so an incomplete day is not made up for by an older one.
     """
-    return _day_rows(_with_days(files), _recent_complete(F.col("days")))
-
-
-def audit(files: DataFrame) -> DataFrame:
-    """One row per file: line counts, date range, and a ``status`` of 'empty', 'no_complete_day' or 'ok'."""
-    counted = _with_days(files).select(
-        "fetch_id",
-        "site_id",
-        "feed",
+    last_of_each_date = f"filter(records, (record, at) -> NOT record.{DATE} <=> get(records, at - 1).{DATE})"
+    summary = F.struct(
         F.size("records").alias("record_lines"),
         (F.size("content") - F.size("records")).alias("malformed_lines"),
         F.size("days").alias("distinct_dates"),
         F.array_min(f"days.{DATE}").alias("first_date"),
         F.array_max(f"days.{DATE}").alias("last_date"),
-        F.size(_recent_complete(F.col("days"))).alias("complete_recent_days"),
+        _recent_complete(F.col("days")).alias("recent_days"),
     )
-    status = (
-        F.when(F.col("record_lines") == 0, "empty")
-        .when(F.col("complete_recent_days") == 0, "no_complete_day")
-        .otherwise("ok")
+    unpacked = (
+        files.withColumn("content", F.array_remove(_bare_lines(F.coalesce("body", F.lit(""))), ""))
+        .withColumn("records", F.sort_array(_records(F.col("content")), asc=False))
+        .withColumn("days", F.expr(last_of_each_date))
     )
-    return counted.withColumn("status", status)
+    return with_costly_column(unpacked, "summary", summary).select(*_FILE, "feed", "summary.*")
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The audit rows of the files that give no complete recent day."""
-    return audit(files).where(F.col("complete_recent_days") == 0)
+def recent_days(parsed: DataFrame) -> DataFrame:
+    """The ``recent_days`` of parsed files as one row per file and date, with the 17 index values."""
+    values = [f"values[{at}] AS {name}" for at, name in enumerate(INDEX_VALUES)]
+    return parsed.select(*_FILE, F.inline("recent_days")).selectExpr(*_FILE, DATE, *values)
 
 
-def _content_lines(body: Column) -> Column:
-    """The numbered lines that hold more than blanks and a comment."""
-    numbered = F.transform(
-        lines(F.coalesce(body, F.lit(""))),
-        lambda line, at: F.struct((at + 1).alias("line_no"), F.substring_index(line, "#", 1).alias("text")),
-    )
-    return F.filter(numbered, lambda line: line["text"].rlike(r"[^ \t]"))
+def recent_complete_days(files: DataFrame) -> DataFrame:
+    """One row per file and complete day among its seven latest dates."""
+    return recent_days(parse_files(files))
 
 
-def _records(content: Column) -> Column:
-    def split(line: Column) -> Column:
-        fields = F.regexp_extract_all(line["text"], F.lit(r"[^ \t]++"), 0)
-        return F.struct(line["line_no"].alias("line_no"), fields.alias("fields"))
+def audit(parsed: DataFrame) -> DataFrame:
+    """The counts and dates of parsed files, with a ``status`` of 'empty', 'no_complete_day' or 'ok'."""
+    complete = F.size("recent_days")
+    status = F.when(F.col("record_lines") == 0, "empty").when(complete == 0, "no_complete_day").otherwise("ok")
+    return parsed.withColumns({"complete_recent_days": complete, "status": status}).drop("fetched_at", "recent_days")
 
-    def dated(line: Column) -> Column:
-        fields = line["fields"]
-        day = parse_date(fields[0], fields[1], fields[2])
-        return F.struct(day.alias(DATE), line["line_no"].alias("line_no"), fields.alias("fields"))
 
-    well_formed = F.filter(content, lambda line: line["text"].rlike(_RECORD))
-    return F.filter(F.transform(F.transform(well_formed, split), dated), lambda line: line[DATE].isNotNull())
+def unusable_files(parsed: DataFrame) -> DataFrame:
+    """The audit rows of the parsed files that give no complete recent day."""
+    return audit(parsed).where(F.col("status") != "ok")
 
 
-def _with_days(files: DataFrame) -> DataFrame:
-    """Add ``content``, ``records`` and ``days``: the last record of each date, latest date first."""
-    return (
-        files.withColumn("content", _content_lines(F.col("body")))
-        .withColumn("records", F.sort_array(_records(F.col("content")), asc=False))
-        .withColumn(
-            "days", F.expr(f"filter(records, (record, at) -> NOT record.{DATE} <=> get(records, at - 1).{DATE})")
-        )
-    )
+def _bare_lines(body: Column) -> Column:
+    """All lines without their comments and outer blanks, and with tabs as blanks."""
+    spaced = F.replace(body, F.lit("\t"), F.lit(" "))
+    return F.transform(lines(spaced), lambda line: F.trim(F.substring_index(line, "#", 1)))
 
 
-def _recent_complete(days: Column) -> Column:
-    def is_complete(day: Column) -> Column:
-        values = F.slice(day["fields"], _FIRST_VALUE + 1, len(INDEX_VALUES)).cast("array<double>")
-        return F.array_min(values) >= 0
+def _fields(text: Column) -> Column:
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _date(fields: Column) -> Column:
+    return parse_date(fields[0], fields[1], fields[2])
 
-    return F.filter(F.slice(days, 1, RECENT_DAYS), is_complete)
 
+def _records(content: Column) -> Column:
+    split = F.transform(F.filter(content, lambda text: text.rlike(_RECORD)), _fields)
+    dated = F.transform(split, lambda fields, at: F.struct(_date(fields).alias(DATE), at, fields.alias("fields")))
+    return F.filter(dated, lambda record: record[DATE].isNotNull())
+
+
+def _recent_complete(days: Column) -> Column:
+    def with_values(day: Column) -> Column:
+        values = F.slice(day["fields"], _FIRST_VALUE + 1, len(INDEX_VALUES)).cast("array<double>").cast("array<float>")
+        return F.struct(day[DATE].alias(DATE), values.alias("values"))
 
-def _day_rows(files: DataFrame, days: Column) -> DataFrame:
-    values = [f"float(double(fields[{at}])) AS {name}" for at, name in enumerate(INDEX_VALUES, _FIRST_VALUE)]
-    oldest_first = F.reverse(days)
-    return files.select(*_FILE, F.inline(oldest_first)).selectExpr(*_FILE, DATE, *values)
+    recent = F.transform(F.slice(days, 1, RECENT_DAYS), with_values)
+    return F.filter(recent, lambda day: F.array_min(day["values"]) >= 0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daycast.domain import PLASMA_VALUES, PROBE
 from daycast.functions.text import parse_float, parse_time
+from daycast.operators.columns import with_costly_column
 from daycast.operators.keyed import newest_per_key
 
 READING_KEY = (PROBE, "time_tag")
@@ -54,12 +55,9 @@ def headed_rows(files: DataFrame, document: str, columns: Sequence[str]) -> Data
         .where(F.col("row_no") > 0)
     )
     time, *values = (F.get("cells", F.col("positions")[at]) for at in range(len(names)))
-    return rows.select(
-        *_FETCH,
-        "row_no",
-        parse_time(time).alias("time_tag"),
-        *(parse_float(value).alias(name) for name, value in zip(columns, values)),
-    ).where(F.col("time_tag").isNotNull())
+    timed = with_costly_column(rows, "time_tag", parse_time(time)).where(F.col("time_tag").isNotNull())
+    numbers = (parse_float(value).alias(name) for name, value in zip(columns, values))
+    return timed.select(*_FETCH, "row_no", "time_tag", *numbers)
 
 
 def current_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:

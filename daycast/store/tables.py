@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from daycast.operators.columns import without_nan
 from daycast.operators.keyed import newest_per_key, union_all
-from daycast.operators.quality import QualityError, Rule, require_columns, suite_results, with_failed_columns
+from daycast.operators.quality import QualityError, Rule, require_columns, split_by_rules, suite_results
 from daycast.store.files import Folder, History, new_data_name
 
 log = logging.getLogger(__name__)
@@ -107,9 +107,8 @@ class Table:
         if order := newest_by or self.spec.precedence:
             rows = newest_per_key(rows, self.spec.keys, order)
         if on_failure == "quarantine":
-            judged = with_failed_columns(rows, self.spec.rules)
-            self.quarantine.upsert(judged.where("size(failed_columns) > 0"))
-            rows = judged.where("size(failed_columns) = 0")
+            rows, held_back = split_by_rules(rows, self.spec.rules)
+            self.quarantine.upsert(held_back)
 
         batch, results = self._write(rows, self.spec.rules)
         if failed := [result["column_name"] for result in results if not result["success"]]:
@@ -124,8 +123,11 @@ class Table:
         return self._read_batch(batch)
 
     def read(self, commit: int | None = None) -> DataFrame:
-        """One row per key, as of now or as of an earlier commit."""
-        return self._overlay(self.history.read(commit)["batches"]).to(self.spec.schema)
+        """One row per key, as of now or as of an earlier commit. Before its first commit a table is empty."""
+        batches = self.history.read(commit)["batches"] if commit else self._current()[1]
+        if not batches:
+            return self.folder.spark.createDataFrame([], self.spec.schema)
+        return self._overlay(batches).to(self.spec.schema)
 
     def compact(self) -> None:
         """Rewrite the table as a single batch of its own."""

@@ -9,8 +9,7 @@ from daycast.catalog import GEOMAGNETIC, SOLAR, WEATHER, newest_fetch_wins
 from daycast.domain import DATE, PROBE, PROBE_DAY, SOLAR_VALUES
 from daycast.features.solar import LOOK_BACK_DAYS, complete_solar_features
 from daycast.functions.times import days_around
-from daycast.session import run_together
-from daycast.sources.index_text import recent_complete_days, unusable_files
+from daycast.plans.daily_update import load_nowcasts
 from daycast.sources.inputs import input_path, stream_input
 from daycast.sources.weather import complete_days
 from daycast.store.tables import Table, TableSpec
@@ -30,15 +29,8 @@ def stream_nowcast_upsert(spark: SparkSession, data_dir: str, store_dir: str | N
     """Keep a copy of the geomagnetic table current as nowcast files arrive, and report the unusable ones."""
     work = Workspace(spark, data_dir, store_dir)
     table = _streamed_copy(work, GEOMAGNETIC)
-
-    def load(files: DataFrame) -> None:
-        run_together(
-            spark,
-            lambda: table.upsert(recent_complete_days(files)),
-            lambda: work.store.report("unusable_streamed_nowcasts", unusable_files(files)),
-        )
-
-    drain(work, table.spec.name, stream_input(spark, data_dir, "index_files").where("feed = 'nowcast'"), load)
+    nowcasts = stream_input(spark, data_dir, "index_files").where("feed = 'nowcast'")
+    drain(work, table.spec.name, nowcasts, lambda files: load_nowcasts(files, table, work.store))
     return _with_source(table)
 
 

@@ -1,0 +1,24 @@
+"""Every job whose result SQL can state returns exactly that, on sample, awkward and empty tables."""
+
+import pytest
+
+from daycast.jobs import JOBS
+from daycast.operators.quality import QualityError
+from tests.comparing import assert_same_rows, reference_sql, run_sql
+
+CASES = [(tables, name) for tables in ("awkward", "empty", "sample") for name in JOBS if reference_sql(name)]
+CASES.remove(("empty", "latest_feature_row"))
+
+
+@pytest.mark.parametrize("name", ["latest_feature_row", "daily_inference_solar"])
+def test_jobs_on_the_newest_row_refuse_an_empty_view(spark, empty_dir, name):
+    with pytest.raises(QualityError, match="Feature view"):
+        JOBS[name](spark, empty_dir)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_matches_its_sql(spark, request, tables, name):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    expected = run_sql(reference_sql(name), data_dir)
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
