@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from daycast.jobs import JOBS
-from daycast.models.boosting import BoostSettings
+from daycast.models.settings import BoostSettings
 from daycast.session import build_session
 from daycast.sources.downloads import DOWNLOADED_TABLES, import_downloads
 

@@ -1,8 +1,8 @@
-"""Gradient-boosted tree classifiers: training across the cluster, scoring, and a registry.
+"""Gradient-boosted tree classifiers: training across the cluster or per series, and scoring.
 
 Spark ML's ``GBTClassifier`` rejects missing inputs and passes over the data once per level, tree and model,
 which makes 6,000 passes for five horizons. The trainer here learns where missing values belong, and all
-horizons share 150 passes.
+horizons share 75 passes.
 """
 
 import sys

@@ -1,4 +1,4 @@
-"""Second-order gradient boosting of the logistic loss, expressed in sums over rows.
+"""Second-order gradient boosting of the logistic loss, decided from sums over rows.
 
 Splits and leaves follow Friedman (2001) and Chen and Guestrin (2016). They need nothing from the data but sums
 of gradients and hessians, so the rows can stay wherever they are.
@@ -8,71 +8,24 @@ each on its own sample of rows and features. Their leaves are then fitted one tr
 what the earlier ones have left over. Waves of one tree are the textbook algorithm.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
-import pyarrow as pa
 
-from daycast.models.trees import MISSING_BIN, BoostedTrees, Trees, sigmoid, to_bins, to_matrix
+from daycast.models.settings import BoostSettings
+from daycast.models.shards import Shard
+from daycast.models.trees import MISSING_BIN, BoostedTrees, Trees
+from daycast.models.waves import Wave
 
-ROW_HASH = "_row_hash"
-
-# Gradients and leaves are multiples of these steps. Their sums are then exact, so a model does not depend on
-# how its rows were partitioned or ordered, and a model has few enough distinct scores to count them.
-GRADIENT_STEP = 2.0**-16
+# Leaves are multiples of this step, so a score is the same in whichever order its trees are added up.
 LEAF_STEP = 2.0**-14
 
 MIN_GAIN = 1e-6
 
-
-@dataclass(frozen=True)
-class BoostSettings:
-    """How a model is grown.
-
-    ``min_child_weight`` is the least hessian sum of a leaf. ``l2`` shrinks leaves that rest on few rows: storm
-    labels are noisy, and on a few thousand rows a light penalty costs up to 0.03 of held-out AUC.
-    """
-
-    trees: int = 300
-    depth: int = 4
-    learning_rate: float = 0.05
-    row_sample: float = 0.8
-    feature_sample: float = 0.8
-    seed: int = 42
-    l2: float = 100.0
-    min_child_weight: float = 1.0
-    bins: int = 32
-    trees_per_wave: int = 10
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.depth <= 8 and 2 <= self.bins <= 255 and self.trees >= 1 and self.l2 > 0):
-            raise ValueError("Boosting needs a depth of 1 to 8, 2 to 255 bins, at least one tree and a positive l2")
-
-
-class Shard(NamedTuple):
-    """A few thousand training rows. ``labels`` and ``log_odds`` have one row per model; unknown labels are NaN."""
-
-    bins: np.ndarray
-    hashes: np.ndarray
-    labels: np.ndarray
-    log_odds: np.ndarray
-
-    @classmethod
-    def of(
-        cls, rows: pa.RecordBatch | pa.Table, features: Sequence[str], labels: Sequence[str], cuts: Sequence[np.ndarray]
-    ) -> "Shard":
-        """Rows with a ``ROW_HASH`` column, before any tree. Weighting balances the classes, so odds start even."""
-        known = to_matrix(rows, labels)
-        hashes = rows[ROW_HASH].to_numpy().astype(np.uint32)
-        return cls(to_bins(to_matrix(rows, features), cuts), hashes, known, np.zeros_like(known))
-
-    def after(self, trees: Trees) -> "Shard":
-        """The same rows once the trees of a wave have been added to their models."""
-        models, rows = self.log_odds.shape
-        return self._replace(log_odds=self.log_odds + trees.contributions(self.bins).reshape(models, -1, rows).sum(1))
+# The split options of this many nodes fit a processor cache.
+NODES_PER_SEARCH = 48
 
 
 class TrainingRows(Protocol):
@@ -85,81 +38,34 @@ class TrainingRows(Protocol):
         """Replace every shard by ``shard.after(trees)``."""
 
 
-@dataclass(frozen=True)
-class Wave:
-    """The trees being grown: one per ``multiplier`` for the first model, then as many for the next, and so on."""
-
-    trees: Trees
-    multipliers: np.ndarray
-    positive_weights: np.ndarray
-    feature_count: int
-    settings: BoostSettings
-
-    def histograms(self, level: int, tree: np.ndarray, position: np.ndarray, shards: Iterable[Shard]) -> np.ndarray:
-        """Sums of ``derivatives`` by feature, node and bin, for the given nodes of one level."""
-        model, sample = np.divmod(tree, len(self.multipliers))
-        width = self.settings.bins + 1
-        sums = np.zeros((self.feature_count, len(tree) * width), complex)
-        for shard in shards:
-            in_node = self.trees.route(shard.bins, level)[tree] == position.astype(np.uint8)[:, None]
-            members, rows = np.flatnonzero(in_node & self.sampled(shard)[sample]), len(shard.hashes)
-            node = members // rows
-            row, first_bin = members - node * rows, node * width
-            derivatives = self.derivatives(shard).take((model * rows).take(node) + row)
-            for histogram, bins in zip(sums, shard.bins.T.take(row, axis=0).T):
-                np.add.at(histogram, first_bin + bins, derivatives)
-        return sums.reshape(self.feature_count, len(tree), width)
-
-    def leaf_overlaps(self, shards: Iterable[Shard]) -> np.ndarray:
-        """Sums of ``derivatives`` over each tree's sample, by its leaf and the leaf of each tree up to it."""
-        size, leaves = len(self.multipliers), self.trees.leaf.shape[1]
-        models = len(self.positive_weights)
-        sums = np.zeros((size, size, models * leaves * leaves), complex)
-        for shard in shards:
-            leaf = self.trees.route(shard.bins, self.trees.depth).reshape(models, size, -1)
-            derivatives = self.derivatives(shard)
-            for at, sampled in enumerate(self.sampled(shard)):
-                own = (np.arange(models)[:, None] * leaves + leaf[:, at]) * leaves
-                in_sample = (derivatives * sampled).ravel()
-                for earlier in range(at + 1):
-                    np.add.at(sums[at, earlier], (own + leaf[:, earlier]).ravel(), in_sample)
-        return sums.reshape(size, size, models, leaves, leaves)
-
-    def derivatives(self, shard: Shard) -> np.ndarray:
-        """Gradient + i * hessian per model and row; as one complex number, both are summed in one sweep."""
-        probability, positive = sigmoid(shard.log_odds), shard.labels == 1
-        weight = np.where(positive, self.positive_weights[:, None], shard.labels == 0) / GRADIENT_STEP
-        gradient, hessian = weight * (probability - positive), weight * probability * (1 - probability)
-        return (np.rint(gradient) + 1j * np.rint(hessian)) * GRADIENT_STEP
-
-    def sampled(self, shard: Shard) -> np.ndarray:
-        """Which rows each tree of a model learns from. It depends on a row's hash alone, not on its place."""
-        return self.multipliers[:, None] * shard.hashes <= int(self.settings.row_sample * (2**32 - 1))
+class _Splits(NamedTuple):
+    """The best split of each of some nodes."""
+
+    gain: np.ndarray
+    candidate: np.ndarray
+    last_left_bin: np.ndarray
+    missing_right: np.ndarray
+    right_is_lighter: np.ndarray
 
 
 def boost(
     rows: TrainingRows, features: Sequence[str], cuts: Sequence[np.ndarray], models: int, settings: BoostSettings
 ) -> list[BoostedTrees]:
-    """Fit one model per label row, with positives weighted ``negatives / max(positives, 1)``."""
+    """Fit one model per line of labels, with positives weighted ``negatives / max(positives, 1)``."""
     negatives, positives = rows.total(partial(_class_sizes, models))
     positive_weights = negatives / np.maximum(positives, 1)
     random = np.random.default_rng(settings.seed)
-    multipliers = random.integers(2**32, size=settings.trees, dtype=np.uint32) | 1
-    shuffled = random.random((settings.trees, len(features))).argsort(axis=1)
-    candidates = np.sort(shuffled[:, : max(1, int(settings.feature_sample * len(features)))], axis=1)
-
-    fitted = [Trees.unsplit(settings.trees, settings.depth) for _ in range(models)]
+    grown = []
     for start in range(0, settings.trees, settings.trees_per_wave):
-        span = slice(start, start + settings.trees_per_wave)
-        trees = Trees.unsplit(models * len(multipliers[span]), settings.depth)
-        wave = Wave(trees, multipliers[span], positive_weights, len(features), settings)
-        _grow(wave, rows, np.tile(candidates[span], (models, 1)))
-        _fit_leaves(wave, rows.total(wave.leaf_overlaps))
-        rows.advance(trees)
-        for name, array in vars(trees).items():
-            for model, part in zip(fitted, np.split(array, models)):
-                getattr(model, name)[span] = part
-    return [BoostedTrees(tuple(features), cuts, trees) for trees in fitted]
+        if grown:
+            rows.advance(grown[-1])
+        size = min(settings.trees_per_wave, settings.trees - start)
+        wave = Wave.draw(random, size, len(features), positive_weights, settings)
+        _grow(wave, rows, settings)
+        _fit_leaves(wave, rows.total(wave.leaf_sums), settings)
+        grown.append(wave.trees)
+    by_model = zip(*(trees.divide(models) for trees in grown))
+    return [BoostedTrees(tuple(features), cuts, Trees.chain(parts)) for parts in by_model]
 
 
 def _class_sizes(models: int, shards: Iterable[Shard]) -> np.ndarray:
@@ -167,70 +73,60 @@ def _class_sizes(models: int, shards: Iterable[Shard]) -> np.ndarray:
     return sum(sizes, np.zeros((2, models)))
 
 
-class _Nodes(NamedTuple):
-    """Nodes of one level, at most one per tree. ``sums`` has the axes bin, derivative, node and candidate."""
-
-    tree: np.ndarray
-    position: np.ndarray
-    sums: np.ndarray
-
-
-def _grow(wave: Wave, rows: TrainingRows, candidates: np.ndarray) -> None:
+def _grow(wave: Wave, rows: TrainingRows, settings: BoostSettings) -> None:
     """Split level by level. Only the lighter child of a split is summed; its sibling is the parent's remainder."""
-
-    def summed(level: int, wanted: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[_Nodes]:
-        totals = rows.total(partial(wave.histograms, level, *map(np.concatenate, zip(*wanted))))
-        for tree, position in wanted:
-            own, totals = totals[candidates[tree], np.arange(len(tree))[:, None]], totals[:, len(tree) :]
-            by_bin = own.view(float).reshape(*own.shape, 2).transpose(2, 3, 0, 1)
-            yield _Nodes(tree, position, by_bin.astype(np.float32, order="C"))
-
-    roots = np.arange(len(candidates))
-    groups = list(summed(0, [(roots, np.zeros_like(roots))]))
-    for level in range(wave.trees.depth):
-        parents = [split for nodes in groups if len((split := _split(wave, level, nodes, candidates)).tree)]
-        if level + 1 == wave.trees.depth or not parents:
+    trees, histograms = wave.trees, rows.total(wave.root_histograms).astype(np.float32)
+    tree, position = np.arange(len(histograms)), np.zeros(len(histograms), int)
+    for level in range(trees.depth):
+        batches = (histograms[start : start + NODES_PER_SEARCH] for start in range(0, len(tree), NODES_PER_SEARCH))
+        splits = _Splits(*map(np.concatenate, zip(*(_best_splits(batch, settings) for batch in batches))))
+        gains = splits.gain > MIN_GAIN
+        tree, position, splits = tree[gains], position[gains], _Splits(*(column[gains] for column in splits))
+
+        node = (tree, 2**level - 1 + position)
+        trees.feature[node], trees.gain[node] = wave.candidates[tree % wave.size, splits.candidate], splits.gain
+        trees.last_left_bin[node], trees.missing_right[node] = splits.last_left_bin, splits.missing_right
+        if level + 1 == trees.depth or not gains.any():
             return
-        lighter = list(summed(level + 1, [(parent.tree, parent.position) for parent in parents]))
-        groups = lighter + [
-            _Nodes(child.tree, child.position ^ 1, parent.sums - child.sums) for parent, child in zip(parents, lighter)
-        ]
-
 
-def _split(wave: Wave, level: int, nodes: _Nodes, candidates: np.ndarray) -> _Nodes:
-    """Give each node its best split, if one gains anything; return those with the position of their lighter child."""
+        lighter_position = 2 * position + splits.right_is_lighter
+        lighter = rows.total(partial(wave.node_histograms, level + 1, tree, lighter_position)).astype(np.float32)
+        histograms = np.concatenate([lighter, histograms[gains] - lighter])
+        tree, position = np.tile(tree, 2), np.concatenate([lighter_position, lighter_position ^ 1])
+
+
+def _best_splits(histograms: np.ndarray, settings: BoostSettings) -> _Splits:
+    """Try every candidate and bin of every node, with missing values on the left and on the right."""
+    nodes, candidates, bins, _ = histograms.shape
+    # What goes left, by the side of missing values, last left bin, gradient or hessian, node and candidate.
+    left = np.empty((2, bins, 2, nodes, candidates), np.float32)
+    left[0] = histograms.transpose(2, 3, 0, 1)
+    for last in range(1, bins):
+        left[0, last] += left[0, last - 1]
+    np.subtract(left[0], left[0, MISSING_BIN], out=left[1])
+    whole, left = left[0, -1:], left.reshape(2 * bins, 2, nodes, candidates)
+    right = whole - left
 
     def score(side: np.ndarray) -> np.ndarray:
-        return np.square(side[:, 0]) / (side[:, 1] + wave.settings.l2)
-
-    # Option 2b puts the bins up to b on the left. Option 2b + 1 does so too, but sends missing values right.
-    left = np.zeros((2 * len(nodes.sums), *nodes.sums.shape[1:]), np.float32)
-    left[0] = nodes.sums[MISSING_BIN]
-    for last in range(1, len(nodes.sums)):
-        np.add(left[2 * last - 2 : 2 * last], nodes.sums[last], out=left[2 * last : 2 * last + 2])
-    whole = left[-2:-1]
-    right = whole - left
+        return np.square(side[:, 0]) / (side[:, 1] + settings.l2)
+
     scores = score(left) + score(right)
-    scores *= np.minimum(left[:, 1], right[:, 1]) >= wave.settings.min_child_weight
+    scores *= np.minimum(left[:, 1], right[:, 1]) >= settings.min_child_weight
     gains = scores.max(axis=0) - score(whole)[0]
 
-    node = np.flatnonzero(gains.max(axis=1) > MIN_GAIN)
-    candidate = gains[node].argmax(axis=1)
+    node, candidate = np.arange(nodes), gains.argmax(axis=1)
     option = scores[:, node, candidate].argmax(axis=0)
-    trees, tree, position = wave.trees, nodes.tree[node], nodes.position[node]
-    at = (tree, 2**level - 1 + position)
-    trees.feature[at], trees.gain[at] = candidates[tree, candidate], gains[node, candidate]
-    trees.last_left_bin[at], trees.missing_right[at] = np.divmod(option, 2)
+    missing_right, last_left_bin = np.divmod(option, bins)
     right_is_lighter = right[option, 1, node, candidate] < left[option, 1, node, candidate]
-    return _Nodes(tree, 2 * position + right_is_lighter, nodes.sums.take(node, axis=2))
+    return _Splits(gains[node, candidate], candidate, last_left_bin, missing_right, right_is_lighter)
 
 
-def _fit_leaves(wave: Wave, overlaps: np.ndarray) -> None:
+def _fit_leaves(wave: Wave, sums: np.ndarray, settings: BoostSettings) -> None:
     """One Newton step per leaf, after moving its gradient by what the wave's earlier trees add to its rows."""
-    size, _, models, leaves, _ = overlaps.shape
-    values = wave.trees.leaf.reshape(models, size, leaves)
-    for at in range(size):
-        own = overlaps[at, at].sum(axis=2)
-        moved = np.einsum("emlk,mek->ml", overlaps[at, :at].imag, values[:, :at])
-        step = -wave.settings.learning_rate * (own.real + moved) / (own.imag + wave.settings.l2)
-        values[:, at] = np.rint(step / LEAF_STEP) * LEAF_STEP
+    values = wave.trees.leaf.reshape(wave.models, wave.size, -1)
+    for tree in range(wave.size):
+        tables, sums = sums[: tree + 2], sums[tree + 2 :]
+        gradient, hessian = tables[0].sum(axis=2), tables[-1].sum(axis=2)
+        moved = np.einsum("emlk,mek->ml", tables[1:-1], values[:, :tree])
+        step = -settings.learning_rate * (gradient + moved) / (hessian + settings.l2)
+        values[:, tree] = np.rint(step / LEAF_STEP) * LEAF_STEP

@@ -1,31 +1,33 @@
-"""Fitting boosted trees with Spark: one set of models on all rows, or one set per series."""
+"""Fitting one set of models on all rows of a DataFrame, however many there are."""
 
 import math
-import operator
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from daycast.models.boosting import ROW_HASH, BoostSettings, Shard, boost
-from daycast.models.trees import BoostedTrees, Trees, chunks, to_matrix
-from daycast.operators.daily import DailySeries
+from daycast.models.boosting import boost
+from daycast.models.settings import BoostSettings
+from daycast.models.shards import ROW_HASH, Shard, as_binary_row, from_binary_rows, make_shards
+from daycast.models.trees import BoostedTrees, Trees
 from daycast.operators.ranks import quantile_cuts
-from daycast.session import shared_folder
+from daycast.session import materialize
 
 # Below this many labels a task is not worth starting; above this many rows it is too large to retry cheaply.
 MIN_LABELS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
-# No task, and not the Spark driver either, adds up more than about this many partial sums.
+MAX_ROWS_PER_TASK = 1_000_000
+# Partial sums are added up in rounds, so that no process gets more than about this many.
 SUMS_PER_REDUCER = 32
-WAVES_PER_CHECKPOINT = 8
+WAVES_PER_CHECKPOINT = 5
+
+_SHARD = StructType([StructField(name, BinaryType()) for name in Shard._fields])
+_SUMS = StructType([StructField("sums", BinaryType())])
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def fit_models(
@@ -34,72 +36,51 @@ def fit_models(
     """Fit one classifier per label column, all in the same passes over ``rows``.
 
     Null features are learnt from, and a row with a null label is left out of that label's model only. ``keys``
-    identify a row for sampling. The rows stay on the executors, as one byte per feature; only histograms, whose
-    size does not depend on the data, are collected. ``rows`` is read three times, so it should be a stored table.
+    identify a row for sampling. The rows stay on the executors; only histograms, whose size does not depend on
+    the data, are collected. ``rows`` is read three times, so it should be a stored table.
     """
     bounds = quantile_cuts(rows, features, settings.bins).collect()
     cuts = [np.sort(np.array([value for name, value in bounds if name == wanted], np.float32)) for wanted in features]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shards = [pickle.dumps(tuple(Shard.of(chunk, features, labels, cuts))) for chunk in chunks(batch)]
-            yield pa.record_batch({"shard": pa.array(shards, pa.binary())})
+    def to_shards(batches: Batches) -> Batches:
+        return _packed(shard for batch in batches for shard in make_shards(batch, features, labels, cuts))
 
-    spread = rows.select(*features, *labels, _row_hash(keys)).repartition(_task_count(rows, len(labels)), ROW_HASH)
-    shards = spread.mapInArrow(pack, "shard binary").rdd.map(lambda row: Shard(*pickle.loads(row.shard)))
-    with closing(_ClusterRows(shards, rows)) as training_rows:
+    tasks = _task_count(rows, len(labels))
+    spread = rows.select(*features, *labels, F.xxhash64(*keys).alias(ROW_HASH)).repartition(tasks, ROW_HASH)
+    with closing(_ClusterRows(spread.mapInArrow(to_shards, _SHARD), tasks)) as training_rows:
         return boost(training_rows, features, cuts, len(labels), settings)
 
 
-def fit_models_per_series(
-    rows: DataFrame, series: DailySeries, features: Sequence[str], labels: Sequence[str], settings: BoostSettings
-) -> DataFrame:
-    """Fit every daily series its own classifiers on its rows with ``subset`` 'train', and score its other rows.
-
-    Gives one row per series and ``label`` that has training rows of both classes, with the ``model`` and an array
-    of ``test_cases``. The calendar bounds a series, so each is one group, and the series train side by side.
-    """
-    fitted = StructType.fromDDL(
-        f"label string, model {BoostedTrees.SCHEMA}, test_cases array<struct<probability: double, outcome: int>>"
-    )
-    schema = StructType([*rows.select(*series.keys).schema.toNullable(), *fitted])
-    arrow_schema, key_names = to_arrow_schema(schema), series.keys
-
-    def fit(key: tuple[pa.Scalar, ...], days: pa.Table) -> pa.Table:
-        identity = {name: value.as_py() for name, value in zip(key_names, key)}
-        results = _fit_series(days, features, labels, settings)
-        return pa.Table.from_pylist([identity | result for result in results], arrow_schema)
-
-    columns = rows.select(*series.keys, "subset", *features, *labels, _row_hash([*series.keys, series.date]))
-    # The work per byte is far above Spark's guess, so it must not merge partitions for being small.
-    spark = rows.sparkSession
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return columns.repartition(tasks, *series.keys).groupBy(*series.keys).applyInArrow(fit, schema)
-
-
 class _ClusterRows:
     """Shards cached on the executors. A lost one is rebuilt from the last checkpoint in the shared folder."""
 
-    def __init__(self, shards: RDD, source: DataFrame):
-        shared_folder(source.sparkSession)
-        self._cached = [shards.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._reduce_depth = max(1, math.ceil(math.log(max(shards.getNumPartitions(), 1), SUMS_PER_REDUCER)))
+    def __init__(self, shards: DataFrame, tasks: int):
+        self._cached = [materialize(shards).cache()]
+        self._tasks = tasks
         self._waves = 0
 
     def total(self, measure: Callable[[Iterable[Shard]], np.ndarray]) -> np.ndarray:
-        current = self._cached[-1]
-        if current.getNumPartitions() == 0:
-            return measure([])
-        result = current.mapPartitions(lambda shards: [measure(shards)]).treeReduce(operator.add, self._reduce_depth)
+        def measure_task(batches: Batches) -> Batches:
+            yield as_binary_row(sums=measure(_unpacked(batches)))
+
+        partial_sums, count = self._cached[-1].mapInArrow(measure_task, _SUMS), self._tasks
+        while count > SUMS_PER_REDUCER:
+            count = math.ceil(count / SUMS_PER_REDUCER)
+            partial_sums = partial_sums.repartition(count).mapInArrow(_reduce_task, _SUMS)
+        result = _add_up(partial_sums.toArrow().to_batches())
+        # That pass has cached the newest shards, so those they were made from can go.
         self._release(keep=1)
-        return result
+        return measure([]) if result is None else result
 
     def advance(self, trees: Trees) -> None:
-        advanced = self._cached[-1].map(lambda shard: shard.after(trees)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(advanced)
+        def add_trees(batches: Batches) -> Batches:
+            return _packed(shard.after(trees) for shard in _unpacked(batches))
+
+        advanced = self._cached[-1].mapInArrow(add_trees, _SHARD)
         self._waves += 1
         if self._waves % WAVES_PER_CHECKPOINT == 0:
-            advanced.checkpoint()
+            advanced = materialize(advanced)
+        self._cached.append(advanced.cache())
 
     def close(self) -> None:
         self._release(keep=0)
@@ -109,54 +90,27 @@ class _ClusterRows:
             self._cached.pop(0).unpersist()
 
 
-class _SeriesRows:
-    """The shards of one series, inside the task that holds it."""
-
-    def __init__(self, shards: list[Shard]):
-        self._shards = shards
-
-    def total(self, measure: Callable[[Iterable[Shard]], np.ndarray]) -> np.ndarray:
-        return measure(self._shards)
-
-    def advance(self, trees: Trees) -> None:
-        self._shards = [shard.after(trees) for shard in self._shards]
-
-
-def _fit_series(days: pa.Table, features: Sequence[str], labels: Sequence[str], settings: BoostSettings) -> list[dict]:
-    trains = days["subset"].to_numpy() == "train"
-    train, test = days.filter(trains), days.filter(~trains)
-    learnable = [name for name in labels if {0, 1} <= set(train[name].to_pylist())]
-    if not learnable:
-        return []
-    cuts = [_quantile_cuts(values, settings.bins) for values in to_matrix(train, features)]
-    shards = [Shard.of(chunk, features, learnable, cuts) for chunk in chunks(train)]
-    models = boost(_SeriesRows(shards), features, cuts, len(learnable), settings)
-    return [
-        {"label": label, "model": model.to_record(), "test_cases": _test_cases(model, test, label)}
-        for label, model in zip(learnable, models)
-    ]
+def _packed(shards: Iterable[Shard]) -> Batches:
+    return (as_binary_row(**shard._asdict()) for shard in shards)
 
 
-def _test_cases(model: BoostedTrees, test: pa.Table, label: str) -> list[dict]:
-    return [
-        {"probability": probability, "outcome": outcome}
-        for chunk in chunks(test.filter(test[label].is_valid()))
-        for probability, outcome in zip(model.probability(to_matrix(chunk, model.features)), chunk[label].to_pylist())
-    ]
+def _unpacked(batches: Batches) -> Iterator[Shard]:
+    return (Shard(*arrays) for arrays in from_binary_rows(batches))
 
 
-def _quantile_cuts(values: np.ndarray, parts: int) -> np.ndarray:
-    """What ``quantile_cuts`` gives for a column, for the values of one series."""
-    present = np.sort(values[~np.isnan(values)])
-    ranks = -(-np.arange(1, parts) * len(present) // parts)
-    return np.unique(present[ranks - 1]) if len(present) else present
+def _add_up(batches: Batches) -> np.ndarray | None:
+    total = None
+    for [sums] in from_binary_rows(batches):
+        total = sums.copy() if total is None else np.add(total, sums, out=total)
+    return total
 
 
-def _row_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias(ROW_HASH)
+def _reduce_task(batches: Batches) -> Batches:
+    if (total := _add_up(batches)) is not None:
+        yield as_binary_row(sums=total)
 
 
 def _task_count(rows: DataFrame, models: int) -> int:
-    count = rows.count()
-    worthwhile = min(math.ceil(count * models / MIN_LABELS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(math.ceil(count * models / MIN_LABELS_PER_TASK), cores)
     return max(2, worthwhile, math.ceil(count / MAX_ROWS_PER_TASK))

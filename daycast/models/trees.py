@@ -1,6 +1,6 @@
 """A fitted model: how values are binned, and the trees that turn bins into a probability.
 
-Matrices have one row per feature or tree and one column per data row. A missing value is NaN, or bin 0.
+Matrices have one line per feature or tree and one column per data row. A missing value is NaN, or bin 0.
 """
 
 from collections.abc import Sequence
@@ -39,6 +39,15 @@ class Trees:
         nodes["last_left_bin"][:] = LAST_BIN
         return cls(**nodes, leaf=np.zeros((count, 2**depth), np.float32))
 
+    @classmethod
+    def chain(cls, parts: Sequence["Trees"]) -> "Trees":
+        """The trees of all parts, one part after the other."""
+        return cls(**{name: np.concatenate([vars(part)[name] for part in parts]) for name in vars(parts[0])})
+
+    def divide(self, count: int) -> list["Trees"]:
+        """That many equal runs of trees."""
+        return [Trees(*arrays) for arrays in zip(*(np.split(array, count) for array in vars(self).values()))]
+
     @property
     def depth(self) -> int:
         """The number of splits between the root and a leaf."""

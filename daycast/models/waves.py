@@ -1,0 +1,133 @@
+"""The sums over rows that growing trees takes. Each is additive, so every task works out its own share.
+
+Histograms have the axes node, candidate feature, bin and derivative: first the gradient, then the hessian. While
+they are summed, the two are one complex number, so that one sweep adds up both.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+
+from daycast.models.settings import BoostSettings
+from daycast.models.shards import Shard
+from daycast.models.trees import Trees, sigmoid
+
+# Every wave deals the rows into this many folds anew, and each of its trees learns from some of the folds.
+FOLDS = 20
+
+# Derivatives are multiples of this step. Their sums are then exact, whatever the order or partitioning of rows.
+DERIVATIVE_STEP = 2.0**-16
+
+
+@dataclass(frozen=True)
+class Wave:
+    """Trees that are grown together: ``size`` for the first model, then as many for the next, and so on.
+
+    The n-th trees of all models share line n of ``uses_fold``, their rows, and of ``candidates``, their features.
+    """
+
+    trees: Trees
+    fold_multiplier: np.uint32
+    uses_fold: np.ndarray
+    candidates: np.ndarray
+    positive_weights: np.ndarray
+    feature_count: int
+    bin_count: int
+
+    @classmethod
+    def draw(
+        cls,
+        random: np.random.Generator,
+        size: int,
+        feature_count: int,
+        positive_weights: np.ndarray,
+        settings: BoostSettings,
+    ) -> "Wave":
+        """Unsplit trees with fresh samples of rows and features."""
+        candidate_count = max(1, int(settings.feature_sample * feature_count))
+        return cls(
+            trees=Trees.unsplit(len(positive_weights) * size, settings.depth),
+            fold_multiplier=random.integers(2**32, dtype=np.uint32) | 1,
+            uses_fold=random.random((size, FOLDS)).argsort() < round(settings.row_sample * FOLDS),
+            candidates=np.sort(random.random((size, feature_count)).argsort()[:, :candidate_count]),
+            positive_weights=positive_weights,
+            feature_count=feature_count,
+            bin_count=settings.bins + 1,
+        )
+
+    @property
+    def size(self) -> int:
+        """The number of trees per model."""
+        return len(self.candidates)
+
+    @property
+    def models(self) -> int:
+        """The number of models."""
+        return len(self.positive_weights)
+
+    def root_histograms(self, shards: Iterable[Shard]) -> np.ndarray:
+        """The histograms of every tree's root. Rows are summed once per fold, not once per tree."""
+        sums = np.zeros((self.feature_count, self.models, FOLDS, self.bin_count), complex)
+        for shard in shards:
+            first_bin = (np.arange(self.models)[:, None] * FOLDS + self._folds(shard)) * self.bin_count
+            derivatives = self._derivatives(shard).ravel()
+            for histogram, bins in zip(sums, shard.bins):
+                np.add.at(histogram.ravel(), (first_bin + bins).ravel(), derivatives)
+        by_tree = (self.uses_fold.astype(float) @ sums.view(float)).view(complex)
+        every_tree = np.arange(self.models * self.size)
+        return self._only_candidates(by_tree.reshape(self.feature_count, -1, self.bin_count), every_tree)
+
+    def node_histograms(
+        self, level: int, tree: np.ndarray, position: np.ndarray, shards: Iterable[Shard]
+    ) -> np.ndarray:
+        """The histograms of some nodes of one level, each given by its tree and its position from the left."""
+        model, sample = np.divmod(tree, self.size)
+        sums = np.zeros((self.feature_count, len(tree), self.bin_count), complex)
+        for shard in shards:
+            row_count = len(shard.hashes)
+            in_node = self.trees.route(shard.bins, level)[tree] == position.astype(np.uint8)[:, None]
+            members = np.flatnonzero(in_node & self._in_sample(shard)[sample])
+            node = members // row_count
+            row, first_bin = members - node * row_count, node * self.bin_count
+            derivatives = self._derivatives(shard).take(model.take(node) * row_count + row)
+            for histogram, bins in zip(sums, shard.bins.T.take(row, axis=0).T):
+                np.add.at(histogram.ravel(), first_bin + bins, derivatives)
+        return self._only_candidates(sums, tree)
+
+    def leaf_sums(self, shards: Iterable[Shard]) -> np.ndarray:
+        """Sums over each tree's sample, as tables by model, the tree's leaf and the leaf of another tree.
+
+        The n-th tree, counted from 1, has n + 1 tables: its gradients, then its hessians by the leaves of each of
+        the first n trees.
+        """
+        leaves = self.trees.leaf.shape[1]
+        cells = self.models * leaves * leaves
+        sums = [np.zeros((tree + 2, cells)) for tree in range(self.size)]
+        for shard in shards:
+            leaf = self.trees.route(shard.bins, self.trees.depth).reshape(self.models, self.size, -1)
+            leaf = leaf.swapaxes(0, 1).reshape(self.size, -1)
+            first_leaf = np.arange(0, self.models * leaves, leaves).repeat(len(shard.hashes))
+            derivatives = self._derivatives(shard)
+            for own_leaf, in_sample, (gradient_sums, *hessian_sums) in zip(leaf, self._in_sample(shard), sums):
+                first_cell, hessians = (first_leaf + own_leaf) * leaves, (derivatives.imag * in_sample).ravel()
+                gradient_sums += np.bincount(first_cell, (derivatives.real * in_sample).ravel(), cells)
+                for table, other_leaf in zip(hessian_sums, leaf):
+                    table += np.bincount(first_cell + other_leaf, hessians, cells)
+        return np.concatenate(sums).reshape(-1, self.models, leaves, leaves)
+
+    def _derivatives(self, shard: Shard) -> np.ndarray:
+        """The derivatives of the weighted logistic loss, per model and row; 0 where the label is unknown."""
+        probability, positive = sigmoid(shard.log_odds), shard.labels == 1
+        weight = np.where(positive, self.positive_weights[:, None], shard.labels == 0) / DERIVATIVE_STEP
+        gradient, hessian = weight * (probability - positive), weight * probability * (1 - probability)
+        return (np.rint(gradient) + 1j * np.rint(hessian)) * DERIVATIVE_STEP
+
+    def _folds(self, shard: Shard) -> np.ndarray:
+        return (shard.hashes * self.fold_multiplier).astype(np.int64) * FOLDS >> 32
+
+    def _in_sample(self, shard: Shard) -> np.ndarray:
+        return self.uses_fold.take(self._folds(shard), axis=1)
+
+    def _only_candidates(self, sums: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        return sums[self.candidates[tree % self.size], np.arange(len(tree))[:, None], :, None].view(float)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daycast.domain import DATE, HORIZON, SITE_DAY
 from daycast.features.geomagnetic import LABELS, SITE_SERIES
-from daycast.models.boosting import BoostSettings
+from daycast.models.settings import BoostSettings
 from daycast.models.scoring import with_probability, with_staged_probability
 from daycast.models.training import fit_models
 from daycast.operators.metrics import CONFUSION, evaluate

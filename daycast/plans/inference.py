@@ -11,7 +11,7 @@ from daycast.domain import DATE, FETCH_ORDER, HORIZON, INDEX_SLOTS, SITE, SITE_D
 from daycast.features.forecasts import with_prediction
 from daycast.features.geomagnetic import MAX_LAG, with_index_features
 from daycast.features.scoring_window import full_windows, run_dates, scored_days, window_dates
-from daycast.models.boosting import BoostSettings
+from daycast.models.settings import BoostSettings
 from daycast.models.scoring import with_probability
 from daycast.operators.keyed import last_rows
 from daycast.operators.quality import require_rows

@@ -23,10 +23,14 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Saves every Python task a round of TCP delays. A cluster's working folders can be too long for a socket's name.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("daycast").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if _is_local(master or "") else {})
+    builder = SparkSession.builder.appName("daycast").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="daycast-"))
     root = configured or context.getCheckpointDir()
@@ -61,3 +65,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

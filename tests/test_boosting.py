@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daycast.models import training
-from daycast.models.boosting import BoostSettings
+from daycast.models.per_series import fit_models_per_series
 from daycast.models.scoring import with_probability, with_staged_probability
-from daycast.models.training import fit_models, fit_models_per_series
+from daycast.models.settings import BoostSettings
+from daycast.models.training import fit_models
 from daycast.models.trees import BoostedTrees, sigmoid
 from daycast.operators.daily import DailySeries
 from daycast.operators.quality import QualityError

@@ -6,7 +6,7 @@ import pytest
 
 from daycast import cli, session
 from daycast.jobs import JOBS
-from daycast.models.boosting import BoostSettings
+from daycast.models.settings import BoostSettings
 from tests.building import day
 from tests.comparing import as_tuples
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daycast.domain import HORIZONS
-from daycast.models.boosting import BoostSettings
+from daycast.models.settings import BoostSettings
 from daycast.plans import diagnostics, inference, inference_sql, monitoring, training, training_sets_sql
 from daycast.recipes import STORM, STORM_WITH_SOLAR
 from daycast.store import FeatureStore

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daycast.jobs import JOBS
-from daycast.models.boosting import BoostSettings
+from daycast.models.settings import BoostSettings
 from daycast.plans.inference import daily_inference
 from daycast.plans.training import load_models
 from daycast.recipes import STORM
