@@ -18,7 +18,7 @@ from daycast.domain import (
 )
 from daycast.features.solar import SOLAR_FEATURES, SOLAR_LAGS, SOLAR_MODEL_FEATURES
 from daycast.operators.quality import between, exists, not_null
-from daycast.store.tables import Field, TableSpec
+from daycast.store.specs import Field, TableSpec
 from daycast.store.views import FeatureView, Join
 
 SITE_FIELD = Field(SITE, "bigint", "Site that the row belongs to")

@@ -65,15 +65,13 @@ def clean_series(paired: DataFrame, keys: Sequence[str], block: Column | None =
 
 
 def solar_features(days: DataFrame, series: DailySeries = PROBE_SERIES) -> DataFrame:
-    """The 19 features of every given day, as floats; null where a day they need is absent or has no value.
+    """Add the 15 derived features; null where a day they need is absent or has no value. All 19 become floats.
 
     The windows are ranges of calendar days, so gaps need no filler rows.
     """
     speed, bz = F.col("vsw"), F.col("bz")
     derived = days.select(
-        *series.keys,
-        series.date,
-        *SOLAR_VALUES,
+        "*",
         *(series.days_earlier(*lag).alias(name) for name, lag in SOLAR_LAGS.items()),
         *(series.rolling(*window).alias(name) for name, window in SOLAR_ROLLING.items()),
         coupling(speed, bz).alias("vbz"),

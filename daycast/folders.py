@@ -1,4 +1,4 @@
-"""Small JSON records on whichever file system Spark writes its data to."""
+"""Listing folders and keeping small JSON records, on whichever file system Spark writes its data to."""
 
 import json
 import uuid
@@ -17,6 +17,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def require(self) -> "Folder":
+        """This folder; raises if there is nothing at its path."""
+        files, path = self._locate(".")
+        if not files.exists(path):
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
@@ -65,31 +72,3 @@ class Folder:
     def _locate(self, name: str) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-class History:
-    """Records numbered 1, 2, 3, ... of which the last is the current one."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def __len__(self) -> int:
-        return self.folder.count("[0-9]*.json")
-
-    def read(self, number: int | None = None) -> dict[str, Any]:
-        """The record with that number, or the current one."""
-        record = self.folder.read_record(f"{len(self) if number is None else number:08d}")
-        if record is None:
-            raise LookupError(f"{self.folder.path} has no {'entry' if number is None else f'entry {number}'}")
-        return record
-
-    def append(self, record: dict[str, Any], after: int | None = None) -> int:
-        """Add a record and return its number. With ``after``, fail unless that record is still the last."""
-        number = (len(self) if after is None else after) + 1
-        self.folder.write_record(f"{number:08d}", record)
-        return number
-
-
-def new_data_name() -> str:
-    """A name for a data folder that no earlier attempt can have used."""
-    return f"data-{uuid.uuid4().hex}"

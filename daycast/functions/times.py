@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-MINUTES_PER_DAY = 1_440
 
 
 def day_before(time: Column) -> Column:
@@ -22,6 +21,11 @@ def midnight_millis(day: Column) -> Column:
     return F.unix_date(day).cast("bigint") * (SECONDS_PER_DAY * 1000)
 
 
+def epoch_seconds(time: Column) -> Column:
+    """Seconds from 1970 to a zone-less timestamp, with their fraction."""
+    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20, 6)").cast("double")
+
+
 def step_count(start: Column, end: Column, interval_seconds: Column) -> Column:
     """Length of the axis ``start, start + interval, ...`` that stops before ``end``.
 

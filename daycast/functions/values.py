@@ -62,6 +62,21 @@ def fraction_sort_key(numerator: str, denominator: str) -> Column:
     )
 
 
+def count_below(bounds: Sequence[float], value: Column) -> Column:
+    """How many of the ascending ``bounds`` are less than ``value``, by binary search."""
+    listed = F.expr("array({})".format(", ".join(f"'{bound}'" for bound in bounds))).cast("array<double>")
+    steps = F.lit([2**power for power in range(len(bounds).bit_length(), -1, -1)])
+
+    def search(number: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.try_element_at(listed, count + step) < number, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # As the argument of a lambda, the value is computed once and not at every step.
+    return F.transform(F.array(value), search)[0]
+
+
 def names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     """The array of those names whose condition holds, in the given order."""
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions)))

@@ -27,13 +27,17 @@ class DailySeries:
         """All rows of a series."""
         return Window.partitionBy(*self.keys)
 
+    def calendar_frame(self, first: int, last: int) -> WindowSpec:
+        """The rows from ``first`` to ``last`` calendar days after a row; negative numbers look back."""
+        return self.whole.orderBy(F.unix_date(self.date)).rangeBetween(first, last)
+
     def days_earlier(self, column: str, days: int) -> Column:
         """The value that many calendar days earlier; null if that day has no row."""
-        return F.first(column).over(self._calendar(-days, -days))
+        return F.first(column).over(self.calendar_frame(-days, -days))
 
     def rolling(self, statistic: Callable[[str], Column], column: str, days: int) -> Column:
         """A statistic of the ``days`` calendar days ending on the row; null unless all have a value."""
-        frame = self._calendar(1 - days, 0)
+        frame = self.calendar_frame(1 - days, 0)
         return F.when(F.count(column).over(frame) == days, statistic(column).over(frame))
 
     def resample(self, readings: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
@@ -68,6 +72,22 @@ class DailySeries:
             )
         )
 
+    def runs(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per run of consecutive days: ``first_date``, ``last_date``, ``run_days`` and the aggregates."""
+        # Within a run, the date and the row number rise together, so their difference names it.
+        run = F.unix_date(self.date) - F.row_number().over(self.in_order)
+        return (
+            rows.withColumn("_run", run)
+            .groupBy(*self.keys, "_run")
+            .agg(
+                F.min(self.date).alias("first_date"),
+                F.max(self.date).alias("last_date"),
+                F.count("*").cast("int").alias("run_days"),
+                *aggregates,
+            )
+            .drop("_run")
+        )
+
     def coverage(self, rows: DataFrame) -> DataFrame:
         """One row per series: its date range, how many of the days it has, and its longest gap."""
         spans = (
@@ -92,9 +112,6 @@ class DailySeries:
             (F.col("present_days") / expected).alias("coverage"),
         )
 
-    def _calendar(self, first: int, last: int) -> WindowSpec:
-        return self.whole.orderBy(F.unix_date(self.date)).rangeBetween(first, last)
-
     def _with_gap_after(self, rows: DataFrame) -> DataFrame:
         days_to_next = F.datediff(F.lead(self.date).over(self.in_order), self.date)
         return rows.withColumn("gap_days", F.coalesce(days_to_next - 1, F.lit(0)))

@@ -4,13 +4,15 @@ A window over a whole series would put all of it into one task. Given a ``block`
 instead carried inside each block, and between blocks through a summary of one row per block.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from daycast.functions.times import MINUTES_PER_DAY
+from daycast.functions.times import epoch_seconds
 from daycast.functions.values import count_true
+from daycast.operators.ranks import quantile_block
 
 ROWS_PER_BLOCK = 250_000
 MAX_LISTED_SERIES = 10_000
@@ -19,11 +21,11 @@ MAX_LISTED_SERIES = 10_000
 def time_blocks(rows: DataFrame, key: str, time: str, rows_per_block: int = ROWS_PER_BLOCK) -> Column | None:
     """A block expression that suits how long and dense each series of ``rows`` is; None if all are short.
 
-    A series with more than ``rows_per_block`` rows is cut into days, or into minutes if a single day has that
-    many. Where too many series are long to name them in the plan, all are cut like the densest. The choice
-    costs one scan of two columns and only affects how work is spread, never a result.
+    A series with more than ``rows_per_block`` rows is cut into days. If a single day has that many, it is cut at
+    quantiles of ``time`` instead, which copes with any burst. Where too many series are long to name them in the
+    plan, all are cut. The choice scans two columns and only affects how work is spread, never a result.
     """
-    day = F.col(time).cast("date")
+    day = F.unix_date(F.col(time).cast("date"))
     long_series = (
         rows.where(day.isNotNull())
         .groupBy(key, day)
@@ -31,21 +33,23 @@ def time_blocks(rows: DataFrame, key: str, time: str, rows_per_block: int = ROWS
         .groupBy(key)
         .agg(F.sum("count").alias("length"), (F.max("count") > rows_per_block).alias("dense"))
         .where(F.col("length") > rows_per_block)
-        .orderBy(F.desc("dense"))
+        .orderBy(F.desc("dense"), F.desc("length"))
         .take(MAX_LISTED_SERIES + 1)
     )
     if not long_series:
         return None
 
-    def among(series: list) -> Column:
-        return F.lit(True) if len(series) > MAX_LISTED_SERIES else F.col(key).isin(series)
-
-    midnight = F.unix_date(day).cast("bigint") * MINUTES_PER_DAY
-    return (
-        F.when(among([row[key] for row in long_series if row.dense]), midnight + F.hour(time) * 60 + F.minute(time))
-        .when(among([row[key] for row in long_series]), midnight)
-        .otherwise(0)
-    )
+    def among(series: list[Row]) -> Column:
+        return F.lit(True) if len(series) > MAX_LISTED_SERIES else F.col(key).isin([row[key] for row in series])
+
+    by_day = F.when(among(long_series), day).otherwise(0)
+    dense_series = [row for row in long_series if row.dense]
+    if not dense_series:
+        return by_day
+    # Twice as many blocks as rows call for, since their bounds are estimates.
+    blocks = 2 * math.ceil(sum(row.length for row in dense_series) / rows_per_block)
+    by_quantile = quantile_block(rows.where(among(dense_series)), epoch_seconds(F.col(time)), blocks)
+    return F.when(among(dense_series), by_quantile).otherwise(by_day)
 
 
 def with_previous(

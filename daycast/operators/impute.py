@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from daycast.operators.ranks import quantile_cuts
 
+# With sketches of this size, 99 of 100 medians are off by less than 0.0002 in rank.
+SKETCH_SIZE = 16_384
+MERGE_GROUPS = 512
+
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's ``ceil(m / 2)``-th smallest of its m non-null values; None if it has none."""
@@ -14,19 +18,34 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {name: medians.get(name) for name in columns}
 
 
-def approximate_medians(rows: DataFrame, columns: Sequence[str], accuracy: int = 4_000) -> DataFrame:
-    """One row per column, from a single pass: exact counts and a median whose rank is off by at most
-    ``1 / accuracy`` of the values."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("present_count"),
-            F.count_if(F.col(name).isNull()).alias("missing_count"),
-            F.percentile_approx(name, 0.5, accuracy).alias("approx_median"),
-        )
+def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per float column, from a single pass: exact counts, and as median one of the column's values.
+
+    Every task keeps a KLL sketch per column (Karnin, Lang and Liberty, 2016). The sketches are merged in two
+    steps, so that no task has to take in those of all others.
+    """
+    sketched = (
+        f"struct(count(`{name}`) AS present, kll_sketch_agg_float(`{name}`, {SKETCH_SIZE}) AS sketch) AS `{name}`"
         for name in columns
-    ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    )
+    merged = (
+        f"struct('{name}' AS column_name, coalesce(sum(`{name}`.present), 0) AS present_count,"
+        f" kll_merge_agg_float(`{name}`.sketch, {SKETCH_SIZE}) AS sketch)"
+        for name in columns
+    )
+    return (
+        rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *map(F.expr, sketched))
+        .selectExpr("coalesce(sum(_rows), 0) AS row_count", f"array({', '.join(merged)}) AS summaries")
+        .selectExpr("row_count", "inline(summaries)")
+        .selectExpr(
+            "column_name",
+            "present_count",
+            "row_count - present_count AS missing_count",
+            "IF(present_count > 0, kll_sketch_get_quantile_float(sketch, 0.5D), NULL) AS approx_median",
+        )
+    )
 
 
 def fill_and_flag(rows: DataFrame, fill_values: Mapping[str, float | None]) -> DataFrame:

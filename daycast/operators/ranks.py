@@ -7,10 +7,10 @@ about equal size: each block is summed by its own task, then offset by the total
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daycast.functions.values import count_below
 from daycast.session import materialize
 
 VALUES_PER_BLOCK = 250_000
@@ -32,12 +32,12 @@ def running_totals(
     blocks = 1
     if values_per_block is not None:
         counts = materialize(counts)
-        blocks = min(math.ceil(counts.count() / values_per_block), MAX_BLOCKS)
+        blocks = math.ceil(counts.count() / values_per_block)
     if blocks <= 1:
         return counts.withColumns(_totals(keys, value, columns))
 
     block_keys = [*keys, "_block"]
-    blocked = _with_value_block(counts, value, blocks)
+    blocked = counts.withColumn("_block", quantile_block(counts, F.col(value), blocks))
     offsets = (
         blocked.groupBy(*block_keys)
         .agg(*(F.sum(name).alias(name) for name in columns))
@@ -68,12 +68,15 @@ def quantile_cuts(
     return ranked.where(f"{cuts_below} < {cuts_up_to}").select("column_name", "value")
 
 
-def _with_value_block(counts: DataFrame, value: str, blocks: int) -> DataFrame:
-    """The bounds are estimates. They decide only which task gets a value, never a result."""
-    bounds = counts.approxQuantile(value, [k / blocks for k in range(1, blocks)], 0.25 / blocks)
-    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
-    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_block").transform(counts)
-    return bucketed.withColumn("_block", F.col("_block").cast("int"))
+def quantile_block(rows: DataFrame, value: Column, blocks: int) -> Column:
+    """A number that never decreases along a non-null ``value`` and cuts ``rows`` into about equal blocks.
+
+    The bounds are estimates. They decide only which task gets a row, never a result.
+    """
+    blocks = min(blocks, MAX_BLOCKS)
+    shares = [part / blocks for part in range(1, blocks)]
+    bounds = rows.select(value.alias("value")).approxQuantile("value", shares, relativeError=0.25 / blocks)
+    return count_below(sorted(set(bounds)), value)
 
 
 def _totals(keys: Sequence[str], order: str, columns: Sequence[str]) -> dict[str, Column]:

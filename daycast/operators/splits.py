@@ -1,7 +1,6 @@
 """Time-ordered splits into a ``subset`` column of 'train' and 'test'."""
 
 import datetime
-from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -71,10 +70,10 @@ def verify_split(rows: DataFrame, date: str) -> dict:
     return summary.asDict()
 
 
-def class_counts(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the training and test rows with an ``outcome`` of 1 and of 0."""
-    cells = [side & (F.col("outcome") == label) for side in (is_train(), ~is_train()) for label in (1, 0)]
-    return cases.groupBy(*keys).agg(*(F.count_if(cell).alias(name) for name, cell in zip(CLASS_COUNTS, cells)))
+def class_counts(label: str) -> list[Column]:
+    """Aggregates that count the training and the test rows whose ``label`` is 1 and 0."""
+    cells = [f"subset = '{subset}' AND `{label}` = {value}" for subset in ("train", "test") for value in (1, 0)]
+    return [F.expr(f"count_if({cell}) AS {name}") for name, cell in zip(CLASS_COUNTS, cells)]
 
 
 def _subset(trains: Column) -> Column:

@@ -18,7 +18,6 @@ from daycast.domain import (
 from daycast.features.solar import PROBE_SERIES, drop_report, is_complete, solar_features
 from daycast.functions.times import day_before
 from daycast.functions.values import names_where
-from daycast.operators.columns import narrow_to_float
 from daycast.operators.keyed import union_all
 from daycast.plans.fetched_files import export_records
 from daycast.plans.solar_wind import solar_archive_hourly
@@ -121,9 +120,8 @@ def table_version_compare(spark: SparkSession, data_dir: str, store_dir: str | N
     first, second = (work.store.table(GEOMAGNETIC, version) for version in (1, 2))
     if not first.exists():
         first.upsert(work.input(GEOMAGNETIC.name))
-    # Rows of version 1 have no fetch, which makes them older than any row of the archive.
-    archive = narrow_to_float(index_text.index_records(work.index_feed("archive")))
-    second.upsert(first.read().unionByName(archive, allowMissingColumns=True), newest_by=[*FETCH_ORDER, "line_no"])
+    archive = index_text.index_records(work.index_feed("archive"))
+    second.start_from_version(first).upsert(archive, newest_by=[*FETCH_ORDER, "line_no"])
 
     values = F.struct(*INDEX_VALUES)
     before = work.store.read(GEOMAGNETIC.name, version=1).select(*SITE_DAY, values.alias("before"))

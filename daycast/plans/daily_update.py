@@ -11,11 +11,13 @@ from daycast.features.geomagnetic import KP_FEATURES, KP_LAGS, MAX_LAG, SITE_SER
 from daycast.features.scoring_window import run_dates
 from daycast.operators.fill import time_blocks, with_previous
 from daycast.operators.keyed import last_rows, newest_per_key
+from daycast.operators.pruning import in_days_of
 from daycast.session import materialize, run_together
 from daycast.sources.index_text import parse_files, recent_complete_days, recent_days, unusable_files
 from daycast.sources.weather import newest_weather
 from daycast.store import FeatureStore
-from daycast.store.tables import Field, Table, TableSpec
+from daycast.store.specs import Field, TableSpec
+from daycast.store.tables import Table
 from daycast.workspace import Workspace
 
 RUN_LEDGER = TableSpec(
@@ -121,7 +123,8 @@ def load_nowcasts(files: DataFrame, table: Table, store: FeatureStore) -> DataFr
 
 def load_weather(work: Workspace, days: DataFrame) -> DataFrame:
     """Upsert and return the newest complete weather for the given sites and days, where there is any."""
-    return work.table(WEATHER).upsert(newest_weather(work.input("weather_payloads"), days))
+    delivered = newest_weather(work.input("weather_payloads")).where(in_days_of(days, DATE))
+    return work.table(WEATHER).upsert(delivered.join(days, list(SITE_DAY), "left_semi"))
 
 
 def _changes_per_run(runs: DataFrame, kept: DataFrame, start: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that check the stored tables against their rules and their calendars."""
+"""Jobs that check the stored tables against their rules, their calendars and each other."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,17 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.catalog import GEOMAGNETIC, SOLAR, WEATHER
-from daycast.domain import DATE, PROBE, SITE, SITE_DAY
+from daycast.domain import AP_SLOTS, AP_THRESHOLD, DATE, FETCH_ORDER, PROBE, SITE, SITE_DAY
 from daycast.features.geomagnetic import SITE_SERIES
+from daycast.functions.values import row_mean
 from daycast.operators.daily import DailySeries
-from daycast.operators.keyed import union_all
+from daycast.operators.keyed import newest_per_key, union_all
 from daycast.operators.quality import check
+from daycast.sources.index_text import index_records, recent_complete_days
 from daycast.sources.inputs import read_input
-from daycast.store.tables import OnFailure, TableSpec
+from daycast.store import FeatureStore
+from daycast.store.specs import TableSpec
+from daycast.store.tables import OnFailure
 from daycast.workspace import Workspace
 
 ACCEPTED = replace(GEOMAGNETIC, name="geomagnetic_accepted", description="Geomagnetic days that passed the load gate")
 
+# The daily ap is published as a whole number.
+AP_ROUNDING = 0.5
+
 
 def index_quality_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the 17 range rules of the geomagnetic table in one pass, and store and return their results."""
@@ -42,12 +49,14 @@ def quality_quarantine(
 
     With ``on_failure='report'`` every row is accepted; with 'raise' one bad row stops the whole load.
     """
-    table = Workspace(spark, data_dir, store_dir).store.table(ACCEPTED)
-    table.upsert(read_input(spark, data_dir, GEOMAGNETIC.name, keep_nan=True), on_failure=on_failure)
-    destinations = [table.read().selectExpr(*SITE_DAY, "'accepted' AS destination", "array() AS failed_columns")]
-    if table.quarantine.exists():
-        held_back = table.quarantine.read()
-        destinations.append(held_back.selectExpr(*SITE_DAY, "'quarantine' AS destination", "failed_columns"))
+    table = FeatureStore(spark, store_dir).table(ACCEPTED)
+    days = read_input(spark, data_dir, GEOMAGNETIC.name, keep_nan=True)
+    if on_failure == "quarantine":
+        accepted, held_back = table.upsert_or_quarantine(days)
+        destinations = [held_back.selectExpr(*SITE_DAY, "'quarantine' AS destination", "failed_columns")]
+    else:
+        accepted, destinations = table.upsert(days, on_failure=on_failure), []
+    destinations.append(accepted.selectExpr(*SITE_DAY, "'accepted' AS destination", "array() AS failed_columns"))
     return union_all(destinations).select(
         *SITE_DAY,
         "destination",
@@ -72,6 +81,48 @@ def coverage_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return SITE_SERIES.gaps(Workspace(spark, data_dir, store_dir).read(GEOMAGNETIC.name))
 
 
+def index_consistency(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the geomagnetic days whose daily ap contradicts their slots, which no range rule can see.
+
+    The daily ap is the mean of the eight slots, rounded, and every label comes from it. A complete day is listed
+    if the two are more than 0.5 apart; ``flips_label`` tells whether they disagree on it being a storm.
+    """
+    days = Workspace(spark, data_dir, store_dir).read(GEOMAGNETIC.name)
+    complete = days.where(" AND ".join(f"{name} >= 0" for name in (*AP_SLOTS, "ap")))
+    ap, slot_mean = F.col("ap"), F.col("slot_mean")
+    return (
+        complete.select(*SITE_DAY, "ap", row_mean(AP_SLOTS).alias("slot_mean"))
+        .where(F.abs(ap - slot_mean) > AP_ROUNDING)
+        .withColumn("flips_label", (ap >= AP_THRESHOLD) != (slot_mean >= AP_THRESHOLD))
+    )
+
+
+def nowcast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the provisional ap of the nowcasts lies from the archive's, by how old the day was.
+
+    Models learn from the archive but score nowcasts, so this is the gap between training and serving. Returns one
+    row per ``age_days``, the days from a nowcast's day to its fetch, over all deliveries that the archive covers.
+    """
+    work = Workspace(spark, data_dir)
+    records = index_records(work.index_feed("archive"))
+    archived = newest_per_key(records, SITE_DAY, [*FETCH_ORDER, "line_no"]).where("ap >= 0")
+    age = F.datediff(F.col("fetched_at").cast("date"), DATE).alias("age_days")
+    # Deliveries are counted before the join, so a site that is fetched very often brings few rows to it.
+    delivered = recent_complete_days(work.index_feed("nowcast")).groupBy(*SITE_DAY, age, "ap").count()
+    ap, final_ap, copies = F.col("ap").cast("double"), F.col("final_ap"), F.col("count")
+    flips_label = (ap >= AP_THRESHOLD) != (final_ap >= AP_THRESHOLD)
+    return (
+        delivered.join(archived.selectExpr(*SITE_DAY, "float(ap) AS final_ap"), list(SITE_DAY))
+        .groupBy("age_days")
+        .agg(
+            F.sum(copies).alias("deliveries"),
+            F.sum(copies * (ap != final_ap).cast("int")).alias("revised"),
+            F.sum(copies * flips_label.cast("int")).alias("label_flips"),
+            (F.sum(copies * F.abs(final_ap - ap)) / F.sum(copies)).alias("mean_abs_revision"),
+        )
+    )
+
+
 def _stored_report(work: Workspace, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     results = check(work.read(spec.name), spec.rules, by)
     version = work.store.table(spec).version

@@ -69,3 +69,16 @@ COVERAGE_SUMMARY = f"""
     GROUP BY table_name, entity_id"""
 
 COVERAGE_GAPS = f"SELECT * FROM {_absent_runs('geomagnetic_daily', 'site_id')}"
+
+INDEX_CONSISTENCY = f"""
+    SELECT site_id, obs_date, ap, list_avg([{sql.each("ap{0}::DOUBLE", range(1, 9))}]) AS slot_mean,
+           (ap >= 15) <> (slot_mean >= 15) AS flips_label
+    FROM {sql.STORED_INDEX}
+    WHERE {sql.each("ap{0} >= 0", range(1, 9), " AND ")} AND ap >= 0 AND abs(ap - slot_mean) > 0.5"""
+
+NOWCAST_REVISIONS = f"""
+    SELECT (n.fetched_at::DATE - obs_date)::INT AS age_days, count(*) AS deliveries,
+           count(*) FILTER (n.ap <> a.ap) AS revised, count(*) FILTER ((n.ap >= 15) <> (a.ap >= 15)) AS label_flips,
+           avg(abs(n.ap::DOUBLE - a.ap)) AS mean_abs_revision
+    FROM {sql.NOWCAST_DAYS} n JOIN {sql.ARCHIVE_DAYS} a USING (site_id, obs_date)
+    WHERE a.ap >= 0 GROUP BY age_days"""

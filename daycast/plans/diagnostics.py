@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from daycast.domain import DATE, HORIZON, SITE_DAY
 from daycast.features.geomagnetic import LABELS, SITE_SERIES
-from daycast.models.settings import BoostSettings
 from daycast.models.scoring import with_probability, with_staged_probability
+from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.models.training import fit_models
+from daycast.operators.drift import stability_index
 from daycast.operators.metrics import CONFUSION, evaluate
 from daycast.operators.splits import CLASS_COUNTS, class_counts, is_train
-from daycast.plans.training import DEFAULT_SETTINGS, TOP_FEATURES, held_out_metrics, load_models
+from daycast.plans.training import TOP_FEATURES, held_out_metrics, load_models
 from daycast.recipes import STORM, per_horizon
 from daycast.session import materialize, run_together
 from daycast.workspace import Workspace
@@ -56,29 +57,22 @@ def boosting_curve(
     Both losses carry the class weights of training, so the two curves can be compared.
     """
     work = Workspace(spark, data_dir, store_dir)
-    rows = materialize(_next_day_cases(STORM.rows(work.store, work.read)))
-    [model] = fit_models(rows.where(is_train()), STORM.features, ["outcome"], SITE_DAY, settings)
-    sizes = class_counts(rows, []).first()
-
-    is_storm = F.col("outcome") == 1
-    weight = F.when(is_storm, sizes.train_neg / max(sizes.train_pos, 1)).otherwise(1.0)
-    loss = -F.log(F.when(is_storm, F.col("probability")).otherwise(1 - F.col("probability")))
-
-    def mean_loss(side: Column) -> Column:
-        return F.try_divide(F.sum(F.when(side, weight * loss)), F.sum(F.when(side, weight)))
-
-    losses = (
-        with_staged_probability(rows, model)
-        .groupBy("tree_count")
-        .agg(
-            F.count_if(is_train()).alias("train_rows"),
-            F.count_if(~is_train()).alias("test_rows"),
-            mean_loss(is_train()).alias("train_log_loss"),
-            mean_loss(~is_train()).alias("test_log_loss"),
+    rows = materialize(STORM.rows(work.store, work.read))
+    [model] = fit_models(rows.where(is_train()), STORM.features, [LABELS[1]], SITE_DAY, settings)
+    cases = _next_day_cases(rows)
+    sizes = cases.agg(*class_counts("outcome")).first()
+    losses = _weighted_losses(with_staged_probability(cases, model), sizes.train_neg / max(sizes.train_pos, 1))
+    ranking = evaluate(with_staged_probability(cases.where(~is_train()), model), ["tree_count"])
+    return (
+        spark.range(1, settings.trees + 1)
+        .selectExpr(
+            "int(id) AS tree_count",
+            f"{sizes.train_pos + sizes.train_neg}L AS train_rows",
+            f"{sizes.test_pos + sizes.test_neg}L AS test_rows",
         )
+        .join(losses, "tree_count", "left")
+        .join(ranking.selectExpr("tree_count", "roc_auc AS test_auc"), "tree_count", "left")
     )
-    ranking = evaluate(with_staged_probability(rows.where(~is_train()), model), ["tree_count"])
-    return losses.join(ranking.selectExpr("tree_count", "roc_auc AS test_auc"), "tree_count", "left")
 
 
 def walk_forward_backtest(
@@ -95,20 +89,41 @@ def walk_forward_backtest(
     )
     rows = materialize(_next_day_cases(dated))
     folds = _trainable_folds(rows)
-    fits = [
-        partial(fit_models, rows.where(F.col("known_in") < fold["fold"]), STORM.features, ["outcome"], SITE_DAY, settings)
-        for fold in folds
-    ]
+    pasts = [rows.where(F.col("known_in") < fold["fold"]) for fold in folds]
+    fits = [partial(fit_models, past, STORM.features, ["outcome"], SITE_DAY, settings) for past in pasts]
     models = {fold["fold"]: model for fold, [model] in zip(folds, run_together(spark, *fits))}
     tested = with_probability(rows.where(F.col("fold").isin(list(models))), models, "fold")
     metrics = held_out_metrics(spark.createDataFrame(pa.Table.from_pylist(folds, _FOLDS)), tested, "fold")
     return metrics.select(F.date_from_unix_date("fold").alias("quarter_start"), *CLASS_COUNTS, *CONFUSION, "roc_auc")
 
 
+def feature_drift(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Measure how far each of the 27 model inputs has moved since the training period, to tell when to retrain.
+
+    Returns one row per ``feature``, comparing the held-out newest fifth of all rows with the training rows. By
+    common practice a ``psi`` below 0.1 is stable and one above 0.25 a clear shift.
+    """
+    work = Workspace(spark, data_dir, store_dir)
+    return stability_index(STORM.rows(work.store, work.read), STORM.features, is_train())
+
+
 def _next_day_cases(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed(LABELS[1], "outcome").drop(*LABELS.values()).where("outcome IS NOT NULL")
 
 
+def _weighted_losses(staged: DataFrame, positive_weight: float) -> DataFrame:
+    is_storm = F.col("outcome") == 1
+    weight = F.when(is_storm, positive_weight).otherwise(1.0)
+    loss = -F.log(F.when(is_storm, F.col("probability")).otherwise(1 - F.col("probability")))
+
+    def mean_loss(side: Column) -> Column:
+        return F.try_divide(F.sum(F.when(side, weight * loss)), F.sum(F.when(side, weight)))
+
+    return staged.groupBy("tree_count").agg(
+        mean_loss(is_train()).alias("train_log_loss"), mean_loss(~is_train()).alias("test_log_loss")
+    )
+
+
 def _quarter(day: Column) -> Column:
     """The first day of the quarter, in days since 1970."""
     return F.unix_date(F.trunc(day, "quarter"))
@@ -118,7 +133,7 @@ def _trainable_folds(rows: DataFrame) -> list[dict[str, int]]:
     """The class counts of every quarter whose past has both classes. The calendar bounds what is collected."""
     roles = rows.selectExpr("stack(2, 'test', fold, 'train', known_in) AS (subset, quarter)", "outcome")
     folds, known = [], {"train_pos": 0, "train_neg": 0}
-    for quarter in sorted(class_counts(roles, ["quarter"]).collect()):
+    for quarter in sorted(roles.groupBy("quarter").agg(*class_counts("outcome")).collect()):
         if all(known.values()) and quarter.test_pos + quarter.test_neg:
             folds.append({"fold": quarter.quarter, **known, "test_pos": quarter.test_pos, "test_neg": quarter.test_neg})
         known = {name: count + quarter[name] for name, count in known.items()}

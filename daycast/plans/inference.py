@@ -10,19 +10,21 @@ from daycast.catalog import GEOMAGNETIC, PREDICTIONS
 from daycast.domain import DATE, FETCH_ORDER, HORIZON, INDEX_SLOTS, SITE, SITE_DAY, TARGET_DATE, WEATHER_VALUES
 from daycast.features.forecasts import with_prediction
 from daycast.features.geomagnetic import MAX_LAG, with_index_features
-from daycast.features.scoring_window import full_windows, run_dates, scored_days, window_dates
-from daycast.models.settings import BoostSettings
+from daycast.features.scoring_window import WINDOW_DAYS, full_windows, run_dates, scored_days, window_dates
 from daycast.models.scoring import with_probability
+from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.operators.keyed import last_rows
+from daycast.operators.pruning import in_days_of
 from daycast.operators.quality import require_rows
 from daycast.plans.backfill import full_backfill
 from daycast.plans.daily_update import load_newest_nowcasts, load_weather
 from daycast.plans.publishing import context_days, publish_context, publish_predictions
-from daycast.plans.training import DEFAULT_SETTINGS, load_models
+from daycast.plans.training import load_models
 from daycast.recipes import STORM, STORM_WITH_SOLAR
 from daycast.session import materialize, run_together
 from daycast.sources.index_text import recent_complete_days
 from daycast.store.registry import RegisteredModel
+from daycast.store.views import restricted
 from daycast.workspace import Workspace
 
 
@@ -119,13 +121,14 @@ def _refresh(work: Workspace) -> _Refresh:
     view = STORM.view.get_or_create(work.store)
     days = load_newest_nowcasts(work)
     runs = run_dates(days)
+    recent_tables = restricted(work.read, in_days_of(days, DATE, WINDOW_DAYS))
 
     def read_windows() -> DataFrame:
-        full = materialize(full_windows(view.base(work.read), runs))
+        full = materialize(full_windows(view.base(recent_tables), runs))
         work.store.report("sites_with_short_history", runs.join(full, SITE, "left_anti"))
         return full
 
     weather, windows = run_together(
         work.spark, lambda: load_weather(work, window_dates(runs, with_run_date=True)), read_windows
     )
-    return _Refresh(days, weather, view.attach(windows, work.read))
+    return _Refresh(days, weather, view.attach(windows, recent_tables))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daycast.catalog import GEOMAGNETIC
-from daycast.domain import FORECAST_KEY, HORIZON, SITE, TARGET_DATE
+from daycast.domain import AP_THRESHOLD, DATE, FORECAST_KEY, HORIZON, SITE, SITE_DAY, TARGET_DATE
 from daycast.features.forecasts import current_forecasts, verified_cases, with_outcome, with_prediction
+from daycast.features.geomagnetic import SITE_SERIES
 from daycast.functions.display import risk_category
+from daycast.functions.values import reaches
 from daycast.operators import metrics
 from daycast.recipes import STORM
 from daycast.session import materialize
@@ -22,7 +24,7 @@ def hindcast_next_day(spark: SparkSession, data_dir: str, store_dir: str | None
     """Set each one-day forecast beside the observation; those that have none yet stay, with nulls."""
     work = Workspace(spark, data_dir, store_dir)
     next_day = current_forecasts(work.input("forecast_log").where(F.col(HORIZON) == 1), [SITE, TARGET_DATE])
-    return with_outcome(with_prediction(next_day), work.read(GEOMAGNETIC.name)).selectExpr(
+    return with_outcome(with_prediction(next_day), _observed_days(work)).selectExpr(
         *(SITE, TARGET_DATE, "probability", "prediction", "observed_ap", "outcome"),
         "prediction = outcome AS hit",
         "probability - outcome AS error",
@@ -83,7 +85,7 @@ def champion_selection(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     work = Workspace(spark, data_dir, store_dir)
     keys = [*FORECAST_KEY, "model_version"]
-    cases = verified_cases(work.input("forecast_log"), work.read(GEOMAGNETIC.name), keys)
+    cases = verified_cases(work.input("forecast_log"), _observed_days(work), keys)
     cases = materialize(cases.withColumn("versions", F.count("*").over(Window.partitionBy(*FORECAST_KEY))))
     field = cases.groupBy(HORIZON).agg(F.count_distinct("model_version").alias("versions"))
     quality = metrics.evaluate(cases.join(field, [HORIZON, "versions"], "left_semi"), [HORIZON, "model_version"])
@@ -115,6 +117,61 @@ def site_hindcast_metrics(spark: SparkSession, data_dir: str, store_dir: str | N
     )
 
 
+def forecast_skill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Tell whether the models beat forecasts that need no model, by the Brier score: the mean squared error.
+
+    Persistence forecasts that the scored day repeats, climatology always gives the cases' storm rate. A skill
+    above 0 beats that baseline, and 1 is perfect. Returns one row per horizon, over the cases whose scored day has
+    an ap.
+    """
+    work = Workspace(spark, data_dir, store_dir)
+    log, days = work.input("forecast_log"), _observed_days(work)
+    scored_days = days.select(*SITE_DAY, reaches(F.col("ap"), AP_THRESHOLD).alias("persisted")).dropna()
+    cases = verified_cases(log, days).withColumn(DATE, F.date_sub(TARGET_DATE, HORIZON))
+    scores = (
+        cases.join(scored_days, list(SITE_DAY))
+        .groupBy(HORIZON)
+        .agg(
+            F.count("*").alias("case_count"),
+            F.expr("avg(pow(probability - outcome, 2)) AS brier_score"),
+            F.expr("avg(int(persisted <> outcome)) AS persistence_score"),
+            F.expr("avg(outcome) * (1 - avg(outcome)) AS climatology_score"),
+        )
+    )
+    return scores.selectExpr(
+        "*",
+        "1 - try_divide(brier_score, persistence_score) AS skill_over_persistence",
+        "1 - try_divide(brier_score, climatology_score) AS skill_over_climatology",
+    )
+
+
+def storm_warnings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List every storm, a run of consecutive storm days at a site, with how early its onset was predicted.
+
+    Daily metrics reward calling a storm that is already under way; this shows the warning that people got.
+    ``onset_forecasts`` counts the horizons that gave the first day a probability, and ``warning_days`` is the
+    longest of them that predicted a storm, null if none did.
+    """
+    work = Workspace(spark, data_dir, store_dir)
+    storm_days = work.read(GEOMAGNETIC.name).where(F.col("ap") >= AP_THRESHOLD)
+    storms = SITE_SERIES.runs(storm_days, F.max("ap").alias("peak_ap"))
+    warnings = (
+        with_prediction(current_forecasts(work.input("forecast_log")))
+        .groupBy(SITE, F.col(TARGET_DATE).alias("first_date"))
+        .agg(
+            F.count("probability").alias("onset_forecasts"),
+            F.max(F.when(F.col("prediction") == 1, F.col(HORIZON))).alias("warning_days"),
+        )
+    )
+    return storms.join(warnings, [SITE, "first_date"], "left").fillna({"onset_forecasts": 0})
+
+
+def _observed_days(work: Workspace) -> DataFrame:
+    """The geomagnetic table without the history before the log's first scored day, which the scan then skips."""
+    first_day = work.input("forecast_log").agg(F.min(F.least(TARGET_DATE, F.date_sub(TARGET_DATE, HORIZON))))
+    return work.read(GEOMAGNETIC.name).where(F.col(DATE) >= first_day.scalar())
+
+
 def _cases(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
     work = Workspace(spark, data_dir, store_dir)
-    return verified_cases(work.input("forecast_log"), work.read(GEOMAGNETIC.name))
+    return verified_cases(work.input("forecast_log"), _observed_days(work))

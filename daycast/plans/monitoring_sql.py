@@ -99,3 +99,25 @@ SITE_HINDCAST_METRICS = f"""
     SELECT site_id, month_start, tp + fp + fn + tn AS case_count, tp + fn AS positives, {_ACCURACY}, {_RATIOS}, roc_auc
     FROM (SELECT site_id, month_start, {sql.CONFUSION}, {_AUC}
           FROM {_ranked("monthly", "site_id, month_start")} GROUP BY site_id, month_start)"""
+
+FORECAST_SKILL = f"""
+    SELECT horizon_days, count(*) AS case_count, avg((probability - outcome) ** 2) AS brier_score,
+           avg(((scored.ap >= 15)::INT - outcome) ** 2) AS persistence_score, var_pop(outcome) AS climatology_score,
+           1 - brier_score / nullif(persistence_score, 0) AS skill_over_persistence,
+           1 - brier_score / nullif(climatology_score, 0) AS skill_over_climatology
+    FROM {_CASES} c JOIN {sql.STORED_INDEX} scored
+      ON scored.site_id = c.site_id AND scored.obs_date = target_date - horizon_days AND scored.ap IS NOT NULL
+    GROUP BY horizon_days"""
+
+STORM_WARNINGS = f"""
+    WITH stormy AS (
+        SELECT *, CASE WHEN obs_date - 1 IS DISTINCT FROM lag(obs_date) OVER (PARTITION BY site_id ORDER BY obs_date)
+                       THEN obs_date END AS onset
+        FROM {sql.STORED_INDEX} WHERE ap >= 15),
+    storms AS (
+        SELECT site_id, first_date, max(obs_date) AS last_date, count(*)::INT AS run_days, max(ap) AS peak_ap
+        FROM (SELECT *, max(onset) OVER (PARTITION BY site_id ORDER BY obs_date) AS first_date FROM stormy)
+        GROUP BY ALL)
+    SELECT s.*, count(probability) AS onset_forecasts, max(horizon_days) FILTER (probability >= 0.5) AS warning_days
+    FROM storms s LEFT JOIN {sql.CURRENT_FORECASTS} f ON f.site_id = s.site_id AND target_date = first_date
+    GROUP BY ALL"""

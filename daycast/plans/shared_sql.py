@@ -1,7 +1,7 @@
-"""DuckDB subqueries that the reference SQL of several jobs has in common.
+"""DuckDB subqueries that the SQL of several jobs has in common.
 
-The reference SQL states results as directly as it can, with self-joins and whole-series windows, and shares no
-logic with the Spark code. It reads the input tables as views under their own names.
+That SQL states results as directly as it can, with self-joins and whole-series windows, and shares no logic
+with the Spark code. It reads the input tables as views under their own names.
 """
 
 from collections.abc import Iterable

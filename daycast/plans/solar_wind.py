@@ -86,7 +86,7 @@ def solar_nowcast_features(spark: SparkSession, data_dir: str, store_dir: str |
         lambda: work.store.table(SOLAR_NOWCAST).upsert(rows),
         lambda: work.store.report("solar_fetches_without_row", without_row),
     )
-    return rows.drop("fetched_at")
+    return rows.drop("fetched_at", "reading_count")
 
 
 def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

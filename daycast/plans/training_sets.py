@@ -9,7 +9,7 @@ from daycast.features.geomagnetic import AP_LEADS, LABELS, SITE_SERIES, with_fut
 from daycast.operators.impute import approximate_medians, exact_medians, fill_and_flag
 from daycast.operators.keyed import union_all
 from daycast.operators.splits import is_train, split_each_series, verify_split
-from daycast.recipes import STORM, STORM_AT_CUTOFF, Recipe, per_horizon
+from daycast.recipes import STORM, STORM_AT_CUTOFF, Recipe, label_counts
 from daycast.session import materialize, run_together
 from daycast.store import FeatureStore
 from daycast.store.datasets import Dataset
@@ -50,16 +50,13 @@ def site_time_split(spark: SparkSession, data_dir: str, store_dir: str | None =
 def class_balance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count each site's storm and quiet training labels per horizon, and derive the weight that balances them."""
     days = Workspace(spark, data_dir, store_dir).read(GEOMAGNETIC.name)
-    positives, negatives = (F.count_if(is_train() & (F.col("outcome") == label)) for label in (1, 0))
-    return (
-        per_horizon(split_each_series(with_labels(days), SITE_SERIES))
-        .groupBy(SITE, HORIZON)
-        .agg(
-            positives.alias("positives"),
-            negatives.alias("negatives"),
-            F.try_divide(positives, positives + negatives).alias("positive_ratio"),
-            (negatives / F.greatest(positives, F.lit(1))).alias("positive_weight"),
-        )
+    return label_counts(split_each_series(with_labels(days), SITE_SERIES), [SITE]).selectExpr(
+        SITE,
+        HORIZON,
+        "train_pos AS positives",
+        "train_neg AS negatives",
+        "try_divide(train_pos, train_pos + train_neg) AS positive_ratio",
+        "train_neg / greatest(train_pos, 1) AS positive_weight",
     )
 
 
@@ -90,9 +87,12 @@ def write_training_set(recipe: Recipe, store: FeatureStore, tables: Tables) -> D
     name = f"{recipe.name}_training"
     dataset = store.dataset(name)
     rows = dataset.write(recipe.rows(store, tables), view=recipe.view.name, view_version=recipe.view.version)
-    extent, first_rows = run_together(
-        store.spark, lambda: verify_split(rows, DATE), lambda: rows.orderBy(DATE, SITE).take(PREVIEW_ROWS)
-    )
-    preview = [row.asDict() for row in first_rows]
+    extent, preview = run_together(store.spark, lambda: verify_split(rows, DATE), lambda: _first_rows(rows))
     store.note(name, version=len(dataset.history), columns=len(rows.columns), **extent, first_rows=preview)
     return dataset
+
+
+def _first_rows(rows: DataFrame) -> list[dict]:
+    """The earliest rows. Their sites are found from the keys alone, so the other columns are barely read."""
+    sites = [key[SITE] for key in rows.select(*SITE_DAY).orderBy(DATE, SITE).take(PREVIEW_ROWS)]
+    return [row.asDict() for row in rows.where(F.col(SITE).isin(sites)).orderBy(DATE, SITE).take(PREVIEW_ROWS)]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daycast.catalog import SOLAR_VIEW, WEATHER_VIEW
 from daycast.domain import DATE, HORIZON, SITE_DAY
@@ -18,7 +19,7 @@ from daycast.features.geomagnetic import (
     with_index_features,
     with_labels,
 )
-from daycast.operators.splits import cutoff_date, split_at
+from daycast.operators.splits import class_counts, cutoff_date, split_at
 from daycast.store import FeatureStore
 from daycast.store.views import FeatureView, Tables
 
@@ -64,6 +65,12 @@ def per_horizon(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"stack({len(LABELS)}, {pairs}) AS ({HORIZON}, outcome)").drop(*LABELS.values())
 
 
+def label_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The class sizes of a recipe's training and test rows, per group and horizon; zeros if there are no rows."""
+    per_label = [F.struct(F.lit(horizon).alias(HORIZON), *class_counts(label)) for horizon, label in LABELS.items()]
+    return rows.groupBy(*keys).agg(F.array(*per_label).alias("counts")).select(*keys, F.inline("counts"))
+
+
 STORM = Recipe("storm", WEATHER_VIEW, BASE_FEATURES)
 STORM_WITH_SOLAR = Recipe("storm_solar", SOLAR_VIEW, FEATURES_WITH_SOLAR)
 STORM_WITHOUT_SOLAR = Recipe("storm_ap_lags", WEATHER_VIEW, FEATURES_WITH_AP_LAGS)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.domain import PROBE
+from daycast.folders import Folder
 from daycast.sources.inputs import SCHEMAS, input_path, read_input, schema_of
-from daycast.store.files import Folder
 
 DOWNLOADED_TABLES = ("index_files", "index_csv_files", "weather_payloads", "solar_archive", "solar_feed_files")
 

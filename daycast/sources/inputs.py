@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from daycast.domain import INDEX_VALUES, PLASMA_VALUES, SOLAR_VALUES, WEATHER_VALUES
+from daycast.folders import Folder
 from daycast.operators.columns import without_nan
 
 # Input is split into micro-batches of about this size, so that a long backlog makes steady progress.
@@ -75,7 +76,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = F
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, with NaN as null in its scalar columns."""
     reader = spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    # A stream's path must be a folder or a pattern; the pattern also matches a table that is a single file.
+    # A stream's path must be a folder or a pattern. The pattern also matches a table that is a single file, but
+    # would take a wrong path for an empty table.
+    Folder(spark, input_path(data_dir, name)).require()
     return without_nan(reader.parquet(input_path(data_dir, f"{{{name}}}")))
 
 

@@ -8,13 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.domain import PLASMA_VALUES, PROBE
+from daycast.domain import PLASMA_VALUES, PROBE, READING_KEY
 from daycast.functions.text import parse_float, parse_time
 from daycast.operators.columns import with_costly_column
 from daycast.operators.keyed import newest_per_key
 
-READING_KEY = (PROBE, "time_tag")
-
 _FETCH = ("fetch_id", PROBE, "fetched_at")
 
 

@@ -37,10 +37,9 @@ def complete_days(payloads: DataFrame) -> DataFrame:
     return steps.where("is_complete").select(*_PAYLOAD, F.col("step_at").cast("date").alias(DATE), *WEATHER_VALUES)
 
 
-def newest_weather(payloads: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Each site's days, or only the given ones, from the newest sound payload that has them complete."""
-    newest = newest_per_key(complete_days(payloads), SITE_DAY, FETCH_ORDER)
-    return newest if days is None else newest.join(days, list(SITE_DAY), "left_semi")
+def newest_weather(payloads: DataFrame) -> DataFrame:
+    """Each site's days, every one from the newest sound payload that has it complete."""
+    return newest_per_key(complete_days(payloads), SITE_DAY, FETCH_ORDER)
 
 
 def unsound_payloads(payloads: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daycast.store.files import Folder, History, new_data_name
+from daycast.folders import Folder
+from daycast.store.history import History, new_data_name
 
 Format = Literal["parquet", "csv", "json"]
 

@@ -5,10 +5,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daycast.folders import Folder
 from daycast.session import scratch_folder
 from daycast.store.datasets import Dataset
-from daycast.store.files import Folder, History
-from daycast.store.tables import Table, TableSpec
+from daycast.store.history import History
+from daycast.store.specs import TableSpec
+from daycast.store.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,13 @@ class FeatureStore:
         started = sorted(int(folder[1:]) for folder in (self.root / "tables" / name).names("v[0-9]*"))
         return [version for version in started if len(History(self._table_folder(name, version)))]
 
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's data folders that none of its versions needs now, for a retention job to remove."""
+        tables = [self.open(name, version) for version in self.versions(name)]
+        needed = {batch.path.rpartition("/")[2] for table in tables for batch in table.batches()}
+        folders = ((table.folder, data) for table in tables for data in table.folder.names("data-*"))
+        return [(folder / data).path for folder, data in folders if data not in needed]
+
     def dataset(self, name: str) -> Dataset:
         """An export or a training set."""
         return Dataset(self.root / "datasets" / name)

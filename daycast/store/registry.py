@@ -10,8 +10,8 @@ from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralTyp
 from daycast.domain import DECISION_THRESHOLD
 from daycast.models.trees import BoostedTrees
 from daycast.store.feature_store import FeatureStore
-from daycast.store.files import History
-from daycast.store.tables import Field, TableSpec
+from daycast.store.history import History
+from daycast.store.specs import Field, TableSpec
 
 ALIASES = TableSpec(
     name="model_aliases",

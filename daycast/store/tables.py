@@ -1,80 +1,54 @@
-"""Tables with a primary key, kept as a list of Parquet batches.
+"""Upserts into tables with a primary key, on plain Parquet.
 
-An upsert writes only its own rows, so a daily load costs the same whatever the size of the table. Reading
-lays the later batches over the first, and batches are merged before their number slows reading down.
+A table is a list of Parquet folders, its *batches*. An upsert adds one with only its own rows, so a daily load
+costs the same whatever the size of the table. Reading lays the later batches over the first with a join, and
+batches are merged before their number slows that down.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from daycast.folders import Folder
 from daycast.operators.columns import without_nan
 from daycast.operators.keyed import newest_per_key, union_all
 from daycast.operators.quality import QualityError, Rule, require_columns, split_by_rules, suite_results
-from daycast.store.files import Folder, History, new_data_name
+from daycast.session import run_together
+from daycast.store.history import History, new_data_name
+from daycast.store.specs import Field, TableSpec
 
 log = logging.getLogger(__name__)
 
 OnFailure = Literal["report", "raise", "quarantine"]
-Batch = dict[str, Any]
 
 MAX_BATCHES = 16
 
 
 @dataclass(frozen=True)
-class Field:
-    """A column of a table. The description is stored as the column's comment."""
+class Batch:
+    """Parquet data with unique keys.
 
-    name: str
-    data_type: str
-    description: str
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """What a table holds, and the rules that are checked on every insert.
-
-    Keys are never null. Of two rows with the same ``keys`` the later upsert wins, unless the table has
-    ``precedence`` columns: then the row that is greater in those wins, whenever it came. Files are sorted by
-    ``event_time``, one of the keys, so that a filter on it skips most of their pages.
+    ``path`` is relative to the table's folder, and ``earliest`` is the least event time. Of a starting state,
+    which was written elsewhere, only the absolute path is known.
     """
 
-    name: str
-    description: str
-    keys: Sequence[str]
-    fields: Sequence[Field]
-    event_time: str | None = None
-    precedence: Sequence[str] = ()
-    rules: Sequence[Rule] = ()
-
-    @classmethod
-    def from_record(cls, record: dict[str, Any]) -> "TableSpec":
-        """The specification that a table's record was made from."""
-        fields = tuple(Field(**field) for field in record["fields"])
-        return cls(**record | {"fields": fields, "rules": tuple(Rule(**rule) for rule in record["rules"])})
+    path: str
+    rows: int | None = None
+    earliest: str | None = None
 
     @property
-    def columns(self) -> list[str]:
-        """The column names, in order."""
-        return [field.name for field in self.fields]
-
-    @cached_property
-    def schema(self) -> StructType:
-        """The Spark schema, with the descriptions as comments."""
-        schema = StructType.fromDDL(", ".join(f"`{field.name}` {field.data_type}" for field in self.fields))
-        for column, field in zip(schema.fields, self.fields):
-            column.metadata = {"comment": field.description}
-        return schema
+    def is_starting_state(self) -> bool:
+        """Whether the table took this data over instead of writing it."""
+        return self.rows is None
 
 
 class Table:
-    """One version of a keyed table. One job may write it at a time; a second one fails when it commits."""
+    """One version of a keyed table. If two jobs commit to it at the same moment, the second one fails."""
 
     def __init__(self, folder: Folder, spec: TableSpec, version: int = 1):
         self.folder = folder
@@ -92,7 +66,17 @@ class Table:
         The copy shares the original's files and never changes them. ``compact`` gives it files of its own.
         """
         if not self.exists():
-            self._commit(0, [{"shared": Folder(self.folder.spark, path).absolute()}])
+            self._commit(0, [Batch(Folder(self.folder.spark, path).require().absolute())])
+        return self
+
+    def start_from_version(self, earlier: "Table") -> "Table":
+        """Unless this version exists, create it with the current rows of another one, whose files it shares."""
+        if not self.exists():
+            shared = [
+                batch if batch.is_starting_state else replace(batch, path=f"../v{earlier.version}/{batch.path}")
+                for batch in earlier.batches()
+            ]
+            self._commit(0, shared)
         return self
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = (), on_failure: OnFailure = "report") -> DataFrame:
@@ -103,89 +87,98 @@ class Table:
         are committed with it. If one fails, 'report' loads the rows all the same, 'raise' loads nothing, and
         'quarantine' sends the offending rows to ``self.quarantine``.
         """
-        require_columns(rows, self.spec.columns)
-        if order := newest_by or self.spec.precedence:
-            rows = newest_per_key(rows, self.spec.keys, order)
         if on_failure == "quarantine":
-            rows, held_back = split_by_rules(rows, self.spec.rules)
-            self.quarantine.upsert(held_back)
+            accepted, _ = self.upsert_or_quarantine(rows, newest_by)
+            return accepted
+        return self._add_batch(self._one_per_key(rows, newest_by), must_pass=on_failure == "raise")
 
-        batch, results = self._write(rows, self.spec.rules)
-        if failed := [result["column_name"] for result in results if not result["success"]]:
-            message = f"Rows for table {self.spec.name} break the rules on {', '.join(failed)}"
-            if on_failure == "raise":
-                raise QualityError(message)
-            log.warning(message)
-
-        commit, batches = self._current()
-        batches = self._merged_if_many([*batches, batch] if batch["rows"] or not batches else batches)
-        self._commit(commit, batches, results)
-        return self._read_batch(batch)
+    def upsert_or_quarantine(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> list[DataFrame]:
+        """Upsert the rows that break no rule here and the others into ``self.quarantine``; return both batches."""
+        passed, failed = split_by_rules(self._one_per_key(rows, newest_by), self.spec.rules)
+        return run_together(self.folder.spark, lambda: self._add_batch(passed), lambda: self.quarantine.upsert(failed))
 
     def read(self, commit: int | None = None) -> DataFrame:
         """One row per key, as of now or as of an earlier commit. Before its first commit a table is empty."""
-        batches = self.history.read(commit)["batches"] if commit else self._current()[1]
+        batches = self.batches(commit)
         if not batches:
             return self.folder.spark.createDataFrame([], self.spec.schema)
         return self._overlay(batches).to(self.spec.schema)
 
     def compact(self) -> None:
-        """Rewrite the table as a single batch of its own."""
-        commit, batches = self._current()
-        self._commit(commit, [self._merge(batches)])
+        """Rewrite the table as a single batch of its own, after which reading it needs no join."""
+        commit = len(self.history)
+        if batches := self.batches(commit):
+            self._commit(commit, [self._merge(batches)])
+
+    def batches(self, commit: int | None = None) -> list[Batch]:
+        """What the table consists of, oldest first, as of now or as of an earlier commit."""
+        number = len(self.history) if commit is None else commit
+        return [Batch(**batch) for batch in self.history.read(number)["batches"]] if number else []
 
     def validation(self, commit: int | None = None) -> list[dict[str, Any]]:
         """The result of every rule for the rows that a commit inserted."""
         return self.history.read(commit)["validation"]
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current commit does not need, for a retention job to remove."""
-        needed = {batch.get("data") for batch in self._current()[1]}
-        return [f"{self.folder.path}/{name}" for name in self.folder.names("data-*") if name not in needed]
-
     @property
     def quarantine(self) -> "Table":
         """The rows that were held back, each with the columns whose rules it broke."""
-        failed = Field("failed_columns", "array<string>", "Columns whose rules the row breaks")
-        spec = replace(self.spec, name=f"{self.spec.name}_quarantine", fields=(*self.spec.fields, failed))
+        fields = (*self.spec.fields, Field("failed_columns", "array<string>", "Columns whose rules the row breaks"))
+        spec = replace(self.spec, name=f"{self.spec.name}_quarantine", fields=fields, rules=())
         return Table(self.folder / "quarantine", spec, self.version)
 
-    def _current(self) -> tuple[int, list[Batch]]:
+    def _one_per_key(self, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+        require_columns(rows, self.spec.columns)
+        order = newest_by or self.spec.precedence
+        return newest_per_key(rows, self.spec.keys, order) if order else rows
+
+    def _add_batch(self, rows: DataFrame, must_pass: bool = False) -> DataFrame:
+        batch, results = self._write(rows, self.spec.rules)
+        if failed := [result["column_name"] for result in results if not result["success"]]:
+            message = f"Rows for table {self.spec.name} break the rules on {', '.join(failed)}"
+            if must_pass:
+                raise QualityError(message)
+            log.warning(message)
+
         commit = len(self.history)
-        return commit, self.history.read(commit)["batches"] if commit else []
+        batches = self.batches(commit)
+        if batch.rows or not batches:
+            batches.append(batch)
+        self._commit(commit, self._merged_if_many(batches), results)
+        return self._read_batch(batch)
 
     def _commit(self, after: int, batches: list[Batch], validation: Sequence[dict[str, Any]] = ()) -> None:
-        record = {"table": asdict(self.spec), "version": self.version, "batches": batches, "validation": validation}
-        self.history.append(record, after)
+        content = {"batches": [asdict(batch) for batch in batches], "validation": validation}
+        self.history.append({"table": asdict(self.spec), "version": self.version, **content}, after)
 
     def _write(self, rows: DataFrame, rules: Sequence[Rule] = ()) -> tuple[Batch, list[dict[str, Any]]]:
-        typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.data_type}) AS `{f.name}`" for f in self.spec.fields))
+        typed = rows.select(*(field.column() for field in self.spec.fields))
         figures = [F.count("*").alias("rows")]
         if event_time := self.spec.event_time:
             typed = typed.sortWithinPartitions(event_time)
             figures.append(F.min(event_time).cast("string").alias("earliest"))
         if rules:
             figures.append(suite_results(typed, rules).alias("results"))
-        name, written = new_data_name(), Observation()
-        typed.to(self.spec.schema).observe(written, *figures).write.parquet(f"{self.folder.path}/{name}")
-        batch = {"data": name, **written.get}
-        return batch, [result.asDict() for result in batch.pop("results", ())]
+        name, observation = new_data_name(), Observation()
+        typed.observe(observation, *figures).write.parquet((self.folder / name).path)
+        written = observation.get
+        results = [result.asDict() for result in written.get("results", ())]
+        return Batch(name, written["rows"], written.get("earliest")), results
 
     def _read_batch(self, batch: Batch) -> DataFrame:
         reader = self.folder.spark.read.schema(self.spec.schema)
-        if "shared" in batch:
-            return without_nan(reader.parquet(batch["shared"]))
-        return reader.parquet(f"{self.folder.path}/{batch['data']}")
+        if batch.is_starting_state:
+            return without_nan(reader.parquet(batch.path))
+        return reader.parquet((self.folder / batch.path).path)
 
     def _overlay(self, batches: list[Batch]) -> DataFrame:
         first, *later = batches
-        if not later or (self.spec.precedence and "shared" not in first):
+        if not later or (self.spec.precedence and not first.is_starting_state):
             return self._newest(batches)
         # Here any later row beats the first batch, which is usually the largest, so it needs no ranking.
         stored, rest, keys = self._read_batch(first), self._newest(later), list(self.spec.keys)
         if self.spec.event_time:
             # History older than every later batch cannot have been replaced and bypasses the join.
-            is_older = F.col(self.spec.event_time) < min(batch["earliest"] for batch in later)
+            is_older = F.col(self.spec.event_time) < min(batch.earliest for batch in later)
             stored, rest = stored.where(~is_older), rest.unionByName(stored.where(is_older))
         replaced = union_all(self._read_batch(batch).select(keys) for batch in later)
         return rest.unionByName(stored.join(replaced, keys, "left_anti"))
@@ -201,9 +194,10 @@ class Table:
         """Leading batches stay as long as they outweigh all later ones, so a large one is rarely rewritten."""
         if len(batches) <= MAX_BATCHES:
             return batches
-        sizes = [batch.get("rows", float("inf")) for batch in batches]
+        sizes = [math.inf if batch.is_starting_state else batch.rows for batch in batches]
         start = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
         return [*batches[:start], self._merge(batches[start:])]
 
     def _merge(self, batches: list[Batch]) -> Batch:
-        return self._write(self._overlay(batches))[0]
+        batch, _ = self._write(self._overlay(batches))
+        return batch

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from daycast.store.feature_store import FeatureStore
 
@@ -12,6 +12,11 @@ from daycast.store.feature_store import FeatureStore
 Tables = Callable[[str], DataFrame]
 
 
+def restricted(tables: Tables, condition: Column) -> Tables:
+    """The same tables, each filtered by a condition on columns that all of them have."""
+    return lambda name: tables(name).where(condition)
+
+
 @dataclass(frozen=True)
 class Join:
     """Takes ``columns`` from a table that has at most one row for each value of ``on``."""

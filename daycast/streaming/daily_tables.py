@@ -1,68 +1,63 @@
 """Streams that keep the daily feature tables current."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.catalog import GEOMAGNETIC, SOLAR, WEATHER, newest_fetch_wins
-from daycast.domain import DATE, PROBE, PROBE_DAY, SOLAR_VALUES
-from daycast.features.solar import LOOK_BACK_DAYS, complete_solar_features
-from daycast.functions.times import days_around
+from daycast.features.solar import LOOK_BACK_DAYS, PROBE_SERIES, complete_solar_features
 from daycast.plans.daily_update import load_nowcasts
 from daycast.sources.inputs import input_path, stream_input
 from daycast.sources.weather import complete_days
-from daycast.store.tables import Table, TableSpec
-from daycast.streaming.runner import drain, in_days_of, touched_by
-from daycast.workspace import Workspace
-
-SOLAR_DAYS = replace(
-    SOLAR,
-    name="streamed_solar_daily",
-    description="Every daily solar wind row received, also those whose features cannot be derived yet",
-    fields=tuple(field for field in SOLAR.fields if field.name in (*PROBE_DAY, *SOLAR_VALUES)),
-    rules=(),
-)
+from daycast.store import FeatureStore
+from daycast.store.specs import TableSpec
+from daycast.store.tables import Table
+from daycast.streaming.catalog import SOLAR_DAYS
+from daycast.streaming.runner import drain, maintain
 
 
 def stream_nowcast_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep a copy of the geomagnetic table current as nowcast files arrive, and report the unusable ones."""
-    work = Workspace(spark, data_dir, store_dir)
-    table = _streamed_copy(work, GEOMAGNETIC)
+    """Keep a copy of the geomagnetic table current as nowcast files arrive, and report the unusable ones.
+
+    For each day the newest file that has it complete wins, even if an older one arrives later. Returns the whole
+    table; ``source_fetch_id`` names the winning file and is null for untouched rows.
+    """
+    store = FeatureStore(spark, store_dir)
+    table = _streamed_copy(store, data_dir, GEOMAGNETIC)
     nowcasts = stream_input(spark, data_dir, "index_files").where("feed = 'nowcast'")
-    drain(work, table.spec.name, nowcasts, lambda files: load_nowcasts(files, table, work.store))
+    drain(store, table.spec.name, nowcasts, lambda files, _: load_nowcasts(files, table, store))
     return _with_source(table)
 
 
 def stream_weather_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep a copy of the weather table current as overlapping and late payloads arrive, validating each batch."""
-    work = Workspace(spark, data_dir, store_dir)
-    table = _streamed_copy(work, WEATHER)
-    drain(work, table.spec.name, complete_days(stream_input(spark, data_dir, "weather_payloads")), table.upsert)
+    """Keep a copy of the weather table current as overlapping and late payloads arrive, validating each batch.
+
+    For each day the newest payload that has it complete wins, even if an older one arrives later. Returns the
+    whole table; ``source_fetch_id`` names the winning payload and is null for untouched rows.
+    """
+    store = FeatureStore(spark, store_dir)
+    table = _streamed_copy(store, data_dir, WEATHER)
+    days = complete_days(stream_input(spark, data_dir, "weather_payloads"))
+    drain(store, table.spec.name, days, lambda batch, _: table.upsert(batch))
     return _with_source(table)
 
 
 def stream_feature_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain the solar feature table as daily rows arrive in any order.
 
-    A new day is derived together with the six after it, which may have been waiting for it.
+    A new day is derived together with the six after it, which may have been waiting for it. Returns one row per
+    probe and day that has all 19 features.
     """
-    work = Workspace(spark, data_dir, store_dir)
-    days, features = work.store.table(SOLAR_DAYS), work.store.table(SOLAR)
+    store, days = FeatureStore(spark, store_dir), stream_input(spark, data_dir, "solar_daily")
+    return maintain(store, days, SOLAR_DAYS, SOLAR, _changed_features, margin_days=LOOK_BACK_DAYS)
 
-    def refresh(batch: DataFrame) -> None:
-        arrived = days.upsert(batch)
-        affected = arrived.select(PROBE, F.explode(days_around(F.col(DATE), 0, LOOK_BACK_DAYS)).alias(DATE))
-        nearby = touched_by(arrived, days.read().where(in_days_of(arrived, DATE, LOOK_BACK_DAYS)), [PROBE])
-        features.upsert(touched_by(affected, complete_solar_features(nearby), PROBE_DAY))
 
-    drain(work, SOLAR.name, stream_input(spark, data_dir, "solar_daily"), refresh)
-    return features.read()
+def _changed_features(days: DataFrame) -> DataFrame:
+    has_changed = F.bool_or("is_new").over(PROBE_SERIES.calendar_frame(-LOOK_BACK_DAYS, 0))
+    return complete_solar_features(days.withColumn("has_changed", has_changed)).where("has_changed")
 
 
-def _streamed_copy(work: Workspace, spec: TableSpec) -> Table:
-    table = work.store.table(newest_fetch_wins(spec, f"streamed_{spec.name}"))
-    return table.start_from(input_path(work.data_dir, spec.name))
+def _streamed_copy(store: FeatureStore, data_dir: str, spec: TableSpec) -> Table:
+    return store.table(newest_fetch_wins(spec, f"streamed_{spec.name}")).start_from(input_path(data_dir, spec.name))
 
 
 def _with_source(table: Table) -> DataFrame:

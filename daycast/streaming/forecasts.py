@@ -3,63 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import (
-    CONFUSION_FIELDS,
-    DELIVERED_FORECASTS,
-    GEOMAGNETIC,
-    HORIZON_FIELD,
-    PREDICTIONS,
-    TARGET_DATE_FIELD,
-    newest_fetch_wins,
-)
+from daycast.catalog import GEOMAGNETIC
 from daycast.domain import DATE, FETCH_ORDER, HORIZON, INDEX_VALUES, SITE, SITE_DAY, TARGET_DATE
 from daycast.features.forecasts import with_outcome, with_prediction
-from daycast.features.scoring_window import only_full, run_dates, scored_days, window_dates
+from daycast.features.scoring_window import WINDOW_DAYS, only_full, run_dates, scored_days, window_dates
 from daycast.operators.daily import DailySeries
 from daycast.operators.metrics import confusion_aggregates
+from daycast.operators.pruning import in_days_of
 from daycast.plans.inference import score_horizons
 from daycast.plans.training import load_models
 from daycast.recipes import STORM
 from daycast.session import materialize
 from daycast.sources.index_text import recent_complete_days
 from daycast.sources.inputs import stream_input
-from daycast.store.tables import Field, TableSpec
-from daycast.streaming.runner import drain, in_days_of, touched_by
+from daycast.store.views import restricted
+from daycast.streaming.catalog import HINDCAST_COUNTS, RECEIVED_FORECASTS, STREAMED_PREDICTIONS
+from daycast.streaming.runner import drain, maintain
 from daycast.workspace import Workspace
 
-STREAMED_PREDICTIONS = newest_fetch_wins(PREDICTIONS, "streamed_predictions")
-
-HINDCAST_COUNTS = TableSpec(
-    name="hindcast_counts",
-    description="How the forecasts for each day and horizon turned out, over all sites",
-    keys=(TARGET_DATE, HORIZON),
-    event_time=TARGET_DATE,
-    fields=(
-        TARGET_DATE_FIELD,
-        HORIZON_FIELD,
-        *CONFUSION_FIELDS,
-        Field("unscored", "bigint", "Forecasts without a probability or without an observation"),
-    ),
-)
-
 _FILE_SERIES = DailySeries((SITE, *FETCH_ORDER), DATE)
 
 
 def stream_hindcast_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep confusion counts per day and horizon current as forecasts arrive; a rerun replaces its forerunner."""
+    """Keep confusion counts per day and horizon current as forecasts arrive; a rerun replaces its forerunner.
+
+    Forecasts are checked against the observations stored when they arrive. Those without a probability or an
+    observation count as ``unscored``.
+    """
     work = Workspace(spark, data_dir, store_dir)
-    forecasts, counts = work.store.table(DELIVERED_FORECASTS), work.store.table(HINDCAST_COUNTS)
 
-    def recount(batch: DataFrame) -> None:
-        arrived = forecasts.upsert(batch)
-        judged = with_outcome(forecasts.read(), work.read(GEOMAGNETIC.name)).where(in_days_of(arrived, TARGET_DATE))
-        totals = judged.groupBy(*HINDCAST_COUNTS.keys).agg(
-            *confusion_aggregates(), F.count_if(F.isnull("probability") | F.isnull("outcome")).alias("unscored")
+    def changed_counts(forecasts: DataFrame) -> DataFrame:
+        judged = with_outcome(forecasts, work.read(GEOMAGNETIC.name))
+        counts = judged.groupBy(*HINDCAST_COUNTS.keys).agg(
+            *confusion_aggregates(),
+            F.count_if(F.isnull("probability") | F.isnull("outcome")).alias("unscored"),
+            F.bool_or("is_new").alias("has_changed"),
         )
-        counts.upsert(touched_by(arrived, totals, HINDCAST_COUNTS.keys))
+        return counts.where("has_changed")
 
-    drain(work, HINDCAST_COUNTS.name, with_prediction(stream_input(spark, data_dir, "forecast_log")), recount)
-    return counts.read()
+    deliveries = with_prediction(stream_input(spark, data_dir, "forecast_log"))
+    return maintain(work.store, deliveries, RECEIVED_FORECASTS, HINDCAST_COUNTS, changed_counts)
 
 
 def stream_daily_scoring(
@@ -67,18 +50,21 @@ def stream_daily_scoring(
 ) -> DataFrame:
     """Score five horizons for each nowcast file as it arrives; per forecast day the newest file wins.
 
-    A file is laid over the stored geomagnetic days on its own, so its forecast owes nothing to other files.
+    A file is laid over the stored geomagnetic days on its own, so its forecast owes nothing to other files. It
+    is skipped unless that gives all seven days before its latest complete one, of which the last is scored.
     """
     work = Workspace(spark, data_dir, store_dir)
     models, view = load_models(work, STORM, model_version), STORM.view.get_or_create(work.store)
     table = work.store.table(STREAMED_PREDICTIONS)
 
-    def score(batch: DataFrame) -> None:
-        windows = _file_windows(materialize(batch), view.base(work.read))
-        table.upsert(score_horizons(view.attach(scored_days(windows, _FILE_SERIES), work.read), models))
+    def score(batch: DataFrame, _: int) -> None:
+        delivered = materialize(batch)
+        tables = restricted(work.read, in_days_of(delivered, DATE, WINDOW_DAYS))
+        windows = _file_windows(delivered, view.base(tables))
+        table.upsert(score_horizons(view.attach(scored_days(windows, _FILE_SERIES), tables), models))
 
     nowcasts = stream_input(spark, data_dir, "index_files").where("feed = 'nowcast'")
-    drain(work, STREAMED_PREDICTIONS.name, recent_complete_days(nowcasts), score)
+    drain(work.store, STREAMED_PREDICTIONS.name, recent_complete_days(nowcasts), score)
     return table.read().select(SITE, TARGET_DATE, HORIZON, "fetch_id", "probability")
 
 

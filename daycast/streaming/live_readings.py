@@ -1,204 +1,107 @@
 """Streams over the live plasma and magnetic readings."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import (
-    BZ_FIELD,
-    DATE_FIELD,
-    DENSITY_FIELD,
-    DENSITY_RULE,
-    PRESSURE_FIELD,
-    PROBE_FIELD,
-    SPEED_FIELD,
-    SPEED_RULE,
-)
-from daycast.domain import DATE, PLASMA_VALUES, PROBE, PROBE_DAY
+from daycast.catalog import DENSITY_RULE, SPEED_RULE
+from daycast.domain import DATE, PLASMA_VALUES, PROBE, READING_KEY
 from daycast.functions.physics import dynamic_pressure
 from daycast.operators.quality import breaks
 from daycast.sources.inputs import stream_input
-from daycast.sources.solar_feeds import READING_KEY, both_feeds
-from daycast.store.tables import Field, TableSpec
-from daycast.streaming.runner import drain, in_days_of, touched_by
-from daycast.workspace import Workspace
-
-_TIME = Field("time_tag", "timestamp_ntz", "When the reading was taken, in UTC")
-_READING_ID = Field("reading_id", "bigint", "Number of the reading in its feed; a correction has a greater one")
-_READING_COUNT = Field("reading_count", "bigint", "Number of distinct readings")
-_RECEIVED_DATE = Field("received_date", "date", "UTC day on which the reading arrived")
-
-SEEN_READINGS = TableSpec(
-    name="seen_readings",
-    description="The timed readings of both feeds, kept for partners that arrive later",
-    keys=(*READING_KEY, "feed", "reading_id"),
-    event_time="time_tag",
-    fields=(
-        *(PROBE_FIELD, _TIME, Field("feed", "string", "'plasma' or 'mag'"), _READING_ID),
-        *(SPEED_FIELD, DENSITY_FIELD, BZ_FIELD),
-    ),
-)
-
-READING_PAIRS = TableSpec(
-    name="reading_pairs",
-    description="Plasma and magnetic readings that a probe took at the same instant",
-    keys=("plasma_id", "mag_id", "time_tag"),
-    event_time="time_tag",
-    fields=(
-        Field("plasma_id", "bigint", "The plasma reading"),
-        Field("mag_id", "bigint", "The magnetic reading"),
-        *(PROBE_FIELD, _TIME, SPEED_FIELD, BZ_FIELD, DENSITY_FIELD, PRESSURE_FIELD),
-    ),
-)
-
-CURRENT_PLASMA = TableSpec(
-    name="current_plasma",
-    description="The plasma readings after all corrections",
-    keys=READING_KEY,
-    event_time="time_tag",
-    precedence=("reading_id",),
-    fields=(PROBE_FIELD, _TIME, _READING_ID, SPEED_FIELD, DENSITY_FIELD),
-)
-
-PLASMA_DAYS = TableSpec(
-    name="plasma_daily_means",
-    description="Means of the current plasma readings per probe and day",
-    keys=PROBE_DAY,
-    event_time=DATE,
-    fields=(PROBE_FIELD, DATE_FIELD, _READING_COUNT, SPEED_FIELD, DENSITY_FIELD, PRESSURE_FIELD),
-)
-
-LAST_KNOWN_PLASMA = TableSpec(
-    name="last_known_plasma",
-    description="Each probe's latest measured plasma values",
-    keys=(PROBE,),
-    fields=(
-        PROBE_FIELD,
-        Field("last_time", "timestamp_ntz", "Time of the latest reading, with or without values"),
-        *(
-            field
-            for name in PLASMA_VALUES
-            for field in (
-                Field(name, "float", f"The latest measured {name}"),
-                Field(f"{name}_at", "timestamp_ntz", f"When that {name} was measured"),
-            )
-        ),
-    ),
-)
-
-RECEIVED_PLASMA = TableSpec(
-    name="received_plasma",
-    description="Every plasma reading once, by its day of arrival",
-    keys=("reading_id", "received_date"),
-    event_time="received_date",
-    fields=(_READING_ID, _RECEIVED_DATE, PROBE_FIELD, _TIME, SPEED_FIELD, DENSITY_FIELD),
-)
-
-PLASMA_FAULTS = replace(
+from daycast.sources.solar_feeds import both_feeds
+from daycast.store import FeatureStore
+from daycast.streaming.catalog import (
+    CURRENT_PLASMA,
+    LAST_KNOWN_PLASMA,
+    PLASMA_DAYS,
+    PLASMA_FAULTS,
+    READING_PAIRS,
     RECEIVED_PLASMA,
-    name="plasma_faults",
-    description="Faulty plasma readings per probe and day of arrival",
-    keys=(PROBE, "received_date"),
-    fields=(
-        *(PROBE_FIELD, _RECEIVED_DATE, _READING_COUNT),
-        Field("null_times", "bigint", "Readings without a time"),
-        Field("missing_values", "bigint", "Readings without a speed or a density"),
-        Field("bad_speed", "bigint", "Readings with a speed outside its range"),
-        Field("bad_density", "bigint", "Readings with a density outside its range"),
-        Field("success", "boolean", "Whether no rule was broken; missing values break none"),
-    ),
+    SEEN_READINGS,
 )
+from daycast.streaming.runner import drain, maintain
 
 
 def stream_solar_join(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pair the plasma and magnetic streams by probe and time, however late a partner is, and add the pressure.
 
-    A correction is a reading of its own and makes further pairs; a redelivery makes none.
+    A correction is a reading of its own and makes further pairs; a redelivery makes none. Returns one row per
+    ``plasma_id`` and ``mag_id``; nothing is filled, and readings without a partner give no row.
     """
-    work = Workspace(spark, data_dir, store_dir)
-    seen, pairs = work.store.table(SEEN_READINGS), work.store.table(READING_PAIRS)
-
-    def pair(batch: DataFrame) -> None:
-        arrived = seen.upsert(batch.dropDuplicates(list(SEEN_READINGS.keys)))
-        nearby = seen.read().where(in_days_of(arrived, "time_tag"))
-        plasma = nearby.where("feed = 'plasma'").selectExpr(*READING_KEY, "reading_id AS plasma_id", "vsw", "density")
-        mag = nearby.where("feed = 'mag'").selectExpr(*READING_KEY, "reading_id AS mag_id", "bz")
-        found = touched_by(arrived, plasma, READING_KEY).join(mag, list(READING_KEY))
-        pairs.upsert(found.withColumn("pressure", _pressure()))
-
-    mag_stream = stream_input(spark, data_dir, "mag_readings").withColumnRenamed("bz_gsm", "bz")
-    drain(work, READING_PAIRS.name, both_feeds(_plasma_stream(work), mag_stream), pair)
-    return pairs.read()
+    mag = stream_input(spark, data_dir, "mag_readings").withColumnRenamed("bz_gsm", "bz")
+    readings = both_feeds(_plasma_stream(spark, data_dir), mag).where("time_tag IS NOT NULL")
+    return maintain(FeatureStore(spark, store_dir), readings, SEEN_READINGS, READING_PAIRS, _new_pairs)
 
 
 def stream_solar_daily_means(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep daily plasma means per probe current, recomputing the days that get a late reading or a correction."""
-    work = Workspace(spark, data_dir, store_dir)
-    readings, days = work.store.table(CURRENT_PLASMA), work.store.table(PLASMA_DAYS)
-    day = F.col("time_tag").cast("date").alias(DATE)
-
-    def average(batch: DataFrame) -> None:
-        arrived = readings.upsert(batch)
-        means = (
-            readings.read()
-            .where(in_days_of(arrived, "time_tag"))
-            .groupBy(PROBE, day)
-            .agg(
-                F.count("*").alias("reading_count"),
-                F.avg("vsw").alias("vsw"),
-                F.avg("density").alias("density"),
-                F.avg(_pressure()).alias("pressure"),
-            )
-        )
-        days.upsert(touched_by(arrived.select(PROBE, day), means, PROBE_DAY))
-
-    drain(work, PLASMA_DAYS.name, _plasma_stream(work).where("time_tag IS NOT NULL"), average)
-    return days.read()
+    """Keep daily plasma means per probe current, recomputing the days that get a late reading or a correction.
+
+    Returns one row per probe and day with readings. Means skip missing values, and nothing is filled.
+    """
+    readings = _plasma_stream(spark, data_dir).where("time_tag IS NOT NULL")
+    return maintain(FeatureStore(spark, store_dir), readings, CURRENT_PLASMA, PLASMA_DAYS, _changed_means)
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hold each probe's last known density, speed and temperature, each with the time it was measured.
 
-    One row of state per probe is enough here, so this is a plain streaming aggregation.
+    A late, older reading displaces nothing, and neither does a correction without a value. One row of state per
+    probe is enough for that, so this is a plain streaming aggregation.
     """
-    work = Workspace(spark, data_dir, store_dir)
-    table = work.store.table(LAST_KNOWN_PLASMA)
+    store = FeatureStore(spark, store_dir)
+    table = store.table(LAST_KNOWN_PLASMA)
     last_known = []
     for name in PLASMA_VALUES:
         latest = F.max(F.when(F.col(name).isNotNull(), F.struct("time_tag", "reading_id", name)))
         last_known += [latest[name].alias(name), latest["time_tag"].alias(f"{name}_at")]
     timed = stream_input(spark, data_dir, "plasma_readings").where("time_tag IS NOT NULL")
     probes = timed.groupBy(PROBE).agg(F.max("time_tag").alias("last_time"), *last_known)
-    drain(work, LAST_KNOWN_PLASMA.name, probes, table.upsert, output_mode="update")
+    drain(store, table.spec.name, probes, lambda changed, _: table.upsert(changed), output_mode="update")
     return table.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count the plasma readings that break the solar wind rules, per probe and day of arrival."""
-    work = Workspace(spark, data_dir, store_dir)
-    received, faults = work.store.table(RECEIVED_PLASMA), work.store.table(PLASMA_FAULTS)
-
-    def count_faults(batch: DataFrame) -> None:
-        arrived = received.upsert(batch.dropDuplicates(["reading_id"]))
-        readings = received.read().where(in_days_of(arrived, "received_date"))
-        counts = readings.groupBy(*PLASMA_FAULTS.keys).agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(F.isnull("time_tag")).alias("null_times"),
-            F.count_if(F.isnull("vsw") | F.isnull("density")).alias("missing_values"),
-            F.count_if(breaks(readings, SPEED_RULE)).alias("bad_speed"),
-            F.count_if(breaks(readings, DENSITY_RULE)).alias("bad_density"),
-        )
-        judged = counts.withColumn("success", F.expr("null_times + bad_speed + bad_density = 0"))
-        faults.upsert(touched_by(arrived, judged, PLASMA_FAULTS.keys))
-
-    dated = _plasma_stream(work).withColumn("received_date", F.col("received_at").cast("date"))
-    drain(work, PLASMA_FAULTS.name, dated, count_faults)
-    return faults.read()
-
-
-def _plasma_stream(work: Workspace) -> DataFrame:
-    return stream_input(work.spark, work.data_dir, "plasma_readings").withColumnRenamed("speed", "vsw")
+    """Count the plasma readings that break the solar wind rules, per probe and day of arrival.
+
+    Redeliveries count once and corrections as readings of their own. Missing values are counted but fail no day.
+    """
+    readings = _plasma_stream(spark, data_dir).withColumn("received_date", F.col("received_at").cast("date"))
+    return maintain(FeatureStore(spark, store_dir), readings, RECEIVED_PLASMA, PLASMA_FAULTS, _changed_fault_counts)
+
+
+def _plasma_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_input(spark, data_dir, "plasma_readings").withColumnRenamed("speed", "vsw")
+
+
+def _new_pairs(readings: DataFrame) -> DataFrame:
+    plasma = readings.where("feed = 'plasma'").selectExpr(
+        *READING_KEY, "reading_id AS plasma_id", "vsw", "density", "is_new AS new_plasma"
+    )
+    mag = readings.where("feed = 'mag'").selectExpr(*READING_KEY, "reading_id AS mag_id", "bz", "is_new AS new_mag")
+    return plasma.join(mag, list(READING_KEY)).where("new_plasma OR new_mag").withColumn("pressure", _pressure())
+
+
+def _changed_means(readings: DataFrame) -> DataFrame:
+    means = readings.groupBy(PROBE, F.col("time_tag").cast("date").alias(DATE)).agg(
+        F.count("*").alias("reading_count"),
+        F.avg("vsw").alias("vsw"),
+        F.avg("density").alias("density"),
+        F.avg(_pressure()).alias("pressure"),
+        F.bool_or("is_new").alias("has_changed"),
+    )
+    return means.where("has_changed")
+
+
+def _changed_fault_counts(readings: DataFrame) -> DataFrame:
+    counts = readings.groupBy(*PLASMA_FAULTS.keys).agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(F.isnull("time_tag")).alias("null_times"),
+        F.count_if(F.isnull("vsw") | F.isnull("density")).alias("missing_values"),
+        F.count_if(breaks(readings, SPEED_RULE)).alias("bad_speed"),
+        F.count_if(breaks(readings, DENSITY_RULE)).alias("bad_density"),
+        F.bool_or("is_new").alias("has_changed"),
+    )
+    return counts.where("has_changed").withColumn("success", F.expr("null_times + bad_speed + bad_density = 0"))
 
 
 def _pressure() -> Column:

@@ -1,29 +1,34 @@
-"""Running a stream to the end of its input, and reading only the part of a table that a micro-batch affects."""
+"""Running a stream to the end of its input, and keeping a derived table current from it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.workspace import Workspace
+from daycast.operators.pruning import in_days_of
+from daycast.store import FeatureStore
+from daycast.store.specs import Field, TableSpec
+
+_BATCH_ID = Field("batch_id", "bigint", "Micro-batch that last wrote the row")
 
 
 def drain(
-    work: Workspace,
+    store: FeatureStore,
     name: str,
     stream: DataFrame,
-    handle_batch: Callable[[DataFrame], object],
+    handle_batch: Callable[[DataFrame, int], object],
     output_mode: Literal["append", "update"] = "append",
 ) -> None:
-    """Pass every micro-batch that has arrived since the last call to ``handle_batch``, and wait for the end.
+    """Pass every micro-batch that has arrived since the last call, with its id, to ``handle_batch``.
 
     Progress is kept in the store under ``name``. A batch that failed is passed again on the next call.
     """
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle_batch(batch))
+        stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", (work.store.root / "checkpoints" / name).path)
+        .option("checkpointLocation", (store.root / "checkpoints" / name).path)
         .trigger(availableNow=True)
         .start()
     )
@@ -33,17 +38,27 @@ def drain(
         query.stop()
 
 
-def in_days_of(batch: DataFrame, time: str, margin: int = 0) -> Column:
-    """Whether ``time`` falls within ``margin`` days of the batch's first to last day.
+def maintain(
+    store: FeatureStore,
+    stream: DataFrame,
+    received: TableSpec,
+    result: TableSpec,
+    derive: Callable[[DataFrame], DataFrame],
+    margin_days: int = 0,
+) -> DataFrame:
+    """Bring the table ``result`` up to date with a stream whose rows may be late, repeated or corrected.
 
-    The bounds are literals, so Parquet scans skip the files and pages outside them.
+    Each micro-batch is upserted into the table ``received``. ``derive`` then gets all received rows of the days
+    that the batch touches, and of ``margin_days`` around them, with ``is_new`` marking the batch's own. It
+    returns the result rows that the new ones affect.
     """
-    first, last = batch.agg(F.min(time).cast("date"), F.max(time).cast("date")).first()
-    data_type = batch.schema[time].dataType
-    start, end = F.date_sub(F.lit(first), margin), F.date_add(F.lit(last), margin + 1)
-    return (F.col(time) >= start.cast(data_type)) & (F.col(time) < end.cast(data_type))
+    inputs, outputs = store.table(replace(received, fields=(*received.fields, _BATCH_ID))), store.table(result)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch if received.precedence else batch.dropDuplicates(list(received.keys))
+        arrived = inputs.upsert(distinct.withColumn(_BATCH_ID.name, F.lit(batch_id)))
+        nearby = inputs.read().where(in_days_of(arrived, received.event_time, margin_days))
+        outputs.upsert(derive(nearby.withColumn("is_new", F.col(_BATCH_ID.name) == batch_id)))
 
-def touched_by(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in the batch."""
-    return rows.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    drain(store, result.name, stream, update)
+    return outputs.read()

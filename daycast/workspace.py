@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from daycast.catalog import SOLAR
 from daycast.features.solar import complete_solar_features
+from daycast.folders import Folder
 from daycast.session import shared_folder
 from daycast.sources.inputs import input_path, read_input
 from daycast.store import FeatureStore
-from daycast.store.files import Folder
-from daycast.store.tables import Table, TableSpec
+from daycast.store.specs import TableSpec
+from daycast.store.tables import Table
 
 
 class Workspace:

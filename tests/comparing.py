@@ -1,7 +1,5 @@
-"""Running reference SQL, and comparing results regardless of row order."""
+"""Running DuckDB SQL, and comparing results regardless of row order."""
 
-import importlib
-import importlib.util
 from pathlib import Path
 
 import duckdb
@@ -9,16 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daycast.jobs import JOBS
 from daycast.sources.inputs import SCHEMAS, input_path
 
 
-def reference_sql(job: str) -> str | None:
-    """The SQL that stands beside a job's module under the job's name, if there is any."""
-    module = f"{JOBS[job].__module__}_sql"
-    return getattr(importlib.import_module(module), job.upper(), None) if importlib.util.find_spec(module) else None
-
-
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:

@@ -16,8 +16,6 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny queries, for which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, to expose any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -38,7 +38,7 @@ def run_until(monkeypatch, table_name, job, *arguments):
     commit = Table._commit
 
     def commit_or_stop(self, after, batches, *rest):
-        if self.spec.name == table_name and "data" in batches[-1]:
+        if self.spec.name == table_name and not batches[-1].is_starting_state:
             raise KeyboardInterrupt
         commit(self, after, batches, *rest)
 
@@ -107,9 +107,9 @@ def test_catching_up_is_the_same_after_a_stop_and_with_late_files(spark, tmp_pat
     days = store.read("geomagnetic_daily").where(f"site_id = 1 AND obs_date IN ('{day(63)}', '{day(68)}')")
     assert as_tuples(days, "obs_date", "kp1") == [(day(63), 5.0), (day(68), 3.0)]
 
-    batches = store.open("geomagnetic_daily").history.read()["batches"]
+    batches = store.open("geomagnetic_daily").batches()
     daily_update.daily_update_catch_up(spark, data_dir, store_dir)
-    assert store.open("geomagnetic_daily").history.read()["batches"] == batches
+    assert store.open("geomagnetic_daily").batches() == batches
 
 
 def test_refreshed_features_equal_a_full_recomputation(spark, awkward_dir, store, store_dir):

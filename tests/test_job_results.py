@@ -4,9 +4,10 @@ import pytest
 
 from daycast.jobs import JOBS
 from daycast.operators.quality import QualityError
-from tests.comparing import assert_same_rows, reference_sql, run_sql
+from tests.comparing import assert_same_rows, run_sql
+from tests.expected import EXPECTED_SQL
 
-CASES = [(tables, name) for tables in ("awkward", "empty", "sample") for name in JOBS if reference_sql(name)]
+CASES = [(tables, name) for tables in ("awkward", "empty", "sample") for name in EXPECTED_SQL]
 CASES.remove(("empty", "latest_feature_row"))
 
 
@@ -19,6 +20,6 @@ def test_jobs_on_the_newest_row_refuse_an_empty_view(spark, empty_dir, name):
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_job_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(f"{tables}_dir")
-    expected = run_sql(reference_sql(name), data_dir)
+    expected = run_sql(EXPECTED_SQL[name], data_dir)
     assert expected.num_rows > 0 or tables == "empty"
     assert_same_rows(JOBS[name](spark, data_dir), expected)

@@ -121,7 +121,8 @@ def test_solar_inference_scores_every_site_by_the_saved_threshold(spark, awkward
     models = training.load_models(work, STORM_WITH_SOLAR, settings=QUICK)
     ModelRegistry(work.store).register(models[2].name, models[2].model, threshold=0.0)
     forecasts = frame(inference.daily_inference_solar(spark, awkward_dir, store_dir), "site_id", "horizon_days")
-    days = frame(STORM_WITH_SOLAR.labelled_rows(work.store, work.read), "site_id", "obs_date").groupby("site_id").tail(1)
+    history = frame(STORM_WITH_SOLAR.labelled_rows(work.store, work.read), "site_id", "obs_date")
+    days = history.groupby("site_id").tail(1)
     assert len(models[1].model.features) == 40 and len(forecasts) == 5 * len(days)
     for horizon, rows in forecasts.groupby("horizon_days"):
         assert list(rows.scored_date) == list(days.obs_date)
@@ -130,11 +131,13 @@ def test_solar_inference_scores_every_site_by_the_saved_threshold(spark, awkward
 
 
 def test_the_solar_comparison_registers_both_families(spark, sample_dir, sample_days, store_dir):
-    comparison = frame(training.compare_solar_models(spark, sample_dir, store_dir, BoostSettings(trees=40)), "horizon_days")
+    result = training.compare_solar_models(spark, sample_dir, store_dir, BoostSettings(trees=40))
+    comparison = frame(result, "horizon_days")
     assert list(comparison.test_rows) == [sample_days.query("subset == 'test'")[f"y_{h}"].count() for h in HORIZONS]
     assert list(comparison.auc_gain) == list(comparison.auc_with - comparison.auc_without)
     assert comparison.auc_gain.mean() > 0
-    saved = [ModelRegistry(FeatureStore(spark, store_dir)).load(name) for name in ("storm_ap_lags_h5", "storm_solar_h5")]
+    registry = ModelRegistry(FeatureStore(spark, store_dir))
+    saved = [registry.load(name) for name in ("storm_ap_lags_h5", "storm_solar_h5")]
     assert [(len(entry.model.features), entry.details["view"]["version"]) for entry in saved] == [(30, 1), (40, 2)]
 
 

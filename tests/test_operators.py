@@ -1,5 +1,6 @@
 """Operators against brute force. Tiny block sizes force the paths that large, skewed tables take."""
 
+import datetime
 import math
 import random
 
@@ -8,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from daycast.operators import impute, metrics, quality, ranks, splits
+from daycast.operators import drift, fill, impute, metrics, pruning, quality, ranks, splits
 from daycast.operators.daily import DailySeries
 from daycast.operators.fill import forward_fill, time_blocks
 from daycast.operators.keyed import last_rows, newest_per_key
@@ -64,6 +65,51 @@ def test_blocks_bound_every_series_and_leave_short_ones_whole(spark, readings):
     assert time_blocks(rows, "key", "time") is None
 
 
+def test_blocks_bound_a_burst_within_one_second(spark):
+    times = [at(1) + datetime.timedelta(microseconds=7 * n) for n in range(500)] + [at(2), at(900), None]
+    rows = spark.createDataFrame([(1, time) for time in times], "key bigint, time timestamp_ntz")
+    blocks = rows.dropna().groupBy(time_blocks(rows, "key", "time", rows_per_block=40)).count().collect()
+    assert max(block["count"] for block in blocks) <= 40
+
+
+def test_forward_fill_is_the_same_when_too_many_series_are_long_to_list(spark, readings, monkeypatch):
+    monkeypatch.setattr(fill, "MAX_LISTED_SERIES", 0)
+    rows = spark.createDataFrame(readings, "key bigint, time timestamp_ntz, a double, b double")
+    in_blocks = forward_fill(rows, ["a", "b"], ["key"], ["time"], time_blocks(rows, "key", "time", 20))
+    assert_same_rows(in_blocks, forward_fill(rows, ["a", "b"], ["key"], ["time"]))
+
+
+@pytest.mark.parametrize(
+    ("at_most", "expected"),
+    [(1, [(1, 90)]), (2, [(1, 9), (90, 90)]), (3, [(1, 4), (9, 9), (90, 90)]), (9, [(1, 2), (4, 4), (9, 9), (90, 90)])],
+)
+def test_covering_ranges_leave_out_the_widest_gaps(at_most, expected):
+    assert pruning.covering_ranges([1, 2, 4, 9, 90], at_most) == expected
+
+
+def test_a_late_row_brings_in_its_own_days_only(spark):
+    hours = spark.createDataFrame([(at(n, hour),) for n in range(1, 40) for hour in (0, 23.99)], "time timestamp_ntz")
+    arrived = spark.createDataFrame([(at(3, 5),), (at(30),), (None,)], hours.schema)
+    passed = as_tuples(hours.where(pruning.in_days_of(arrived, "time", margin_days=1)))
+    assert passed == [(at(n, hour),) for n in (2, 3, 4, 29, 30, 31) for hour in (0, 23.99)]
+    assert hours.where(pruning.in_days_of(arrived.limit(0), "time")).count() == 0
+
+
+def test_runs_end_at_a_gap_and_never_cross_series(spark):
+    rows = spark.createDataFrame([(1, day(n)) for n in (1, 2, 3, 5)] + [(2, day(4))], "key int, date date")
+    assert as_tuples(SERIES.runs(rows)) == [(1, day(1), day(3), 3), (1, day(5), day(5), 1), (2, day(4), day(4), 1)]
+
+
+def test_the_stability_index_tells_a_shift_from_noise(spark):
+    rows = spark.range(8_000).selectExpr(
+        "id < 4000 AS old", "randn(1) AS same", "randn(2) + int(NOT old) AS moved", "IF(old, 1D, NULL) AS lost"
+    )
+    found = {row.feature: row for row in drift.stability_index(rows, rows.columns[1:], F.col("old")).collect()}
+    # Two unit normal distributions whose means are 1 apart have an index of 1; deciles see nearly all of it.
+    assert found["same"].psi < 0.02 and 0.8 < found["moved"].psi < 1.1 < found["lost"].psi
+    assert (found["lost"].baseline_missing, found["lost"].current_missing) == (0, 1)
+
+
 def test_the_newest_row_is_taken_whole(spark):
     rows = spark.createDataFrame([(1, 1, 9, 5.0), (1, 2, 1, None), (1, 2, 1, None)], "key int, a int, b int, v float")
     assert as_tuples(newest_per_key(rows, ["key"], ["a"])) == [(1, 2, 1, None)]

@@ -88,5 +88,5 @@ def test_only_block_summaries_of_a_long_series_meet_in_one_task(spark, sample_di
 def test_a_daily_upsert_writes_only_its_rows_and_joins_only_recent_ones(spark, sample_dir):
     table = Workspace(spark, sample_dir).table(GEOMAGNETIC)
     table.upsert(spark.createDataFrame([index_row(1, 200)], schema_of(GEOMAGNETIC.name)))
-    assert [batch.get("rows") for batch in table.history.read()["batches"]] == [None, 1]
+    assert [batch.rows for batch in table.batches()] == [None, 1]
     assert f"GreaterThanOrEqual(obs_date,{day(200)})" in plan_of(table.read()).partition("LeftAnti")[2]

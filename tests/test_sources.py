@@ -84,7 +84,8 @@ def test_the_newest_archive_hour_wins_even_with_a_fill_value(spark):
 
 def test_a_long_feed_document_is_read_whole_beside_a_broken_one(spark):
     readings = [["-1.5", f"{at(1, minute / 60):%Y-%m-%d %H:%M:%S}.000"] for minute in range(30_000)]
-    files = table(spark, "solar_feed_files", (1, 1, at(30), '[["time_tag"', json.dumps([["bz_gsm", "time_tag"], *readings])))
+    document = json.dumps([["bz_gsm", "time_tag"], *readings])
+    files = table(spark, "solar_feed_files", (1, 1, at(30), '[["time_tag"', document))
     totals = solar_feeds.feed_readings(files).groupBy("feed").agg(F.max("row_no"), F.sum("bz_gsm"))
     assert as_tuples(totals) == [("mag", 30_000, -45_000.0)]
 

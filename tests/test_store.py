@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daycast.catalog import WEATHER_VIEW
 from daycast.operators.quality import QualityError, between
 from daycast.store import FeatureStore, tables
-from daycast.store.tables import Field, TableSpec
+from daycast.store.specs import Field, TableSpec
 from daycast.workspace import Workspace
 from tests.building import NAN, day
 from tests.comparing import as_tuples
@@ -53,7 +53,7 @@ def test_many_upserts_equal_a_dictionary_and_leave_few_batches(spark, store, mon
         table.upsert(levels(spark, *rows))
         expected |= {n: (v, e) for n, v, e in rows if not precedence or e > expected.get(n, (0, -1))[1]}
         assert as_tuples(table.read()) == [(day(n), *expected[n]) for n in sorted(expected)]
-        assert len(table.history.read()["batches"]) <= 3
+        assert len(table.batches()) <= 3
 
 
 def test_a_copy_leaves_its_original_alone(spark, store, tmp_path):
@@ -67,10 +67,28 @@ def test_a_copy_leaves_its_original_alone(spark, store, tmp_path):
     table.compact()
     assert as_tuples(table.read(), "date", "level") == [(day(1), None), (day(2), 5.0)]
     assert not any(str(original) in path for path in table.read().inputFiles())
-    assert len(table.unused_folders()) == 1
+    assert len(store.unused_folders("levels")) == 1
     assert {path: path.read_bytes() for path in original.iterdir()} == before
 
 
+def test_a_new_version_shares_the_files_of_the_old_one_and_leaves_it_alone(spark, store):
+    first = store.table(LEVELS, 1)
+    first.upsert(levels(spark, (1, 1.0, 1), (2, 2.0, 1)))
+    first.upsert(levels(spark, (2, 3.0, 1)))
+    store.table(LEVELS, 2).start_from_version(first).upsert(levels(spark, (1, 4.0, 2)))
+    first.compact()
+    assert as_tuples(store.read("levels", version=1), "level") == [(1.0,), (3.0,)]
+    assert as_tuples(store.read("levels"), "level") == [(3.0,), (4.0,)]
+    assert store.unused_folders("levels") == []
+
+
+def test_a_specification_must_name_its_own_fields():
+    with pytest.raises(ValueError, match="no field site"):
+        replace(LEVELS, keys=("site", "date"))
+    with pytest.raises(ValueError, match="one of its keys"):
+        replace(LEVELS, keys=("edition",))
+
+
 def test_an_interrupted_write_leaves_the_table_as_it_was(spark, store):
     table = store.table(LEVELS)
     table.upsert(levels(spark, (1, 1.0, 1)))
@@ -128,6 +146,7 @@ def test_a_saved_view_wins_over_a_later_definition(spark, awkward_dir, store_dir
     work = Workspace(spark, awkward_dir, store_dir)
     replace(WEATHER_VIEW, how="inner").get_or_create(work.store)
     inner, left = WEATHER_VIEW.get_or_create(work.store).read(work.read), WEATHER_VIEW.read(work.read)
-    days, weather = (set(as_tuples(work.read(name), "site_id", "obs_date")) for name in ("geomagnetic_daily", "weather_daily"))
+    days = set(as_tuples(work.read("geomagnetic_daily"), "site_id", "obs_date"))
+    weather = set(as_tuples(work.read("weather_daily"), "site_id", "obs_date"))
     assert set(as_tuples(inner, "site_id", "obs_date")) == days & weather != days
     assert inner.columns == left.columns and left.count() == len(days)

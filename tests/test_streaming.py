@@ -14,10 +14,12 @@ from daycast.store import FeatureStore
 from daycast.store.registry import ModelRegistry
 from daycast.store.tables import Table
 from daycast.streaming.forecasts import stream_daily_scoring
+from daycast.streaming.live_readings import stream_solar_daily_means
 from daycast.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.building import add_rows, day, write_inputs
-from tests.comparing import as_tuples, assert_same_rows, reference_sql, run_sql
+from tests.building import add_rows, at, day, write_inputs
+from tests.comparing import as_tuples, assert_same_rows, run_sql
+from tests.expected import EXPECTED_SQL
 
 STREAMED_TABLES = {
     "stream_nowcast_upsert": ["index_files"],
@@ -56,7 +58,7 @@ def deliver_in_pieces(monkeypatch, folder, streamed, run):
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_stream_reaches_the_batch_result(spark, monkeypatch, tmp_path, awkward_dir, store_dir, name):
     result = deliver_in_pieces(monkeypatch, tmp_path, STREAMED_TABLES[name], lambda d: JOBS[name](spark, d, store_dir))
-    assert_same_rows(result, run_sql(reference_sql(name), awkward_dir))
+    assert_same_rows(result, run_sql(EXPECTED_SQL[name], awkward_dir))
 
 
 def test_streamed_scores_equal_those_of_the_daily_run(spark, monkeypatch, tmp_path, awkward_dir, store_dir):
@@ -77,3 +79,18 @@ def test_streamed_scores_equal_those_of_the_daily_run(spark, monkeypatch, tmp_pa
     columns = ("target_date", "horizon_days", "probability")
     daily = daily_inference(spark, awkward_dir, store_dir)
     assert as_tuples(at_once.where("site_id = 4"), *columns) == as_tuples(daily.where("site_id = 4"), *columns)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_wrong_input_folder_is_not_taken_for_an_empty_stream(spark, tmp_path, store_dir, name):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        JOBS[name](spark, str(tmp_path / "mistyped"), store_dir)
+
+
+def test_a_late_reading_rewrites_only_its_own_probe_and_day(spark, tmp_path, store_dir):
+    data_dir = write_inputs(tmp_path, **awkward_tables())
+    stream_solar_daily_means(spark, data_dir, store_dir)
+    add_rows(data_dir, "plasma_readings", [(1_000, 1, at(8, 5), 4.0, 400.0, 1e5, at(30))])
+    stream_solar_daily_means(spark, data_dir, store_dir)
+    first, second = FeatureStore(spark, store_dir).open("plasma_daily_means").batches()
+    assert first.rows > 1 and (second.rows, second.earliest) == (1, str(day(8)))
