@@ -6,13 +6,18 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from daycast.jobs import JOBS
 from daycast.models.settings import BoostSettings
 from daycast.session import build_session
 from daycast.sources.downloads import DOWNLOADED_TABLES, import_downloads
+from daycast.store.maintenance import compact_store, list_models
+from daycast.store.tables import OnFailure
 
-IMPORT_COMMAND = "import_downloads"
+# Commands that write their effects and have no result to show.
+ACTIONS = {"import_downloads": import_downloads, "compact_store": compact_store}
+COMMANDS = {**JOBS, "list_models": list_models, **ACTIONS}
 
 
 def version_or_alias(text: str) -> int | str:
@@ -25,46 +30,45 @@ def boost_settings(text: str) -> BoostSettings:
     return BoostSettings(**json.loads(text))
 
 
-# The option for each parameter that a job may have.
+# The option for each parameter that a command may have.
 OPTIONS = {
-    "data_dir": ("--input", {"required": True, "metavar": "FOLDER", "help": "folder of the input tables"}),
-    "store_dir": ("--store", {"metavar": "FOLDER", "help": "feature store (default: a new, empty one)"}),
+    "data_dir": ("--input", {"metavar": "FOLDER", "help": "folder of the input tables"}),
+    "store_dir": ("--store", {"metavar": "FOLDER", "help": "feature store; without one, a job gets a new, empty one"}),
     "model_version": ("--model-version", {"type": version_or_alias, "help": "number or alias (default: the newest)"}),
     "settings": ("--boosting", {"type": boost_settings, "metavar": "JSON", "help": 'for instance {"trees": 100}'}),
     "start": ("--start", {"type": datetime.date.fromisoformat, "help": "first day to read"}),
     "end": ("--end", {"type": datetime.date.fromisoformat, "help": "first day not to read"}),
-    "on_failure": ("--on-failure", {"choices": ("report", "raise", "quarantine"), "help": "reaction to a bad row"}),
+    "on_failure": ("--on-failure", {"choices": get_args(OnFailure), "help": "reaction to a bad row"}),
+    "folder": ("--downloads", {"metavar": "FOLDER", "help": "folder of the downloaded files"}),
+    "table": ("--table", {"choices": DOWNLOADED_TABLES, "help": "input table that the files belong in"}),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the job's docstring."""
+    """One subcommand per function, described by its docstring and with an option for each of its parameters."""
     parser = argparse.ArgumentParser("daycast", description="Space-weather features and storm forecasts on Spark")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, function in {**JOBS, IMPORT_COMMAND: import_downloads}.items():
+    for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter, (flag, details) in OPTIONS.items():
-            if parameter in inspect.signature(function).parameters:
-                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
-        if name == IMPORT_COMMAND:
-            command.add_argument("table", choices=DOWNLOADED_TABLES)
-            command.add_argument("folder", help="folder of the downloaded files")
-        else:
+        _, *parameters = inspect.signature(function).parameters.values()
+        for parameter in parameters:
+            flag, details = OPTIONS[parameter.name]
+            required = parameter.default is parameter.empty
+            command.add_argument(flag, dest=parameter.name, required=required, default=argparse.SUPPRESS, **details)
+        if name not in ACTIONS:
             command.add_argument("--output", metavar="FOLDER", help="new folder for the result (default: show it)")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. The cluster is chosen by ``spark-submit``; without it Spark runs on this machine."""
+    """Run one command. The cluster is chosen by ``spark-submit``; without it Spark runs on this machine."""
     arguments = vars(build_parser().parse_args(argv))
-    command, output = arguments.pop("command"), arguments.pop("output", None)
+    name, output = arguments.pop("command"), arguments.pop("output", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("daycast").setLevel(logging.INFO)
-    spark = build_session()
-    if command == IMPORT_COMMAND:
-        import_downloads(spark, **arguments)
-    elif output:
-        JOBS[command](spark, **arguments).write.parquet(output)
-    else:
-        JOBS[command](spark, **arguments).show()
+    result = COMMANDS[name](build_session(), **arguments)
+    if output:
+        result.write.parquet(output)
+    elif name not in ACTIONS:
+        result.show()

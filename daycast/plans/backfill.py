@@ -56,7 +56,11 @@ def index_csv_backfill(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def weather_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert all weather payloads from each site's first geomagnetic day on, and return the weather table."""
+    """Upsert all weather payloads from each site's first geomagnetic day on, and return the weather table.
+
+    Only complete days of sound payloads load, the newest payload winning. Other payloads are reported, and so are
+    values outside their range, which load all the same.
+    """
     work = Workspace(spark, data_dir, store_dir)
     table = work.table(WEATHER)
     _load_weather_history(work, table)
@@ -99,7 +103,11 @@ def full_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 
 def upsert_change_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Show, without loading them, which stored days the weather payloads would insert, update or leave alone."""
+    """Show, without loading them, which stored days the weather payloads would insert, update or leave alone.
+
+    Returns one row per site and day that a payload supplies, with the winning fetch and the columns it would
+    change.
+    """
     work = Workspace(spark, data_dir, store_dir)
     incoming = weather.newest_weather(work.input("weather_payloads"))
     stored = work.read(WEATHER.name).select(*SITE_DAY, F.struct(*WEATHER_VALUES).alias("stored"))

@@ -27,17 +27,26 @@ AP_ROUNDING = 0.5
 
 
 def index_quality_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Run the 17 range rules of the geomagnetic table in one pass, and store and return their results."""
+    """Run the 17 range rules of the geomagnetic table in one pass, and store and return their results.
+
+    Returns one row per column. Missing values break no rule, but the marker -1 does. A failing rule stops nothing.
+    """
     return _stored_report(Workspace(spark, data_dir, store_dir), GEOMAGNETIC).drop("rule_name")
 
 
 def weather_quality_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Run the weather table's rules for every site, and store and return their results."""
+    """Run the weather table's rules for every site, and store and return their results.
+
+    Returns one row per site and column. Cloud cover lies from 0 to 100; precipitation and sunshine are at least 0.
+    """
     return _stored_report(Workspace(spark, data_dir, store_dir), WEATHER, by=[SITE]).drop("rule_name")
 
 
 def solar_quality_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Run the 25 existence, not-null and range rules of the solar feature table; store and return their results."""
+    """Run the 25 existence, not-null and range rules of the solar feature table; store and return their results.
+
+    Returns one row per rule and column. Existence rules look at the schema only and have no counts.
+    """
     report = _stored_report(Workspace(spark, data_dir, store_dir), SOLAR)
     return report.select("rule_name", "column_name", "element_count", "unexpected_count", "success")
 
@@ -66,7 +75,10 @@ def quality_quarantine(
 
 
 def coverage_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Measure the date range, the share of present days and the longest gap of every stored daily series."""
+    """Measure the date range, the share of present days and the longest gap of every stored daily series.
+
+    Returns one row per table and site or probe. A day is present if it has a row, whatever its values.
+    """
     work = Workspace(spark, data_dir, store_dir)
     return union_all(
         DailySeries(("entity_id",), DATE)

@@ -28,7 +28,11 @@ _FOLDS = pa.schema({"fold": pa.int32(), **dict.fromkeys(CLASS_COUNTS, pa.int64()
 def score_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model_version: int | str | None = None
 ) -> DataFrame:
-    """Score every stored day for all five horizons, and write the scores with their labels as a dataset."""
+    """Score every stored day for all five horizons, and write the scores with their labels as a dataset.
+
+    This is the hindcast that the models would have made. Only rows whose ``subset`` is 'test' were unseen in
+    training. The models are trained first if there are none.
+    """
     work = Workspace(spark, data_dir, store_dir)
     models = {horizon: saved.model for horizon, saved in load_models(work, STORM, model_version).items()}
     scored = with_probability(per_horizon(STORM.rows(work.store, work.read)), models, HORIZON)
@@ -39,7 +43,11 @@ def score_history(
 def feature_importance_top20(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model_version: int | str | None = None
 ) -> DataFrame:
-    """List each horizon's 20 features with the greatest mean gain per split. Unused features don't appear."""
+    """List each horizon's 20 features with the greatest mean gain per split. Unused features don't appear.
+
+    Returns one row per horizon and ``rank``, with the number of ``splits`` that use the feature. The models are
+    trained first if there are none.
+    """
     models = load_models(Workspace(spark, data_dir, store_dir), STORM, model_version)
     ranked = [
         {HORIZON: horizon, "rank": rank, **feature}

@@ -16,13 +16,20 @@ from daycast.workspace import Workspace
 
 
 def geomagnetic_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Give every geomagnetic day its Kp mean and maximum, and three lags of these and of ap."""
+    """Give every geomagnetic day its Kp mean and maximum, and three lags of these and of ap.
+
+    Mean and maximum skip missing slots. Lags count a site's rows, so they reach across gaps.
+    """
     days = Workspace(spark, data_dir, store_dir).read(GEOMAGNETIC.name)
     return with_index_features(days).select(*SITE_DAY, *KP_FEATURES, *AP_LAGS)
 
 
 def feature_view_weather(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Read version 1 of the feature view, saving it first if need be: each geomagnetic day with its weather."""
+    """Read version 1 of the feature view, saving it first if need be: each geomagnetic day with its weather.
+
+    Training and scoring both read through the view, so they see the same columns. A day without weather keeps
+    nulls.
+    """
     work = Workspace(spark, data_dir, store_dir)
     return WEATHER_VIEW.get_or_create(work.store).read(work.read)
 
@@ -37,7 +44,10 @@ def feature_view_solar(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def view_join_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count per site the days that would remain if the views kept only days found in every source."""
+    """Count per site the days that would remain if the views kept only days found in every source.
+
+    This is the price of inner joins over left joins. A row matches by existing, whatever its values.
+    """
     work = Workspace(spark, data_dir, store_dir)
     weather = work.read(WEATHER.name).select(*SITE_DAY, F.lit(True).alias("has_weather"))
     solar = work.input("solar_daily").select(*PROBE_DAY, F.lit(True).alias("has_solar"))
@@ -81,7 +91,10 @@ def batch_window_read(
 
 
 def latest_feature_row(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fetch each site's newest row of the view, with how many days it lags behind the freshest site."""
+    """Fetch each site's newest row of the view, with how many days it lags behind the freshest site.
+
+    Nulls are not made up for from earlier rows. Raises ``QualityError`` if the view is empty.
+    """
     work = Workspace(spark, data_dir, store_dir)
     view = WEATHER_VIEW.get_or_create(work.store)
     days = view.base(work.read)

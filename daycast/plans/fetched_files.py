@@ -26,33 +26,56 @@ def index_text_to_csv(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def nowcast_complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract from every nowcast file the complete days among its last seven."""
+    """Extract from every nowcast file the complete days among its last seven.
+
+    A day is complete if none of its 17 values is below 0. The seven are chosen first, so fewer may remain. Returns
+    one row per file and day.
+    """
     return index_text.recent_complete_days(Workspace(spark, data_dir).index_feed("nowcast")).drop("fetched_at")
 
 
 def index_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every index file for emptiness, malformed lines and a usable recent day."""
+    """Check every index file for emptiness, malformed lines and a usable recent day.
+
+    Returns one row per file, of any feed, with its line counts, its date range and a ``status`` of 'empty',
+    'no_complete_day' or 'ok', so that a broken download is noticed before it is loaded.
+    """
     return index_text.audit(index_text.parse_files(read_input(spark, data_dir, "index_files")))
 
 
 def csv_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the required columns that the header of each index CSV file lacks."""
+    """Name the required columns that the header of each index CSV file lacks.
+
+    Returns one row per file. Case matters, order and extra names do not, and a file is ``accepted`` if it lacks
+    none.
+    """
     return index_csv.header_check(read_input(spark, data_dir, "index_csv_files"))
 
 
 def index_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up in every index CSV file the day before it was fetched, or say why that fails."""
+    """Look up in every index CSV file the day before it was fetched, or say why that fails.
+
+    This is the quick test of whether a copy of the history is up to date. Returns one row per file; its ``status``
+    is 'found', 'no_file', 'missing_columns' or 'no_data'.
+    """
     return index_csv.look_up_day(read_input(spark, data_dir, "index_csv_files"), day_before(F.col("fetched_at")))
 
 
 def weather_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack weather payloads into one row per step of their time axis, whatever its interval."""
+    """Unpack weather payloads into one row per step of their time axis, whatever its interval.
+
+    Overlapping payloads each keep their own rows. One whose arrays do not match its axis gives none.
+    """
     steps = payload_steps(read_input(spark, data_dir, "weather_payloads"))
     return steps.select("fetch_id", "step_at", SITE, *WEATHER_VALUES, "is_complete")
 
 
 def solar_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the JSON documents of both solar wind feeds into typed readings, finding columns by name."""
+    """Turn the JSON documents of both solar wind feeds into typed readings, finding columns by name.
+
+    Returns one row per fetch, feed and position with a valid time. A cell that is not a number gives null, and a
+    broken document gives no rows without affecting the other one.
+    """
     readings = feed_readings(read_input(spark, data_dir, "solar_feed_files"))
     return readings.select("fetch_id", "feed", "row_no", PROBE, "time_tag", *PLASMA_VALUES, "bz_gsm")
 

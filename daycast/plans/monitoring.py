@@ -21,7 +21,11 @@ from daycast.workspace import Workspace
 
 
 def hindcast_next_day(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Set each one-day forecast beside the observation; those that have none yet stay, with nulls."""
+    """Set each one-day forecast beside the observation; those that have none yet stay, with nulls.
+
+    Returns one row per site and day: ``hit`` tells whether the prediction was right, and ``error`` is the
+    probability less the outcome.
+    """
     work = Workspace(spark, data_dir, store_dir)
     next_day = current_forecasts(work.input("forecast_log").where(F.col(HORIZON) == 1), [SITE, TARGET_DATE])
     return with_outcome(with_prediction(next_day), _observed_days(work)).selectExpr(
@@ -32,24 +36,37 @@ def hindcast_next_day(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count each horizon's cases by outcome and prediction."""
+    """Count each horizon's cases by outcome and prediction.
+
+    Returns four rows per horizon, empty cells included, which tell false alarms from missed storms.
+    """
     counts = metrics.confusion_counts(_cases(spark, data_dir, store_dir), [HORIZON])
     return metrics.confusion_cells(counts, [HORIZON])
 
 
 def binary_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Compute each horizon's accuracy, precision, recall and F1."""
+    """Compute each horizon's accuracy, precision, recall and F1.
+
+    A storm is the positive class and is predicted from a probability of 0.5 on. A ratio without cases is 0.
+    """
     return metrics.with_ratios(metrics.confusion_counts(_cases(spark, data_dir, store_dir), [HORIZON]))
 
 
 def class_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Report on storms and quiet days separately for each horizon, with plain and weighted averages."""
+    """Report on storms and quiet days separately for each horizon, with plain and weighted averages.
+
+    Quiet days are the great majority, so accuracy alone would flatter the models. Returns five rows per horizon.
+    """
     counts = metrics.confusion_counts(_cases(spark, data_dir, store_dir), [HORIZON])
     return metrics.class_report(counts, [HORIZON])
 
 
 def roc_auc(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Compute each horizon's exact ROC AUC."""
+    """Compute each horizon's exact ROC AUC.
+
+    That is how often a storm day got a higher probability than a quiet one, ties counting half. It does not depend
+    on a decision threshold, and is null with only one class.
+    """
     quality = metrics.evaluate(_cases(spark, data_dir, store_dir), [HORIZON])
     return quality.select(HORIZON, "positives", "negatives", "roc_auc")
 
@@ -60,12 +77,19 @@ def roc_auc_approx(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Try every probability of a horizon as its decision threshold, and mark the one with the best F1."""
+    """Try every probability of a horizon as its decision threshold, and mark the one with the best F1.
+
+    Returns one row per horizon and distinct probability. The best can be registered with the model as its
+    threshold.
+    """
     return metrics.threshold_sweep(_cases(spark, data_dir, store_dir), [HORIZON])
 
 
 def risk_category_outcomes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Compare, per risk category of the dashboard, the forecast probability with how often a storm came."""
+    """Compare, per risk category of the dashboard, the forecast probability with how often a storm came.
+
+    Class weights push the probabilities up, and this shows what each wording means in practice.
+    """
     return (
         _cases(spark, data_dir, store_dir)
         .groupBy(HORIZON, risk_category(F.col("probability")).alias("category"))
@@ -108,7 +132,10 @@ def champion_selection(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def site_hindcast_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Track the quality of the one-day forecast for every site and month."""
+    """Track the quality of the one-day forecast for every site and month.
+
+    A site or a season that has gone bad vanishes in the overall figures but shows here.
+    """
     next_day = _cases(spark, data_dir, store_dir).where(F.col(HORIZON) == 1)
     monthly = next_day.withColumn("month_start", F.trunc(TARGET_DATE, "month"))
     # A site's month has at most 31 cases, so it needs no blocks.

@@ -34,7 +34,11 @@ def context_export(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 
 def prediction_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish the forecasts of each site's latest scored day as JSON, and return them as read back."""
+    """Publish the forecasts of each site's latest scored day as JSON, and return them as read back.
+
+    Each site gets one document, with its forecasts by ascending horizon and their days as milliseconds since 1970.
+    A rerun replaces the documents.
+    """
     work = Workspace(spark, data_dir, store_dir)
     documents = publish_predictions(work.store, latest_run(work.input("forecast_log")))
     records = documents.select(SITE, F.inline("predictions"))
@@ -53,7 +57,10 @@ def prediction_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def dashboard_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word each site's latest forecasts as risk categories and percentages."""
+    """Word each site's latest forecasts as risk categories and percentages.
+
+    Returns one row per site and horizon of the site's latest scored day, unless it has no probability.
+    """
     probability = F.col("probability")
     return (
         latest_run(read_input(spark, data_dir, "forecast_log"))
@@ -68,7 +75,10 @@ def dashboard_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_context_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word each site's context days as the dashboard shows them: one decimal, with units."""
+    """Word each site's context days as the dashboard shows them: one decimal, with units.
+
+    Returns one row for each of a site's last five complete days that has weather.
+    """
     return _newest_context(Workspace(spark, data_dir)).select(
         *SITE_DAY,
         one_decimal(F.col("ap")).alias("ap_text"),
@@ -79,7 +89,10 @@ def dashboard_context_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every site's air value against the greatest one, for the heat map."""
+    """Scale every site's air value against the greatest one, for the heat map.
+
+    The value is the site's air quality index, else its particulate reading, else 50. Intensities lie from 0 to 1.
+    """
     map_value = F.coalesce(F.col("aqi").cast("double"), "pm25", F.lit(DEFAULT_MAP_VALUE))
     sites = read_input(spark, data_dir, "sites").select(SITE, "latitude", "longitude", map_value.alias("map_value"))
     return sites.withColumn("intensity", heat_intensity(F.col("map_value"), sites.agg(F.max("map_value")).scalar()))

@@ -27,43 +27,68 @@ SOLAR_NOWCAST = newest_fetch_wins(SOLAR, "solar_nowcast_features")
 
 
 def solar_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the hourly archive and replace every fill value by the probe's last real measurement."""
+    """Unpack the hourly archive and replace every fill value by the probe's last real measurement.
+
+    Returns one row per probe and delivered hour, the newest fetch winning. Values carry across fetches and gaps of
+    any length; ``filled_count`` tells how many of a row's came from an earlier hour.
+    """
     archive = read_input(spark, data_dir, "solar_archive")
     block = time_blocks(archive_epochs(archive), PROBE, "epoch_at")
     return forward_fill(archive_hours(archive), SOLAR_VALUES, [PROBE], ["epoch_at"], block)
 
 
 def solar_reading_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the plasma and magnetic readings that a probe took at the same instant, after corrections."""
+    """Pair the plasma and magnetic readings that a probe took at the same instant, after corrections.
+
+    Returns one row per probe and time that both feeds have. Nothing is filled or range-checked.
+    """
     plasma, mag = (read_input(spark, data_dir, name) for name in ("plasma_readings", "mag_readings"))
     return pair_feeds(both_feeds(plasma, mag), [PROBE], "reading_id")
 
 
 def plasma_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps in every probe's plasma series with the last measured value, however long ago that was."""
+    """Fill the gaps in every probe's plasma series with the last measured value, however long ago that was.
+
+    Returns one row per probe and time, after corrections. A long series is filled in blocks, so it never has to fit
+    into one task.
+    """
     readings = read_input(spark, data_dir, "plasma_readings")
     block = time_blocks(readings, PROBE, "time_tag")
     return forward_fill(current_readings(readings, PLASMA_VALUES), PLASMA_VALUES, [PROBE], ["time_tag"], block)
 
 
 def solar_reading_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the clean series of readings: both feeds paired, filled forward, and with the dynamic pressure."""
+    """Make the clean series of readings: both feeds paired, filled forward, and with the dynamic pressure.
+
+    Filling comes after pairing. Times at the start of a series that still lack a value are dropped, so the result
+    has no nulls.
+    """
     return narrow_to_float(_clean_readings(spark, data_dir))
 
 
 def solar_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the clean readings per probe and day; silent days appear with a count of 0 and no means."""
+    """Average the clean readings per probe and day; silent days appear with a count of 0 and no means.
+
+    The calendar is gapless from a probe's first day to its last, so that a lag of one row is a lag of one day.
+    """
     days = PROBE_SERIES.resample(_clean_readings(spark, data_dir), "time_tag", SOLAR_VALUES)
     return PROBE_SERIES.densify(narrow_to_float(days)).fillna({"reading_count": 0})
 
 
 def solar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the solar features for every calendar day of each probe, leaving those that cannot be had null."""
+    """Derive the solar features for every calendar day of each probe, leaving those that cannot be had null.
+
+    These are three lags of speed, field and pressure, four rolling statistics that need all their days, and two
+    coupling terms. No value depends on a later day.
+    """
     return solar_features(PROBE_SERIES.densify(read_input(spark, data_dir, "solar_daily")))
 
 
 def solar_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per probe the days that the solar feature table loses to incomplete history."""
+    """Count per probe the days that the solar feature table loses to incomplete history.
+
+    One absent day costs up to seven, since the longest window needs a full week; this shows where that hurts.
+    """
     return drop_report(solar_features(read_input(spark, data_dir, "solar_daily")))
 
 

@@ -30,25 +30,39 @@ def horizon_labels(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 
 def training_set_ratio_split(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write the training set of 27 features and five labels, with the newest fifth of all rows held out."""
+    """Write the training set of 27 features and five labels, with the newest fifth of all rows held out.
+
+    One cut-off date serves all sites, so no date is in both subsets. Every run writes a new version of the set and
+    notes its shape. Returns one row per site and day.
+    """
     work = Workspace(spark, data_dir, store_dir)
     return write_training_set(STORM, work.store, work.read).read()
 
 
 def training_set_cutoff_split(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write the training set of 30 features without each site's last five rows, split at a fixed date."""
+    """Write the training set of 30 features without each site's last five rows, split at a fixed date.
+
+    The last rows go because their futures are not all known. Days before 1 May 2025 train, the others test.
+    """
     work = Workspace(spark, data_dir, store_dir)
     return write_training_set(STORM_AT_CUTOFF, work.store, work.read).read()
 
 
 def site_time_split(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Split every site's days 80/20 in time, marking the training rows whose labels come from test rows."""
+    """Split every site's days 80/20 in time, marking the training rows whose labels come from test rows.
+
+    Leaving out the rows that are ``in_embargo`` keeps every horizon's training labels clear of the test period.
+    """
     days = Workspace(spark, data_dir, store_dir).read(GEOMAGNETIC.name)
     return split_each_series(days.select(*SITE_DAY), SITE_SERIES, embargo=max(HORIZONS))
 
 
 def class_balance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count each site's storm and quiet training labels per horizon, and derive the weight that balances them."""
+    """Count each site's storm and quiet training labels per horizon, and derive the weight that balances them.
+
+    Training rows are the first four fifths of a site's days. Storms are rare, so each is weighted by the number of
+    quiet days per storm.
+    """
     days = Workspace(spark, data_dir, store_dir).read(GEOMAGNETIC.name)
     return label_counts(split_each_series(with_labels(days), SITE_SERIES), [SITE]).selectExpr(
         SITE,
@@ -73,7 +87,11 @@ def impute_missing_features(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def feature_medians_approx(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Estimate the median of every stored measurement in one pass per table, shuffling only sketches."""
+    """Estimate the median of every stored measurement in one pass per table, shuffling only sketches.
+
+    These are fill values for tables too large for exact medians. Returns one row per table and column; the counts
+    are exact.
+    """
     work = Workspace(spark, data_dir, store_dir)
     measurements = {GEOMAGNETIC.name: INDEX_VALUES, WEATHER.name: WEATHER_VALUES, "solar_daily": SOLAR_VALUES}
     return union_all(

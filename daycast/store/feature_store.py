@@ -37,6 +37,10 @@ class FeatureStore:
         """The rows of an existing table."""
         return self.open(name, version).read()
 
+    def table_names(self) -> list[str]:
+        """The tables of which any version has been committed."""
+        return [name for name in (self.root / "tables").names("*") if self.versions(name)]
+
     def versions(self, name: str) -> list[int]:
         """The versions of a table that have been committed."""
         started = sorted(int(folder[1:]) for folder in (self.root / "tables" / name).names("v[0-9]*"))

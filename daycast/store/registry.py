@@ -24,6 +24,13 @@ ALIASES = TableSpec(
     ),
 )
 
+_SUMMARY_SCHEMA = """
+    threshold double,
+    details struct<
+        view: struct<version: int>,
+        training_set_version: int,
+        metrics: struct<roc_auc: double, accuracy: double, precision: double, recall: double, f1: double>>"""
+
 
 @dataclass(frozen=True)
 class RegisteredModel:
@@ -57,6 +64,18 @@ class ModelRegistry:
         model = BoostedTrees.from_record(record["model"])
         return RegisteredModel(name, number, model, record["threshold"], record["details"])
 
+    def summary(self) -> DataFrame:
+        """One row per model and version, with where it came from and how it did on its test set."""
+        models = (self.store.root / "models").require()
+        return self.store.spark.read.json(f"{models.path}/*/[0-9]*.json", _SUMMARY_SCHEMA).selectExpr(
+            "split_part(_metadata.file_path, '/', -2) AS model_name",
+            "int(split_part(_metadata.file_name, '.', 1)) AS model_version",
+            "threshold",
+            "details.view.version AS view_version",
+            "details.training_set_version",
+            "details.metrics.*",
+        )
+
     def assign(self, alias: str, versions: DataFrame) -> None:
         """Point an alias at the ``model_version`` of each ``model_name`` in ``versions``."""
         self.store.table(ALIASES).upsert(versions.withColumn("alias", F.lit(alias)))

@@ -1,5 +1,7 @@
 """The command line and the session helpers."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +9,9 @@ import pytest
 from daycast import cli, session
 from daycast.jobs import JOBS
 from daycast.models.settings import BoostSettings
+from daycast.store import FeatureStore
 from tests.building import day
-from tests.comparing import as_tuples
+from tests.comparing import as_tuples, assert_same_rows
 
 
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, monkeypatch, awkward_dir, tmp_path):
@@ -18,6 +21,20 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, monkeypatch, a
     assert as_tuples(spark.read.parquet(output), "site_id", "obs_date") == [(site, day(4)) for site in (1, 2, 5)]
 
 
+def test_compacting_leaves_one_batch_with_the_same_rows(spark, monkeypatch, awkward_dir, store_dir):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    before = JOBS["weather_backfill"](spark, awkward_dir, store_dir).toArrow()
+    cli.main(["compact_store", "--store", store_dir])
+    table = FeatureStore(spark, store_dir).open("weather_daily")
+    assert len(table.batches()) == 1
+    assert_same_rows(table.read(), before)
+
+
+def test_the_job_list_in_the_documentation_is_complete():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE) == list(JOBS)
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -12,6 +12,7 @@ from daycast.models.settings import BoostSettings
 from daycast.plans import diagnostics, inference, inference_sql, monitoring, training, training_sets_sql
 from daycast.recipes import STORM, STORM_WITH_SOLAR
 from daycast.store import FeatureStore
+from daycast.store.maintenance import list_models
 from daycast.store.registry import ModelRegistry
 from daycast.workspace import Workspace
 from tests.comparing import as_tuples, assert_same_rows, run_sql
@@ -139,6 +140,8 @@ def test_the_solar_comparison_registers_both_families(spark, sample_dir, sample_
     registry = ModelRegistry(FeatureStore(spark, store_dir))
     saved = [registry.load(name) for name in ("storm_ap_lags_h5", "storm_solar_h5")]
     assert [(len(entry.model.features), entry.details["view"]["version"]) for entry in saved] == [(30, 1), (40, 2)]
+    listed = as_tuples(list_models(spark, store_dir), "model_name", "model_version", "view_version", "roc_auc")
+    assert listed[5:] == [(f"storm_solar_h{h}", 1, 2, auc) for h, auc in zip(HORIZONS, comparison.auc_with)]
 
 
 def test_cutoff_models_report_on_both_classes(spark, awkward_dir, store_dir):
