@@ -16,7 +16,10 @@ from daycast.domain import (
     TARGET_DATE,
     WEATHER_VALUES,
 )
+from daycast.features.geomagnetic import KP_LAGS
 from daycast.features.solar import SOLAR_FEATURES, SOLAR_LAGS, SOLAR_MODEL_FEATURES
+from daycast.models.per_series import TEST_CASES
+from daycast.models.trees import BoostedTrees
 from daycast.operators.quality import between, exists, not_null
 from daycast.store.specs import Field, TableSpec
 from daycast.store.views import FeatureView, Join
@@ -48,6 +51,12 @@ DENSITY_RULE = between("density", 0.01, 500)
 PRESSURE_RULE = between("pressure", 0, 100)
 
 
+def newest_fetch_wins(spec: TableSpec, name: str) -> TableSpec:
+    """A variant of a table whose rows remember their fetch, so that a late, older fetch displaces nothing."""
+    precedence = tuple(field.name for field in FETCH_FIELDS)
+    return replace(spec, name=name, fields=(*spec.fields, *FETCH_FIELDS), precedence=precedence)
+
+
 def _slot_fields(names: tuple[str, ...], index: str) -> list[Field]:
     return [Field(name, "float", f"{index} from {3 * at:02} to {3 * at + 3:02} UTC") for at, name in enumerate(names)]
 
@@ -67,6 +76,36 @@ GEOMAGNETIC = TableSpec(
     rules=(*(between(name, 0, 9) for name in KP_SLOTS), *(between(name, 0, 400) for name in (*AP_SLOTS, "ap"))),
 )
 
+ACCEPTED = replace(GEOMAGNETIC, name="geomagnetic_accepted", description="Geomagnetic days that passed the load gate")
+
+KP_SUMMARIES = TableSpec(
+    name="geomagnetic_features",
+    description="Daily summaries of the Kp index and their lags",
+    keys=SITE_DAY,
+    event_time=DATE,
+    fields=(
+        SITE_FIELD,
+        DATE_FIELD,
+        Field("kp_mean", "float", "Mean of the day's present Kp slots"),
+        Field("kp_max", "float", "Greatest of the day's present Kp slots"),
+        *(Field(name, "float", f"{column} {rows} row(s) earlier") for name, (column, rows) in KP_LAGS.items()),
+    ),
+)
+
+RUN_LEDGER = TableSpec(
+    name="nowcast_ledger",
+    description="What each nowcast file changed in the geomagnetic table",
+    keys=("fetch_id",),
+    fields=(
+        Field("fetch_id", "bigint", "The file that the run loaded"),
+        SITE_FIELD,
+        Field("latest_date", "date", "The file's latest complete day"),
+        Field("inserted", "int", "Days that were new"),
+        Field("updated", "int", "Days that were there with other values"),
+        Field("unchanged", "int", "Days that were there with the same values"),
+    ),
+)
+
 WEATHER = TableSpec(
     name="weather_daily",
     description="Weather that decides whether the night sky can be seen, per site and day",
@@ -112,6 +151,8 @@ SOLAR = TableSpec(
     ),
 )
 
+SOLAR_NOWCAST = newest_fetch_wins(SOLAR, "solar_nowcast_features")
+
 _FORECAST_KEY_FIELDS = (SITE_FIELD, TARGET_DATE_FIELD, HORIZON_FIELD)
 _VERDICT_FIELDS = (
     Field("probability", "double", "Probability that ap reaches the storm threshold"),
@@ -140,6 +181,35 @@ DELIVERED_FORECASTS = replace(
     precedence=("forecast_id",),
 )
 
+SITE_MODELS = TableSpec(
+    name="site_models",
+    description="Classifiers that were fitted on a single site's history",
+    keys=(SITE, HORIZON),
+    fields=(
+        SITE_FIELD,
+        HORIZON_FIELD,
+        Field("model", BoostedTrees.SCHEMA, "Features, bin bounds and trees"),
+        Field("test_cases", TEST_CASES, "Scores of the held-out days"),
+    ),
+)
+
+SITE_MODEL_METRICS = TableSpec(
+    name="site_model_metrics",
+    description="Class sizes and held-out quality of each site's own classifiers",
+    keys=(SITE, HORIZON),
+    fields=(
+        SITE_FIELD,
+        HORIZON_FIELD,
+        Field("train_pos", "bigint", "Storm labels among the training days"),
+        Field("train_neg", "bigint", "Quiet labels among the training days"),
+        Field("test_pos", "bigint", "Storm labels among the held-out days"),
+        Field("test_neg", "bigint", "Quiet labels among the held-out days"),
+        Field("trained", "boolean", "Whether there was a model to fit, which takes both classes"),
+        *CONFUSION_FIELDS,
+        Field("roc_auc", "double", "Area under the ROC curve of the held-out days"),
+    ),
+)
+
 WEATHER_VIEW = FeatureView(
     name="storm_features",
     version=1,
@@ -157,9 +227,3 @@ SOLAR_VIEW = replace(
     description="Geomagnetic indices and weather with the solar wind at the site's probe",
     joins=(*WEATHER_VIEW.joins, Join("sites", (SITE,), (PROBE,)), Join(SOLAR.name, PROBE_DAY, SOLAR_MODEL_FEATURES)),
 )
-
-
-def newest_fetch_wins(spec: TableSpec, name: str) -> TableSpec:
-    """A variant of a table whose rows remember their fetch, so that a late, older fetch displaces nothing."""
-    precedence = tuple(field.name for field in FETCH_FIELDS)
-    return replace(spec, name=name, fields=(*spec.fields, *FETCH_FIELDS), precedence=precedence)

@@ -10,6 +10,7 @@ from typing import get_args
 
 from daycast.jobs import JOBS
 from daycast.models.settings import BoostSettings
+from daycast.recipes import OpenFuture
 from daycast.session import build_session
 from daycast.sources.downloads import DOWNLOADED_TABLES, import_downloads
 from daycast.store.maintenance import compact_store, list_models
@@ -36,6 +37,9 @@ OPTIONS = {
     "store_dir": ("--store", {"metavar": "FOLDER", "help": "feature store; without one, a job gets a new, empty one"}),
     "model_version": ("--model-version", {"type": version_or_alias, "help": "number or alias (default: the newest)"}),
     "settings": ("--boosting", {"type": boost_settings, "metavar": "JSON", "help": 'for instance {"trees": 100}'}),
+    "table_version": ("--table-version", {"type": int, "help": "version of the stored tables (default: the newest)"}),
+    "open_future": ("--open-future", {"choices": get_args(OpenFuture), "help": "what to do with unknown labels"}),
+    "cutoff": ("--cutoff", {"type": datetime.date.fromisoformat, "help": "first day of the test set"}),
     "start": ("--start", {"type": datetime.date.fromisoformat, "help": "first day to read"}),
     "end": ("--end", {"type": datetime.date.fromisoformat, "help": "first day not to read"}),
     "on_failure": ("--on-failure", {"choices": get_args(OnFailure), "help": "reaction to a bad row"}),

@@ -17,13 +17,22 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        files, path = self._locate(".")
+        return files.exists(path)
+
     def require(self) -> "Folder":
         """This folder; raises if there is nothing at its path."""
-        files, path = self._locate(".")
-        if not files.exists(path):
+        if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
         return self
 
+    def size(self) -> int:
+        """The bytes of all files at and below the path."""
+        files, path = self._locate(".")
+        return files.getContentSummary(path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))

@@ -3,46 +3,88 @@
 Models travel with the tasks. Their size is fixed by the number and depth of their trees, about 60 KB each.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.models.trees import BoostedTrees, chunks, to_matrix
+from daycast.models.trees import BoostedTrees, chunks, sigmoid, to_matrix
 from daycast.operators.quality import require_columns
 
 
 def with_probability(rows: DataFrame, models: Mapping[int, BoostedTrees], by: str) -> DataFrame:
-    """Add the ``probability`` from the model that the integer column ``by`` names; null if it names none.
-
-    Inputs are taken by each model's own feature list, so the order of columns does not matter.
-    """
-    features = list(dict.fromkeys(name for model in models.values() for name in model.features))
-    require_columns(rows, features)
+    """Add the ``probability`` from the model that the integer column ``by`` names; null if it names none."""
 
     @F.arrow_udf("double")
-    def probability(choice: pa.Array, inputs: pa.Array) -> pa.Array:
-        batch, choices = pa.RecordBatch.from_struct_array(inputs), choice.to_numpy(zero_copy_only=False)
-        result = np.full(len(choices), np.nan)
+    def probability(inputs: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(inputs)
+        choices, result = batch[by].to_numpy(zero_copy_only=False), np.full(len(batch), np.nan)
         for key, model in models.items():
-            chosen = choices == key
-            scores = [model.probability(to_matrix(part, model.features)) for part in chunks(batch.filter(chosen))]
-            result[chosen] = np.concatenate([[], *scores])
+            result[choices == key] = _probability(model, batch.filter(choices == key))
         return pa.array(result, from_pandas=True)
 
-    return rows.withColumn("probability", probability(by, F.struct(by, *features)))
+    return rows.withColumn("probability", probability(F.struct(by, *_features(rows, models.values()))))
+
+
+def with_every_probability(rows: DataFrame, models: Mapping[int, BoostedTrees], key: str) -> DataFrame:
+    """One row per input row and model, with the model's number as ``key`` and its ``probability``.
+
+    Inputs are taken by each model's own feature list, so the order of columns does not matter.
+    """
+
+    @F.arrow_udf("array<double>")
+    def probabilities(inputs: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(inputs)
+        return _list_per_row(np.stack([_probability(model, batch) for model in models.values()]))
+
+    by_key = F.map_from_arrays(F.lit(list(models)), probabilities(F.struct(*_features(rows, models.values()))))
+    return rows.select("*", F.explode(by_key).alias(key, "probability"))
 
 
 def with_staged_probability(rows: DataFrame, model: BoostedTrees) -> DataFrame:
     """One row per input row and ``tree_count``, with the ``probability`` that so many of the first trees give."""
-    require_columns(rows, model.features)
 
     @F.arrow_udf("array<double>")
     def stages(inputs: pa.Array) -> pa.Array:
-        staged = model.staged_probability(to_matrix(pa.RecordBatch.from_struct_array(inputs), model.features))
-        return pa.ListArray.from_arrays(np.arange(0, staged.size + 1, len(staged), np.int32), staged.T.ravel())
+        values = to_matrix(pa.RecordBatch.from_struct_array(inputs), model.features)
+        return _list_per_row(sigmoid(model.staged_log_odds(values)))
+
+    staged = F.posexplode(stages(F.struct(*_features(rows, [model])))).alias("tree_count", "probability")
+    return rows.select("*", staged).withColumn("tree_count", F.col("tree_count") + 1)
+
+
+def staged_log_loss(cases: DataFrame, model: BoostedTrees, positive_weight: float) -> DataFrame:
+    """One row per ``tree_count`` with the weighted mean ``log_loss`` of the ``outcome``; none without cases."""
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in chunks(batch)):
+            log_odds = model.staged_log_odds(to_matrix(chunk, model.features))
+            positive = chunk["outcome"].to_numpy() == 1
+            weights = np.where(positive, positive_weight, 1.0)
+            losses = -np.log(sigmoid(np.where(positive, log_odds, -log_odds))) @ weights
+            tree_counts = np.arange(1, len(losses) + 1, dtype=np.int32)
+            yield pa.record_batch({"tree_count": tree_counts, "loss": losses, "weight": [weights.sum()] * len(losses)})
+
+    return (
+        cases.select("outcome", *_features(cases, [model]))
+        .mapInArrow(partial_sums, "tree_count int, loss double, weight double")
+        .groupBy("tree_count")
+        .agg(F.try_divide(F.sum("loss"), F.sum("weight")).alias("log_loss"))
+    )
+
+
+def _features(rows: DataFrame, models: Iterable[BoostedTrees]) -> list[str]:
+    """The columns that any of the models takes; raises unless ``rows`` has them."""
+    features = list(dict.fromkeys(name for model in models for name in model.features))
+    require_columns(rows, features)
+    return features
+
+
+def _probability(model: BoostedTrees, batch: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([[], *(model.probability(to_matrix(chunk, model.features)) for chunk in chunks(batch))])
+
 
-    exploded = rows.select("*", F.posexplode(stages(F.struct(*model.features))).alias("tree_count", "probability"))
-    return exploded.withColumn("tree_count", F.col("tree_count") + 1)
+def _list_per_row(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(matrix), np.int32), matrix.T.ravel())

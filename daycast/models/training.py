@@ -21,7 +21,7 @@ from daycast.session import materialize
 MIN_LABELS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
 # Partial sums are added up in rounds, so that no process gets more than about this many.
-SUMS_PER_REDUCER = 32
+SUMS_PER_REDUCER = 16
 WAVES_PER_CHECKPOINT = 5
 
 _SHARD = StructType([StructField(name, BinaryType()) for name in Shard._fields])

@@ -5,6 +5,7 @@ Matrices have one line per feature or tree and one column per data row. A missin
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -55,15 +56,17 @@ class Trees:
 
     def route(self, bins: np.ndarray, level: int) -> np.ndarray:
         """For each tree and row, the node it reaches on that level, counted from the left."""
-        # Taking 1 from both sides of a test wraps the missing bin round to the last, which sends it right.
-        shift = self.missing_right.astype(np.uint8)[:, :, None]
-        limit = self.last_left_bin[:, :, None] - shift
+        answers = self._goes_right(bins, 2**level - 1)
         position = np.zeros((len(self.feature), bins.shape[1]), np.uint8)
+        turns = []
         for width in (2**above for above in range(level)):
-            turns_right = np.zeros(position.shape, bool)
-            for at, node in enumerate(range(width - 1, 2 * width - 1)):
-                turns_right |= (position == at) & (bins[self.feature[:, node]] - shift[:, node] > limit[:, node])
-            position += position + turns_right
+            # Each earlier turn halves the nodes that a row can be at, until only its own is left.
+            open_nodes = answers[width - 1 : 2 * width - 1]
+            for turn in turns:
+                left, right = open_nodes[: len(open_nodes) // 2], open_nodes[len(open_nodes) // 2 :]
+                open_nodes = (left & ~turn) | (right & turn)
+            turns.append(open_nodes[0])
+            position += position + np.unpackbits(turns[-1], axis=1, count=bins.shape[1])
         return position
 
     def contributions(self, bins: np.ndarray) -> np.ndarray:
@@ -71,6 +74,16 @@ class Trees:
         first_leaf = np.arange(0, self.leaf.size, self.leaf.shape[1])[:, None]
         return self.leaf.take(first_leaf + self.route(bins, self.depth))
 
+    def _goes_right(self, bins: np.ndarray, nodes: int) -> np.ndarray:
+        """One bit per node, tree and row, for the first ``nodes`` nodes. A test that nodes share is made once."""
+        shape = (len(bins), 2, LAST_BIN + 1)
+        tests = np.ravel_multi_index((self.feature, self.missing_right, self.last_left_bin), shape)
+        distinct, test_of_node = np.unique(tests[:, :nodes].T, return_inverse=True)
+        feature, missing_right, last_left_bin = np.unravel_index(distinct, shape)
+        # Taking 1 from both sides of a test wraps the missing bin round to the last, which sends it right.
+        shift, limit = (part.astype(np.uint8)[:, None] for part in (missing_right, last_left_bin))
+        return np.packbits(bins[feature] - shift > limit - shift, axis=1)[test_of_node]
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -102,9 +115,9 @@ class BoostedTrees:
         """The probability of class 1 for each row."""
         return sigmoid(self.trees.contributions(to_bins(values, self.cuts)).sum(axis=0))
 
-    def staged_probability(self, values: np.ndarray) -> np.ndarray:
-        """The probabilities that the first 1, 2, 3, ... trees give on their own."""
-        return sigmoid(self.trees.contributions(to_bins(values, self.cuts)).cumsum(axis=0))
+    def staged_log_odds(self, values: np.ndarray) -> np.ndarray:
+        """The log-odds that the first 1, 2, 3, ... trees give on their own."""
+        return np.stack(list(accumulate(self.trees.contributions(to_bins(values, self.cuts)))))
 
     def importance(self) -> list[dict[str, Any]]:
         """The features that the trees use, by descending ``gain``: the mean loss reduction of their splits."""

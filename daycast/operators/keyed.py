@@ -24,6 +24,21 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return ranked.where(F.col("_recency") <= count).drop("_recency")
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, however often."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The inner join of ``rows`` with a summary of a few very large groups.
+
+    The summary is repeated once per salt, and ``spread_by`` deals each group's rows over the salts.
+    """
+    salts = rows.sparkSession.sparkContext.defaultParallelism
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts)).join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames with the same column names."""
     return reduce(DataFrame.unionByName, parts)

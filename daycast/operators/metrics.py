@@ -146,11 +146,10 @@ def threshold_sweep(
         "negatives_below AS tn",
     )
     merit = F.struct(fraction_sort_key("2 * tp", "2 * tp + fp + fn"), "threshold")
-    best = sweep.groupBy(*keys).agg(F.max(merit)["threshold"].alias("best_threshold"))
-    is_best = F.col("threshold") == F.col("best_threshold")
-    return with_ratios(sweep.join(best, list(keys))).select(
-        *keys, "threshold", *CONFUSION, "precision", "recall", "f1", is_best.alias("is_best")
-    )
+    best = sweep.groupBy(*keys).agg(F.max(merit)["threshold"].alias("threshold"), F.lit(True).alias("is_best"))
+    # Joining on the threshold as well keeps a group's rows spread over all tasks.
+    marked = sweep.join(best, [*keys, "threshold"], "left").fillna({"is_best": False})
+    return with_ratios(marked).select(*keys, "threshold", *CONFUSION, "precision", "recall", "f1", "is_best")
 
 
 def _ranked_probabilities(cases: DataFrame, keys: Sequence[str], values_per_block: int | None) -> DataFrame:

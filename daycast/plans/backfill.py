@@ -19,11 +19,11 @@ from daycast.features.solar import PROBE_SERIES, drop_report, is_complete, solar
 from daycast.functions.times import day_before
 from daycast.functions.values import names_where
 from daycast.operators.keyed import union_all
-from daycast.plans.fetched_files import export_records
 from daycast.plans.solar_wind import solar_archive_hourly
 from daycast.session import materialize, run_together
 from daycast.sources import index_csv, index_text, weather
 from daycast.sources.solar_archive import archive_epochs
+from daycast.steps.loading import export_records
 from daycast.store.tables import Table
 from daycast.workspace import Workspace
 

@@ -1,61 +1,33 @@
 """Jobs that keep the stored tables current from the daily nowcast files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import DATE_FIELD, GEOMAGNETIC, SITE_FIELD, WEATHER
+from daycast.catalog import GEOMAGNETIC, KP_SUMMARIES, RUN_LEDGER, WEATHER
 from daycast.domain import DATE, FETCH_ORDER, INDEX_VALUES, SITE, SITE_DAY
-from daycast.features.geomagnetic import KP_FEATURES, KP_LAGS, MAX_LAG, SITE_SERIES, with_index_features
+from daycast.features.geomagnetic import KP_FEATURES, MAX_LAG, SITE_SERIES, with_index_features
 from daycast.features.scoring_window import run_dates
 from daycast.operators.fill import time_blocks, with_previous
-from daycast.operators.keyed import last_rows, newest_per_key
-from daycast.operators.pruning import in_days_of
-from daycast.session import materialize, run_together
-from daycast.sources.index_text import parse_files, recent_complete_days, recent_days, unusable_files
-from daycast.sources.weather import newest_weather
+from daycast.operators.keyed import last_rows, matching, newest_per_key
+from daycast.session import materialize
+from daycast.sources.index_text import recent_complete_days
+from daycast.steps.loading import load_newest_nowcasts, load_weather
 from daycast.store import FeatureStore
-from daycast.store.specs import Field, TableSpec
 from daycast.store.tables import Table
 from daycast.workspace import Workspace
 
-RUN_LEDGER = TableSpec(
-    name="nowcast_ledger",
-    description="What each nowcast file changed in the geomagnetic table",
-    keys=("fetch_id",),
-    fields=(
-        Field("fetch_id", "bigint", "The file that the run loaded"),
-        SITE_FIELD,
-        Field("latest_date", "date", "The file's latest complete day"),
-        Field("inserted", "int", "Days that were new"),
-        Field("updated", "int", "Days that were there with other values"),
-        Field("unchanged", "int", "Days that were there with the same values"),
-    ),
-)
-
-KP_SUMMARIES = replace(
-    GEOMAGNETIC,
-    name="geomagnetic_features",
-    description="Daily summaries of the Kp index and their lags",
-    fields=(
-        SITE_FIELD,
-        DATE_FIELD,
-        Field("kp_mean", "float", "Mean of the day's present Kp slots"),
-        Field("kp_max", "float", "Greatest of the day's present Kp slots"),
-        *(Field(name, "float", f"{column} {rows} row(s) earlier") for name, (column, rows) in KP_LAGS.items()),
-    ),
-    rules=(),
-)
-
-
-def daily_feature_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+
+def daily_feature_update(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, table_version: int | None = None
+) -> DataFrame:
     """Upsert the complete days of each site's newest nowcast, and the weather of the latest of them.
 
-    Returns the whole geomagnetic table with the weather beside it. Both upserts are idempotent, so after a stop
-    the job is simply run again.
+    Both tables are opened by name in their ``table_version``, by default the newest, and the new rows are checked
+    against their rules. Sites whose file is empty or has no complete day are reported. Returns the whole
+    geomagnetic table with the weather beside it. Both upserts are idempotent, so after a stop the job is simply
+    run again.
     """
-    work = Workspace(spark, data_dir, store_dir)
+    work = Workspace(spark, data_dir, store_dir, table_version)
     latest_days = run_dates(load_newest_nowcasts(work)).withColumnRenamed("run_date", DATE)
     load_weather(work, latest_days)
     return work.read(GEOMAGNETIC.name).join(work.read(WEATHER.name), list(SITE_DAY), "left")
@@ -70,16 +42,21 @@ def daily_update_catch_up(spark: SparkSession, data_dir: str, store_dir: str | N
     nor a file that lands late counts anything twice.
     """
     work = Workspace(spark, data_dir, store_dir)
-    table, ledger, runs = work.table(GEOMAGNETIC), work.store.table(RUN_LEDGER), work.index_feed("nowcast")
-    starts = work.store.notes("catch_up_start")
-    if not len(starts):
-        starts.append({"commit": len(table.history)})
-    if ledger.exists():
-        runs = runs.join(runs.join(ledger.read(), "fetch_id", "left_anti").select(SITE), SITE, "left_semi")
+    table = work.table(GEOMAGNETIC)
+    ledger = work.store.table(RUN_LEDGER, table.version)
+    start = _table_before_first_catch_up(work.store, table)
+    runs = work.index_feed("nowcast")
+    pending = runs.join(ledger.read(), "fetch_id", "left_anti") if ledger.exists() else None
+    if pending is not None:
+        runs = matching(runs, pending, [SITE])
 
     kept = materialize(recent_complete_days(runs))
-    table.upsert(kept, newest_by=FETCH_ORDER)
-    ledger.upsert(_changes_per_run(runs, kept, table.read(starts.read()["commit"])))
+    newest = newest_per_key(kept, SITE_DAY, FETCH_ORDER)
+    if pending is not None:
+        # Days that only earlier runs delivered stay as they are, since another job may have corrected them.
+        newest = matching(newest, matching(kept, pending, ["fetch_id"]), SITE_DAY)
+    table.upsert(newest)
+    ledger.upsert(_changes_per_run(runs, kept, start))
     return ledger.read()
 
 
@@ -100,34 +77,15 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, store_dir: s
     return refreshed
 
 
-def newest_nowcasts(work: Workspace) -> DataFrame:
-    """Each site's newest nowcast file, even if it is unusable: an older one would pass for today's."""
-    return newest_per_key(work.index_feed("nowcast"), [SITE], FETCH_ORDER)
-
-
-def load_newest_nowcasts(work: Workspace) -> DataFrame:
-    """Load each site's newest nowcast into the geomagnetic table, and return the upserted days."""
-    return load_nowcasts(newest_nowcasts(work), work.table(GEOMAGNETIC), work.store)
-
-
-def load_nowcasts(files: DataFrame, table: Table, store: FeatureStore) -> DataFrame:
-    """Upsert and return the files' complete recent days, and report the files that have none."""
-    parsed = materialize(parse_files(files))
-    loaded, _ = run_together(
-        store.spark,
-        lambda: table.upsert(recent_days(parsed)),
-        lambda: store.report(f"{table.spec.name}_unusable_files", unusable_files(parsed)),
-    )
-    return loaded
-
-
-def load_weather(work: Workspace, days: DataFrame) -> DataFrame:
-    """Upsert and return the newest complete weather for the given sites and days, where there is any."""
-    delivered = newest_weather(work.input("weather_payloads")).where(in_days_of(days, DATE))
-    return work.table(WEATHER).upsert(delivered.join(days, list(SITE_DAY), "left_semi"))
+def _table_before_first_catch_up(store: FeatureStore, table: Table) -> DataFrame:
+    starts = store.notes(f"catch_up_start_v{table.version}")
+    if not len(starts):
+        starts.append({"commit": len(table.history)})
+    return table.read(starts.read()["commit"])
 
 
 def _changes_per_run(runs: DataFrame, kept: DataFrame, start: DataFrame) -> DataFrame:
+    """The ledger rows: every kept day is compared with the previous delivery of that day, or else with ``start``."""
     values = F.array(*INDEX_VALUES)
     deliveries = kept.select(*SITE_DAY, *FETCH_ORDER, values.alias("values"))
     chained = with_previous(deliveries, ["values"], SITE_DAY, FETCH_ORDER, time_blocks(runs, SITE, "fetched_at"))

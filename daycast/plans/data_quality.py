@@ -1,12 +1,11 @@
 """Jobs that check the stored tables against their rules, their calendars and each other."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import GEOMAGNETIC, SOLAR, WEATHER
+from daycast.catalog import ACCEPTED, GEOMAGNETIC, SOLAR, WEATHER
 from daycast.domain import AP_SLOTS, AP_THRESHOLD, DATE, FETCH_ORDER, PROBE, SITE, SITE_DAY
 from daycast.features.geomagnetic import SITE_SERIES
 from daycast.functions.values import row_mean
@@ -20,8 +19,6 @@ from daycast.store.specs import TableSpec
 from daycast.store.tables import OnFailure
 from daycast.workspace import Workspace
 
-ACCEPTED = replace(GEOMAGNETIC, name="geomagnetic_accepted", description="Geomagnetic days that passed the load gate")
-
 # The daily ap is published as a whole number.
 AP_ROUNDING = 0.5
 

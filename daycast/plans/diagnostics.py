@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from daycast.domain import DATE, HORIZON, SITE_DAY
 from daycast.features.geomagnetic import LABELS, SITE_SERIES
-from daycast.models.scoring import with_probability, with_staged_probability
+from daycast.models.scoring import staged_log_loss, with_every_probability, with_probability, with_staged_probability
 from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.models.training import fit_models
 from daycast.operators.drift import stability_index
 from daycast.operators.metrics import CONFUSION, evaluate
 from daycast.operators.splits import CLASS_COUNTS, class_counts, is_train
-from daycast.plans.training import TOP_FEATURES, held_out_metrics, load_models
-from daycast.recipes import STORM, per_horizon
+from daycast.recipes import STORM, label_of_horizon
 from daycast.session import materialize, run_together
+from daycast.steps.modelling import TOP_FEATURES, held_out_metrics, load_models
 from daycast.workspace import Workspace
 
 _IMPORTANCE = pa.schema(
@@ -35,8 +35,8 @@ def score_history(
     """
     work = Workspace(spark, data_dir, store_dir)
     models = {horizon: saved.model for horizon, saved in load_models(work, STORM, model_version).items()}
-    scored = with_probability(per_horizon(STORM.rows(work.store, work.read)), models, HORIZON)
-    scores = scored.selectExpr(*SITE_DAY, HORIZON, "subset", "outcome AS label", "probability")
+    scored = with_every_probability(STORM.rows(work.store, work.read), models, HORIZON)
+    scores = scored.select(*SITE_DAY, HORIZON, "subset", label_of_horizon().alias("label"), "probability")
     return work.store.dataset("score_history").write(scores)
 
 
@@ -45,16 +45,20 @@ def feature_importance_top20(
 ) -> DataFrame:
     """List each horizon's 20 features with the greatest mean gain per split. Unused features don't appear.
 
-    Returns one row per horizon and ``rank``, with the number of ``splits`` that use the feature. The models are
-    trained first if there are none.
+    Returns one row per horizon and ``rank``, with the number of ``splits`` that use the feature. Gain does not
+    tell which way a feature points, so ``storm_mean`` and ``quiet_mean`` give its mean over the stored days that
+    a storm or a quiet day followed. The models are trained first if there are none.
     """
-    models = load_models(Workspace(spark, data_dir, store_dir), STORM, model_version)
+    work = Workspace(spark, data_dir, store_dir)
+    models = load_models(work, STORM, model_version)
     ranked = [
         {HORIZON: horizon, "rank": rank, **feature}
         for horizon, saved in models.items()
         for rank, feature in enumerate(saved.model.importance()[:TOP_FEATURES], start=1)
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(ranked, _IMPORTANCE))
+    top = spark.createDataFrame(pa.Table.from_pylist(ranked, _IMPORTANCE))
+    means = _means_by_label(STORM.labelled_rows(work.store, work.read))
+    return top.join(means, [HORIZON, "feature"], "left").select(*top.columns, "storm_mean", "quiet_mean")
 
 
 def boosting_curve(
@@ -69,18 +73,20 @@ def boosting_curve(
     [model] = fit_models(rows.where(is_train()), STORM.features, [LABELS[1]], SITE_DAY, settings)
     cases = _next_day_cases(rows)
     sizes = cases.agg(*class_counts("outcome")).first()
-    losses = _weighted_losses(with_staged_probability(cases, model), sizes.train_neg / max(sizes.train_pos, 1))
-    ranking = evaluate(with_staged_probability(cases.where(~is_train()), model), ["tree_count"])
-    return (
-        spark.range(1, settings.trees + 1)
-        .selectExpr(
-            "int(id) AS tree_count",
-            f"{sizes.train_pos + sizes.train_neg}L AS train_rows",
-            f"{sizes.test_pos + sizes.test_neg}L AS test_rows",
-        )
-        .join(losses, "tree_count", "left")
-        .join(ranking.selectExpr("tree_count", "roc_auc AS test_auc"), "tree_count", "left")
+    positive_weight = sizes.train_neg / max(sizes.train_pos, 1)
+    train, test = cases.where(is_train()), cases.where(~is_train())
+    curve = spark.range(1, settings.trees + 1).select(
+        F.col("id").cast("int").alias("tree_count"),
+        F.lit(sizes.train_pos + sizes.train_neg).cast("bigint").alias("train_rows"),
+        F.lit(sizes.test_pos + sizes.test_neg).cast("bigint").alias("test_rows"),
     )
+    for measure in (
+        staged_log_loss(train, model, positive_weight).withColumnRenamed("log_loss", "train_log_loss"),
+        staged_log_loss(test, model, positive_weight).withColumnRenamed("log_loss", "test_log_loss"),
+        evaluate(with_staged_probability(test, model), ["tree_count"]).selectExpr("tree_count", "roc_auc AS test_auc"),
+    ):
+        curve = curve.join(measure, "tree_count", "left")
+    return curve
 
 
 def walk_forward_backtest(
@@ -115,21 +121,22 @@ def feature_drift(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return stability_index(STORM.rows(work.store, work.read), STORM.features, is_train())
 
 
-def _next_day_cases(rows: DataFrame) -> DataFrame:
-    return rows.withColumnRenamed(LABELS[1], "outcome").drop(*LABELS.values()).where("outcome IS NOT NULL")
-
-
-def _weighted_losses(staged: DataFrame, positive_weight: float) -> DataFrame:
-    is_storm = F.col("outcome") == 1
-    weight = F.when(is_storm, positive_weight).otherwise(1.0)
-    loss = -F.log(F.when(is_storm, F.col("probability")).otherwise(1 - F.col("probability")))
+def _means_by_label(rows: DataFrame) -> DataFrame:
+    per_horizon = (
+        f"struct({horizon} AS {HORIZON}, avg(value) FILTER (WHERE {label} = 1) AS storm_mean,"
+        f" avg(value) FILTER (WHERE {label} = 0) AS quiet_mean)"
+        for horizon, label in LABELS.items()
+    )
+    return (
+        rows.unpivot(list(LABELS.values()), list(STORM.features), "feature", "value")
+        .groupBy("feature")
+        .agg(F.array(*map(F.expr, per_horizon)).alias("means"))
+        .select("feature", F.inline("means"))
+    )
 
-    def mean_loss(side: Column) -> Column:
-        return F.try_divide(F.sum(F.when(side, weight * loss)), F.sum(F.when(side, weight)))
 
-    return staged.groupBy("tree_count").agg(
-        mean_loss(is_train()).alias("train_log_loss"), mean_loss(~is_train()).alias("test_log_loss")
-    )
+def _next_day_cases(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed(LABELS[1], "outcome").drop(*LABELS.values()).where("outcome IS NOT NULL")
 
 
 def _quarter(day: Column) -> Column:

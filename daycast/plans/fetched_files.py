@@ -1,4 +1,4 @@
-"""Jobs that unpack and check fetched files before anything is loaded from them. None of them shuffles a row."""
+"""Jobs that unpack and check fetched files before anything is loaded from them."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from daycast.sources import index_csv, index_text
 from daycast.sources.inputs import read_input
 from daycast.sources.solar_feeds import feed_readings
 from daycast.sources.weather import payload_steps
-from daycast.store import FeatureStore
+from daycast.steps.loading import export_records
 from daycast.workspace import Workspace
 
 
@@ -78,10 +78,3 @@ def solar_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = feed_readings(read_input(spark, data_dir, "solar_feed_files"))
     return readings.select("fetch_id", "feed", "row_no", PROBE, "time_tag", *PLASMA_VALUES, "bz_gsm")
-
-
-def export_records(store: FeatureStore, records: DataFrame) -> DataFrame:
-    """Publish index records as CSV under the publisher's field names, and return them as read back."""
-    origin = ("fetch_id", SITE, "line_no")
-    headed = records.select(*origin, *index_text.FIELDS).toDF(*origin, *index_text.HEADER)
-    return store.dataset("index_records").write(headed, "csv").toDF(*origin, *index_text.FIELDS)

@@ -1,29 +1,24 @@
 """Jobs that score the newest days with registered models and publish the forecasts."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daycast.catalog import GEOMAGNETIC, PREDICTIONS
-from daycast.domain import DATE, FETCH_ORDER, HORIZON, INDEX_SLOTS, SITE, SITE_DAY, TARGET_DATE, WEATHER_VALUES
-from daycast.features.forecasts import with_prediction
+from daycast.catalog import PREDICTIONS
+from daycast.domain import DATE, INDEX_SLOTS, SITE, SITE_DAY, WEATHER_VALUES
 from daycast.features.geomagnetic import MAX_LAG, with_index_features
 from daycast.features.scoring_window import WINDOW_DAYS, full_windows, run_dates, scored_days, window_dates
-from daycast.models.scoring import with_probability
 from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.operators.keyed import last_rows
 from daycast.operators.pruning import in_days_of
 from daycast.operators.quality import require_rows
 from daycast.plans.backfill import full_backfill
-from daycast.plans.daily_update import load_newest_nowcasts, load_weather
-from daycast.plans.publishing import context_days, publish_context, publish_predictions
-from daycast.plans.training import load_models
+from daycast.plans.daily_update import daily_feature_update, daily_update_catch_up
 from daycast.recipes import STORM, STORM_WITH_SOLAR
-from daycast.session import materialize, run_together
-from daycast.sources.index_text import recent_complete_days
-from daycast.store.registry import RegisteredModel
+from daycast.session import materialize, run_together, scratch_folder
+from daycast.steps.documents import context_days, publish_context, publish_predictions
+from daycast.steps.loading import load_newest_nowcasts, load_weather
+from daycast.steps.modelling import load_models, score_horizons
 from daycast.store.views import restricted
 from daycast.workspace import Workspace
 
@@ -89,34 +84,18 @@ def end_to_end_run(
 ) -> DataFrame:
     """Go from fetched files and an empty store to published forecasts, and return those.
 
-    The histories are backfilled and the models trained on them. The nowcasts that came in since then bring the
-    table up to date, and the daily run scores it. After a stop, tables and models that exist are not made again.
+    The histories are backfilled and the models trained on them. The nowcasts that came in since then are caught up
+    on, and the daily update and the daily run follow. After a stop, tables, models and loads that are there are not
+    made again, and the other steps repeat no row.
     """
-    store_dir = Workspace(spark, data_dir, store_dir).store.root.path
-    work = Workspace(spark, data_dir, store_dir)
+    store_dir = store_dir or scratch_folder(spark)
     full_backfill(spark, data_dir, store_dir)
-    load_models(work, STORM, settings=settings)
-    work.table(GEOMAGNETIC).upsert(recent_complete_days(work.index_feed("nowcast")), newest_by=FETCH_ORDER)
+    load_models(Workspace(spark, data_dir, store_dir), STORM, settings=settings)
+    daily_update_catch_up(spark, data_dir, store_dir)
+    daily_feature_update(spark, data_dir, store_dir)
     return daily_inference(spark, data_dir, store_dir)
 
 
-def score_horizons(days: DataFrame, models: Mapping[int, RegisteredModel]) -> DataFrame:
-    """One forecast per feature row and horizon, judged by the threshold that was saved with its model."""
-    asked = days.withColumn(HORIZON, F.explode(F.lit(list(models))))
-    scored = with_probability(asked, {horizon: saved.model for horizon, saved in models.items()}, HORIZON)
-    threshold = F.coalesce(*(F.when(F.col(HORIZON) == horizon, saved.threshold) for horizon, saved in models.items()))
-    return with_prediction(scored, threshold).select(
-        SITE,
-        HORIZON,
-        F.col(DATE).alias("scored_date"),
-        F.date_add(DATE, HORIZON).alias(TARGET_DATE),
-        "ap_threshold",
-        "probability",
-        "prediction",
-        *(name for name in FETCH_ORDER if name in days.columns),
-    )
-
-
 def _refresh(work: Workspace) -> _Refresh:
     view = STORM.view.get_or_create(work.store)
     days = load_newest_nowcasts(work)

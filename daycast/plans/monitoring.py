@@ -14,6 +14,7 @@ from daycast.features.geomagnetic import SITE_SERIES
 from daycast.functions.display import risk_category
 from daycast.functions.values import reaches
 from daycast.operators import metrics
+from daycast.operators.keyed import salted_join
 from daycast.recipes import STORM
 from daycast.session import materialize
 from daycast.store.registry import ModelRegistry
@@ -29,7 +30,12 @@ def hindcast_next_day(spark: SparkSession, data_dir: str, store_dir: str | None
     work = Workspace(spark, data_dir, store_dir)
     next_day = current_forecasts(work.input("forecast_log").where(F.col(HORIZON) == 1), [SITE, TARGET_DATE])
     return with_outcome(with_prediction(next_day), _observed_days(work)).selectExpr(
-        *(SITE, TARGET_DATE, "probability", "prediction", "observed_ap", "outcome"),
+        SITE,
+        TARGET_DATE,
+        "probability",
+        "prediction",
+        "observed_ap",
+        "outcome",
         "prediction = outcome AS hit",
         "probability - outcome AS error",
     )
@@ -111,8 +117,9 @@ def champion_selection(spark: SparkSession, data_dir: str, store_dir: str | None
     keys = [*FORECAST_KEY, "model_version"]
     cases = verified_cases(work.input("forecast_log"), _observed_days(work), keys)
     cases = materialize(cases.withColumn("versions", F.count("*").over(Window.partitionBy(*FORECAST_KEY))))
-    field = cases.groupBy(HORIZON).agg(F.count_distinct("model_version").alias("versions"))
-    quality = metrics.evaluate(cases.join(field, [HORIZON, "versions"], "left_semi"), [HORIZON, "model_version"])
+    contenders = cases.groupBy(HORIZON).agg(F.count_distinct("model_version").alias("versions"))
+    shared_cases = salted_join(cases, contenders, [HORIZON, "versions"], spread_by=[SITE, TARGET_DATE])
+    quality = metrics.evaluate(shared_cases, [HORIZON, "model_version"])
 
     # All versions of a horizon share their cases, so the AUC's exact numerator is enough to rank them.
     best_first = Window.partitionBy(HORIZON).orderBy(F.desc("half_wins"), F.desc("model_version"))

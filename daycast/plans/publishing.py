@@ -4,20 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.catalog import DELIVERED_FORECASTS
-from daycast.domain import DATE, HORIZON, KP_SLOTS, SITE, SITE_DAY, TARGET_DATE
+from daycast.domain import HORIZON, SITE, SITE_DAY
 from daycast.features.forecasts import latest_run, with_prediction
 from daycast.functions.display import heat_intensity, one_decimal, risk_category
-from daycast.functions.times import midnight_millis
-from daycast.operators.keyed import last_rows
-from daycast.plans.daily_update import newest_nowcasts
 from daycast.sources.index_text import recent_complete_days
 from daycast.sources.inputs import read_input
 from daycast.sources.weather import newest_weather
-from daycast.store import FeatureStore
+from daycast.steps.documents import context_days, publish_context, publish_predictions
+from daycast.steps.loading import newest_nowcasts
 from daycast.workspace import Workspace
 
-CONTEXT_DAYS = 5
-
 # What the map shows for a site without any air value.
 DEFAULT_MAP_VALUE = 50.0
 
@@ -98,45 +94,5 @@ def map_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.withColumn("intensity", heat_intensity(F.col("map_value"), sites.agg(F.max("map_value")).scalar()))
 
 
-def context_days(days: DataFrame, weather: DataFrame) -> DataFrame:
-    """Those of each site's last five geomagnetic days that have weather, with the four figures that are shown."""
-    return (
-        last_rows(days, [SITE], [DATE], CONTEXT_DAYS)
-        .join(weather, list(SITE_DAY))
-        .selectExpr(
-            *SITE_DAY,
-            "double(ap) AS ap",
-            f"double(greatest({', '.join(KP_SLOTS)})) AS kp_max",
-            "double(cloud_cover_mean) AS cloud_cover",
-            "double(precipitation_sum) AS precipitation",
-        )
-    )
-
-
-def publish_context(store: FeatureStore, context: DataFrame) -> DataFrame:
-    """Replace the context documents, one line of JSON per site, and return them as read back."""
-    entry = F.struct(
-        F.col(DATE).cast("string").alias("date"),
-        F.struct("ap", "kp_max").alias("geomagnetic"),
-        F.struct("cloud_cover", "precipitation").alias("weather"),
-    )
-    documents = context.groupBy(SITE).agg(F.sort_array(F.collect_list(entry)).alias("context"))
-    return store.dataset("context").write(documents, "json")
-
-
-def publish_predictions(store: FeatureStore, forecasts: DataFrame) -> DataFrame:
-    """Replace the prediction documents by these forecasts, one per site and horizon; return them as read back."""
-    by_horizon = F.sort_array(F.collect_list(F.struct(HORIZON, TARGET_DATE, "probability")))
-    records = F.transform(
-        by_horizon,
-        lambda forecast: F.struct(
-            midnight_millis(forecast[TARGET_DATE]).alias("timestamp"),
-            forecast[HORIZON].alias(HORIZON),
-            forecast["probability"].alias("probability"),
-        ),
-    )
-    return store.dataset("predictions").write(forecasts.groupBy(SITE).agg(records.alias("predictions")), "json")
-
-
 def _newest_context(work: Workspace) -> DataFrame:
     return context_days(recent_complete_days(newest_nowcasts(work)), newest_weather(work.input("weather_payloads")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import SOLAR, newest_fetch_wins
+from daycast.catalog import SOLAR_NOWCAST
 from daycast.domain import DATE, PLASMA_VALUES, PROBE, SOLAR_VALUES
 from daycast.features.solar import (
     PROBE_SERIES,
@@ -23,8 +23,6 @@ from daycast.sources.solar_archive import archive_epochs, archive_hours
 from daycast.sources.solar_feeds import both_feeds, current_readings, feed_readings
 from daycast.workspace import Workspace
 
-SOLAR_NOWCAST = newest_fetch_wins(SOLAR, "solar_nowcast_features")
-
 
 def solar_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the hourly archive and replace every fill value by the probe's last real measurement.

@@ -1,23 +1,22 @@
 """Jobs that label, split and prepare the data that models learn from."""
 
+import datetime
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.catalog import GEOMAGNETIC, WEATHER
-from daycast.domain import DATE, HORIZON, HORIZONS, INDEX_VALUES, SITE, SITE_DAY, SOLAR_VALUES, WEATHER_VALUES
+from daycast.domain import HORIZON, HORIZONS, INDEX_VALUES, SITE, SITE_DAY, SOLAR_VALUES, WEATHER_VALUES
 from daycast.features.geomagnetic import AP_LEADS, LABELS, SITE_SERIES, with_future_flag, with_labels
 from daycast.operators.impute import approximate_medians, exact_medians, fill_and_flag
 from daycast.operators.keyed import union_all
-from daycast.operators.splits import is_train, split_each_series, verify_split
-from daycast.recipes import STORM, STORM_AT_CUTOFF, Recipe, label_counts
-from daycast.session import materialize, run_together
-from daycast.store import FeatureStore
-from daycast.store.datasets import Dataset
-from daycast.store.views import Tables
+from daycast.operators.splits import is_train, split_each_series
+from daycast.recipes import DEFAULT_CUTOFF, STORM, STORM_AT_CUTOFF, label_counts
+from daycast.session import materialize
+from daycast.steps.modelling import write_training_set
 from daycast.workspace import Workspace
 
-PREVIEW_ROWS = 5
-
 
 def horizon_labels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every day the ap of its next five rows and the labels made from them.
@@ -39,13 +38,15 @@ def training_set_ratio_split(spark: SparkSession, data_dir: str, store_dir: str
     return write_training_set(STORM, work.store, work.read).read()
 
 
-def training_set_cutoff_split(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def training_set_cutoff_split(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime.date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Write the training set of 30 features without each site's last five rows, split at a fixed date.
 
-    The last rows go because their futures are not all known. Days before 1 May 2025 train, the others test.
+    The last rows go because their futures are not all known. Days before ``cutoff`` train, the others test.
     """
     work = Workspace(spark, data_dir, store_dir)
-    return write_training_set(STORM_AT_CUTOFF, work.store, work.read).read()
+    return write_training_set(replace(STORM_AT_CUTOFF, cutoff=cutoff), work.store, work.read).read()
 
 
 def site_time_split(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -98,19 +99,3 @@ def feature_medians_approx(spark: SparkSession, data_dir: str, store_dir: str |
         approximate_medians(work.read(table), columns).select(F.lit(table).alias("table_name"), "*")
         for table, columns in measurements.items()
     )
-
-
-def write_training_set(recipe: Recipe, store: FeatureStore, tables: Tables) -> Dataset:
-    """Write a recipe's rows as its next training set, check the split, and note the set's shape and first rows."""
-    name = f"{recipe.name}_training"
-    dataset = store.dataset(name)
-    rows = dataset.write(recipe.rows(store, tables), view=recipe.view.name, view_version=recipe.view.version)
-    extent, preview = run_together(store.spark, lambda: verify_split(rows, DATE), lambda: _first_rows(rows))
-    store.note(name, version=len(dataset.history), columns=len(rows.columns), **extent, first_rows=preview)
-    return dataset
-
-
-def _first_rows(rows: DataFrame) -> list[dict]:
-    """The earliest rows. Their sites are found from the keys alone, so the other columns are barely read."""
-    sites = [key[SITE] for key in rows.select(*SITE_DAY).orderBy(DATE, SITE).take(PREVIEW_ROWS)]
-    return [row.asDict() for row in rows.where(F.col(SITE).isin(sites)).orderBy(DATE, SITE).take(PREVIEW_ROWS)]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.catalog import SOLAR_VIEW, WEATHER_VIEW
@@ -23,6 +23,10 @@ from daycast.operators.splits import class_counts, cutoff_date, split_at
 from daycast.store import FeatureStore
 from daycast.store.views import FeatureView, Tables
 
+OpenFuture = Literal["unknown", "zero", "drop_tail"]
+
+DEFAULT_CUTOFF = datetime.date(2025, 5, 1)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -37,7 +41,7 @@ class Recipe:
     view: FeatureView
     features: Sequence[str]
     cutoff: datetime.date | None = None
-    open_future: Literal["unknown", "zero", "drop_tail"] = "unknown"
+    open_future: OpenFuture = "unknown"
 
     @property
     def model_prefix(self) -> str:
@@ -59,10 +63,9 @@ class Recipe:
         return labelled.select(*SITE_DAY, *self.features, *LABELS.values())
 
 
-def per_horizon(rows: DataFrame) -> DataFrame:
-    """The rows of a recipe once per ``horizon_days``, with that horizon's label as ``outcome``."""
-    pairs = ", ".join(f"{horizon}, {label}" for horizon, label in LABELS.items())
-    return rows.selectExpr("*", f"stack({len(LABELS)}, {pairs}) AS ({HORIZON}, outcome)").drop(*LABELS.values())
+def label_of_horizon() -> Column:
+    """Of a recipe's labels, the one that belongs to the row's ``horizon_days``."""
+    return F.coalesce(*(F.when(F.col(HORIZON) == horizon, F.col(label)) for horizon, label in LABELS.items()))
 
 
 def label_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -74,4 +77,4 @@ def label_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 STORM = Recipe("storm", WEATHER_VIEW, BASE_FEATURES)
 STORM_WITH_SOLAR = Recipe("storm_solar", SOLAR_VIEW, FEATURES_WITH_SOLAR)
 STORM_WITHOUT_SOLAR = Recipe("storm_ap_lags", WEATHER_VIEW, FEATURES_WITH_AP_LAGS)
-STORM_AT_CUTOFF = Recipe("storm_cutoff", WEATHER_VIEW, FEATURES_WITH_AP_LAGS, datetime.date(2025, 5, 1), "drop_tail")
+STORM_AT_CUTOFF = Recipe("storm_cutoff", WEATHER_VIEW, FEATURES_WITH_AP_LAGS, DEFAULT_CUTOFF, "drop_tail")

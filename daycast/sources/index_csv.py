@@ -32,7 +32,8 @@ def header_check(files: DataFrame) -> DataFrame:
 def complete_lines(files: DataFrame) -> DataFrame:
     """One row per line that has a real date and all 17 values, from the files whose header is accepted."""
     origin = ("fetch_id", "site_id", "fetched_at")
-    split = _with_header(files).select(*origin, F.posexplode(_required_cells()).alias("position", "cells"))
+    required_cells = F.transform(_data_lines(), lambda cells: _pick(cells, F.col("positions")))
+    split = _with_header(files).select(*origin, F.posexplode(required_cells).alias("position", "cells"))
     numeric = split.where(F.array_join("cells", ",").rlike(_ALL_NUMBERS))
     values = [f"float(double(cells[{at}])) AS {name}" for at, name in enumerate(INDEX_VALUES, _DATE_CELLS)]
     dated = with_costly_column(numeric, DATE, _date(F.col("cells"))).where(F.col(DATE).isNotNull())
@@ -44,15 +45,23 @@ def look_up_day(files: DataFrame, day: Column) -> DataFrame:
 
     ``status`` is 'found', or tells why not: 'no_file', 'missing_columns' or 'no_data'.
     """
-    last_match = F.try_element_at(F.filter(_required_cells(), lambda cells: _date(cells) == day), F.lit(-1))
+    positions = F.col("positions")
+
+    def is_for_day(cells: Column) -> Column:
+        return parse_date(*(_cell(cells, positions[at]) for at in range(_DATE_CELLS))) == day
+
+    matches = F.filter(_data_lines(), is_for_day)
     status = (
         F.when(F.col("body").isNull(), "no_file")
         .when(F.size("absent") > 0, "missing_columns")
         .when(F.col("cells").isNull(), "no_data")
         .otherwise("found")
     )
-    values = [parse_float(F.col("cells")[at]).alias(name) for at, name in enumerate(INDEX_VALUES, _DATE_CELLS)]
-    found = _with_header(files).withColumn("cells", last_match)
+    values = [
+        parse_float(_cell(F.col("cells"), positions[at])).alias(name)
+        for at, name in enumerate(INDEX_VALUES, _DATE_CELLS)
+    ]
+    found = _with_header(files).withColumn("cells", F.try_element_at(matches, F.lit(-1)))
     return found.select("fetch_id", "site_id", day.alias(DATE), status.alias("status"), *values)
 
 
@@ -67,14 +76,18 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _required_cells() -> Column:
-    """The cells of the required columns, in their order, for every line below an accepted header; else null."""
+def _data_lines() -> Column:
+    """The cells of every line below an accepted header; null for any other file."""
+    split = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.split(line, ","))
+    return F.when(F.size("absent") == 0, split)
+
 
-    def pick(cells: Column) -> Column:
-        return F.transform("positions", lambda position: F.trim(F.get(cells, position)))
+def _pick(cells: Column, positions: Column) -> Column:
+    return F.transform(positions, lambda position: _cell(cells, position))
 
-    split = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.split(line, ","))
-    return F.when(F.size("absent") == 0, F.transform(split, pick))
+
+def _cell(cells: Column, position: Column) -> Column:
+    return F.trim(F.get(cells, position))
 
 
 def _date(cells: Column) -> Column:

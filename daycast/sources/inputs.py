@@ -11,6 +11,11 @@ from daycast.operators.columns import without_nan
 # Input is split into micro-batches of about this size, so that a long backlog makes steady progress.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# Spark gives a task at least 4 MB of a file. Fetched text compresses so well that a fraction of that keeps one busy.
+TEXT_TABLES = ("index_files", "index_csv_files", "solar_feed_files")
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
+TEXT_BYTES_PER_TASK = 1024**2
+
 
 def _all(names: Iterable[str], data_type: str) -> dict[str, str]:
     return dict.fromkeys(names, data_type)
@@ -70,7 +75,7 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
     """An input table, with NaN as null in its scalar columns unless ``keep_nan`` is set."""
     rows = spark.read.schema(schema_of(name)).parquet(input_path(data_dir, name))
-    return rows if keep_nan else without_nan(rows)
+    return _spread_text(rows if keep_nan else without_nan(rows), data_dir, name)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,9 +84,19 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream's path must be a folder or a pattern. The pattern also matches a table that is a single file, but
     # would take a wrong path for an empty table.
     Folder(spark, input_path(data_dir, name)).require()
-    return without_nan(reader.parquet(input_path(data_dir, f"{{{name}}}")))
+    return _spread_text(without_nan(reader.parquet(input_path(data_dir, f"{{{name}}}"))), data_dir, name)
 
 
 def schema_of(name: str) -> str:
     """An input table's schema in DDL form."""
     return ", ".join(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
+
+
+def _spread_text(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a text table that is too small to give every core a split. Larger ones are never shuffled."""
+    if name not in TEXT_TABLES:
+        return rows
+    spark = rows.sparkSession
+    size, cores = Folder(spark, input_path(data_dir, name)).size(), spark.sparkContext.defaultParallelism
+    tasks = min(size // TEXT_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks, "fetch_id") if tasks > 1 + size // SMALLEST_SPLIT_BYTES else rows

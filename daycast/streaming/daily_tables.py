@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from daycast.catalog import GEOMAGNETIC, SOLAR, WEATHER, newest_fetch_wins
 from daycast.features.solar import LOOK_BACK_DAYS, PROBE_SERIES, complete_solar_features
-from daycast.plans.daily_update import load_nowcasts
-from daycast.sources.inputs import input_path, stream_input
+from daycast.sources.inputs import stream_input
 from daycast.sources.weather import complete_days
+from daycast.steps.loading import load_nowcasts
 from daycast.store import FeatureStore
 from daycast.store.specs import TableSpec
 from daycast.store.tables import Table
 from daycast.streaming.catalog import SOLAR_DAYS
 from daycast.streaming.runner import drain, maintain
+from daycast.workspace import Workspace
 
 
 def stream_nowcast_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -21,10 +22,10 @@ def stream_nowcast_upsert(spark: SparkSession, data_dir: str, store_dir: str | N
     For each day the newest file that has it complete wins, even if an older one arrives later. Returns the whole
     table; ``source_fetch_id`` names the winning file and is null for untouched rows.
     """
-    store = FeatureStore(spark, store_dir)
-    table = _streamed_copy(store, data_dir, GEOMAGNETIC)
+    work = Workspace(spark, data_dir, store_dir)
+    table = _streamed_copy(work, GEOMAGNETIC)
     nowcasts = stream_input(spark, data_dir, "index_files").where("feed = 'nowcast'")
-    drain(store, table.spec.name, nowcasts, lambda files, _: load_nowcasts(files, table, store))
+    drain(work.store, table.spec.name, nowcasts, lambda files, _: load_nowcasts(files, table, work.store))
     return _with_source(table)
 
 
@@ -34,10 +35,10 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str, store_dir: str | N
     For each day the newest payload that has it complete wins, even if an older one arrives later. Returns the
     whole table; ``source_fetch_id`` names the winning payload and is null for untouched rows.
     """
-    store = FeatureStore(spark, store_dir)
-    table = _streamed_copy(store, data_dir, WEATHER)
+    work = Workspace(spark, data_dir, store_dir)
+    table = _streamed_copy(work, WEATHER)
     days = complete_days(stream_input(spark, data_dir, "weather_payloads"))
-    drain(store, table.spec.name, days, lambda batch, _: table.upsert(batch))
+    drain(work.store, table.spec.name, days, lambda batch, _: table.upsert(batch))
     return _with_source(table)
 
 
@@ -56,8 +57,8 @@ def _changed_features(days: DataFrame) -> DataFrame:
     return complete_solar_features(days.withColumn("has_changed", has_changed)).where("has_changed")
 
 
-def _streamed_copy(store: FeatureStore, data_dir: str, spec: TableSpec) -> Table:
-    return store.table(newest_fetch_wins(spec, f"streamed_{spec.name}")).start_from(input_path(data_dir, spec.name))
+def _streamed_copy(work: Workspace, spec: TableSpec) -> Table:
+    return work.table(newest_fetch_wins(spec, f"streamed_{spec.name}"), starting_state=spec.name)
 
 
 def _with_source(table: Table) -> DataFrame:

@@ -10,12 +10,11 @@ from daycast.features.scoring_window import WINDOW_DAYS, only_full, run_dates, s
 from daycast.operators.daily import DailySeries
 from daycast.operators.metrics import confusion_aggregates
 from daycast.operators.pruning import in_days_of
-from daycast.plans.inference import score_horizons
-from daycast.plans.training import load_models
 from daycast.recipes import STORM
 from daycast.session import materialize
 from daycast.sources.index_text import recent_complete_days
 from daycast.sources.inputs import stream_input
+from daycast.steps.modelling import load_models, score_horizons
 from daycast.store.views import restricted
 from daycast.streaming.catalog import HINDCAST_COUNTS, RECEIVED_FORECASTS, STREAMED_PREDICTIONS
 from daycast.streaming.runner import drain, maintain

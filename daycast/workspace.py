@@ -17,12 +17,16 @@ class Workspace:
     """A folder of input tables, which is never written, and a feature store.
 
     The inputs may hold a starting state of the daily tables. It counts until the store has that table itself.
+    Stored tables are opened in their ``table_version``, by default the newest.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, store_dir: str | None = None, table_version: int | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.store = FeatureStore(spark, store_dir)
+        self.table_version = table_version
         self._has_own_store = store_dir is not None
 
     def input(self, name: str) -> DataFrame:
@@ -36,12 +40,17 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table: the store's if it has them, otherwise the starting state."""
         if self.store.versions(name):
-            return self.store.read(name)
+            return self.store.read(name, self.table_version)
         return complete_solar_features(self.input("solar_daily")) if name == SOLAR.name else self.input(name)
 
-    def table(self, spec: TableSpec) -> Table:
-        """A table of the store to upsert into, created as a copy of its starting state if need be."""
-        return self.store.table(spec).start_from(input_path(self.data_dir, spec.name))
+    def table(self, spec: TableSpec, starting_state: str | None = None) -> Table:
+        """A table of the store to upsert into.
+
+        If it is new, it begins as a copy of the input table ``starting_state``, by default the one of the same
+        name, or empty if the inputs have none.
+        """
+        table, path = self.store.table(spec, self.table_version), input_path(self.data_dir, starting_state or spec.name)
+        return table.start_from(path) if Folder(self.spark, path).exists() else table
 
     def model_store(self) -> FeatureStore:
         """The store for models. If none was named, the jobs of an application share one per state of the inputs."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from daycast.models import training
 from daycast.models.per_series import fit_models_per_series
-from daycast.models.scoring import with_probability, with_staged_probability
+from daycast.models.scoring import with_every_probability, with_probability, with_staged_probability
 from daycast.models.settings import BoostSettings
 from daycast.models.training import fit_models
-from daycast.models.trees import BoostedTrees, sigmoid
+from daycast.models.trees import MISSING_BIN, BoostedTrees, sigmoid, to_bins
 from daycast.operators.daily import DailySeries
 from daycast.operators.quality import QualityError
 from tests.comparing import as_tuples
@@ -143,6 +143,22 @@ def test_without_rows_or_labels_the_odds_stay_even(rows):
         assert fit_models(nothing, FEATURES, ["y"], KEYS, SMALL)[0].probability(values).tolist() == [0.5] * 5
 
 
+def test_routing_equals_walking_down_each_tree(model):
+    bins, trees = to_bins(make_data(61, seed=4)[0], model.cuts), model.trees
+
+    def walk(tree, row):
+        node = 0
+        for _ in range(trees.depth):
+            found = bins[trees.feature[tree, node], row]
+            right = trees.missing_right[tree, node] if found == MISSING_BIN else found > trees.last_left_bin[tree, node]
+            node = 2 * node + 1 + int(right)
+        return node - trees.feature.shape[1]
+
+    assert trees.missing_right.any()
+    walked = [[walk(tree, row) for row in range(bins.shape[1])] for tree in range(SMALL.trees)]
+    assert trees.route(bins, trees.depth).tolist() == walked
+
+
 def test_a_model_survives_json_unchanged(model):
     values = make_data(200, seed=2)[0]
     restored = BoostedTrees.from_record(json.loads(json.dumps(model.to_record())))
@@ -156,6 +172,7 @@ def test_scoring_takes_columns_by_name_and_models_by_key(spark, model):
     reordered = fresh.select(*reversed(fresh.columns)).withColumn("choice", F.expr("IF(id < 299, 4, 5)"))
     scored = as_tuples(with_probability(reordered, {4: model}, "choice"), "id", "probability")
     assert [probability for _, probability in scored] == [*model.probability(values)[:-1], None]
+    assert as_tuples(with_every_probability(reordered, {4: model}, "model"), "id", "probability")[:-1] == scored[:-1]
 
     last_stage = with_staged_probability(fresh, model).where(F.col("tree_count") == SMALL.trees)
     assert as_tuples(last_stage, "id", "probability")[:-1] == scored[:-1]

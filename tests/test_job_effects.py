@@ -24,7 +24,7 @@ from daycast.plans import (
 from daycast.store import FeatureStore
 from daycast.store.tables import Table
 from tests.awkward import awkward_tables
-from tests.building import add_rows, at, day, write_inputs
+from tests.building import add_rows, at, day, index_line, index_row, write_inputs
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 
@@ -112,6 +112,29 @@ def test_catching_up_is_the_same_after_a_stop_and_with_late_files(spark, tmp_pat
     assert store.open("geomagnetic_daily").batches() == batches
 
 
+def test_a_later_catch_up_keeps_corrections_of_days_that_it_does_not_deliver(spark, tmp_path, store, store_dir):
+    data_dir = write_inputs(tmp_path, index_files=[(1, 1, at(3), "nowcast", index_line(2))])
+    daily_update.daily_update_catch_up(spark, data_dir, store_dir)
+    add_rows(data_dir, "index_files", [(2, 1, at(9), "archive", index_line(2, ap=30))])
+    backfill.index_backfill(spark, data_dir, store_dir)
+    add_rows(data_dir, "index_files", [(3, 1, at(20), "nowcast", index_line(19))])
+    daily_update.daily_update_catch_up(spark, data_dir, store_dir)
+    assert as_tuples(store.read("geomagnetic_daily"), "obs_date", "ap") == [(day(2), 30.0), (day(19), 7.0)]
+
+
+def test_a_backfill_needs_no_starting_state(spark, tmp_path):
+    add_rows(tmp_path, "index_files", [(1, 1, at(9), "archive", index_line(2))])
+    assert as_tuples(backfill.index_backfill(spark, str(tmp_path))) == [index_row(1, 2)]
+
+
+def test_the_daily_update_writes_to_the_version_that_it_is_given(spark, awkward_dir, store, store_dir):
+    backfill.table_version_compare(spark, awkward_dir, store_dir)
+    newest = store.open("geomagnetic_daily").batches()
+    updated = daily_update.daily_feature_update(spark, awkward_dir, store_dir, table_version=1)
+    assert_same_rows(updated, run_sql(daily_update_sql.DAILY_FEATURE_UPDATE, awkward_dir))
+    assert store.open("geomagnetic_daily").batches() == newest
+
+
 def test_refreshed_features_equal_a_full_recomputation(spark, awkward_dir, store, store_dir):
     refreshed = daily_update.incremental_feature_refresh(spark, awkward_dir, store_dir).drop("upserted")
     full = feature_views.geomagnetic_features(spark, awkward_dir, store_dir).select(*refreshed.columns)

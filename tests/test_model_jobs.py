@@ -11,6 +11,7 @@ from daycast.domain import HORIZONS
 from daycast.models.settings import BoostSettings
 from daycast.plans import diagnostics, inference, inference_sql, monitoring, training, training_sets_sql
 from daycast.recipes import STORM, STORM_WITH_SOLAR
+from daycast.steps.modelling import load_models, load_site_models
 from daycast.store import FeatureStore
 from daycast.store.maintenance import list_models
 from daycast.store.registry import ModelRegistry
@@ -57,7 +58,7 @@ def sample_metrics(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def sample_models(spark, sample_dir, sample_metrics):
-    return training.load_models(Workspace(spark, sample_dir), STORM)
+    return load_models(Workspace(spark, sample_dir), STORM)
 
 
 @pytest.mark.parametrize("horizon", HORIZONS)
@@ -90,16 +91,19 @@ def test_history_is_scored_with_the_saved_models(spark, sample_dir, sample_days,
     assert len(scores) == 5 * len(sample_days)
 
 
-def test_importance_is_ranked_by_gain(spark, sample_dir, sample_models):
+def test_importance_is_ranked_by_gain(spark, sample_dir, sample_days, sample_models):
     top = frame(diagnostics.feature_importance_top20(spark, sample_dir), "horizon_days", "rank")
     assert list(top["rank"]) == list(range(1, 21)) * 5
     assert all(gains.is_monotonic_decreasing for _, gains in top.groupby("horizon_days").gain)
     assert top.feature[0] in ("kp_mean", "kp_max")
+    for line in top.itertuples():
+        means = sample_days[line.feature].astype(float).groupby(sample_days[f"y_{line.horizon_days}"]).mean()
+        assert [line.quiet_mean, line.storm_mean] == pytest.approx(list(means))
 
 
 def test_daily_inference_scores_what_training_would_see(spark, awkward_dir, store_dir):
     work = Workspace(spark, awkward_dir, store_dir)
-    models = training.load_models(work, STORM, settings=QUICK)
+    models = load_models(work, STORM, settings=QUICK)
     result = inference.daily_inference(spark, awkward_dir, store_dir)
     forecasts = frame(result, "site_id", "horizon_days")
 
@@ -119,7 +123,7 @@ def test_daily_inference_scores_what_training_would_see(spark, awkward_dir, stor
 
 def test_solar_inference_scores_every_site_by_the_saved_threshold(spark, awkward_dir, store_dir):
     work = Workspace(spark, awkward_dir, store_dir)
-    models = training.load_models(work, STORM_WITH_SOLAR, settings=QUICK)
+    models = load_models(work, STORM_WITH_SOLAR, settings=QUICK)
     ModelRegistry(work.store).register(models[2].name, models[2].model, threshold=0.0)
     forecasts = frame(inference.daily_inference_solar(spark, awkward_dir, store_dir), "site_id", "horizon_days")
     history = frame(STORM_WITH_SOLAR.labelled_rows(work.store, work.read), "site_id", "obs_date")
@@ -167,6 +171,11 @@ def test_site_models_exist_only_where_both_classes_do(spark, awkward_dir, store_
         assert not result.trained or [result.tp + result.fn, result.fp + result.tn] == counts[2:]
     assert 0 < FeatureStore(spark, store_dir).read("site_models").count() == results.trained.sum() < len(results)
 
+    own = load_site_models(FeatureStore(spark, store_dir), site_id=1)
+    history = days[days.site_id == 1]
+    test = history.iloc[len(history) * 4 // 5 :].dropna(subset="y_1")
+    assert results.roc_auc[0] == pytest.approx(rank_auc(pd.Series(score_directly(own[1], test), test.index), test.y_1))
+
 
 def test_the_boosting_curve_ends_at_the_whole_model(spark, sample_dir, sample_days, sample_models):
     curve = frame(diagnostics.boosting_curve(spark, sample_dir), "tree_count").set_index("tree_count")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daycast.operators import drift, fill, impute, metrics, pruning, quality, ranks, splits
 from daycast.operators.daily import DailySeries
 from daycast.operators.fill import forward_fill, time_blocks
-from daycast.operators.keyed import last_rows, newest_per_key
+from daycast.operators.keyed import last_rows, newest_per_key, salted_join
 from tests.building import NAN, at, day
 from tests.comparing import as_tuples, assert_same_rows
 
@@ -95,6 +95,12 @@ def test_a_late_row_brings_in_its_own_days_only(spark):
     assert hours.where(pruning.in_days_of(arrived.limit(0), "time")).count() == 0
 
 
+def test_a_salted_join_equals_a_plain_one(spark):
+    rows = spark.range(500).selectExpr("id", "least(id, 3) AS key")
+    summary = spark.createDataFrame([(1, "small"), (3, "huge"), (9, "absent")], "key bigint, size string")
+    assert_same_rows(salted_join(rows, summary, ["key"], spread_by=["id"]), rows.join(summary, "key"))
+
+
 def test_runs_end_at_a_gap_and_never_cross_series(spark):
     rows = spark.createDataFrame([(1, day(n)) for n in (1, 2, 3, 5)] + [(2, day(4))], "key int, date date")
     assert as_tuples(SERIES.runs(rows)) == [(1, day(1), day(3), 3), (1, day(5), day(5), 1), (2, day(4), day(4), 1)]

@@ -9,7 +9,7 @@ import pytest
 from daycast.catalog import GEOMAGNETIC
 from daycast.jobs import JOBS
 from daycast.operators.fill import forward_fill, time_blocks
-from daycast.sources import index_text
+from daycast.sources import index_text, inputs
 from daycast.sources.inputs import read_input, schema_of
 from daycast.sources.solar_feeds import current_readings
 from daycast.workspace import Workspace
@@ -59,6 +59,14 @@ def test_shuffle_count(spark, sample_dir, name, shuffles):
     assert "Python" not in plan
 
 
+def test_only_a_text_table_with_too_few_splits_is_dealt_out(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "TEXT_BYTES_PER_TASK", 1_000)
+    spread = read_input(spark, sample_dir, "index_files")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(inputs, "SMALLEST_SPLIT_BYTES", 1_000)
+    assert "Exchange" not in plan_of(read_input(spark, sample_dir, "index_files"))
+
+
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir):
     files = read_input(spark, sample_dir, "index_files")
     for rows in (index_text.unusable_files(index_text.parse_files(files)), index_text.index_records(files)):

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from daycast.jobs import JOBS
 from daycast.models.settings import BoostSettings
 from daycast.plans.inference import daily_inference
-from daycast.plans.training import load_models
 from daycast.recipes import STORM
+from daycast.steps.modelling import load_models
 from daycast.store import FeatureStore
 from daycast.store.registry import ModelRegistry
 from daycast.store.tables import Table
