@@ -20,7 +20,7 @@ from daycast.session import materialize
 # Below this many labels a task is not worth starting; above this many rows it is too large to retry cheaply.
 MIN_LABELS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
-# Partial sums are added up in rounds, so that no process gets more than about this many.
+# Partial sums are added up in steps, so that no process gets more than about this many.
 SUMS_PER_REDUCER = 16
 WAVES_PER_CHECKPOINT = 5
 

@@ -80,7 +80,7 @@ class Trees:
         tests = np.ravel_multi_index((self.feature, self.missing_right, self.last_left_bin), shape)
         distinct, test_of_node = np.unique(tests[:, :nodes].T, return_inverse=True)
         feature, missing_right, last_left_bin = np.unravel_index(distinct, shape)
-        # Taking 1 from both sides of a test wraps the missing bin round to the last, which sends it right.
+        # Taking 1 from both sides of a test wraps the missing bin to the last, which sends it right.
         shift, limit = (part.astype(np.uint8)[:, None] for part in (missing_right, last_left_bin))
         return np.packbits(bins[feature] - shift > limit - shift, axis=1)[test_of_node]
 

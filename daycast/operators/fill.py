@@ -11,45 +11,44 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from daycast.functions.times import epoch_seconds
-from daycast.functions.values import count_true
-from daycast.operators.ranks import quantile_block
+from daycast.functions.values import count_below, count_true
+from daycast.operators.ranks import block_bounds
 
 ROWS_PER_BLOCK = 250_000
 MAX_LISTED_SERIES = 10_000
 
 
-def time_blocks(rows: DataFrame, key: str, time: str, rows_per_block: int = ROWS_PER_BLOCK) -> Column | None:
+def time_blocks(
+    rows: DataFrame, key: str, time: str, rows_per_block: int = ROWS_PER_BLOCK, then_by: str | None = None
+) -> Column | None:
     """A block expression that suits how long and dense each series of ``rows`` is; None if all are short.
 
     A series with more than ``rows_per_block`` rows is cut into days. If a single day has that many, it is cut at
-    quantiles of ``time`` instead, which copes with any burst. Where too many series are long to name them in the
-    plan, all are cut. The choice scans two columns and only affects how work is spread, never a result.
+    quantiles of ``time`` instead, which copes with any burst. Where rows can share an instant, ``then_by`` names
+    the number that orders them, so that a crowded instant is cut too. The choice scans only these columns, and
+    affects only how work is spread, never a result.
     """
     day = F.unix_date(F.col(time).cast("date"))
-    long_series = (
-        rows.where(day.isNotNull())
-        .groupBy(key, day)
-        .count()
-        .groupBy(key)
-        .agg(F.sum("count").alias("length"), (F.max("count") > rows_per_block).alias("dense"))
-        .where(F.col("length") > rows_per_block)
-        .orderBy(F.desc("dense"), F.desc("length"))
-        .take(MAX_LISTED_SERIES + 1)
-    )
+    long_series = _long_series(rows, key, day, rows_per_block)
     if not long_series:
         return None
-
-    def among(series: list[Row]) -> Column:
-        return F.lit(True) if len(series) > MAX_LISTED_SERIES else F.col(key).isin([row[key] for row in series])
-
-    by_day = F.when(among(long_series), day).otherwise(0)
-    dense_series = [row for row in long_series if row.dense]
+    by_day = F.when(_among(key, long_series), day).otherwise(0)
+    dense_series = [series for series in long_series if series.dense]
     if not dense_series:
         return by_day
-    # Twice as many blocks as rows call for, since their bounds are estimates.
-    blocks = 2 * math.ceil(sum(row.length for row in dense_series) / rows_per_block)
-    by_quantile = quantile_block(rows.where(among(dense_series)), epoch_seconds(F.col(time)), blocks)
-    return F.when(among(dense_series), by_quantile).otherwise(by_day)
+
+    # Twice as many blocks as the rows call for, since their bounds are estimates.
+    blocks = 2 * math.ceil(sum(series.length for series in dense_series) / rows_per_block)
+    is_dense, seconds = _among(key, dense_series), epoch_seconds(F.col(time))
+    bounds = block_bounds(rows.where(is_dense), seconds, blocks)
+    by_time = F.when(is_dense, count_below(bounds, seconds)).otherwise(by_day)
+    if then_by is None:
+        return by_time
+
+    # A crowded instant is always one of the bounds, and so the last of its block.
+    is_on_bound = is_dense & seconds.isin(bounds)
+    within_instant = count_below(block_bounds(rows.where(is_on_bound), F.col(then_by), blocks), F.col(then_by))
+    return F.struct(by_time, F.when(is_on_bound, F.struct(time, within_instant)))
 
 
 def with_previous(
@@ -103,6 +102,25 @@ def forward_fill(
     return with_previous(rows, columns, keys, order, block).select(*filled, filled_count.alias("filled_count"))
 
 
+def _long_series(rows: DataFrame, key: str, day: Column, rows_per_block: int) -> list[Row]:
+    """The series that need blocks, dense ones first; one more than ``MAX_LISTED_SERIES`` if there are more."""
+    return (
+        rows.where(day.isNotNull())
+        .groupBy(key, day)
+        .count()
+        .groupBy(key)
+        .agg(F.sum("count").alias("length"), (F.max("count") > rows_per_block).alias("dense"))
+        .where(F.col("length") > rows_per_block)
+        .orderBy(F.desc("dense"), F.desc("length"))
+        .take(MAX_LISTED_SERIES + 1)
+    )
+
+
+def _among(key: str, series: list[Row]) -> Column:
+    """Whether a row belongs to one of the series. If they are too many to name in the plan, every row counts."""
+    return F.lit(True) if len(series) > MAX_LISTED_SERIES else F.col(key).isin([row[key] for row in series])
+
+
 def _last_before(column: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(column, ignorenulls=True).over(earlier)

@@ -37,7 +37,7 @@ def running_totals(
         return counts.withColumns(_totals(keys, value, columns))
 
     block_keys = [*keys, "_block"]
-    blocked = counts.withColumn("_block", quantile_block(counts, F.col(value), blocks))
+    blocked = counts.withColumn("_block", count_below(block_bounds(counts, F.col(value), blocks), F.col(value)))
     offsets = (
         blocked.groupBy(*block_keys)
         .agg(*(F.sum(name).alias(name) for name in columns))
@@ -68,15 +68,14 @@ def quantile_cuts(
     return ranked.where(f"{cuts_below} < {cuts_up_to}").select("column_name", "value")
 
 
-def quantile_block(rows: DataFrame, value: Column, blocks: int) -> Column:
-    """A number that never decreases along a non-null ``value`` and cuts ``rows`` into about equal blocks.
+def block_bounds(rows: DataFrame, value: Column, blocks: int) -> list[float]:
+    """Ascending upper bounds on ``value`` that cut ``rows`` into blocks of about equal size.
 
     The bounds are estimates. They decide only which task gets a row, never a result.
     """
     blocks = min(blocks, MAX_BLOCKS)
     shares = [part / blocks for part in range(1, blocks)]
-    bounds = rows.select(value.alias("value")).approxQuantile("value", shares, relativeError=0.25 / blocks)
-    return count_below(sorted(set(bounds)), value)
+    return sorted(set(rows.select(value.alias("value")).approxQuantile("value", shares, relativeError=0.25 / blocks)))
 
 
 def _totals(keys: Sequence[str], order: str, columns: Sequence[str]) -> dict[str, Column]:

@@ -88,7 +88,8 @@ def _changes_per_run(runs: DataFrame, kept: DataFrame, start: DataFrame) -> Data
     """The ledger rows: every kept day is compared with the previous delivery of that day, or else with ``start``."""
     values = F.array(*INDEX_VALUES)
     deliveries = kept.select(*SITE_DAY, *FETCH_ORDER, values.alias("values"))
-    chained = with_previous(deliveries, ["values"], SITE_DAY, FETCH_ORDER, time_blocks(runs, SITE, "fetched_at"))
+    block = time_blocks(runs, SITE, "fetched_at", then_by="fetch_id")
+    chained = with_previous(deliveries, ["values"], SITE_DAY, FETCH_ORDER, block)
     found = F.coalesce("previous_values", "stored_values")
     changes = (
         chained.join(start.select(*SITE_DAY, values.alias("stored_values")), list(SITE_DAY), "left")

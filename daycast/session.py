@@ -23,7 +23,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Saves every Python task a round of TCP delays. A cluster's working folders can be too long for a socket's name.
+# Spares every Python task the delays of TCP. A cluster's working folders can be too long for a socket's name.
 LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 

@@ -72,6 +72,16 @@ def test_blocks_bound_a_burst_within_one_second(spark):
     assert max(block["count"] for block in blocks) <= 40
 
 
+def test_a_crowded_instant_is_cut_by_its_second_order(spark):
+    rng = random.Random(8)
+    times = [at(1, 5)] * 200 + [at(1, rng.uniform(0, 9)) for _ in range(100)]
+    values = [(1, time, n, rng.choice((None, n))) for time, n in zip(times, rng.sample(range(10**12), len(times)))]
+    rows = spark.createDataFrame(values, "key bigint, time timestamp_ntz, id bigint, v bigint")
+    block, order = time_blocks(rows, "key", "time", rows_per_block=30, then_by="id"), ["time", "id"]
+    assert rows.groupBy(block).count().agg(F.max("count")).first()[0] <= 30
+    assert_same_rows(forward_fill(rows, ["v"], ["key"], order, block), forward_fill(rows, ["v"], ["key"], order))
+
+
 def test_forward_fill_is_the_same_when_too_many_series_are_long_to_list(spark, readings, monkeypatch):
     monkeypatch.setattr(fill, "MAX_LISTED_SERIES", 0)
     rows = spark.createDataFrame(readings, "key bigint, time timestamp_ntz, a double, b double")
