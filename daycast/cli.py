@@ -40,6 +40,8 @@ OPTIONS = {
     "table_version": ("--table-version", {"type": int, "help": "version of the stored tables (default: the newest)"}),
     "open_future": ("--open-future", {"choices": get_args(OpenFuture), "help": "what to do with unknown labels"}),
     "cutoff": ("--cutoff", {"type": datetime.date.fromisoformat, "help": "first day of the test set"}),
+    "day": ("--day", {"type": datetime.date.fromisoformat, "help": "day to look up"}),
+    "save": ("--save", {"action": "store_true", "help": "also write the result to the store"}),
     "start": ("--start", {"type": datetime.date.fromisoformat, "help": "first day to read"}),
     "end": ("--end", {"type": datetime.date.fromisoformat, "help": "first day not to read"}),
     "on_failure": ("--on-failure", {"choices": get_args(OnFailure), "help": "reaction to a bad row"}),

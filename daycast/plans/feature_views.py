@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import GEOMAGNETIC, SOLAR_VIEW, WEATHER, WEATHER_VIEW
+from daycast.catalog import GEOMAGNETIC, KP_SUMMARIES, SOLAR_VIEW, WEATHER, WEATHER_VIEW
 from daycast.domain import DATE, PROBE, PROBE_DAY, SITE, SITE_DAY
 from daycast.features.geomagnetic import AP_LAGS, BASE_FEATURES, KP_FEATURES, SITE_SERIES, with_index_features
 from daycast.features.scoring_window import WINDOW_DAYS, only_full, scored_days
@@ -15,13 +15,19 @@ from daycast.session import materialize
 from daycast.workspace import Workspace
 
 
-def geomagnetic_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def geomagnetic_features(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, save: bool = False
+) -> DataFrame:
     """Give every geomagnetic day its Kp mean and maximum, and three lags of these and of ap.
 
-    Mean and maximum skip missing slots. Lags count a site's rows, so they reach across gaps.
+    Mean and maximum skip missing slots. Lags count a site's rows, so they reach across gaps. With ``save``, the Kp
+    features also fill the stored table that ``incremental_feature_refresh`` keeps current from then on.
     """
-    days = Workspace(spark, data_dir, store_dir).read(GEOMAGNETIC.name)
-    return with_index_features(days).select(*SITE_DAY, *KP_FEATURES, *AP_LAGS)
+    work = Workspace(spark, data_dir, store_dir)
+    features = with_index_features(work.read(GEOMAGNETIC.name)).select(*SITE_DAY, *KP_FEATURES, *AP_LAGS)
+    if save:
+        work.store.table(KP_SUMMARIES).upsert(features)
+    return features
 
 
 def feature_view_weather(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that unpack and check fetched files before anything is loaded from them."""
 
+import datetime
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,14 @@ def csv_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_csv.header_check(read_input(spark, data_dir, "index_csv_files"))
 
 
-def index_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up in every index CSV file the day before it was fetched, or say why that fails.
+def index_day_lookup(spark: SparkSession, data_dir: str, day: datetime.date | None = None) -> DataFrame:
+    """Look up one day in every index CSV file, by default the day before it was fetched, or say why that fails.
 
     This is the quick test of whether a copy of the history is up to date. Returns one row per file; its ``status``
     is 'found', 'no_file', 'missing_columns' or 'no_data'.
     """
-    return index_csv.look_up_day(read_input(spark, data_dir, "index_csv_files"), day_before(F.col("fetched_at")))
+    wanted = F.lit(day) if day else day_before(F.col("fetched_at"))
+    return index_csv.look_up_day(read_input(spark, data_dir, "index_csv_files"), wanted)
 
 
 def weather_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,6 +141,18 @@ def test_refreshed_features_equal_a_full_recomputation(spark, awkward_dir, store
     assert_same_rows(store.read("geomagnetic_features"), full.join(refreshed, ["site_id", "obs_date"], "left_semi"))
 
 
+def test_a_refresh_keeps_the_saved_features_whole_and_current(spark, awkward_dir, store, store_dir):
+    feature_views.geomagnetic_features(spark, awkward_dir, store_dir, save=True)
+    daily_update.incremental_feature_refresh(spark, awkward_dir, store_dir)
+    saved = store.read("geomagnetic_features")
+    assert_same_rows(saved, feature_views.geomagnetic_features(spark, awkward_dir, store_dir).select(*saved.columns))
+
+
+def test_any_day_can_be_looked_up(spark, awkward_dir):
+    found = fetched_files.index_day_lookup(spark, awkward_dir, day(6)).where("status = 'found'")
+    assert as_tuples(found, "fetch_id", "obs_date", "ap") == [(1, day(6), 7.0), (2, day(6), 7.0)]
+
+
 def test_of_two_solar_fetches_for_a_day_the_newest_is_stored(spark, awkward_dir, store, store_dir):
     assert as_tuples(solar_wind.solar_nowcast_features(spark, awkward_dir, store_dir), "fetch_id") == [(1,), (2,)]
     assert as_tuples(store.read("solar_nowcast_features"), "probe_id", "obs_date", "fetch_id") == [(1, day(9), 2)]
@@ -208,6 +220,9 @@ def test_estimated_medians_are_close_in_rank(spark, request, tables):
             assert median in present and max((present < median).mean(), (present > median).mean()) <= 0.501
 
 
-def test_estimated_auc_is_close_to_the_exact_one(spark, sample_dir):
-    exact = run_sql(monitoring_sql.ROC_AUC, sample_dir).sort_by("horizon_days").to_pandas().to_numpy()
-    np.testing.assert_allclose(as_tuples(monitoring.roc_auc_approx(spark, sample_dir)), exact, rtol=0, atol=0.003)
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_estimated_auc_is_close_to_the_exact_one(spark, request, tables):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    exact = run_sql(monitoring_sql.ROC_AUC, data_dir).sort_by("horizon_days").to_pandas().to_numpy()
+    estimates = np.array(as_tuples(monitoring.roc_auc_approx(spark, data_dir)), float)
+    np.testing.assert_allclose(estimates, exact, rtol=0, atol=0.003)

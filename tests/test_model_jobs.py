@@ -17,32 +17,7 @@ from daycast.store.maintenance import list_models
 from daycast.store.registry import ModelRegistry
 from daycast.workspace import Workspace
 from tests.comparing import as_tuples, assert_same_rows, run_sql
-
-QUICK = BoostSettings(trees=10, depth=2, l2=1.0)
-COUNTS = ["train_pos", "train_neg", "test_pos", "test_neg"]
-
-
-def frame(rows, *order):
-    table = rows.toArrow() if hasattr(rows, "toArrow") else rows
-    return table.to_pandas().sort_values(list(order), ignore_index=True)
-
-
-def class_counts(train_labels, test_labels):
-    return [int((labels == value).sum()) for labels in (train_labels, test_labels) for value in (1, 0)]
-
-
-def rank_auc(scores, labels):
-    known = scores.notna() & labels.notna()
-    ranks, positive = scores[known].rank(), labels[known] == 1
-    return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
-
-
-def score_directly(model, days):
-    return model.probability(days[list(model.features)].to_numpy(np.float32).T)
-
-
-def labelled_days(data_dir):
-    return frame(run_sql(training_sets_sql.TRAINING_SET_RATIO_SPLIT, data_dir), "site_id", "obs_date")
+from tests.scoring import COUNTS, QUICK, class_counts, frame, labelled_days, rank_auc, score_directly
 
 
 @pytest.fixture(scope="module")
