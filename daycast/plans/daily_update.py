@@ -9,6 +9,7 @@ from daycast.features.geomagnetic import KP_FEATURES, MAX_LAG, SITE_SERIES, with
 from daycast.features.scoring_window import run_dates
 from daycast.operators.fill import time_blocks, with_previous
 from daycast.operators.keyed import last_rows, matching, newest_per_key
+from daycast.operators.pruning import in_days_of
 from daycast.session import materialize
 from daycast.sources.index_text import recent_complete_days
 from daycast.steps.loading import load_newest_nowcasts, load_weather
@@ -56,7 +57,7 @@ def daily_update_catch_up(spark: SparkSession, data_dir: str, store_dir: str | N
         # Days that only earlier runs delivered stay as they are, since another job may have corrected them.
         newest = matching(newest, matching(kept, pending, ["fetch_id"]), SITE_DAY)
     table.upsert(newest)
-    ledger.upsert(_changes_per_run(runs, kept, start))
+    ledger.upsert(_changes_per_run(runs, kept, start.where(in_days_of(kept, DATE))))
     return ledger.read()
 
 
@@ -85,20 +86,24 @@ def _table_before_first_catch_up(store: FeatureStore, table: Table) -> DataFrame
 
 
 def _changes_per_run(runs: DataFrame, kept: DataFrame, start: DataFrame) -> DataFrame:
-    """The ledger rows: every kept day is compared with the previous delivery of that day, or else with ``start``."""
-    values = F.array(*INDEX_VALUES)
-    deliveries = kept.select(*SITE_DAY, *FETCH_ORDER, values.alias("values"))
+    """The ledger rows: every kept day is compared with the previous delivery of that day.
+
+    The rows of ``start`` take part as deliveries without a fetch, which sorts them before all others.
+    """
+    deliveries = kept.unionByName(start, allowMissingColumns=True).select(
+        *SITE_DAY, *FETCH_ORDER, F.array(*INDEX_VALUES).alias("values")
+    )
     block = time_blocks(runs, SITE, "fetched_at", then_by="fetch_id")
-    chained = with_previous(deliveries, ["values"], SITE_DAY, FETCH_ORDER, block)
-    found = F.coalesce("previous_values", "stored_values")
+    found, delivered = F.col("previous_values"), F.col("values")
     changes = (
-        chained.join(start.select(*SITE_DAY, values.alias("stored_values")), list(SITE_DAY), "left")
+        with_previous(deliveries, ["values"], SITE_DAY, FETCH_ORDER, block)
+        .where("fetch_id IS NOT NULL")
         .groupBy("fetch_id")
         .agg(
             F.max(DATE).alias("latest_date"),
             F.count_if(found.isNull()).alias("inserted"),
-            F.count_if(found != F.col("values")).alias("updated"),
-            F.count_if(found == F.col("values")).alias("unchanged"),
+            F.count_if(found != delivered).alias("updated"),
+            F.count_if(found == delivered).alias("unchanged"),
         )
     )
     return runs.select("fetch_id", SITE).join(changes, "fetch_id", "left").fillna(0)

@@ -4,7 +4,7 @@ Of several deliveries for a site, day and horizon the latest counts. It is a *ca
 the day's ap is known.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daycast.catalog import GEOMAGNETIC
@@ -15,6 +15,7 @@ from daycast.functions.display import risk_category
 from daycast.functions.values import reaches
 from daycast.operators import metrics
 from daycast.operators.keyed import salted_join
+from daycast.operators.pruning import in_days_of
 from daycast.recipes import STORM
 from daycast.session import materialize
 from daycast.store.registry import ModelRegistry
@@ -159,9 +160,9 @@ def forecast_skill(spark: SparkSession, data_dir: str, store_dir: str | None = N
     an ap.
     """
     work = Workspace(spark, data_dir, store_dir)
-    log, days = work.input("forecast_log"), _observed_days(work)
-    scored_days = days.select(*SITE_DAY, reaches(F.col("ap"), AP_THRESHOLD).alias("persisted")).dropna()
-    cases = verified_cases(log, days).withColumn(DATE, F.date_sub(TARGET_DATE, HORIZON))
+    scored_date, was_storm = F.date_sub(TARGET_DATE, HORIZON), reaches(F.col("ap"), AP_THRESHOLD)
+    scored_days = _observed_days(work, scored_date).select(*SITE_DAY, was_storm.alias("persisted")).dropna()
+    cases = verified_cases(work.input("forecast_log"), _observed_days(work)).withColumn(DATE, scored_date)
     scores = (
         cases.join(scored_days, list(SITE_DAY))
         .groupBy(HORIZON)
@@ -200,10 +201,10 @@ def storm_warnings(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return storms.join(warnings, [SITE, "first_date"], "left").fillna({"onset_forecasts": 0})
 
 
-def _observed_days(work: Workspace) -> DataFrame:
-    """The geomagnetic table without the history before the log's first scored day, which the scan then skips."""
-    first_day = work.input("forecast_log").agg(F.min(F.least(TARGET_DATE, F.date_sub(TARGET_DATE, HORIZON))))
-    return work.read(GEOMAGNETIC.name).where(F.col(DATE) >= first_day.scalar())
+def _observed_days(work: Workspace, day: Column | None = None) -> DataFrame:
+    """The geomagnetic table without the history that no forecast's ``day``, by default its target, falls in."""
+    wanted = work.input("forecast_log").withColumn(DATE, F.col(TARGET_DATE) if day is None else day)
+    return work.read(GEOMAGNETIC.name).where(in_days_of(wanted, DATE))
 
 
 def _cases(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from daycast.catalog import GEOMAGNETIC
 from daycast.domain import DATE, FETCH_ORDER, HORIZON, INDEX_VALUES, SITE, SITE_DAY, TARGET_DATE
 from daycast.features.forecasts import with_outcome, with_prediction
-from daycast.features.scoring_window import WINDOW_DAYS, only_full, run_dates, scored_days, window_dates
+from daycast.features.scoring_window import WINDOW_DAYS, only_full, scored_days, window_dates
 from daycast.operators.daily import DailySeries
+from daycast.operators.keyed import newest_per_key
 from daycast.operators.metrics import confusion_aggregates
 from daycast.operators.pruning import in_days_of
 from daycast.recipes import STORM
@@ -67,11 +68,25 @@ def stream_daily_scoring(
     return table.read().select(SITE, TARGET_DATE, HORIZON, "fetch_id", "probability")
 
 
+def _contending_runs(delivered: DataFrame) -> DataFrame:
+    """The files that may win their ``run_date``, of which a site has a bounded number however often it is fetched.
+
+    Files that bring the same days to the same window are all scored or all skipped, so only their newest counts.
+    """
+    in_window = F.filter("dates", lambda day: F.datediff("run_date", day) <= WINDOW_DAYS)
+    files = (
+        delivered.groupBy(*_FILE_SERIES.keys)
+        .agg(F.max(DATE).alias("run_date"), F.collect_list(DATE).alias("dates"))
+        .withColumn("dates", F.sort_array(in_window))
+    )
+    return newest_per_key(files, [SITE, "dates"], FETCH_ORDER).drop("dates")
+
+
 def _file_windows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Each file's full scoring window, taking a day from the file if it has it and from the table if not."""
     file_day, values = [*_FILE_SERIES.keys, DATE], F.struct(*INDEX_VALUES)
     days = (
-        window_dates(run_dates(delivered, _FILE_SERIES))
+        window_dates(_contending_runs(delivered))
         .join(delivered.select(*file_day, values.alias("delivered")), file_day, "left")
         .join(stored.select(*SITE_DAY, values.alias("stored")), list(SITE_DAY), "left")
         .withColumn("day", F.coalesce("delivered", "stored"))

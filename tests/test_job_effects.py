@@ -1,12 +1,14 @@
 """What jobs leave in the store besides their result, and how they behave when rerun or resumed."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from daycast.domain import INDEX_VALUES
+from daycast.operators.fill import time_blocks
 from daycast.plans import (
     backfill,
     backfill_sql,
@@ -112,6 +114,16 @@ def test_catching_up_is_the_same_after_a_stop_and_with_late_files(spark, tmp_pat
     assert store.open("geomagnetic_daily").batches() == batches
 
 
+@pytest.mark.parametrize("runs_per_block", [2, 12])
+def test_catching_up_in_blocks_gives_the_same_ledger(spark, tmp_path, monkeypatch, runs_per_block):
+    tables = awkward_tables()
+    tables["index_files"] += [(100 + n, 1, at(70 + n % 2), "nowcast", index_line(68, ap=n // 3)) for n in range(16)]
+    data_dir = write_inputs(tmp_path, **tables)
+    monkeypatch.setattr(daily_update, "time_blocks", partial(time_blocks, rows_per_block=runs_per_block))
+    ledger = daily_update.daily_update_catch_up(spark, data_dir)
+    assert_same_rows(ledger, run_sql(daily_update_sql.DAILY_UPDATE_CATCH_UP, data_dir))
+
+
 def test_a_later_catch_up_keeps_corrections_of_days_that_it_does_not_deliver(spark, tmp_path, store, store_dir):
     data_dir = write_inputs(tmp_path, index_files=[(1, 1, at(3), "nowcast", index_line(2))])
     daily_update.daily_update_catch_up(spark, data_dir, store_dir)

@@ -78,8 +78,9 @@ def test_a_date_range_reaches_the_scans_of_both_tables(spark, sample_dir):
     assert plan.count(f"GreaterThanOrEqual(obs_date,{day(1)})") == plan.count(f"LessThan(obs_date,{day(8)})") == 2
 
 
-def test_monitoring_reads_three_columns_of_the_geomagnetic_table(spark, sample_dir):
-    assert "struct<site_id:bigint,obs_date:date,ap:float>" in plan_of(JOBS["binary_metrics"](spark, sample_dir))
+def test_monitoring_reads_three_columns_of_the_forecast_days_only(spark, sample_dir):
+    plan = plan_of(JOBS["binary_metrics"](spark, sample_dir))
+    assert "struct<site_id:bigint,obs_date:date,ap:float>" in plan and "GreaterThanOrEqual(obs_date," in plan
 
 
 def test_only_block_summaries_of_a_long_series_meet_in_one_task(spark, sample_dir):

@@ -17,7 +17,7 @@ from daycast.streaming.forecasts import stream_daily_scoring
 from daycast.streaming.live_readings import stream_solar_daily_means
 from daycast.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.building import add_rows, at, day, write_inputs
+from tests.building import add_rows, at, day, index_line, index_row, write_inputs
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 from tests.expected import EXPECTED_SQL
 
@@ -81,6 +81,15 @@ def test_streamed_scores_equal_those_of_the_daily_run(spark, monkeypatch, tmp_pa
     assert as_tuples(at_once.where("site_id = 4"), *columns) == as_tuples(daily.where("site_id = 4"), *columns)
 
 
+def test_a_newer_file_with_a_gap_does_not_hide_an_older_one_that_can_be_scored(spark, tmp_path, store_dir):
+    whole, with_gap = ("\n".join(map(index_line, days)) for days in (range(2, 9), (2, 3, 5, 6, 7, 8)))
+    files = [(1, 1, at(9), "nowcast", whole), (2, 1, at(9), "nowcast", whole), (3, 1, at(10), "nowcast", with_gap)]
+    data_dir = write_inputs(tmp_path, index_files=files, geomagnetic_daily=[index_row(1, 1)])
+    load_models(Workspace(spark, data_dir, store_dir), STORM, settings=BoostSettings(trees=1))
+    forecasts = stream_daily_scoring(spark, data_dir, store_dir)
+    assert as_tuples(forecasts, "target_date", "fetch_id") == [(day(n), 2) for n in range(8, 13)]
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_wrong_input_folder_is_not_taken_for_an_empty_stream(spark, tmp_path, store_dir, name):
     with pytest.raises(FileNotFoundError, match="mistyped"):
