@@ -15,7 +15,7 @@ from daycast.models.settings import BoostSettings
 from daycast.models.shards import ROW_HASH, Shard, as_binary_row, from_binary_rows, make_shards
 from daycast.models.trees import BoostedTrees, Trees
 from daycast.operators.ranks import quantile_cuts
-from daycast.session import materialize
+from daycast.session import materialize, max_result_bytes
 
 # Below this many labels a task is not worth starting; above this many rows it is too large to retry cheaply.
 MIN_LABELS_PER_TASK = 20_000
@@ -57,20 +57,23 @@ class _ClusterRows:
     def __init__(self, shards: DataFrame, tasks: int):
         self._cached = [materialize(shards).cache()]
         self._tasks = tasks
+        self._collect_budget = max_result_bytes(shards.sparkSession) / 2
         self._waves = 0
 
     def total(self, measure: Callable[[Iterable[Shard]], np.ndarray]) -> np.ndarray:
         def measure_task(batches: Batches) -> Batches:
             yield as_binary_row(sums=measure(_unpacked(batches)))
 
+        zeros = measure([])
+        collectable = max(1, min(SUMS_PER_REDUCER, self._collect_budget / zeros.nbytes))
         partial_sums, count = self._cached[-1].mapInArrow(measure_task, _SUMS), self._tasks
-        while count > SUMS_PER_REDUCER:
+        while count > collectable:
             count = math.ceil(count / SUMS_PER_REDUCER)
             partial_sums = partial_sums.repartition(count).mapInArrow(_reduce_task, _SUMS)
-        result = _add_up(partial_sums.toArrow().to_batches())
+        result = _add_up(partial_sums.toArrow().to_batches(), zeros)
         # That pass has cached the newest shards, so those they were made from can go.
         self._release(keep=1)
-        return measure([]) if result is None else result
+        return result
 
     def advance(self, trees: Trees) -> None:
         def add_trees(batches: Batches) -> Batches:
@@ -98,8 +101,7 @@ def _unpacked(batches: Batches) -> Iterator[Shard]:
     return (Shard(*arrays) for arrays in from_binary_rows(batches))
 
 
-def _add_up(batches: Batches) -> np.ndarray | None:
-    total = None
+def _add_up(batches: Batches, total: np.ndarray | None = None) -> np.ndarray | None:
     for [sums] in from_binary_rows(batches):
         total = sums.copy() if total is None else np.add(total, sums, out=total)
     return total

@@ -1,5 +1,7 @@
 """Spark sessions, the shared scratch folder, and helpers for jobs with several outputs."""
 
+import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -60,6 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def max_result_bytes(spark: SparkSession) -> float:
+    """How much one action may collect before Spark aborts it."""
+    limit = spark.sparkContext.getConf().get("spark.driver.maxResultSize", "1g").strip().lower()
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", limit).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit) or math.inf
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps so that their Spark jobs overlap, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

@@ -7,12 +7,12 @@ repeated name means its first column, cells are never quoted, and blanks around
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.domain import AP_SLOTS, DATE, INDEX_VALUES, KP_SLOTS
+from daycast.domain import DATE, INDEX_VALUES
 from daycast.functions.text import NUMBER, lines, parse_date, parse_float
 from daycast.operators.columns import with_costly_column
 
 # Header names of the date and of the 17 index values, which are stored under the same names in lower case.
-REQUIRED_NAMES = ("YYYY", "MM", "DD", *(name.capitalize() for name in KP_SLOTS), *AP_SLOTS, "Ap")
+REQUIRED_NAMES = "YYYY MM DD Kp1 Kp2 Kp3 Kp4 Kp5 Kp6 Kp7 Kp8 ap1 ap2 ap3 ap4 ap5 ap6 ap7 ap8 Ap".split()
 
 _DATE_CELLS = 3
 _ALL_NUMBERS = rf"\A{NUMBER}(?:,{NUMBER}){{{len(REQUIRED_NAMES) - 1}}}\z"
@@ -67,7 +67,7 @@ def look_up_day(files: DataFrame, day: Column) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add ``lines``, the zero-based ``positions`` of the required names, and those that are ``absent``."""
-    required = F.lit(list(REQUIRED_NAMES))
+    required = F.lit(REQUIRED_NAMES)
     positions = F.transform(required, lambda name: (F.array_position("header", name) - 1).cast("int"))
     return (
         files.withColumn("lines", lines(F.coalesce("body", F.lit(""))))

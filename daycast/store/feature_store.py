@@ -47,7 +47,10 @@ class FeatureStore:
         return [version for version in started if len(History(self._table_folder(name, version)))]
 
     def unused_folders(self, name: str) -> list[str]:
-        """A table's data folders that none of its versions needs now, for a retention job to remove."""
+        """A table's data folders that none of its versions needs now, for a retention job to remove.
+
+        Earlier commits still refer to them, and a write that is under way is among them.
+        """
         tables = [self.open(name, version) for version in self.versions(name)]
         needed = {batch.path.rpartition("/")[2] for table in tables for batch in table.batches()}
         folders = ((table.folder, data) for table in tables for data in table.folder.names("data-*"))

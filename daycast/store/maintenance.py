@@ -13,8 +13,8 @@ log = logging.getLogger(__name__)
 def compact_store(spark: SparkSession, store_dir: str) -> None:
     """Rewrite every table that upserts have left in several batches, so that reading it is a plain scan.
 
-    Nothing is removed, since a running job may still read the old files. The folders that are no longer needed
-    are logged for a retention job.
+    Nothing is removed, since running jobs and earlier commits may still use the old files. The folders that the
+    current tables do not need are logged for a retention job.
     """
     store = FeatureStore(spark, store_dir)
     store.root.require()
@@ -23,7 +23,7 @@ def compact_store(spark: SparkSession, store_dir: str) -> None:
         if len(table.batches()) > 1:
             table.compact()
         for folder in store.unused_folders(name):
-            log.info("No longer needed: %s", folder)
+            log.info("Not part of the current table: %s", folder)
 
 
 def list_models(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -113,6 +113,11 @@ def test_a_model_does_not_depend_on_partitions_or_on_its_companions(rows, model,
     assert again.to_record() == model.to_record()
 
 
+def test_sums_are_added_up_on_the_executors_if_they_are_too_large_to_collect(rows, model, monkeypatch):
+    monkeypatch.setattr(training, "max_result_bytes", lambda _: 1)
+    assert fit_models(rows, FEATURES, ["y"], KEYS, SMALL)[0].to_record() == model.to_record()
+
+
 def test_training_survives_the_loss_of_every_cached_shard(rows, model, monkeypatch):
     total = training._ClusterRows.total
 

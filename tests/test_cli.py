@@ -61,3 +61,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("setting", "expected"), [("1g", 2**30), ("64MB", 2**26), ("500", 500), ("0", float("inf"))])
+def test_the_result_limit_is_read_in_any_unit(setting, expected):
+    context = SimpleNamespace(getConf=lambda: {"spark.driver.maxResultSize": setting})
+    assert session.max_result_bytes(SimpleNamespace(sparkContext=context)) == expected
