@@ -59,7 +59,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *keys: Column | str) -> DataFr
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``. Null is an id like any other."""
-    ids = stored(unwanted.select("doc_id"))
+    ids = stored(unwanted.select("doc_id").distinct())
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "anti")
 
 

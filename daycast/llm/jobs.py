@@ -1,13 +1,19 @@
 """Each corpus operator applied to a whole table of an input folder, with a report of one row per record or piece."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.llm.decontamination import benchmark_matches, contamination_report
 from daycast.llm.frames import or_empty, read_table
+from daycast.llm.html_extraction import extract_articles, learn_wrappers
+from daycast.llm.labelled import TextClassifier, in_fold, text_score
+from daycast.llm.language import identify_languages, train_languages
+from daycast.llm.near_duplicates import DedupSettings, near_duplicate_groups
 from daycast.llm.packing import pack_documents
 from daycast.llm.positional_index import PositionalIndex
+from daycast.llm.quality import GOOD_FROM, train_quality
 from daycast.llm.sharding import write_shards
+from daycast.llm.toxicity import TOXIC_FROM, train_toxicity
 
 SHARDS = 8
 
@@ -49,3 +55,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and label all of them and their spans."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    labelled = identify_languages(documents, train_languages(documents.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _score_report(documents, model, held_out, TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from three quarters of the labels, and score every document."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    model = train_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _score_report(documents, model, held_out, GOOD_FROM)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, similarity: float = 0.85) -> DataFrame:
+    """Group the documents whose sets of five-word shingles are nearly the same, and mark the first of each group."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), DedupSettings(similarity))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer a wrapper for every host of the pages, and extract each page's article with it."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_articles(pages, learn_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _score_report(documents: DataFrame, model: TextClassifier, held_out: Column, threshold: float) -> DataFrame:
+    score = text_score(documents.sparkSession, model)
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
