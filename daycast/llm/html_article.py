@@ -35,7 +35,7 @@ def article_text(page: Node) -> str:
     """The blocks of the article in page order, with an empty line between them."""
     whole = _measure(page, repeated=False)
     region = _main_region(whole)
-    blocks = set(_content(region, region.unlinked))
+    blocks = set(_content(region))
     if blocks and not any(_titles(region)):
         first = min(blocks)
         blocks.update(sorted(title for title in _titles(whole) if title < first)[-1:])
@@ -82,15 +82,16 @@ def _lays_out(part: _Part) -> bool:
     return part.node.tag in ("tbody", "tr", "td") and any(node.tag in ("p", "div") for node in part.node.walk())
 
 
-def _content(region: _Part, main_chars: float) -> Iterator[tuple[int, str]]:
+def _content(region: _Part) -> Iterator[tuple[int, str]]:
     """The blocks in a region, less lists of links and boxes that recur across the site, unless they are most of it."""
     yield from region.node.blocks
+    weight = sum(part.weight for part in region.parts)
     for part in region.parts:
         tag = part.node.tag
         is_prose = tag == TEXT or (tag in PARAGRAPHS and (tag != "p" or part.node.label == tag))
         wanted = part.unlinked if tag in LISTINGS else part.own
-        if is_prose or 2 * wanted >= part.chars or 2 * part.unlinked > main_chars:
-            yield from _content(part, main_chars)
+        if is_prose or 2 * wanted >= part.chars or 2 * part.weight > weight:
+            yield from _content(part)
 
 
 def _titles(region: _Part) -> Iterator[tuple[int, str]]:

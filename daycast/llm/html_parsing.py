@@ -109,6 +109,8 @@ class _PageBuilder:
 
     def finish(self) -> Node:
         self._end_block()
+        while len(self.open) > 1:
+            self._close()
         # Copies of an article must not make its text look like part of the site.
         longest = max((slot.blocks[0][1] for slot in self.slots), key=len, default="")
         article = zlib.crc32((self.title + longest).encode())
@@ -140,7 +142,10 @@ class _PageBuilder:
         return element
 
     def _close(self) -> str:
-        self.open.pop()
+        element = self.open.pop()
+        # On sites that name nothing, this is all that tells a box of text from a box of paragraphs.
+        if element.label in ("div", "td") and all(item.label == TEXT for item in element.items):
+            element.label += " #leaf"
         if len(self.open) < self.link_depth:
             self.link_depth = 0
         return self.tags.pop()

@@ -136,6 +136,7 @@ def _align(own_items: list[Node], other_items: list[Node]) -> list[Node]:
         if own and other and _overlap(own[0], other[0]):
             aligned.append(own.popleft())
             surplus = other.popleft().copy()
+            aligned[-1].optional |= surplus.optional
         else:
             surplus = own.popleft() if _own_is_surplus(own, other, aligned) else other.popleft().copy()
         back = _distance(surplus, reversed(aligned))
