@@ -5,7 +5,6 @@ dictionaries have not seen, fits the logistic curve that turns the difference in
 """
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ GOOD_FROM = 0.7
 # Platt scaling converges in far fewer steps; the slight ridge keeps it finite on separable samples.
 NEWTON_STEPS = 50
 RIDGE = 1e-6
+# Sums of floats depend on their order, which must not be left to the partitions.
+_IN_ORDER = [(name, "ascending") for name in ("saved", "size", "label")]
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class QualityModel:
         """By how many bytes each text is shorter with the good dictionary than with the bad one, and its bytes."""
         data, bounds = utf8(texts)
         data, step = memoryview(data), self.settings.piece_bytes
-        with_bad, with_good = (compressor.compress for compressor in self._compressors)
+        with_bad, with_good = (compressor.compress for compressor in self._compressors())
         saved = []
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             pieces = (data[at : min(at + step, stop)] for at in range(start, stop, step))
@@ -71,7 +72,6 @@ class QualityModel:
         prior = self.settings.prior_bytes
         return (saved + prior * self.typical_saving) / np.maximum(sizes + prior, 1)
 
-    @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         dictionaries = map(zstandard.ZstdCompressionDict, (self.bad_dictionary, self.good_dictionary))
         return [zstandard.ZstdCompressor(self.settings.level, data, write_dict_id=False) for data in dictionaries]
@@ -99,7 +99,7 @@ def train_quality(
         return pa.StructArray.from_arrays(model.savings(texts), ["saved", "size"])
 
     measured = sample.where(calibrates).select(savings("text").alias("bytes"), "label").select("bytes.*", "label")
-    saved, sizes, known = (values.to_numpy() for values in measured.toArrow().columns)
+    saved, sizes, known = (values.to_numpy() for values in measured.toArrow().sort_by(_IN_ORDER).columns)
     if not len(known):
         return model
     centred = replace(model, typical_saving=float(np.median(saved / np.maximum(sizes, 1))))
