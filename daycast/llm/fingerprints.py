@@ -62,6 +62,7 @@ def closed_syncmers(texts: pa.Array, settings: SyncmerSettings = SyncmerSettings
         step = min(covered, k - s + 1 - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     chosen = np.flatnonzero((least == parts[: len(least)]) | (least == parts[k - s :]))
+    chosen = chosen[~least[chosen] != 0]
 
     hashes = np.zeros(len(chosen), np.uint64)
     for offset in (*range(0, k - s, s), k - s):
