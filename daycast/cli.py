@@ -6,10 +6,11 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import get_args
 
 from daycast.jobs import JOBS
-from daycast.models.settings import BoostSettings
+from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.recipes import OpenFuture
 from daycast.session import build_session
 from daycast.sources.downloads import DOWNLOADED_TABLES, import_downloads
@@ -28,7 +29,7 @@ def version_or_alias(text: str) -> int | str:
 
 def boost_settings(text: str) -> BoostSettings:
     """The default settings, changed by a JSON object."""
-    return BoostSettings(**json.loads(text))
+    return replace(DEFAULT_SETTINGS, **json.loads(text))
 
 
 # The option for each parameter that a command may have.

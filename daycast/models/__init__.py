@@ -1,13 +1,12 @@
 """Gradient-boosted tree classifiers: training across the cluster or per series, and scoring.
 
-Spark ML's ``GBTClassifier`` rejects missing inputs and passes over the data once per level, tree and model,
-which makes 6,000 passes for five horizons. The trainer here learns where missing values belong, and all
-horizons share 75 passes.
+Spark ML's ``GBTClassifier`` rejects missing inputs and cannot fit thousands of models side by side. The trainer here
+learns where missing values belong, and fits all horizons, quarters or sites at once.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
-# This is the only code that runs in Python workers. Sending it with the tasks spares installing it there.
+# This code runs in Python workers. Sending it with the tasks spares installing it there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

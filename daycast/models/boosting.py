@@ -1,98 +1,102 @@
 """Second-order gradient boosting of the logistic loss, decided from sums over rows.
 
-Splits and leaves follow Friedman (2001) and Chen and Guestrin (2016). They need nothing from the data but sums
-of gradients and hessians, so the rows can stay wherever they are.
-
-To save passes over the data, trees are grown in *waves*. The trees of a wave search their splits together,
-each on its own sample of rows and features. Their leaves are then fitted one tree after the other, each to
-what the earlier ones have left over. Waves of one tree are the textbook algorithm.
+Splits and leaves follow Friedman (2001) and Chen and Guestrin (2016): every tree is fitted to the gradients that all
+earlier ones have left. They need nothing from the data but histograms, one pass for each level of a tree.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
+from daycast.models.rounds import Nodes, Round
 from daycast.models.settings import BoostSettings
 from daycast.models.shards import Shard
 from daycast.models.trees import MISSING_BIN, BoostedTrees, Trees
-from daycast.models.waves import Wave
 
 # Leaves are multiples of this step, so a score is the same in whichever order its trees are added up.
 LEAF_STEP = 2.0**-14
 
 MIN_GAIN = 1e-6
 
-# The split options of this many nodes fit a processor cache.
-NODES_PER_SEARCH = 48
-
 
 class TrainingRows(Protocol):
     """Shards, wherever they are kept."""
 
-    def total(self, measure: Callable[[Iterable[Shard]], np.ndarray]) -> np.ndarray:
-        """The sum of an additive measure over all shards."""
+    def class_sizes(self) -> np.ndarray:
+        """The negatives and the positives of every model."""
+
+    def histograms(self, growing: Round, nodes: Nodes) -> np.ndarray:
+        """The histograms of some nodes over all shards. A round asks for its roots first."""
 
     def advance(self, trees: Trees) -> None:
-        """Replace every shard by ``shard.after(trees)``."""
+        """Add one finished tree to every model."""
 
 
 class _Splits(NamedTuple):
-    """The best split of each of some nodes."""
+    """The best split of each of some nodes, with the gradient and hessian sums of its two sides."""
 
     gain: np.ndarray
     candidate: np.ndarray
     last_left_bin: np.ndarray
     missing_right: np.ndarray
-    right_is_lighter: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
 
 
 def boost(
-    rows: TrainingRows, features: Sequence[str], cuts: Sequence[np.ndarray], models: int, settings: BoostSettings
+    rows: TrainingRows, features: Sequence[str], cuts: Sequence[np.ndarray], settings: BoostSettings
 ) -> list[BoostedTrees]:
     """Fit one model per line of labels, with positives weighted ``negatives / max(positives, 1)``."""
-    negatives, positives = rows.total(partial(_class_sizes, models))
+    negatives, positives = rows.class_sizes()
     positive_weights = negatives / np.maximum(positives, 1)
     random = np.random.default_rng(settings.seed)
     grown = []
-    for start in range(0, settings.trees, settings.trees_per_wave):
-        if grown:
-            rows.advance(grown[-1])
-        size = min(settings.trees_per_wave, settings.trees - start)
-        wave = Wave.draw(random, size, len(features), positive_weights, settings)
-        _grow(wave, rows, settings)
-        _fit_leaves(wave, rows.total(wave.leaf_sums), settings)
-        grown.append(wave.trees)
-    by_model = zip(*(trees.divide(models) for trees in grown))
-    return [BoostedTrees(tuple(features), cuts, Trees.chain(parts)) for parts in by_model]
-
-
-def _class_sizes(models: int, shards: Iterable[Shard]) -> np.ndarray:
+    for _ in range(settings.trees):
+        growing = Round.draw(random, len(features), positive_weights, settings)
+        _grow(growing, rows, settings)
+        rows.advance(growing.trees)
+        grown.append(growing.trees)
+    return [BoostedTrees(tuple(features), cuts, trees) for trees in Trees.chain(grown).deal(len(positive_weights))]
+
+
+def count_classes(models: int, shards: Iterable[Shard]) -> np.ndarray:
+    """The negatives and the positives of every model in some shards."""
     sizes = (np.stack([(shard.labels == label).sum(axis=1) for label in (0, 1)]) for shard in shards)
     return sum(sizes, np.zeros((2, models)))
 
 
-def _grow(wave: Wave, rows: TrainingRows, settings: BoostSettings) -> None:
-    """Split level by level. Only the lighter child of a split is summed; its sibling is the parent's remainder."""
-    trees, histograms = wave.trees, rows.total(wave.root_histograms).astype(np.float32)
-    tree, position = np.arange(len(histograms)), np.zeros(len(histograms), int)
-    for level in range(trees.depth):
-        batches = (histograms[start : start + NODES_PER_SEARCH] for start in range(0, len(tree), NODES_PER_SEARCH))
-        splits = _Splits(*map(np.concatenate, zip(*(_best_splits(batch, settings) for batch in batches))))
+def _grow(growing: Round, rows: TrainingRows, settings: BoostSettings) -> None:
+    """Split level by level. Only the lighter child of a split is summed; its sibling is the parent's remainder.
+
+    The sums of a split's sides give their leaves, so the last level needs no pass of its own.
+    """
+    trees = growing.trees
+
+    def set_leaves(nodes: Nodes, sums: np.ndarray) -> None:
+        step = -settings.learning_rate * sums[:, 0] / (sums[:, 1] + settings.l2)
+        trees.leaf[nodes.model, nodes.position << (trees.depth - nodes.level)] = np.rint(step / LEAF_STEP) * LEAF_STEP
+
+    model, position = np.arange(len(trees.leaf)), np.zeros(len(trees.leaf), int)
+    histograms = rows.histograms(growing, Nodes(0, model, position))
+    set_leaves(Nodes(0, model, position), histograms[:, 0].sum(axis=1))
+    for level in range(1, trees.depth + 1):
+        splits = _best_splits(histograms, settings)
         gains = splits.gain > MIN_GAIN
-        tree, position, splits = tree[gains], position[gains], _Splits(*(column[gains] for column in splits))
+        model, position, splits = model[gains], position[gains], _Splits(*(column[gains] for column in splits))
 
-        node = (tree, 2**level - 1 + position)
-        trees.feature[node], trees.gain[node] = wave.candidates[tree % wave.size, splits.candidate], splits.gain
+        node = (model, 2 ** (level - 1) - 1 + position)
+        trees.feature[node], trees.gain[node] = growing.candidates[splits.candidate], splits.gain
         trees.last_left_bin[node], trees.missing_right[node] = splits.last_left_bin, splits.missing_right
-        if level + 1 == trees.depth or not gains.any():
+        set_leaves(Nodes(level, model, 2 * position), splits.left)
+        set_leaves(Nodes(level, model, 2 * position + 1), splits.right)
+        if level == trees.depth or not gains.any():
             return
 
-        lighter_position = 2 * position + splits.right_is_lighter
-        lighter = rows.total(partial(wave.node_histograms, level + 1, tree, lighter_position)).astype(np.float32)
+        lighter_position = 2 * position + (splits.right[:, 1] < splits.left[:, 1])
+        lighter = rows.histograms(growing, Nodes(level, model, lighter_position))
         histograms = np.concatenate([lighter, histograms[gains] - lighter])
-        tree, position = np.tile(tree, 2), np.concatenate([lighter_position, lighter_position ^ 1])
+        model, position = np.tile(model, 2), np.concatenate([lighter_position, lighter_position ^ 1])
 
 
 def _best_splits(histograms: np.ndarray, settings: BoostSettings) -> _Splits:
@@ -100,9 +104,7 @@ def _best_splits(histograms: np.ndarray, settings: BoostSettings) -> _Splits:
     nodes, candidates, bins, _ = histograms.shape
     # What goes left, by the side of missing values, last left bin, gradient or hessian, node and candidate.
     left = np.empty((2, bins, 2, nodes, candidates), np.float32)
-    left[0] = histograms.transpose(2, 3, 0, 1)
-    for last in range(1, bins):
-        left[0, last] += left[0, last - 1]
+    left[0] = histograms.cumsum(axis=2).transpose(2, 3, 0, 1)
     np.subtract(left[0], left[0, MISSING_BIN], out=left[1])
     whole, left = left[0, -1:], left.reshape(2 * bins, 2, nodes, candidates)
     right = whole - left
@@ -117,16 +119,5 @@ def _best_splits(histograms: np.ndarray, settings: BoostSettings) -> _Splits:
     node, candidate = np.arange(nodes), gains.argmax(axis=1)
     option = scores[:, node, candidate].argmax(axis=0)
     missing_right, last_left_bin = np.divmod(option, bins)
-    right_is_lighter = right[option, 1, node, candidate] < left[option, 1, node, candidate]
-    return _Splits(gains[node, candidate], candidate, last_left_bin, missing_right, right_is_lighter)
-
-
-def _fit_leaves(wave: Wave, sums: np.ndarray, settings: BoostSettings) -> None:
-    """One Newton step per leaf, after moving its gradient by what the wave's earlier trees add to its rows."""
-    values = wave.trees.leaf.reshape(wave.models, wave.size, -1)
-    for tree in range(wave.size):
-        tables, sums = sums[: tree + 2], sums[tree + 2 :]
-        gradient, hessian = tables[0].sum(axis=2), tables[-1].sum(axis=2)
-        moved = np.einsum("emlk,mek->ml", tables[1:-1], values[:, :tree])
-        step = -settings.learning_rate * (gradient + moved) / (hessian + settings.l2)
-        values[:, tree] = np.rint(step / LEAF_STEP) * LEAF_STEP
+    sides = (side[option, :, node, candidate] for side in (left, right))
+    return _Splits(gains[node, candidate], candidate, last_left_bin, missing_right, *sides)

@@ -3,6 +3,7 @@
 Models travel with the tasks. Their size is fixed by the number and depth of their trees, about 60 KB each.
 """
 
+import itertools
 from collections.abc import Iterable, Mapping
 
 import numpy as np
@@ -10,9 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.models.trees import BoostedTrees, chunks, sigmoid, to_matrix
+from daycast.models.trees import BoostedTrees, chunks, sigmoid, to_bins, to_matrix
 from daycast.operators.quality import require_columns
 
+# A million rows in Arrow batches of the default size, held as one byte per feature.
+BATCHES_PER_COUNT = 100
+
 
 def with_probability(rows: DataFrame, models: Mapping[int, BoostedTrees], by: str) -> DataFrame:
     """Add the ``probability`` from the model that the integer column ``by`` names; null if it names none."""
@@ -43,16 +47,27 @@ def with_every_probability(rows: DataFrame, models: Mapping[int, BoostedTrees],
     return rows.select("*", F.explode(by_key).alias(key, "probability"))
 
 
-def with_staged_probability(rows: DataFrame, model: BoostedTrees) -> DataFrame:
-    """One row per input row and ``tree_count``, with the ``probability`` that so many of the first trees give."""
+def staged_counts(cases: DataFrame, model: BoostedTrees) -> DataFrame:
+    """The ``positives`` and ``negatives`` that get each ``probability`` from the first ``tree_count`` trees.
 
-    @F.arrow_udf("array<double>")
-    def stages(inputs: pa.Array) -> pa.Array:
-        values = to_matrix(pa.RecordBatch.from_struct_array(inputs), model.features)
-        return _list_per_row(sigmoid(model.staged_log_odds(values)))
+    A task counts equal scores among many rows before it passes them on. Scores are multiples of a fixed step, so
+    the more rows there are, the more that saves.
+    """
 
-    staged = F.posexplode(stages(F.struct(*_features(rows, [model])))).alias("tree_count", "probability")
-    return rows.select("*", staged).withColumn("tree_count", F.col("tree_count") + 1)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        binned = ((to_bins(to_matrix(batch, model.features), model.cuts), batch["outcome"]) for batch in batches)
+        for some in itertools.batched(binned, BATCHES_PER_COUNT):
+            bins, outcomes = (np.concatenate(parts, axis=-1) for parts in zip(*some))
+            log_odds = np.zeros(len(outcomes), np.float32)
+            for tree_count, tree in enumerate(model.trees.deal(len(model.trees.leaf)), start=1):
+                log_odds += tree.contributions(bins)[0]
+                scores, score_of_row, totals = np.unique(log_odds, return_inverse=True, return_counts=True)
+                positives = np.bincount(score_of_row, outcomes).astype(np.int64)
+                columns = [np.full(len(scores), tree_count, np.int32), sigmoid(scores), positives, totals - positives]
+                yield pa.record_batch(columns, ["tree_count", "probability", "positives", "negatives"])
+
+    inputs = cases.select("outcome", *_features(cases, [model]))
+    return inputs.mapInArrow(count, "tree_count int, probability double, positives long, negatives long")
 
 
 def staged_log_loss(cases: DataFrame, model: BoostedTrees, positive_weight: float) -> DataFrame:

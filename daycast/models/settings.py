@@ -14,11 +14,11 @@ class BoostSettings:
         row_sample: Share of the rows that a tree learns from, in steps of 0.05.
         feature_sample: Share of the features that a tree may split on.
         seed: Decides both samples.
-        l2: Shrinks leaves that rest on few rows. Storm labels are noisy: on a few thousand rows, the customary
-            penalty of 1 costs up to 0.03 of held-out AUC.
+        l2: Shrinks leaves that rest on few rows.
         min_child_weight: Least hessian sum of a leaf.
         bins: Number of quantile ranges per feature; splits lie between them.
-        trees_per_wave: Number of trees that share their passes over the data.
+        max_rows: A model with more labelled rows learns from a sample of about this many, drawn by a hash of their
+            keys. None learns from all rows, at the price of one pass over the cluster per level of every tree.
     """
 
     trees: int = 300
@@ -27,14 +27,15 @@ class BoostSettings:
     row_sample: float = 0.8
     feature_sample: float = 0.8
     seed: int = 42
-    l2: float = 100.0
+    l2: float = 1.0
     min_child_weight: float = 1.0
     bins: int = 32
-    trees_per_wave: int = 20
+    max_rows: int | None = 1_000_000
 
     def __post_init__(self) -> None:
         requirements = {
-            "trees and trees_per_wave must be at least 1": min(self.trees, self.trees_per_wave) >= 1,
+            "trees must be at least 1": self.trees >= 1,
+            "max_rows must be at least 1, or None": self.max_rows is None or self.max_rows >= 1,
             "depth must be from 1 to 8": 1 <= self.depth <= 8,
             "bins must be from 2 to 255": 2 <= self.bins <= 255,
             "row_sample must be from 0.05 to 1": 0.05 <= self.row_sample <= 1,
@@ -45,4 +46,6 @@ class BoostSettings:
             raise ValueError("; ".join(unmet))
 
 
-DEFAULT_SETTINGS = BoostSettings()
+# Storm labels are noisy. Of the powers of ten, this penalty ranks the newest fifth of the training days best when the
+# older ones are fitted; the test days play no part in the choice.
+DEFAULT_SETTINGS = BoostSettings(l2=1000.0)

@@ -10,6 +10,7 @@ from daycast.models.trees import Trees, chunks, to_bins, to_matrix
 
 # The column that decides which samples a row is in, so that they do not depend on where the row lies.
 ROW_HASH = "_row_hash"
+ROWS_PER_SHARD = 16_384
 
 
 class Shard(NamedTuple):
@@ -21,9 +22,9 @@ class Shard(NamedTuple):
     log_odds: np.ndarray
 
     def after(self, trees: Trees) -> "Shard":
-        """The same rows once the trees of a wave have been added to their models."""
+        """The same rows once the trees of some rounds, one round after the other, have been added to their models."""
         models, rows = self.log_odds.shape
-        added = trees.contributions(self.bins).reshape(models, -1, rows).sum(axis=1)
+        added = trees.contributions(self.bins).reshape(-1, models, rows).sum(axis=0)
         return self._replace(log_odds=self.log_odds + added)
 
 
@@ -31,7 +32,7 @@ def make_shards(
     rows: pa.RecordBatch | pa.Table, features: Sequence[str], labels: Sequence[str], cuts: Sequence[np.ndarray]
 ) -> Iterator[Shard]:
     """Rows with a ``ROW_HASH`` column, before any tree. Weighting balances the classes, so the odds start even."""
-    for chunk in chunks(rows):
+    for chunk in chunks(rows, ROWS_PER_SHARD):
         known = to_matrix(chunk, labels)
         hashes = chunk[ROW_HASH].to_numpy().astype(np.uint32)
         yield Shard(to_bins(to_matrix(chunk, features), cuts), hashes, known, np.zeros_like(known))

@@ -1,16 +1,20 @@
-"""Fitting one set of models on all rows of a DataFrame, however many there are."""
+"""Fitting one set of models on a DataFrame of any size: each on a bounded sample, or together on all its rows."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from daycast.models.boosting import boost
+from daycast.models.boosting import boost, count_classes
+from daycast.models.in_task import fit_table
+from daycast.models.rounds import Nodes, Round
 from daycast.models.settings import BoostSettings
 from daycast.models.shards import ROW_HASH, Shard, as_binary_row, from_binary_rows, make_shards
 from daycast.models.trees import BoostedTrees, Trees
@@ -18,11 +22,11 @@ from daycast.operators.ranks import quantile_cuts
 from daycast.session import materialize, max_result_bytes
 
 # Below this many labels a task is not worth starting; above this many rows it is too large to retry cheaply.
-MIN_LABELS_PER_TASK = 20_000
+MIN_LABELS_PER_TASK = 200_000
 MAX_ROWS_PER_TASK = 1_000_000
 # Partial sums are added up in steps, so that no process gets more than about this many.
 SUMS_PER_REDUCER = 16
-WAVES_PER_CHECKPOINT = 5
+ROUNDS_PER_CHECKPOINT = 20
 
 _SHARD = StructType([StructField(name, BinaryType()) for name in Shard._fields])
 _SUMS = StructType([StructField("sums", BinaryType())])
@@ -33,12 +37,46 @@ Batches = Iterable[pa.RecordBatch]
 def fit_models(
     rows: DataFrame, features: Sequence[str], labels: Sequence[str], keys: Sequence[str], settings: BoostSettings
 ) -> list[BoostedTrees]:
-    """Fit one classifier per label column, all in the same passes over ``rows``.
+    """Fit one classifier per label column.
 
     Null features are learnt from, and a row with a null label is left out of that label's model only. ``keys``
-    identify a row for sampling. The rows stay on the executors; only histograms, whose size does not depend on
-    the data, are collected. ``rows`` is read three times, so it should be a stored table.
+    identify a row for sampling. The rows stay on the executors. They are read more than once, so they should be a
+    stored table.
+
+    With ``settings.max_rows``, every model draws its own sample, takes its bin bounds from that, and is fitted in a
+    task of its own. With None, the models share their bin bounds and every pass over all the rows.
     """
+    hashed = rows.select(*features, *labels, F.xxhash64(*keys).alias(ROW_HASH))
+    fit = _fit_on_all_rows if settings.max_rows is None else _fit_on_samples
+    return fit(hashed, features, labels, settings) if labels else []
+
+
+def _fit_on_samples(
+    rows: DataFrame, features: Sequence[str], labels: Sequence[str], settings: BoostSettings
+) -> list[BoostedTrees]:
+    schema = StructType.fromDDL(f"number int, model {BoostedTrees.SCHEMA}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        [model] = fit_table(sample, features, ["_label"], settings)
+        return pa.Table.from_pylist([{"number": key[0].as_py(), "model": model.to_record()}], arrow_schema)
+
+    # The trees sample by the lower half of the hash.
+    draw = F.shiftrightunsigned(ROW_HASH, 32) / 2**32
+    sizes = rows.agg(*map(F.count, labels)).first()
+    drawn = F.array(*(F.when(draw * size < settings.max_rows, F.col(name)) for name, size in zip(labels, sizes)))
+    samples = rows.select(*features, ROW_HASH, F.posexplode(drawn).alias("_model", "_label")).dropna(subset="_label")
+    fitted = samples.repartitionById(len(labels), "_model").groupBy("_model").applyInArrow(fit, schema)
+    models = {row["number"]: BoostedTrees.from_record(row["model"]) for row in fitted.toArrow().to_pylist()}
+    no_cuts = [np.zeros(0, np.float32)] * len(features)
+    even_odds = BoostedTrees(tuple(features), no_cuts, Trees.unsplit(settings.trees, settings.depth))
+    return [models.get(number, even_odds) for number in range(len(labels))]
+
+
+def _fit_on_all_rows(
+    rows: DataFrame, features: Sequence[str], labels: Sequence[str], settings: BoostSettings
+) -> list[BoostedTrees]:
+    rows = rows.dropna("all", subset=list(labels))
     bounds = quantile_cuts(rows, features, settings.bins).collect()
     cuts = [np.sort(np.array([value for name, value in bounds if name == wanted], np.float32)) for wanted in features]
 
@@ -46,59 +84,61 @@ def fit_models(
         return _packed(shard for batch in batches for shard in make_shards(batch, features, labels, cuts))
 
     tasks = _task_count(rows, len(labels))
-    spread = rows.select(*features, *labels, F.xxhash64(*keys).alias(ROW_HASH)).repartition(tasks, ROW_HASH)
-    with closing(_ClusterRows(spread.mapInArrow(to_shards, _SHARD), tasks)) as training_rows:
-        return boost(training_rows, features, cuts, len(labels), settings)
+    shards = rows.repartition(tasks, ROW_HASH).mapInArrow(to_shards, _SHARD)
+    with closing(_ClusterRows(shards, tasks, len(labels))) as training_rows:
+        return boost(training_rows, features, cuts, settings)
 
 
 class _ClusterRows:
-    """Shards cached on the executors. A lost one is rebuilt from the last checkpoint in the shared folder."""
+    """Shards cached on the executors. A lost one is read again from the last checkpoint in the shared folder.
 
-    def __init__(self, shards: DataFrame, tasks: int):
-        self._cached = [materialize(shards).cache()]
-        self._tasks = tasks
+    The trees grown since that checkpoint travel with every pass, so that adding a tree takes no pass of its own.
+    """
+
+    def __init__(self, shards: DataFrame, tasks: int, models: int):
+        self._shards = materialize(shards).cache()
+        self._tasks, self._models = tasks, models
         self._collect_budget = max_result_bytes(shards.sparkSession) / 2
-        self._waves = 0
+        self._recent: list[Trees] = []
+
+    def class_sizes(self) -> np.ndarray:
+        return self._total(partial(count_classes, self._models))
+
+    def histograms(self, growing: Round, nodes: Nodes) -> np.ndarray:
+        return self._total(lambda shards: growing.histograms(nodes, map(growing.residuals, shards)))
+
+    def advance(self, trees: Trees) -> None:
+        recent = self._recent = [*self._recent, trees]
+        if len(recent) == ROUNDS_PER_CHECKPOINT:
+            advanced = materialize(self._shards.mapInArrow(lambda batches: _packed(_unpacked(batches, recent)), _SHARD))
+            self.close()
+            self._shards, self._recent = advanced.cache(), []
+
+    def close(self) -> None:
+        self._shards.unpersist()
+
+    def _total(self, measure: Callable[[Iterable[Shard]], np.ndarray]) -> np.ndarray:
+        recent = self._recent
 
-    def total(self, measure: Callable[[Iterable[Shard]], np.ndarray]) -> np.ndarray:
         def measure_task(batches: Batches) -> Batches:
-            yield as_binary_row(sums=measure(_unpacked(batches)))
+            yield as_binary_row(sums=measure(_unpacked(batches, recent)))
 
         zeros = measure([])
         collectable = max(1, min(SUMS_PER_REDUCER, self._collect_budget / zeros.nbytes))
-        partial_sums, count = self._cached[-1].mapInArrow(measure_task, _SUMS), self._tasks
+        partial_sums, count = self._shards.mapInArrow(measure_task, _SUMS), self._tasks
         while count > collectable:
             count = math.ceil(count / SUMS_PER_REDUCER)
             partial_sums = partial_sums.repartition(count).mapInArrow(_reduce_task, _SUMS)
-        result = _add_up(partial_sums.toArrow().to_batches(), zeros)
-        # That pass has cached the newest shards, so those they were made from can go.
-        self._release(keep=1)
-        return result
-
-    def advance(self, trees: Trees) -> None:
-        def add_trees(batches: Batches) -> Batches:
-            return _packed(shard.after(trees) for shard in _unpacked(batches))
-
-        advanced = self._cached[-1].mapInArrow(add_trees, _SHARD)
-        self._waves += 1
-        if self._waves % WAVES_PER_CHECKPOINT == 0:
-            advanced = materialize(advanced)
-        self._cached.append(advanced.cache())
-
-    def close(self) -> None:
-        self._release(keep=0)
-
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+        return _add_up(partial_sums.toArrow().to_batches(), zeros)
 
 
 def _packed(shards: Iterable[Shard]) -> Batches:
     return (as_binary_row(**shard._asdict()) for shard in shards)
 
 
-def _unpacked(batches: Batches) -> Iterator[Shard]:
-    return (Shard(*arrays) for arrays in from_binary_rows(batches))
+def _unpacked(batches: Batches, recent: list[Trees]) -> Iterator[Shard]:
+    shards = (Shard(*arrays) for arrays in from_binary_rows(batches))
+    return (shard.after(Trees.chain(recent)) for shard in shards) if recent else shards
 
 
 def _add_up(batches: Batches, total: np.ndarray | None = None) -> np.ndarray | None:

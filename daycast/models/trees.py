@@ -45,9 +45,9 @@ class Trees:
         """The trees of all parts, one part after the other."""
         return cls(**{name: np.concatenate([vars(part)[name] for part in parts]) for name in vars(parts[0])})
 
-    def divide(self, count: int) -> list["Trees"]:
-        """That many equal runs of trees."""
-        return [Trees(*arrays) for arrays in zip(*(np.split(array, count) for array in vars(self).values()))]
+    def deal(self, count: int) -> list["Trees"]:
+        """The trees dealt out in turn to that many models."""
+        return [Trees(*(array[first::count].copy() for array in vars(self).values())) for first in range(count)]
 
     @property
     def depth(self) -> int:
@@ -142,9 +142,9 @@ def to_bins(values: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     return np.where(np.isnan(values), MISSING_BIN, bins).astype(np.uint8)
 
 
-def chunks(rows: pa.RecordBatch | pa.Table) -> list[pa.RecordBatch | pa.Table]:
-    """Consecutive slices of at most ``ROWS_PER_CHUNK`` rows."""
-    return [rows.slice(start, ROWS_PER_CHUNK) for start in range(0, rows.num_rows, ROWS_PER_CHUNK)]
+def chunks(rows: pa.RecordBatch | pa.Table, size: int = ROWS_PER_CHUNK) -> list[pa.RecordBatch | pa.Table]:
+    """Consecutive slices of at most ``size`` rows."""
+    return [rows.slice(start, size) for start in range(0, rows.num_rows, size)]
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daycast.domain import DECISION_THRESHOLD
 from daycast.functions.values import fraction_sort_key, ratio_or_zero
+from daycast.operators.impute import MERGE_GROUPS
 from daycast.operators.ranks import VALUES_PER_BLOCK, running_totals
 
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -85,7 +86,14 @@ def evaluate(cases: DataFrame, keys: Sequence[str], values_per_block: int | None
     counting half, and null with one class. No pairs are formed: each distinct probability needs only the
     number of negatives below it. ``half_wins`` is the exact numerator, counted in halves.
     """
-    ranked = _ranked_probabilities(cases, keys, values_per_block)
+    return evaluate_counts(_as_counts(cases), keys, values_per_block)
+
+
+def evaluate_counts(
+    counts: DataFrame, keys: Sequence[str], values_per_block: int | None = VALUES_PER_BLOCK
+) -> DataFrame:
+    """``evaluate`` for rows that each stand for some ``positives`` and ``negatives`` with one probability."""
+    ranked = _ranked_probabilities(counts, keys, values_per_block)
     predicted = F.col("probability") >= DECISION_THRESHOLD
     totals = ranked.groupBy(*keys).agg(
         F.sum("positives").alias("positives"),
@@ -108,12 +116,17 @@ def approximate_auc(cases: DataFrame, keys: Sequence[str], points: int = 500) ->
     """One row per group: exact class sizes and a ROC AUC that is off by less than ``1.5 / points``.
 
     A mergeable sketch reduces each class to ``points`` evenly spaced quantiles, so only sketches are
-    shuffled. Unlike bins of equal width, the bound holds however closely the probabilities cluster.
+    shuffled, and they are merged in two steps. Unlike bins of equal width, the bound holds however closely the
+    probabilities cluster.
     """
     shares = ", ".join(f"{(k + 0.5) / points}D" for k in range(points))
-    sketches = cases.groupBy(*keys, "outcome").agg(
-        F.count("*").alias("class_size"),
-        F.expr(f"percentile_approx(probability, array({shares}), {10 * points}) AS quantiles"),
+    size = 20 * points
+    partial = cases.groupBy(*keys, "outcome", F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("class_size"), F.expr(f"kll_sketch_agg_double(probability, {size}) AS sketch")
+    )
+    sketches = partial.groupBy(*keys, "outcome").agg(
+        F.sum("class_size").alias("class_size"),
+        F.expr(f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {size}), array({shares})) AS quantiles"),
     )
 
     def of_class(outcome: int, column: str) -> Column:
@@ -137,7 +150,7 @@ def threshold_sweep(
 
     ``is_best`` marks a group's greatest F1, compared as an exact fraction; ties go to the higher threshold.
     """
-    sweep = _ranked_probabilities(cases, keys, values_per_block).selectExpr(
+    sweep = _ranked_probabilities(_as_counts(cases), keys, values_per_block).selectExpr(
         *keys,
         "probability AS threshold",
         "positives_total - positives_below AS tp",
@@ -152,12 +165,14 @@ def threshold_sweep(
     return with_ratios(marked).select(*keys, "threshold", *CONFUSION, "precision", "recall", "f1", "is_best")
 
 
-def _ranked_probabilities(cases: DataFrame, keys: Sequence[str], values_per_block: int | None) -> DataFrame:
-    counts = cases.groupBy(*keys, "probability").agg(
-        F.count_if(F.col("outcome") == 1).alias("positives"),
-        F.count_if(F.col("outcome") == 0).alias("negatives"),
-    )
-    return running_totals(counts, keys, "probability", ["positives", "negatives"], values_per_block)
+def _as_counts(cases: DataFrame) -> DataFrame:
+    return cases.withColumns({"positives": F.col("outcome"), "negatives": 1 - F.col("outcome")})
+
+
+def _ranked_probabilities(counts: DataFrame, keys: Sequence[str], values_per_block: int | None) -> DataFrame:
+    classes = ["positives", "negatives"]
+    totals = counts.groupBy(*keys, "probability").agg(*(F.sum(name).alias(name) for name in classes))
+    return running_totals(totals, keys, "probability", classes, values_per_block)
 
 
 def _ratios(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:

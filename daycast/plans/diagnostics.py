@@ -1,21 +1,19 @@
 """Jobs that look into trained models and into how well their recipe holds up over time."""
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.domain import DATE, HORIZON, SITE_DAY
 from daycast.features.geomagnetic import LABELS, SITE_SERIES
-from daycast.models.scoring import staged_log_loss, with_every_probability, with_probability, with_staged_probability
+from daycast.models.scoring import staged_counts, staged_log_loss, with_every_probability, with_probability
 from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.models.training import fit_models
 from daycast.operators.drift import stability_index
-from daycast.operators.metrics import CONFUSION, evaluate
+from daycast.operators.metrics import CONFUSION, evaluate_counts
 from daycast.operators.splits import CLASS_COUNTS, class_counts, is_train
 from daycast.recipes import STORM, label_of_horizon
-from daycast.session import materialize, run_together
+from daycast.session import materialize
 from daycast.steps.modelling import TOP_FEATURES, held_out_metrics, load_models
 from daycast.workspace import Workspace
 
@@ -83,7 +81,7 @@ def boosting_curve(
     for measure in (
         staged_log_loss(train, model, positive_weight).withColumnRenamed("log_loss", "train_log_loss"),
         staged_log_loss(test, model, positive_weight).withColumnRenamed("log_loss", "test_log_loss"),
-        evaluate(with_staged_probability(test, model), ["tree_count"]).selectExpr("tree_count", "roc_auc AS test_auc"),
+        evaluate_counts(staged_counts(test, model), ["tree_count"]).selectExpr("tree_count", "roc_auc AS test_auc"),
     ):
         curve = curve.join(measure, "tree_count", "left")
     return curve
@@ -103,9 +101,11 @@ def walk_forward_backtest(
     )
     rows = materialize(_next_day_cases(dated))
     folds = _trainable_folds(rows)
-    pasts = [rows.where(F.col("known_in") < fold["fold"]) for fold in folds]
-    fits = [partial(fit_models, past, STORM.features, ["outcome"], SITE_DAY, settings) for past in pasts]
-    models = {fold["fold"]: model for fold, [model] in zip(folds, run_together(spark, *fits))}
+    # A quarter's labels are null where they were not known yet, which keeps those rows out of its bin bounds too.
+    pasts = {f"past_{at}": F.when(F.col("known_in") < fold["fold"], F.col("outcome")) for at, fold in enumerate(folds)}
+    labelled, fits = rows.withColumns(pasts), [list(pasts)] if settings.max_rows else [[name] for name in pasts]
+    fitted = (model for labels in fits for model in fit_models(labelled, STORM.features, labels, SITE_DAY, settings))
+    models = {fold["fold"]: model for fold, model in zip(folds, fitted)}
     tested = with_probability(rows.where(F.col("fold").isin(list(models))), models, "fold")
     metrics = held_out_metrics(spark.createDataFrame(pa.Table.from_pylist(folds, _FOLDS)), tested, "fold")
     return metrics.select(F.date_from_unix_date("fold").alias("quarter_start"), *CLASS_COUNTS, *CONFUSION, "roc_auc")

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daycast.models import training
+from daycast.models.boosting import LEAF_STEP
 from daycast.models.per_series import fit_models_per_series
-from daycast.models.scoring import with_every_probability, with_probability, with_staged_probability
+from daycast.models.scoring import staged_counts, with_every_probability, with_probability
 from daycast.models.settings import BoostSettings
 from daycast.models.training import fit_models
 from daycast.models.trees import MISSING_BIN, BoostedTrees, sigmoid, to_bins
@@ -20,7 +21,8 @@ from tests.comparing import as_tuples
 
 FEATURES = ("a", "b", "c", "noise")
 KEYS = ("key", "id")
-SMALL = BoostSettings(trees=12, depth=3, learning_rate=0.2, l2=1.0, trees_per_wave=5)
+SMALL = BoostSettings(trees=12, depth=3, learning_rate=0.2, l2=1.0)
+ON_ALL_ROWS = replace(SMALL, trees=5, max_rows=None)
 
 
 def make_data(count, seed=0):
@@ -39,9 +41,9 @@ def to_rows(spark, values, labels):
 
 
 def brute_force(values, labels, settings):
-    """Textbook boosting that tries every threshold and both sides for missing values; gives training probabilities."""
+    """Textbook boosting that tries every threshold and both sides for missing values: probabilities and gains."""
     weight = np.where(labels == 1, (labels == 0).sum() / (labels == 1).sum(), 1)
-    log_odds = np.zeros(len(labels))
+    log_odds, gains = np.zeros(len(labels)), []
     questions = [
         (column <= bound) | (np.isnan(column) & missing_left)
         for column in values
@@ -57,14 +59,16 @@ def brute_force(values, labels, settings):
         allowed = [pair for pair in halves if min(hessian[half].sum() for half in pair) >= settings.min_child_weight]
         best = max(allowed, key=lambda pair: sum(map(score, pair)), default=None)
         if depth and best and sum(map(score, best)) > score(rows) + 1e-6:
+            gains.append(sum(map(score, best)) - score(rows))
             return sum(grow(half, depth - 1) for half in best)
-        return rows * -settings.learning_rate * gradient[rows].sum() / (hessian[rows].sum() + settings.l2)
+        step = -settings.learning_rate * gradient[rows].sum() / (hessian[rows].sum() + settings.l2)
+        return rows * round(step / LEAF_STEP) * LEAF_STEP
 
     for _ in range(settings.trees):
         probability = sigmoid(log_odds)
         gradient, hessian = weight * (probability - labels), weight * probability * (1 - probability)
         log_odds += grow(np.ones(len(labels), bool), settings.depth)
-    return sigmoid(log_odds)
+    return sigmoid(log_odds), sorted(gains)
 
 
 def auc(scores, labels):
@@ -82,19 +86,26 @@ def model(rows):
     return fit_models(rows, FEATURES, ["y"], KEYS, SMALL)[0]
 
 
-def test_waves_of_one_tree_are_the_textbook_algorithm(spark):
-    values, labels, _ = make_data(900)
-    settings = replace(SMALL, trees=5, trees_per_wave=1, row_sample=1.0, feature_sample=1.0)
-    [fitted] = fit_models(to_rows(spark, values, labels), FEATURES, ["y"], KEYS, settings)
-    np.testing.assert_allclose(fitted.probability(values), brute_force(values, labels, settings), atol=2e-4)
+@pytest.fixture(scope="module")
+def short_model(rows):
+    return fit_models(rows, FEATURES, ["y"], KEYS, replace(SMALL, trees=ON_ALL_ROWS.trees))[0]
 
 
-def test_the_trees_of_a_wave_fit_what_the_earlier_ones_left_over(spark):
+@pytest.mark.parametrize("settings", [BoostSettings(trees=40), replace(SMALL, trees=5), ON_ALL_ROWS])
+def test_every_tree_is_fitted_to_what_all_earlier_ones_left(spark, settings):
     values, labels, _ = make_data(900)
-    values[1:], values[0] = 0, values[0] > 2
-    settings = BoostSettings(trees=10, depth=1, row_sample=1.0, feature_sample=1.0, l2=1.0)
+    settings = replace(settings, row_sample=1.0, feature_sample=1.0)
     [fitted] = fit_models(to_rows(spark, values, labels), FEATURES, ["y"], KEYS, settings)
-    np.testing.assert_allclose(fitted.probability(values), brute_force(values, labels, settings), atol=2e-4)
+    probabilities, gains = brute_force(values, labels, settings)
+    np.testing.assert_allclose(fitted.probability(values), probabilities, atol=2e-4)
+    np.testing.assert_allclose(np.sort(fitted.trees.gain[fitted.trees.gain > 0]), gains, rtol=2e-3, atol=2e-3)
+    assert len(fitted.importance()) >= 3
+
+
+def test_a_model_learns_from_a_sample_of_the_stated_size(rows, model):
+    [sampled] = fit_models(rows, FEATURES, ["y"], KEYS, replace(SMALL, max_rows=1_000))
+    # The gain of a split grows in proportion to its rows.
+    assert sampled.trees.gain[:, 0].sum() / model.trees.gain[:, 0].sum() == pytest.approx(1_000 / 5_000, rel=0.25)
 
 
 def test_held_out_ranking_is_close_to_the_best_possible(rows):
@@ -105,30 +116,30 @@ def test_held_out_ranking_is_close_to_the_best_possible(rows):
     assert ranking[0] == "a" and set(ranking[:3]) == {"a", "b", "c"}
 
 
-def test_a_model_does_not_depend_on_partitions_or_on_its_companions(rows, model, monkeypatch):
+@pytest.mark.parametrize("max_rows", [None, 5_000])
+def test_a_model_does_not_depend_on_partitions_or_on_its_companions(rows, short_model, monkeypatch, max_rows):
     monkeypatch.setattr(training, "MAX_ROWS_PER_TASK", 500)
     monkeypatch.setattr(training, "SUMS_PER_REDUCER", 4)
     shuffled = rows.orderBy(F.rand(1)).withColumn("other", F.when(F.col("b") > 1, 1 - F.col("y")))
-    _, again = fit_models(shuffled, FEATURES, ["other", "y"], KEYS, SMALL)
-    assert again.to_record() == model.to_record()
+    _, again = fit_models(shuffled, FEATURES, ["other", "y"], KEYS, replace(ON_ALL_ROWS, max_rows=max_rows))
+    assert again.to_record() == short_model.to_record()
 
 
-def test_sums_are_added_up_on_the_executors_if_they_are_too_large_to_collect(rows, model, monkeypatch):
+def test_sums_are_added_up_on_the_executors_if_they_are_too_large_to_collect(rows, short_model, monkeypatch):
     monkeypatch.setattr(training, "max_result_bytes", lambda _: 1)
-    assert fit_models(rows, FEATURES, ["y"], KEYS, SMALL)[0].to_record() == model.to_record()
+    assert fit_models(rows, FEATURES, ["y"], KEYS, ON_ALL_ROWS)[0].to_record() == short_model.to_record()
 
 
-def test_training_survives_the_loss_of_every_cached_shard(rows, model, monkeypatch):
-    total = training._ClusterRows.total
+def test_training_survives_the_loss_of_every_cached_shard(rows, short_model, monkeypatch):
+    total = training._ClusterRows._total
 
     def total_after_loss(self, measure):
-        for shards in self._cached:
-            shards.unpersist(blocking=True)
+        self._shards.unpersist(blocking=True)
         return total(self, measure)
 
-    monkeypatch.setattr(training, "WAVES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(training._ClusterRows, "total", total_after_loss)
-    assert fit_models(rows, FEATURES, ["y"], KEYS, SMALL)[0].to_record() == model.to_record()
+    monkeypatch.setattr(training, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(training._ClusterRows, "_total", total_after_loss)
+    assert fit_models(rows, FEATURES, ["y"], KEYS, ON_ALL_ROWS)[0].to_record() == short_model.to_record()
 
 
 def test_a_series_gets_the_model_that_it_would_get_alone(rows, model):
@@ -179,7 +190,10 @@ def test_scoring_takes_columns_by_name_and_models_by_key(spark, model):
     assert [probability for _, probability in scored] == [*model.probability(values)[:-1], None]
     assert as_tuples(with_every_probability(reordered, {4: model}, "model"), "id", "probability")[:-1] == scored[:-1]
 
-    last_stage = with_staged_probability(fresh, model).where(F.col("tree_count") == SMALL.trees)
-    assert as_tuples(last_stage, "id", "probability")[:-1] == scored[:-1]
+    cases = fresh.withColumnRenamed("y", "outcome").coalesce(1)
+    last_stage = staged_counts(cases, model).where(F.col("tree_count") == SMALL.trees)
+    found = model.probability(values)
+    counted = [(value, labels[found == value].sum(), (1 - labels)[found == value].sum()) for value in np.unique(found)]
+    assert as_tuples(last_stage, "probability", "positives", "negatives") == counted
     with pytest.raises(QualityError, match="noise"):
         with_probability(reordered.drop("noise"), {4: model}, "choice")

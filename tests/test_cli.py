@@ -1,6 +1,7 @@
 """The command line and the session helpers."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 
 from daycast import cli, session
 from daycast.jobs import JOBS
-from daycast.models.settings import BoostSettings
+from daycast.models.settings import DEFAULT_SETTINGS
 from daycast.store import FeatureStore
 from tests.building import day
 from tests.comparing import as_tuples, assert_same_rows
@@ -46,7 +47,8 @@ def test_options_become_job_arguments():
     parse = cli.build_parser().parse_args
     assert parse("daily_inference --input x --model-version 3".split()).model_version == 3
     assert parse("daily_inference --input x --model-version champion".split()).model_version == "champion"
-    assert parse(["boosting_curve", "--input", "x", "--boosting", '{"trees": 9}']).settings == BoostSettings(trees=9)
+    shortened = parse(["boosting_curve", "--input", "x", "--boosting", '{"trees": 9}']).settings
+    assert shortened == replace(DEFAULT_SETTINGS, trees=9)
     with pytest.raises(SystemExit):
         parse(["boosting_curve", "--input", "x", "--boosting", '{"depth": 99}'])
 
