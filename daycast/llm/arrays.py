@@ -16,7 +16,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in ``column``. A row is never cut."""
     for batch in batches:
         for start, stop in slice_ranges(batch[column], size):
@@ -102,6 +104,7 @@ class Words:
         long = np.flatnonzero(self.lengths > 8)
         counts = (self.lengths[long] - 1) // 8
         word, skipped = np.repeat(long, counts), ranges(1, counts) * 8
-        blocks = self._eight_bytes[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
+        blocks = self._eight_bytes[self.starts[word] + skipped]
+        blocks &= _LOW_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
         np.add.at(hashes, word, mix(mix(blocks) + skipped.view(np.uint64)))
         return mix(hashes)

@@ -68,10 +68,11 @@ class LanguageModel:
 
         names, origin = pa.array([*self.languages, UNDETERMINED]), words.text_starts[rows]
         fields = [words.starts[firsts] - origin, words.stops[lasts] - origin, names.take(labels)]
+        spans = pa.StructArray.from_arrays(fields, ["start", "stop", "lang"])
         return {
             "lang": names.take(np.where(all_letters > 0, votes.argmax(axis=1), len(self.languages))),
             "score": pa.array(np.minimum(votes.max(axis=1) / np.maximum(all_letters, 1), 1)),
-            "spans": pa.ListArray.from_arrays(span_bounds, pa.StructArray.from_arrays(fields, ["start", "stop", "lang"])),
+            "spans": pa.ListArray.from_arrays(span_bounds, spans),
         }
 
 

@@ -85,7 +85,7 @@ class Node:
             del self.texts[max(self.texts)]
 
     def prune(self, max_nodes: int) -> None:
-        """Forget the most rarely seen parts beyond ``max_nodes``. Pages that have them are then judged unaided there."""
+        """Forget the most rarely seen parts beyond ``max_nodes``. A page that has them is judged alone there."""
         kept = set(heapq.nlargest(max_nodes - 1, self.walk(), key=lambda node: node.seen))
         for node in self.walk():
             node.items = [item for item in node.items if item in kept]

@@ -24,7 +24,8 @@ def turn_rows(spark, rows):
 
 
 def numbered(spark, conversations):
-    return turn_rows(spark, [(n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)][::-1])
+    rows = [(n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)]
+    return turn_rows(spark, rows[::-1])
 
 
 def assert_round_trip(trees, conversations):
@@ -76,7 +77,7 @@ def test_a_first_turn_that_very_many_share_is_spread_over_bounded_trees(spark):
 
 def test_odd_rows_come_back_in_a_defined_order(spark):
     long, markers = prose(1, 30_000), "\\### Assistant: </turn> <\\turn> <|endoftext|> 🙂"
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 7, None, None)]
+    rows = [(1, None, "user", "last"), *((1, 0, "user", text) for text in "baa"), (1, 7, None, None)]
     rows += [(None, 0, "assistant", None), (None, 1, "assistant", markers), (2, 0, "assistant", long)]
     trees = format_conversations(with_clashing_columns(turn_rows(spark, rows)))
     expected = {

@@ -53,7 +53,8 @@ def test_words_and_skip_grams_are_learnt_with_few_weights(spark, bytes_per_task)
     # Made up for the test: 'grobnik' is an insult, and so is 'you ... turnip', though neither of its words alone.
     inserts = [("Grobnik!", 1), ("you {} turnip", 1), ("turnip {} you", 0), ("you", 0), ("turnip", 0), ("", 0)]
     examples = [
-        (f"{filler(n)} {insert.format(prose(n, 1))} {filler(-n)}", label) for n, (insert, label) in enumerate(inserts * 150)
+        (f"{filler(n)} {insert.format(prose(n, 1))} {filler(-n)}", label)
+        for n, (insert, label) in enumerate(inserts * 150)
     ]
     model = fit(spark, train_toxicity, examples[:780], settings=FtrlSettings(bytes_per_task=bytes_per_task))
     texts, labels = zip(*examples[780:], (f"{prose(0, 50_000)} grobniks", 1), (prose(0, 50_000), 0))

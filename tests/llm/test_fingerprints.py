@@ -44,8 +44,8 @@ def test_anchors_are_the_runs_whose_least_part_lies_at_an_edge(texts):
 
 def test_likeness_follows_the_share_of_common_text(spark):
     text, other = prose(1, 2000), prose(2, 2000)
-    rows = [(share, text, other[: len(text) * (100 - share) // 100] + text[: len(text) * share // 100]) for share in (0, 50, 100)]
-    compared = fingerprint_texts(table(spark, rows, share=int, text=str, moved=str), others=["moved"]).collect()
+    rows = [(size, text, other[: len(text) - size] + text[:size]) for size in (0, len(text) // 2, len(text))]
+    compared = fingerprint_texts(table(spark, rows, size=int, text=str, moved=str), others=["moved"]).collect()
     assert [row.near_moved for row in sorted(compared)] == [0, pytest.approx(1 / 3, abs=0.03), 1]
     assert all(likeness(row.fingerprint, row.moved_fingerprint) == row.near_moved for row in compared)
 

@@ -17,6 +17,7 @@ from daycast.llm.wrappers import Node
 from tests.comparing import as_tuples
 from tests.llm.corpus import prose, table, with_clashing_columns
 
+TOKENS = ["<div>", "</div>", "<p>", "<ul>", "<li>", "</ul>", "<h2>", "x"]
 MENU = "".join(f'<a href="/{word}">{word}</a> ' for word in prose("menu", 8).split())
 LEGAL = prose("legal", 90)
 LAYOUTS = {
@@ -33,7 +34,8 @@ LAYOUTS = {
 def make_page(layout, number):
     rng = random.Random(number)
     title, paragraphs = prose(number, 5), [prose((number, n), rng.randint(15, 60)) for n in range(rng.randint(2, 6))]
-    comments = (f"<div class=x><div class=y>{prose(n, 1)}</div><p>{prose((n, number, 0), 20)}</p></div>" for n in range(number % 4))
+    remarks = ((prose(n, 1), prose((n, number, 0), 20)) for n in range(number % 4))
+    comments = (f"<div class=x><div class=y>{author}</div><p>{remark}</p></div>" for author, remark in remarks)
     page = LAYOUTS[layout].format(
         menu=MENU,
         legal=LEGAL,
@@ -71,7 +73,7 @@ def test_mismatches_become_slots_options_and_repetitions():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["<div>", "</div>", "<p>", "<ul>", "<li>", "</ul>", "<h2>", "x"]), max_size=9), min_size=2, max_size=5))
+@given(st.lists(st.lists(st.sampled_from(TOKENS), max_size=9), min_size=2, max_size=5))
 def test_a_wrapper_matches_every_page_it_was_learnt_from(tag_lists):
     pages = ["".join(tags) for tags in tag_lists]
     wrapper = wrapper_of(pages[::2])
@@ -101,7 +103,7 @@ def test_copies_of_an_article_are_not_taken_for_the_template():
     [
         ("<p>a &amp;lt; b&#233;&nbsp;\n c<b>d</b>e<br>f<p>1 < 2", "a &lt; bé cde f\n\n1 < 2"),
         ('<TITLE>x</TITLE><script>s="</p><p>x"</script><!-- <p>x --><P title="a>b">y<style>x', "y"),
-        ("<article>one<br> <br>two<div hidden>x</div><ul><li>a<li><a href=x>b</a> and c</ul>", "one\n\ntwo\n\na\n\nb and c"),
+        ("<article>1<br> <br>2<div hidden>x</div><ul><li>a<li><a href=x>b</a> and c</ul>", "1\n\n2\n\na\n\nb and c"),
         ("<article><p>a<ul><li><a href=x>more</a></ul><form>Name</form><p>a</article>", "a\n\na"),
         ("<nav>x</nav><article></article><footer>x</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
