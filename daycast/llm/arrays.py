@@ -94,9 +94,9 @@ class Words:
         self.bounds = np.searchsorted(self.starts, text_bounds + np.arange(len(text_bounds)))
         self._eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
 
-    def prefixes(self, size: int) -> np.ndarray:
-        """The first ``size`` bytes, at most eight, of every word as a number."""
-        return self._eight_bytes[self.starts] & _LOW_BYTES[np.minimum(self.lengths, size)]
+    def prefixes(self, size: int, words: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The first ``size`` bytes, at most eight, of some or all words as numbers."""
+        return self._eight_bytes[self.starts[words]] & _LOW_BYTES[np.minimum(self.lengths[words], size)]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word, made of its blocks of eight bytes."""

@@ -22,7 +22,7 @@ TOXIC_FROM = 0.5
 
 _ALPHABET = word_alphabet(bytes(code for code in range(128) if not chr(code).isalnum()))
 # The first bytes of a word stand for all its inflections.
-STEM_BYTES = 6
+STEM_BYTES = (4, 6, 8)
 # A feature is a 64-bit hash whose lowest bit tells pairs of words from single ones.
 _PAIR = np.uint64(1)
 _BIAS = 0
@@ -117,7 +117,9 @@ def text_features(texts: pa.Array, max_skip: int) -> Iterator[tuple[np.ndarray,
     words = Words(texts, _ALPHABET)
     rows, hashes = owners(words.bounds), words.hashes()
     yield rows, hashes & ~_PAIR
-    yield rows, mix(words.prefixes(STEM_BYTES) + GOLDEN) & ~_PAIR
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.lengths > size)
+        yield rows[longer], mix(words.prefixes(size, longer) + GOLDEN) & ~_PAIR
     for distance in range(1, max_skip + 2):
         within = rows[:-distance] == rows[distance:]
         pairs = mix(hashes[:-distance] * GOLDEN + hashes[distance:] + np.uint64(distance))
