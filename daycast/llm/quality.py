@@ -1,9 +1,11 @@
 """A quality classifier by compression: a text belongs to the class whose zstandard dictionary shortens it more.
 
-Two thirds of a labelled sample build a dictionary of good and one of bad text. The other third, which the
-dictionaries have not seen, fits the logistic curve that turns the difference in size into a probability.
+A labelled sample is cut into three folds, and each fold gets a dictionary of the good and one of the bad text in the
+other two. The differences in size on text that a pair has not seen fit the logistic curve that turns them into a
+probability. New text is judged by the mean of the three pairs.
 """
 
+import itertools
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,10 +14,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.llm.arrays import utf8
+from daycast.llm.arrays import bounds_of, owners, utf8
 from daycast.llm.labelled import labelled_sample, sigmoid
 
 GOOD_FROM = 0.7
+FOLDS = 3
 
 # Platt scaling converges in far fewer steps; the slight ridge keeps it finite on separable samples.
 NEWTON_STEPS = 50
@@ -43,39 +46,39 @@ class CompressionSettings:
 
 @dataclass
 class QualityModel:
-    """The two dictionaries, the bytes that the good one typically saves per byte, and the calibration."""
+    """Each fold's bad and good dictionary, what the good one typically saves per byte, and the calibration."""
 
     settings: CompressionSettings
-    bad_dictionary: bytes
-    good_dictionary: bytes
+    dictionaries: list[tuple[bytes, bytes]]
     typical_saving: float = 0.0
     slope: float = 0.0
     intercept: float = np.inf
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For every text, the probability that it is good. An empty text scores like a typical one."""
-        return sigmoid(self.slope * self.normalised(*self.savings(texts)) + self.intercept)
+        saved, sizes = self.savings(texts)
+        return sigmoid(self.slope * self.normalised(saved.mean(axis=0), sizes) + self.intercept)
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """By how many bytes each text is shorter with the good dictionary than with the bad one, and its bytes."""
+        """By fold, how many bytes shorter each text is with the good dictionary than with the bad; and its bytes."""
         data, bounds = utf8(texts)
-        data, step = memoryview(data), self.settings.piece_bytes
-        with_bad, with_good = (compressor.compress for compressor in self._compressors())
-        saved = []
-        for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            pieces = (data[at : min(at + step, stop)] for at in range(start, stop, step))
-            saved.append(sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces))
-        return np.array(saved, np.int64), np.diff(bounds)
+        data, step, sizes = memoryview(data), self.settings.piece_bytes, np.diff(bounds)
+        spans = itertools.pairwise(bounds.tolist())
+        pieces = [data[at : min(at + step, stop)] for start, stop in spans for at in range(start, stop, step)]
+        rows = owners(bounds_of(-(-sizes // step)))
+
+        def compressed(dictionary: bytes) -> np.ndarray:
+            loaded = zstandard.ZstdCompressionDict(dictionary)
+            compress = zstandard.ZstdCompressor(self.settings.level, loaded, write_dict_id=False).compress
+            return np.bincount(rows, [len(compress(piece)) for piece in pieces], len(sizes))
+
+        return np.array([compressed(bad) - compressed(good) for bad, good in self.dictionaries], np.int64), sizes
 
     def normalised(self, saved: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The saving per byte of text."""
         prior = self.settings.prior_bytes
         return (saved + prior * self.typical_saving) / np.maximum(sizes + prior, 1)
 
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        dictionaries = map(zstandard.ZstdCompressionDict, (self.bad_dictionary, self.good_dictionary))
-        return [zstandard.ZstdCompressor(self.settings.level, data, write_dict_id=False) for data in dictionaries]
-
 
 def train_quality(
     documents: DataFrame,
@@ -90,15 +93,16 @@ def train_quality(
     is only one class, everything gets the same score on that class's side.
     """
     sample = labelled_sample(documents, labels, column, settings.max_rows)
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    bad, good = (_dictionary(sample.where(~calibrates & (F.col("label") == label)), settings) for label in (0, 1))
-    model = QualityModel(settings, bad, good)
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    pieces = [_pieces(sample.where(F.col("label") == label), settings) for label in (0, 1)]
+    model = QualityModel(settings, [_dictionaries(pieces, fold, settings) for fold in range(FOLDS)])
 
     @F.arrow_udf("saved long, size long")
-    def savings(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(model.savings(texts), ["saved", "size"])
+    def unseen_saving(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        by_fold, lengths = model.savings(texts)
+        return pa.StructArray.from_arrays([np.choose(folds.to_numpy(), by_fold), lengths], ["saved", "size"])
 
-    measured = sample.where(calibrates).select(savings("text").alias("bytes"), "label").select("bytes.*", "label")
+    measured = sample.select(unseen_saving("text", "fold").alias("bytes"), "label").select("bytes.*", "label")
     saved, sizes, known = (values.to_numpy() for values in measured.toArrow().sort_by(_IN_ORDER).columns)
     if not len(known):
         return model
@@ -125,19 +129,35 @@ def platt_scaling(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return float(curve[0]), float(curve[1])
 
 
-def _dictionary(sample: DataFrame, settings: CompressionSettings) -> bytes:
-    """A dictionary from pieces that are drawn from all over the sample's texts."""
+def _pieces(sample: DataFrame, settings: CompressionSettings) -> pa.Table:
+    """``piece, fold`` for a bounded number of pieces from all over the sample's texts."""
     data, step = F.col("data"), settings.piece_bytes
     cut = F.transform(F.sequence(F.lit(1), F.length(data), F.lit(step)), lambda start: F.substring(data, start, step))
-    drawn = (
-        sample.select(F.col("text").cast("binary").alias("data"))
+    return (
+        sample.select(F.col("text").cast("binary").alias("data"), "fold")
         .where(F.length(data) > 0)
-        .select(F.explode(cut).alias("piece"))
-        .orderBy(F.xxhash64("piece"))
+        .select(F.explode(cut).alias("piece"), "fold")
+        .orderBy(F.xxhash64("piece", "fold"))
         .limit(settings.max_pieces)
+        .toArrow()
     )
-    pieces = drawn.toArrow()["piece"].to_pylist()
-    if sum(map(len, pieces)) <= settings.dictionary_bytes:
-        return b"".join(pieces)
-    # Fixed segment sizes spare the trainer its search for them.
-    return zstandard.train_dictionary(settings.dictionary_bytes, pieces, k=200, d=8, level=settings.level).as_bytes()
+
+
+def _dictionaries(pieces: list[pa.Table], fold: int, settings: CompressionSettings) -> tuple[bytes, bytes]:
+    """The dictionaries of both classes' pieces outside a fold.
+
+    A line that both classes have, such as a licence, is left out. It would land in one dictionary by chance, and
+    then decide about every short text that has it too.
+    """
+    outside = (some["piece"].filter(some["fold"].to_numpy() != fold).to_pylist() for some in pieces)
+    bad, good = ([piece.split(b"\n") for piece in some] for some in outside)
+    common = set(itertools.chain(*bad)).intersection(itertools.chain(*good))
+
+    def dictionary(lines_by_piece: list[list[bytes]]) -> bytes:
+        own = [b"\n".join(line for line in lines if line not in common) for lines in lines_by_piece]
+        if sum(map(len, own)) <= settings.dictionary_bytes:
+            return b"".join(own)
+        # Fixed segment sizes spare the trainer its search for them.
+        return zstandard.train_dictionary(settings.dictionary_bytes, own, k=200, d=8, level=settings.level).as_bytes()
+
+    return dictionary(bad), dictionary(good)
