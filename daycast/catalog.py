@@ -151,6 +151,8 @@ SOLAR = TableSpec(
     ),
 )
 
+# The three solar products differ in their values, so each has a table of its own, and a view names the one it reads.
+SOLAR_ARCHIVE = replace(SOLAR, name="solar_archive_features")
 SOLAR_NOWCAST = newest_fetch_wins(SOLAR, "solar_nowcast_features")
 
 _FORECAST_KEY_FIELDS = (SITE_FIELD, TARGET_DATE_FIELD, HORIZON_FIELD)
@@ -160,27 +162,43 @@ _VERDICT_FIELDS = (
     Field("prediction", "int", "1 if a storm is predicted, otherwise 0"),
 )
 
-PREDICTIONS = TableSpec(
-    name="predictions",
-    description="The current storm forecast per site, day and horizon",
-    keys=FORECAST_KEY,
-    event_time=TARGET_DATE,
-    fields=(*_FORECAST_KEY_FIELDS, *_VERDICT_FIELDS),
-)
+_MODEL_VERSION = Field("model_version", "int", "Version of the model that made the forecast")
 
-DELIVERED_FORECASTS = replace(
-    PREDICTIONS,
+DELIVERED_FORECASTS = TableSpec(
     name="delivered_forecasts",
     description="The latest delivered forecast per site, day and horizon",
+    keys=FORECAST_KEY,
+    event_time=TARGET_DATE,
     fields=(
         *_FORECAST_KEY_FIELDS,
         Field("forecast_id", "bigint", "Number of the delivery; within a site, later ones are greater"),
-        Field("model_version", "int", "Version of the model that made the forecast"),
+        _MODEL_VERSION,
         *_VERDICT_FIELDS,
     ),
     precedence=("forecast_id",),
 )
 
+
+def predictions_of(family: str) -> TableSpec:
+    """The table of one model family's forecasts, which those of no other family can replace."""
+    return TableSpec(
+        name=f"{family}_predictions",
+        description="The current storm forecast per site, day and horizon",
+        keys=FORECAST_KEY,
+        event_time=TARGET_DATE,
+        fields=(
+            *_FORECAST_KEY_FIELDS,
+            *_VERDICT_FIELDS,
+            Field("model_name", "string", "Model that made the forecast"),
+            _MODEL_VERSION,
+            Field("issued_at", "timestamp_ntz", "When the forecast was made, in UTC"),
+            Field("view_version", "int", "Version of the feature view that the model was trained on"),
+            Field("feature_count", "int", "Number of the model's inputs"),
+            Field("missing_features", "int", "How many of those the scored day lacked"),
+        ),
+    )
+
+
 SITE_MODELS = TableSpec(
     name="site_models",
     description="Classifiers that were fitted on a single site's history",
@@ -221,9 +239,14 @@ WEATHER_VIEW = FeatureView(
     joins=(Join(WEATHER.name, SITE_DAY, WEATHER_VALUES),),
 )
 
-SOLAR_VIEW = replace(
-    WEATHER_VIEW,
-    version=2,
-    description="Geomagnetic indices and weather with the solar wind at the site's probe",
-    joins=(*WEATHER_VIEW.joins, Join("sites", (SITE,), (PROBE,)), Join(SOLAR.name, PROBE_DAY, SOLAR_MODEL_FEATURES)),
-)
+
+def _solar_view(name: str, solar: TableSpec, *further: str) -> FeatureView:
+    wind = Join(solar.name, PROBE_DAY, (*SOLAR_MODEL_FEATURES, *further))
+    joins = (*WEATHER_VIEW.joins, Join("sites", (SITE,), (PROBE,)), wind)
+    description = f"Geomagnetic indices and weather with the solar wind at the site's probe, from {solar.name}"
+    return replace(WEATHER_VIEW, name=name, version=2, description=description, joins=joins)
+
+
+SOLAR_VIEW = _solar_view(WEATHER_VIEW.name, SOLAR)
+ARCHIVE_SOLAR_VIEW = _solar_view("storm_archive_features", SOLAR_ARCHIVE)
+LIVE_SOLAR_VIEW = _solar_view("storm_live_features", SOLAR_NOWCAST, "fetch_id")

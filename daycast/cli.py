@@ -11,7 +11,7 @@ from typing import get_args
 
 from daycast.jobs import JOBS
 from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
-from daycast.recipes import OpenFuture
+from daycast.recipes import SOLAR_VIEWS, OpenFuture
 from daycast.session import build_session
 from daycast.sources.downloads import DOWNLOADED_TABLES, import_downloads
 from daycast.store.maintenance import compact_store, list_models
@@ -40,6 +40,8 @@ OPTIONS = {
     "settings": ("--boosting", {"type": boost_settings, "metavar": "JSON", "help": 'for instance {"trees": 100}'}),
     "table_version": ("--table-version", {"type": int, "help": "version of the stored tables (default: the newest)"}),
     "open_future": ("--open-future", {"choices": get_args(OpenFuture), "help": "what to do with unknown labels"}),
+    "solar_source": ("--solar-source", {"choices": list(SOLAR_VIEWS), "help": "solar product to train on"}),
+    "publish_dir": ("--publish", {"metavar": "FOLDER", "help": "for the documents (default: published/ in the store)"}),
     "cutoff": ("--cutoff", {"type": datetime.date.fromisoformat, "help": "first day of the test set"}),
     "day": ("--day", {"type": datetime.date.fromisoformat, "help": "day to look up"}),
     "save": ("--save", {"action": "store_true", "help": "also write the result to the store"}),

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,11 +30,6 @@ class Folder:
             raise FileNotFoundError(f"{self.path} does not exist")
         return self
 
-    def size(self) -> int:
-        """The bytes of all files at and below the path."""
-        files, path = self._locate(".")
-        return files.getContentSummary(path).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
@@ -74,6 +71,28 @@ class Folder:
         if files.exists(path) or not files.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name}.json was written by another job")
 
+    @contextmanager
+    def draft(self) -> Iterator["Folder"]:
+        """A new folder inside this one, which readers skip for its name, and which is removed after use."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        files, path = draft._locate(".")
+        try:
+            yield draft
+        finally:
+            files.delete(path, True)
+
+    def take_file(self, name: str, source: "Folder", pattern: str) -> None:
+        """In one step, make ``name`` the only file in ``source`` that matches, or an empty file if none does."""
+        [written] = source.names(pattern) or ["empty"]
+        (files, new), (_, path) = source._locate(written), self._locate(name)
+        files.createNewFile(new)
+        if not files.rename(new, path):
+            # HDFS replaces a file only when asked to.
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(new, path, options)
+
     def _glob(self, pattern: str) -> Any:
         files, path = self._locate(pattern)
         return files.globStatus(path) or []

@@ -15,12 +15,13 @@ from daycast.plans import (
     fetched_files,
     inference,
     monitoring,
+    promotion,
     publishing,
     solar_wind,
     training,
     training_sets,
 )
-from daycast.streaming import daily_tables, forecasts, live_readings
+from daycast.streaming import daily_tables, dashboard, forecasts, live_readings, settlement
 
 Job = Callable[..., DataFrame]
 
@@ -33,6 +34,7 @@ MODULES = (
     feature_views,
     training_sets,
     training,
+    promotion,
     diagnostics,
     inference,
     publishing,
@@ -40,6 +42,8 @@ MODULES = (
     daily_tables,
     live_readings,
     forecasts,
+    settlement,
+    dashboard,
 )
 
 

@@ -49,8 +49,8 @@ class Round:
     ) -> "Round":
         """Unsplit trees with fresh samples."""
         candidates = np.sort(random.permutation(feature_count)[: max(1, int(settings.feature_sample * feature_count))])
-        trees, multiplier = Trees.unsplit(len(positive_weights), settings.depth), random.integers(2**32, dtype=np.uint32)
-        return cls(trees, candidates, multiplier | 1, positive_weights, settings)
+        trees = Trees.unsplit(len(positive_weights), settings.depth)
+        return cls(trees, candidates, random.integers(2**32, dtype=np.uint32) | 1, positive_weights, settings)
 
     def residuals(self, shard: Shard) -> Residuals:
         """The derivatives of the weighted logistic loss that all earlier trees have left."""

@@ -18,7 +18,7 @@ CONFUSION = ("tp", "fp", "fn", "tn")
 RATIOS = ("accuracy", "precision", "recall", "f1")
 
 
-def confusion_aggregates(threshold: float = DECISION_THRESHOLD) -> list[Column]:
+def confusion_aggregates(threshold: Column | float = DECISION_THRESHOLD) -> list[Column]:
     """Aggregates for ``tp``, ``fp``, ``fn`` and ``tn``. A row with a null input is in none of them."""
     predicted, happened = F.col("probability") >= threshold, F.col("outcome") == 1
     cells = (predicted & happened, predicted & ~happened, ~predicted & happened, ~predicted & ~happened)

@@ -2,31 +2,60 @@
 
 import heapq
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_DAY_RANGES = 32
+# The end of the year 9999.
+LAST_DAY = 2_932_896
 
 
-def in_days_of(rows: DataFrame, time: str, margin_days: int = 0) -> Column:
-    """A filter on ``time`` that passes at least the days within ``margin_days`` of a day that ``rows`` has.
+@dataclass(frozen=True)
+class Days:
+    """A few closed ranges of days, counted from 1970.
 
-    Its bounds are literals, so Parquet scans skip what lies outside them: one very late row costs its own day,
-    not all the days since. The calendar bounds what is collected.
+    The filters made of them have literal bounds, so Parquet scans skip what lies outside: one very late row costs
+    its own day, not all the days since.
     """
-    days = rows.select(F.unix_date(F.col(time).cast("date"))).dropna().distinct().collect()
-    data_type = dict(rows.dtypes)[time]
 
-    def midnight(day: int) -> str:
-        return f"CAST(date_from_unix_date({day}) AS {data_type})"
+    ranges: Sequence[tuple[int, int]]
 
-    in_ranges = (
-        f"(`{time}` >= {midnight(first - margin_days)} AND `{time}` < {midnight(last + margin_days + 1)})"
-        for first, last in covering_ranges(sorted(day for [day] in days), MAX_DAY_RANGES)
-    )
-    return F.expr(" OR ".join(in_ranges) or "false")
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, margin_days: int = 0) -> "Days":
+        """At least the days within ``margin_days`` of a ``time`` in ``rows``. The calendar bounds what is collected."""
+        days = rows.select(F.unix_date(F.col(time).cast("date"))).dropna().distinct().collect()
+        return cls(covering_ranges(sorted(day for [day] in days), MAX_DAY_RANGES)).widened(margin_days)
+
+    @classmethod
+    def since(cls, first: int) -> "Days":
+        """All days from one on."""
+        return cls([(first, LAST_DAY)])
+
+    def widened(self, margin_days: int) -> "Days":
+        """These days, and that many before and after each."""
+        return Days([(first - margin_days, last + margin_days) for first, last in self.ranges])
+
+    def filter(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows whose ``time`` is on one of the days."""
+        return rows.where(self._any(f"`{time}` >= {{start}} AND `{time}` < {{end}}", dict(rows.dtypes)[time]))
+
+    def overlap(self, start: str, end: str) -> Column:
+        """Whether the half-open range between two timestamp columns touches one of the days."""
+        return self._any(f"`{end}` > {{start}} AND `{start}` < {{end}}", "timestamp_ntz")
+
+    def in_month(self, month: str) -> Column:
+        """Whether the month that begins on the date in that column has one of the days."""
+        return self._any(f"`{month}` >= trunc({{start}}, 'month') AND `{month}` < {{end}}", "date")
+
+    def _any(self, condition: str, data_type: str) -> Column:
+        def midnight(day: int) -> str:
+            return f"CAST(date_from_unix_date({day}) AS {data_type})"
+
+        each = (condition.format(start=midnight(first), end=midnight(last + 1)) for first, last in self.ranges)
+        return F.expr(" OR ".join(each) or "false")
 
 
 def covering_ranges(numbers: Sequence[int], at_most: int) -> list[tuple[int, int]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import GEOMAGNETIC, SOLAR, WEATHER
+from daycast.catalog import GEOMAGNETIC, SOLAR_ARCHIVE, WEATHER
 from daycast.domain import (
     AP_THRESHOLD,
     DATE,
@@ -37,7 +37,7 @@ def index_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = N
     work = Workspace(spark, data_dir, store_dir)
     table = work.table(GEOMAGNETIC)
     _load_index_archive(work, table)
-    return table.read()
+    return _in_one_batch(table)
 
 
 def index_csv_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -64,17 +64,18 @@ def weather_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     work = Workspace(spark, data_dir, store_dir)
     table = work.table(WEATHER)
     _load_weather_history(work, table)
-    return table.read()
+    return _in_one_batch(table)
 
 
 def solar_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the solar feature table from the hourly archive, and return it.
 
     Hours are filled forward and averaged per day, and only days that get all 19 features are kept. A report
-    gives each probe's last available hour and the number of days it lost.
+    gives each probe's last available hour and the number of days it lost. The table is the archive's own, and
+    leaves the features of the daily and the live solar product as they are.
     """
     work = Workspace(spark, data_dir, store_dir)
-    table = work.store.table(SOLAR)
+    table = work.store.table(SOLAR_ARCHIVE)
     _load_solar_archive(work, table)
     return table.read()
 
@@ -89,7 +90,7 @@ def full_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = No
     for label, spec, load in (
         ("geomagnetic", GEOMAGNETIC, _load_index_archive),
         ("weather", WEATHER, _load_weather_history),
-        ("solar", SOLAR, _load_solar_archive),
+        ("solar", SOLAR_ARCHIVE, _load_solar_archive),
     ):
         table = work.store.table(spec)
         if not table.exists():
@@ -147,6 +148,13 @@ def table_version_compare(spark: SparkSession, data_dir: str, store_dir: str | N
     )
 
 
+def _in_one_batch(table: Table) -> DataFrame:
+    """A backfill overlaps most of the history, which every later read would otherwise have to join with it."""
+    if len(table.batches()) > 1:
+        table.compact()
+    return table.read()
+
+
 def _load_index_archive(work: Workspace, table: Table) -> None:
     files = work.index_feed("archive")
     records = materialize(index_text.index_records(files))

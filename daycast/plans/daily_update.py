@@ -8,11 +8,11 @@ from daycast.domain import DATE, FETCH_ORDER, INDEX_VALUES, SITE, SITE_DAY
 from daycast.features.geomagnetic import KP_FEATURES, MAX_LAG, SITE_SERIES, with_index_features
 from daycast.features.scoring_window import run_dates
 from daycast.operators.fill import time_blocks, with_previous
-from daycast.operators.keyed import last_rows, matching, newest_per_key
-from daycast.operators.pruning import in_days_of
+from daycast.operators.keyed import matching, newest_per_key
+from daycast.operators.pruning import Days
 from daycast.session import materialize
 from daycast.sources.index_text import recent_complete_days
-from daycast.steps.loading import load_newest_nowcasts, load_weather
+from daycast.steps.loading import days_with_lags, load_newest_nowcasts, load_weather
 from daycast.store import FeatureStore
 from daycast.store.tables import Table
 from daycast.workspace import Workspace
@@ -45,7 +45,7 @@ def daily_update_catch_up(spark: SparkSession, data_dir: str, store_dir: str | N
     work = Workspace(spark, data_dir, store_dir)
     table = work.table(GEOMAGNETIC)
     ledger = work.store.table(RUN_LEDGER, table.version)
-    start = _table_before_first_catch_up(work.store, table)
+    start = _commit_before_first_catch_up(work.store, table)
     runs = work.index_feed("nowcast")
     pending = runs.join(ledger.read(), "fetch_id", "left_anti") if ledger.exists() else None
     if pending is not None:
@@ -57,7 +57,7 @@ def daily_update_catch_up(spark: SparkSession, data_dir: str, store_dir: str | N
         # Days that only earlier runs delivered stay as they are, since another job may have corrected them.
         newest = matching(newest, matching(kept, pending, ["fetch_id"]), SITE_DAY)
     table.upsert(newest)
-    ledger.upsert(_changes_per_run(runs, kept, start.where(in_days_of(kept, DATE))))
+    ledger.upsert(_changes_per_run(runs, kept, table.read(start, Days.of(kept, DATE))))
     return ledger.read()
 
 
@@ -70,7 +70,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, store_dir: s
     table = work.table(GEOMAGNETIC)
     upserted = table.upsert(recent_complete_days(work.index_feed("nowcast")), newest_by=FETCH_ORDER)
     marks = upserted.select(*SITE_DAY, F.lit(True).alias("upserted"))
-    days = _days_around_upserts(table, upserted).join(marks, list(SITE_DAY), "left").fillna({"upserted": False})
+    days = days_with_lags(table, upserted).join(marks, list(SITE_DAY), "left").fillna({"upserted": False})
     is_reached = F.max("upserted").over(SITE_SERIES.in_order.rowsBetween(-MAX_LAG, 0))
     features = with_index_features(days).withColumn("is_reached", is_reached)
     refreshed = materialize(features.where("is_reached").select(*SITE_DAY, "upserted", *KP_FEATURES))
@@ -78,11 +78,11 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, store_dir: s
     return refreshed
 
 
-def _table_before_first_catch_up(store: FeatureStore, table: Table) -> DataFrame:
+def _commit_before_first_catch_up(store: FeatureStore, table: Table) -> int:
     starts = store.notes(f"catch_up_start_v{table.version}")
     if not len(starts):
         starts.append({"commit": len(table.history)})
-    return table.read(starts.read()["commit"])
+    return starts.read()["commit"]
 
 
 def _changes_per_run(runs: DataFrame, kept: DataFrame, start: DataFrame) -> DataFrame:
@@ -107,10 +107,3 @@ def _changes_per_run(runs: DataFrame, kept: DataFrame, start: DataFrame) -> Data
         )
     )
     return runs.select("fetch_id", SITE).join(changes, "fetch_id", "left").fillna(0)
-
-
-def _days_around_upserts(table: Table, upserted: DataFrame) -> DataFrame:
-    """The table from the earliest upserted day on, and of the history before it only the rows that lags need."""
-    days, earliest = table.read(), upserted.agg(F.min(DATE)).first()[0]
-    is_history = F.col(DATE) < F.lit(earliest)
-    return days.where(~is_history).union(last_rows(days.where(is_history), [SITE], [DATE], MAX_LAG))

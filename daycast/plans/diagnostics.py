@@ -4,17 +4,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.domain import DATE, HORIZON, SITE_DAY
-from daycast.features.geomagnetic import LABELS, SITE_SERIES
+from daycast.domain import DATE, FETCH_ORDER, HORIZON, SITE_DAY
+from daycast.features.geomagnetic import AP_LEADS, LABELS, SITE_SERIES, with_labels
 from daycast.models.scoring import staged_counts, staged_log_loss, with_every_probability, with_probability
 from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.models.training import fit_models
 from daycast.operators.drift import stability_index
-from daycast.operators.metrics import CONFUSION, evaluate_counts
+from daycast.operators.keyed import newest_per_key
+from daycast.operators.metrics import CONFUSION, evaluate, evaluate_counts
 from daycast.operators.splits import CLASS_COUNTS, class_counts, is_train
 from daycast.recipes import STORM, label_of_horizon
 from daycast.session import materialize
-from daycast.steps.modelling import TOP_FEATURES, held_out_metrics, load_models
+from daycast.sources.index_text import index_records
+from daycast.steps.modelling import TOP_FEATURES, held_out_metrics, load_models, trees_of
 from daycast.workspace import Workspace
 
 _IMPORTANCE = pa.schema(
@@ -32,7 +34,7 @@ def score_history(
     training. The models are trained first if there are none.
     """
     work = Workspace(spark, data_dir, store_dir)
-    models = {horizon: saved.model for horizon, saved in load_models(work, STORM, model_version).items()}
+    models = trees_of(load_models(work, STORM, model_version))
     scored = with_every_probability(STORM.rows(work.store, work.read), models, HORIZON)
     scores = scored.select(*SITE_DAY, HORIZON, "subset", label_of_horizon().alias("label"), "probability")
     return work.store.dataset("score_history").write(scores)
@@ -121,6 +123,23 @@ def feature_drift(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return stability_index(STORM.rows(work.store, work.read), STORM.features, is_train())
 
 
+def solar_activity_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the sunspot number and the solar radio flux alone tell storm days one to five days ahead.
+
+    The index archive has them, but the models do not use them. Returns the ROC AUC per ``indicator`` and horizon,
+    with the day's own ap as a yardstick: near 0.5, an indicator is not worth adding. All four are judged on the same
+    days, those on which none of them, nor the later ap, is marked as unknown.
+    """
+    indicators = ["sn", "f107_obs", "f107_adj", "ap"]
+    records = index_records(Workspace(spark, data_dir).index_feed("archive"))
+    days = with_labels(newest_per_key(records, SITE_DAY, [*FETCH_ORDER, "line_no"])).where(F.least(*indicators) >= 0)
+    outcomes = (F.when(F.col(AP_LEADS[horizon]) >= 0, F.col(label)) for horizon, label in LABELS.items())
+    by_horizon = F.explode(F.map_from_arrays(F.lit(list(LABELS)), F.array(*outcomes))).alias(HORIZON, "outcome")
+    known = days.select(*indicators, by_horizon).dropna()
+    cases = known.unpivot([HORIZON, "outcome"], None, "indicator", "probability")
+    return evaluate(cases, ["indicator", HORIZON]).select("indicator", HORIZON, "positives", "negatives", "roc_auc")
+
+
 def _means_by_label(rows: DataFrame) -> DataFrame:
     per_horizon = (
         f"struct({horizon} AS {HORIZON}, avg(value) FILTER (WHERE {label} = 1) AS storm_mean,"

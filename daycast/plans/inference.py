@@ -3,25 +3,31 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daycast.catalog import PREDICTIONS
-from daycast.domain import DATE, INDEX_SLOTS, SITE, SITE_DAY, WEATHER_VALUES
-from daycast.features.geomagnetic import MAX_LAG, with_index_features
+from daycast.catalog import GEOMAGNETIC, LIVE_SOLAR_VIEW, predictions_of
+from daycast.domain import DATE, HORIZON, INDEX_SLOTS, SITE, SITE_DAY, TARGET_DATE, WEATHER_VALUES
+from daycast.features.geomagnetic import with_index_features
 from daycast.features.scoring_window import WINDOW_DAYS, full_windows, run_dates, scored_days, window_dates
+from daycast.features.solar import SOLAR_MODEL_FEATURES
 from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
-from daycast.operators.keyed import last_rows
-from daycast.operators.pruning import in_days_of
+from daycast.operators.keyed import union_all
+from daycast.operators.pruning import Days
 from daycast.operators.quality import require_rows
 from daycast.plans.backfill import full_backfill
 from daycast.plans.daily_update import daily_feature_update, daily_update_catch_up
+from daycast.plans.solar_wind import solar_nowcast_features
 from daycast.recipes import STORM, STORM_WITH_SOLAR
 from daycast.session import materialize, run_together, scratch_folder
 from daycast.steps.documents import context_days, publish_context, publish_predictions
-from daycast.steps.loading import load_newest_nowcasts, load_weather
-from daycast.steps.modelling import load_models, score_horizons
-from daycast.store.views import restricted
+from daycast.steps.loading import days_with_lags, load_newest_nowcasts, load_weather
+from daycast.steps.modelling import Family, load_models, newest_days, score_horizons, view_of
+from daycast.store.registry import family_of
+from daycast.store.views import FeatureView
 from daycast.workspace import Workspace
 
+_FORECAST = (SITE, HORIZON, "scored_date", TARGET_DATE)
+
 
 class _Refresh(NamedTuple):
     """The geomagnetic and weather rows that a refresh upserted, and the view's rows in the full windows."""
@@ -36,12 +42,17 @@ def inference_refresh_window(spark: SparkSession, data_dir: str, store_dir: str
 
     Sites without a complete day, or without all seven days before it, are reported instead.
     """
-    windows = _refresh(Workspace(spark, data_dir, store_dir)).windows
+    work = Workspace(spark, data_dir, store_dir)
+    windows = _refresh(work, STORM.view.get_or_create(work.store)).windows
     return windows.select(*SITE_DAY, "run_date", *INDEX_SLOTS, *WEATHER_VALUES)
 
 
 def daily_inference(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model_version: int | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    model_version: int | str | None = None,
+    publish_dir: str | None = None,
 ) -> DataFrame:
     """The daily run: refresh the store, score five horizons per site, and publish forecasts and context.
 
@@ -50,15 +61,15 @@ def daily_inference(
     """
     work = Workspace(spark, data_dir, store_dir)
     models = load_models(work, STORM, model_version)
-    refresh = _refresh(work)
+    refresh = _refresh(work, view_of(work, models))
     forecasts = materialize(score_horizons(scored_days(refresh.windows), models))
     run_together(
         spark,
-        lambda: work.store.table(PREDICTIONS).upsert(forecasts),
-        lambda: publish_predictions(work.store, forecasts),
-        lambda: publish_context(work.store, context_days(refresh.days, refresh.weather)),
+        lambda: work.store.table(predictions_of(STORM.name)).upsert(forecasts),
+        lambda: publish_predictions(work.store, forecasts, publish_dir),
+        lambda: publish_context(work.store, context_days(refresh.days, refresh.weather), publish_dir),
     )
-    return forecasts.drop("ap_threshold", "prediction")
+    return forecasts.select(*_FORECAST, "probability")
 
 
 def daily_inference_solar(
@@ -69,14 +80,55 @@ def daily_inference_solar(
     Every site is scored, also with missing values, a short history or no probe.
     """
     work = Workspace(spark, data_dir, store_dir)
-    view = STORM_WITH_SOLAR.view.get_or_create(work.store)
-    days = view.base(work.read)
-    require_rows(days, f"Feature view {view.name}")
+    require_rows(work.read(GEOMAGNETIC.name), f"Feature view {STORM_WITH_SOLAR.view.name}")
+    forecasts = _score_newest_days(work, load_models(work, STORM_WITH_SOLAR, model_version))
+    return forecasts.select(*_FORECAST, "ap_threshold", "probability", "prediction")
+
+
+def live_solar_inference(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model_version: int | str | None = None
+) -> DataFrame:
+    """The daily run on three live feeds: load the newest indices, weather and solar wind, and score with all three.
+
+    A site's latest complete nowcast day is scored with the solar models, if a payload has its weather and its probe's
+    feeds give that day's features. Other sites are reported with the first source that they lack. Returns five
+    forecasts per site with the solar features behind them. A rerun repeats no row.
+    """
+    work = Workspace(spark, data_dir, store_dir)
     models = load_models(work, STORM_WITH_SOLAR, model_version)
-    newest = last_rows(with_index_features(last_rows(days, [SITE], [DATE], MAX_LAG + 1)), [SITE], [DATE], 1)
-    forecasts = materialize(score_horizons(view.attach(newest, work.read), models))
-    work.store.table(PREDICTIONS).upsert(forecasts)
-    return forecasts
+    latest = materialize(run_dates(load_newest_nowcasts(work)).withColumnRenamed("run_date", DATE))
+    weather, _ = run_together(
+        spark, lambda: load_weather(work, latest), lambda: solar_nowcast_features(spark, data_dir, work.store.root.path)
+    )
+    days = with_index_features(days_with_lags(work.table(GEOMAGNETIC), latest)).join(latest, list(SITE_DAY))
+    delivered = weather.select(SITE, F.lit(True).alias("has_weather"))
+    view = LIVE_SOLAR_VIEW.get_or_create(work.store)
+    rows = view.attach(days, work.within(Days.of(latest, DATE))).join(delivered, SITE, "left")
+
+    lacks = F.when(F.isnull(DATE), "index").when(F.isnull("has_weather"), "weather").when(F.isnull("fetch_id"), "solar")
+    sites = materialize(work.input("sites").select(SITE).join(rows, SITE, "full").withColumn("lacks", lacks))
+    work.store.report("sites_without_live_source", sites.select(SITE, "lacks").dropna())
+    forecasts = materialize(score_horizons(sites.where("lacks IS NULL"), models))
+    work.store.table(predictions_of(STORM_WITH_SOLAR.name)).upsert(forecasts)
+    solar_fetch = F.col("fetch_id").alias("solar_fetch_id")
+    return forecasts.select(*_FORECAST, solar_fetch, *SOLAR_MODEL_FEATURES, "probability", "prediction")
+
+
+def score_registered_models(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model_version: int | str | None = None
+) -> DataFrame:
+    """Score each site's newest day with the plain and the solar models, each through the view saved with it.
+
+    Every family keeps its forecasts in a table of its own. Returns them side by side, with how many of a model's
+    inputs the scored day lacked.
+    """
+    work = Workspace(spark, data_dir, store_dir)
+    stored = union_all(
+        _score_newest_days(work, load_models(work, recipe, model_version)).withColumn("family", F.lit(family))
+        for family, recipe in (("plain", STORM), ("solar", STORM_WITH_SOLAR))
+    )
+    inputs = ("view_version", "feature_count", "missing_features")
+    return stored.select(SITE, "family", HORIZON, "scored_date", TARGET_DATE, *inputs, "probability")
 
 
 def end_to_end_run(
@@ -96,11 +148,20 @@ def end_to_end_run(
     return daily_inference(spark, data_dir, store_dir)
 
 
-def _refresh(work: Workspace) -> _Refresh:
-    view = STORM.view.get_or_create(work.store)
+def _score_newest_days(work: Workspace, models: Family) -> DataFrame:
+    """Upsert and return a family's forecasts. Of the view's other tables, only the scored days are read."""
+    view = view_of(work, models)
+    newest = materialize(newest_days(view.base(work.read)))
+    forecasts = score_horizons(view.attach(newest, work.within(Days.of(newest, DATE))), models)
+    [family] = {family_of(saved.name) for saved in models.values()}
+    stored = work.store.table(predictions_of(family)).upsert(forecasts)
+    return stored.withColumn("scored_date", F.date_sub(TARGET_DATE, HORIZON))
+
+
+def _refresh(work: Workspace, view: FeatureView) -> _Refresh:
     days = load_newest_nowcasts(work)
     runs = run_dates(days)
-    recent_tables = restricted(work.read, in_days_of(days, DATE, WINDOW_DAYS))
+    recent_tables = work.within(Days.of(days, DATE, WINDOW_DAYS))
 
     def read_windows() -> DataFrame:
         full = materialize(full_windows(view.base(recent_tables), runs))

@@ -15,7 +15,7 @@ from daycast.functions.display import risk_category
 from daycast.functions.values import reaches
 from daycast.operators import metrics
 from daycast.operators.keyed import salted_join
-from daycast.operators.pruning import in_days_of
+from daycast.operators.pruning import Days
 from daycast.recipes import STORM
 from daycast.session import materialize
 from daycast.store.registry import ModelRegistry
@@ -112,7 +112,8 @@ def risk_category_outcomes(spark: SparkSession, data_dir: str, store_dir: str |
 def champion_selection(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare model versions on the cases that all of them forecast, and give the best the alias 'champion'.
 
-    The greatest ROC AUC wins its horizon; on a tie, or where it is undefined, the newest version does.
+    The greatest ROC AUC wins its horizon; on a tie, or where it is undefined, the newest version does. The log may
+    name versions that the registry lacks; such champions are reported, and cannot be loaded until they are registered.
     """
     work = Workspace(spark, data_dir, store_dir)
     keys = [*FORECAST_KEY, "model_version"]
@@ -134,8 +135,8 @@ def champion_selection(spark: SparkSession, data_dir: str, store_dir: str | None
             (F.row_number().over(best_first) == 1).alias("is_champion"),
         )
     )
-    model_name = F.concat(F.lit(STORM.model_prefix), F.col(HORIZON).cast("string"))
-    ModelRegistry(work.store).assign("champion", ranking.where("is_champion").withColumn("model_name", model_name))
+    unknown = ModelRegistry(work.model_store()).assign("champion", STORM.name, ranking.where("is_champion"))
+    work.store.report("unregistered_champions", unknown)
     return ranking
 
 
@@ -204,7 +205,7 @@ def storm_warnings(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def _observed_days(work: Workspace, day: Column | None = None) -> DataFrame:
     """The geomagnetic table without the history that no forecast's ``day``, by default its target, falls in."""
     wanted = work.input("forecast_log").withColumn(DATE, F.col(TARGET_DATE) if day is None else day)
-    return work.read(GEOMAGNETIC.name).where(in_days_of(wanted, DATE))
+    return work.read(GEOMAGNETIC.name, Days.of(wanted, DATE))
 
 
 def _cases(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:

@@ -7,9 +7,10 @@ from daycast.catalog import DELIVERED_FORECASTS
 from daycast.domain import HORIZON, SITE, SITE_DAY
 from daycast.features.forecasts import latest_run, with_prediction
 from daycast.functions.display import heat_intensity, one_decimal, risk_category
+from daycast.session import materialize
 from daycast.sources.index_text import recent_complete_days
 from daycast.sources.inputs import read_input
-from daycast.sources.weather import newest_weather
+from daycast.sources.weather import weather_on
 from daycast.steps.documents import context_days, publish_context, publish_predictions
 from daycast.steps.loading import newest_nowcasts
 from daycast.workspace import Workspace
@@ -18,25 +19,30 @@ from daycast.workspace import Workspace
 DEFAULT_MAP_VALUE = 50.0
 
 
-def context_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def context_export(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, publish_dir: str | None = None
+) -> DataFrame:
     """Publish each site's last five complete days with their weather as nested JSON, and return them flat.
 
-    A day without weather is left out rather than replaced by an earlier one.
+    A day without weather is left out rather than replaced by an earlier one. A rerun replaces the documents in
+    ``context/`` below ``publish_dir``, by default the store's ``published/``.
     """
     work = Workspace(spark, data_dir, store_dir)
-    documents = publish_context(work.store, _newest_context(work))
+    documents = publish_context(work.store, _newest_context(work), publish_dir)
     entries = documents.select(SITE, F.inline("context"))
     return entries.selectExpr(SITE, "date AS date_text", "geomagnetic.*", "weather.*")
 
 
-def prediction_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def prediction_export(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, publish_dir: str | None = None
+) -> DataFrame:
     """Publish the forecasts of each site's latest scored day as JSON, and return them as read back.
 
     Each site gets one document, with its forecasts by ascending horizon and their days as milliseconds since 1970.
-    A rerun replaces the documents.
+    A rerun replaces the documents in ``predictions/`` below ``publish_dir``, by default the store's ``published/``.
     """
     work = Workspace(spark, data_dir, store_dir)
-    documents = publish_predictions(work.store, latest_run(work.input("forecast_log")))
+    documents = publish_predictions(work.store, latest_run(work.input("forecast_log")), publish_dir)
     records = documents.select(SITE, F.inline("predictions"))
     return records.selectExpr(SITE, HORIZON, "timestamp AS timestamp_ms", "probability")
 
@@ -95,4 +101,5 @@ def map_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newest_context(work: Workspace) -> DataFrame:
-    return context_days(recent_complete_days(newest_nowcasts(work)), newest_weather(work.input("weather_payloads")))
+    days = materialize(recent_complete_days(newest_nowcasts(work)))
+    return context_days(days, weather_on(work.input("weather_payloads"), days))

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.catalog import SOLAR_VIEW, WEATHER_VIEW
+from daycast.catalog import ARCHIVE_SOLAR_VIEW, SOLAR_VIEW, WEATHER_VIEW
 from daycast.domain import DATE, HORIZON, SITE_DAY
 from daycast.features.geomagnetic import (
     BASE_FEATURES,
@@ -25,6 +25,9 @@ from daycast.store.views import FeatureView, Tables
 
 OpenFuture = Literal["unknown", "zero", "drop_tail"]
 
+# The solar products that models can be trained on: the daily input table, or what the backfill made of the archive.
+SOLAR_VIEWS = {"daily": SOLAR_VIEW, "archive": ARCHIVE_SOLAR_VIEW}
+
 DEFAULT_CUTOFF = datetime.date(2025, 5, 1)
 
 
@@ -43,11 +46,6 @@ class Recipe:
     cutoff: datetime.date | None = None
     open_future: OpenFuture = "unknown"
 
-    @property
-    def model_prefix(self) -> str:
-        """A model's registered name is this, followed by its horizon."""
-        return f"{self.name}_h"
-
     def rows(self, store: FeatureStore, tables: Tables) -> DataFrame:
         """The labelled rows with their ``subset``, split at one date for all sites."""
         cutoff = self.cutoff or cutoff_date(self.view.base(tables), DATE)

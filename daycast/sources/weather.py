@@ -11,6 +11,7 @@ from daycast.domain import DATE, FETCH_ORDER, SITE_DAY, WEATHER_VALUES
 from daycast.functions.times import SECONDS_PER_DAY, step_count, step_time
 from daycast.functions.values import count_true, nan_to_null
 from daycast.operators.keyed import newest_per_key
+from daycast.operators.pruning import Days
 
 _PAYLOAD = ("fetch_id", "site_id", "fetched_at")
 
@@ -42,6 +43,12 @@ def newest_weather(payloads: DataFrame) -> DataFrame:
     return newest_per_key(complete_days(payloads), SITE_DAY, FETCH_ORDER)
 
 
+def weather_on(payloads: DataFrame, days: DataFrame) -> DataFrame:
+    """``newest_weather`` for the sites and dates of ``days``. Payloads for other dates are not even read."""
+    touching = payloads.where(Days.of(days, DATE).overlap("start_at", "end_at"))
+    return newest_per_key(complete_days(touching).join(days, list(SITE_DAY), "left_semi"), SITE_DAY, FETCH_ORDER)
+
+
 def unsound_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload that is not sound, with the first ``reason`` that applies."""
     reason = (

@@ -4,12 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daycast.domain import DATE, HORIZON, KP_SLOTS, SITE, SITE_DAY, TARGET_DATE
+from daycast.folders import Folder
 from daycast.functions.times import midnight_millis
 from daycast.operators.keyed import last_rows
 from daycast.store import FeatureStore
+from daycast.store.published import PublishedDocuments
 
 CONTEXT_DAYS = 5
 
+_SCHEMAS = {
+    "predictions": "timestamp: bigint, horizon_days: int, probability: double",
+    "context": "date: string, geomagnetic: struct<ap: double, kp_max: double>,"
+    " weather: struct<cloud_cover: double, precipitation: double>",
+}
+
+
+def published(store: FeatureStore, kind: str, publish_dir: str | None = None) -> PublishedDocuments:
+    """The 'predictions' or 'context' documents, in the folder of that name in ``publish_dir`` or in the store."""
+    root = Folder(store.spark, publish_dir) if publish_dir else store.root / "published"
+    return PublishedDocuments(root / kind, SITE, f"{SITE} bigint, {kind} array<struct<{_SCHEMAS[kind]}>>")
+
 
 def context_days(days: DataFrame, weather: DataFrame) -> DataFrame:
     """Those of each site's last five geomagnetic days that have weather, with the four figures that are shown."""
@@ -26,19 +40,18 @@ def context_days(days: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def publish_context(store: FeatureStore, context: DataFrame) -> DataFrame:
-    """Replace the context documents, one line of JSON per site, and return them as read back."""
+def context_documents(context: DataFrame) -> DataFrame:
+    """One document per site, with its context days in order."""
     entry = F.struct(
         F.col(DATE).cast("string").alias("date"),
         F.struct("ap", "kp_max").alias("geomagnetic"),
         F.struct("cloud_cover", "precipitation").alias("weather"),
     )
-    documents = context.groupBy(SITE).agg(F.sort_array(F.collect_list(entry)).alias("context"))
-    return store.dataset("context").write(documents, "json")
+    return context.groupBy(SITE).agg(F.sort_array(F.collect_list(entry)).alias("context"))
 
 
-def publish_predictions(store: FeatureStore, forecasts: DataFrame) -> DataFrame:
-    """Replace the prediction documents by these forecasts, one per site and horizon; return them as read back."""
+def prediction_documents(forecasts: DataFrame) -> DataFrame:
+    """One document per site, from one forecast per site and horizon."""
     by_horizon = F.sort_array(F.collect_list(F.struct(HORIZON, TARGET_DATE, "probability")))
     records = F.transform(
         by_horizon,
@@ -48,4 +61,14 @@ def publish_predictions(store: FeatureStore, forecasts: DataFrame) -> DataFrame:
             forecast["probability"].alias("probability"),
         ),
     )
-    return store.dataset("predictions").write(forecasts.groupBy(SITE).agg(records.alias("predictions")), "json")
+    return forecasts.groupBy(SITE).agg(records.alias("predictions"))
+
+
+def publish_context(store: FeatureStore, context: DataFrame, publish_dir: str | None = None) -> DataFrame:
+    """Replace all context documents by those of these days, and return them as read back."""
+    return published(store, "context", publish_dir).replace(context_documents(context))
+
+
+def publish_predictions(store: FeatureStore, forecasts: DataFrame, publish_dir: str | None = None) -> DataFrame:
+    """Replace all prediction documents by those of these forecasts, and return them as read back."""
+    return published(store, "predictions", publish_dir).replace(prediction_documents(forecasts))

@@ -1,14 +1,16 @@
 """Getting fetched files into the store."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daycast.catalog import GEOMAGNETIC, WEATHER
-from daycast.domain import DATE, FETCH_ORDER, SITE, SITE_DAY
-from daycast.operators.keyed import newest_per_key
-from daycast.operators.pruning import in_days_of
+from daycast.domain import DATE, FETCH_ORDER, SITE
+from daycast.features.geomagnetic import MAX_LAG
+from daycast.operators.keyed import last_rows, newest_per_key
+from daycast.operators.pruning import Days
 from daycast.session import materialize, run_together
 from daycast.sources.index_text import FIELDS, HEADER, parse_files, recent_days, unusable_files
-from daycast.sources.weather import newest_weather
+from daycast.sources.weather import weather_on
 from daycast.store import FeatureStore
 from daycast.store.tables import Table
 from daycast.workspace import Workspace
@@ -37,8 +39,24 @@ def load_nowcasts(files: DataFrame, table: Table, store: FeatureStore) -> DataFr
 
 def load_weather(work: Workspace, days: DataFrame) -> DataFrame:
     """Upsert and return the newest complete weather for the given sites and days, where there is any."""
-    delivered = newest_weather(work.input("weather_payloads")).where(in_days_of(days, DATE))
-    return work.table(WEATHER).upsert(delivered.join(days, list(SITE_DAY), "left_semi"))
+    return work.table(WEATHER).upsert(weather_on(work.input("weather_payloads"), days))
+
+
+def days_with_lags(table: Table, wanted: DataFrame) -> DataFrame:
+    """For the sites of ``wanted``, the rows from each one's own first wanted day on, and the three before that.
+
+    Those three are looked for in the days just before. Only sites with a gap there search their whole history.
+    """
+    starts = materialize(wanted.groupBy(SITE).agg(F.min(DATE).alias("start")))
+    first_day = starts.agg(F.unix_date(F.min("start"))).first()[0] or 0
+    reach, is_history = F.date_sub("start", MAX_LAG), F.col(DATE) < F.col("start")
+    recent = table.read(days=Days.since(first_day - MAX_LAG)).join(starts, SITE)
+    near = materialize(recent.where(F.col(DATE) >= reach))
+    lacking = near.groupBy(SITE, "start").agg(F.count_if(is_history).alias("found")).where(F.col("found") < MAX_LAG)
+    if lacking.isEmpty():
+        return near.drop("start")
+    older = last_rows(table.read().join(lacking.drop("found"), SITE).where(is_history), [SITE], [DATE], MAX_LAG)
+    return near.unionByName(older.where(F.col(DATE) < reach)).drop("start")
 
 
 def export_records(store: FeatureStore, records: DataFrame) -> DataFrame:

@@ -1,29 +1,34 @@
 """From a recipe to registered models, and from registered models to forecasts."""
 
+import datetime
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daycast.catalog import SITE_MODELS
-from daycast.domain import AP_THRESHOLD, DATE, FETCH_ORDER, HORIZON, HORIZONS, SITE, SITE_DAY, TARGET_DATE
+from daycast.domain import AP_THRESHOLD, DATE, HORIZON, HORIZONS, SITE, SITE_DAY, TARGET_DATE
 from daycast.features.forecasts import with_prediction
-from daycast.features.geomagnetic import LABELS
+from daycast.features.geomagnetic import LABELS, MAX_LAG, with_index_features
+from daycast.functions.values import count_true
 from daycast.models.scoring import with_every_probability
 from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
 from daycast.models.training import fit_models
 from daycast.models.trees import BoostedTrees
+from daycast.operators.keyed import last_rows
 from daycast.operators.metrics import CONFUSION, RATIOS, evaluate, with_ratios
 from daycast.operators.splits import CLASS_COUNTS, is_train, verify_split
 from daycast.recipes import Recipe, label_counts, label_of_horizon
 from daycast.session import materialize, run_together
 from daycast.store import FeatureStore
 from daycast.store.datasets import Dataset
-from daycast.store.registry import ModelRegistry, RegisteredModel, model_schema
-from daycast.store.views import Tables
+from daycast.store.registry import ModelRegistry, RegisteredModel, model_name, model_schema
+from daycast.store.views import FeatureView, Tables
 from daycast.workspace import Workspace
 
+Family = Mapping[int, RegisteredModel]
+
 PREVIEW_ROWS = 5
 TOP_FEATURES = 20
 
@@ -38,27 +43,45 @@ def write_training_set(recipe: Recipe, store: FeatureStore, tables: Tables) -> D
     return dataset
 
 
-def train(work: Workspace, recipe: Recipe, settings: BoostSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fit a recipe's models, register each with all that is known about it, and return one row of metrics each."""
+def train(work: Workspace, recipe: Recipe, settings: BoostSettings = DEFAULT_SETTINGS, **details: object) -> DataFrame:
+    """Fit a recipe's models, register them as one version with all that is known, and return their metrics."""
     store = work.model_store()
     training_set = write_training_set(recipe, store, work.read)
-    rows = training_set.read()
-    fitted = fit_models(rows.where(is_train()), recipe.features, list(LABELS.values()), SITE_DAY, settings)
-    models = dict(zip(HORIZONS, fitted))
-    scored = with_every_probability(rows.where(~is_train()), models, HORIZON)
-    tested = scored.withColumn("outcome", label_of_horizon()).where("outcome IS NOT NULL")
-    metrics = materialize(held_out_metrics(label_counts(rows), tested, HORIZON))
+    details["training_set_version"] = len(training_set.history)
+    metrics, models = fit_family(recipe, training_set.read(), settings, **details)
+    ModelRegistry(store).register(*models.values())
+    return metrics
 
-    provenance = {
+
+def fit_family(recipe: Recipe, rows: DataFrame, settings: BoostSettings, **details: object) -> tuple[DataFrame, Family]:
+    """The metrics on the 'test' rows, and the models that were fitted on the 'train' rows, ready to be registered."""
+    fitted = fit_models(rows.where(is_train()), recipe.features, list(LABELS.values()), SITE_DAY, settings)
+    models, test = dict(zip(HORIZONS, fitted)), rows.where("subset = 'test'")
+    metrics = materialize(held_out_metrics(label_counts(rows), labelled_scores(test, models), HORIZON))
+    details |= {
         "ap_threshold": AP_THRESHOLD,
         "view": {"name": recipe.view.name, "version": recipe.view.version},
-        "training_set_version": len(training_set.history),
+        "cutoff_date": test.agg(F.min(DATE).cast("string")).first()[0],
         "settings": asdict(settings),
         "schema": model_schema(rows.select(*recipe.features).schema),
     }
-    for result in metrics.collect():
-        _register(ModelRegistry(store), recipe, models[result[HORIZON]], result, provenance)
-    return metrics
+    return metrics, {row[HORIZON]: _described(recipe, models[row[HORIZON]], row, details) for row in metrics.collect()}
+
+
+def labelled_scores(rows: DataFrame, models: Mapping[int, BoostedTrees]) -> DataFrame:
+    """One case, with its ``probability`` and ``outcome``, per row and horizon whose label is known."""
+    scored = with_every_probability(rows, models, HORIZON)
+    return scored.withColumn("outcome", label_of_horizon()).where("outcome IS NOT NULL")
+
+
+def trees_of(models: Family) -> dict[int, BoostedTrees]:
+    """The bare models by horizon."""
+    return {horizon: saved.model for horizon, saved in models.items()}
+
+
+def by_horizon(values: Mapping[int, object]) -> Column:
+    """The value, or column, that belongs to a row's horizon."""
+    return F.coalesce(*(F.when(F.col(HORIZON) == horizon, value) for horizon, value in values.items()))
 
 
 def held_out_metrics(counts: DataFrame, tested: DataFrame, key: str) -> DataFrame:
@@ -69,13 +92,20 @@ def held_out_metrics(counts: DataFrame, tested: DataFrame, key: str) -> DataFram
 
 def load_models(
     work: Workspace, recipe: Recipe, version: int | str | None = None, settings: BoostSettings = DEFAULT_SETTINGS
-) -> dict[int, RegisteredModel]:
-    """A recipe's models by horizon: a version, an alias or the newest. They are trained first if any is absent."""
+) -> Family:
+    """A recipe's models by horizon: a version, an alias or the newest. They are trained first if there are none."""
     registry = ModelRegistry(work.model_store())
-    names = {horizon: f"{recipe.model_prefix}{horizon}" for horizon in HORIZONS}
-    if not all(map(registry.latest_version, names.values())):
+    if not registry.latest_version(recipe.name):
         train(work, recipe, settings)
-    return {horizon: registry.load(name, version) for horizon, name in names.items()}
+    return registry.load_family(recipe.name, version)
+
+
+def view_of(work: Workspace, models: Family) -> FeatureView:
+    """The saved view that some models were trained on."""
+    views = {(saved.details["view"]["name"], saved.details["view"]["version"]) for saved in models.values()}
+    if len(views) > 1:
+        raise ValueError(f"Models that score together must share a view, but these were trained on {sorted(views)}")
+    return FeatureView.load(work.model_store(), *views.pop())
 
 
 def load_site_models(store: FeatureStore, site_id: int) -> dict[int, BoostedTrees]:
@@ -84,20 +114,33 @@ def load_site_models(store: FeatureStore, site_id: int) -> dict[int, BoostedTree
     return {horizon: BoostedTrees.from_record(model.asDict()) for horizon, model in saved.collect()}
 
 
-def score_horizons(days: DataFrame, models: Mapping[int, RegisteredModel]) -> DataFrame:
-    """One forecast per feature row and horizon, judged by the threshold that was saved with its model."""
-    scored = with_every_probability(days, {horizon: saved.model for horizon, saved in models.items()}, HORIZON)
-    threshold = F.coalesce(*(F.when(F.col(HORIZON) == horizon, saved.threshold) for horizon, saved in models.items()))
-    return with_prediction(scored, threshold).select(
-        SITE,
-        HORIZON,
-        F.col(DATE).alias("scored_date"),
+def score_horizons(days: DataFrame, models: Family) -> DataFrame:
+    """Every feature row once per horizon, with the forecast of that horizon's model and where it came from."""
+
+    def about(saved: RegisteredModel) -> Column:
+        return F.struct(
+            F.lit(saved.name).alias("model_name"),
+            F.lit(saved.version).alias("model_version"),
+            F.lit(float(saved.threshold)).alias("threshold"),
+            F.lit(saved.details["view"]["version"]).alias("view_version"),
+            F.lit(len(saved.model.features)).alias("feature_count"),
+            missing[saved.model.features].alias("missing_features"),
+        )
+
+    missing = {names: count_true(map(F.isnull, names)) for names in {saved.model.features for saved in models.values()}}
+    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+    scored = with_every_probability(days, trees_of(models), HORIZON).select(
+        "*",
+        F.inline(F.array(by_horizon({horizon: about(saved) for horizon, saved in models.items()}))),
+        F.lit(now.isoformat()).cast("timestamp_ntz").alias("issued_at"),
         F.date_add(DATE, HORIZON).alias(TARGET_DATE),
-        "ap_threshold",
-        "probability",
-        "prediction",
-        *(name for name in FETCH_ORDER if name in days.columns),
     )
+    return with_prediction(scored, F.col("threshold")).withColumnRenamed(DATE, "scored_date")
+
+
+def newest_days(days: DataFrame) -> DataFrame:
+    """Each site's last geomagnetic day, with the features that it takes from the rows before it."""
+    return last_rows(with_index_features(last_rows(days, [SITE], [DATE], MAX_LAG + 1)), [SITE], [DATE], 1)
 
 
 def _first_rows(rows: DataFrame) -> list[dict]:
@@ -106,14 +149,12 @@ def _first_rows(rows: DataFrame) -> list[dict]:
     return [row.asDict() for row in rows.where(F.col(SITE).isin(sites)).orderBy(DATE, SITE).take(PREVIEW_ROWS)]
 
 
-def _register(registry: ModelRegistry, recipe: Recipe, model: BoostedTrees, metrics: Row, provenance: dict) -> None:
-    positive_ratio = metrics.train_pos / max(metrics.train_pos + metrics.train_neg, 1)
-    registry.register(
-        f"{recipe.model_prefix}{metrics[HORIZON]}",
-        model,
-        description=f"Probability that ap reaches {AP_THRESHOLD} in {metrics[HORIZON]} day(s)",
-        metrics=metrics.asDict() | {"train_pos_ratio": positive_ratio},
-        confusion_matrix=[[metrics.tn, metrics.fp], [metrics.fn, metrics.tp]],
-        top_features=model.importance()[:TOP_FEATURES],
-        **provenance,
-    )
+def _described(recipe: Recipe, model: BoostedTrees, metrics: Row, details: dict) -> RegisteredModel:
+    own = {
+        "description": f"Probability that ap reaches {AP_THRESHOLD} in {metrics[HORIZON]} day(s)",
+        "metrics": metrics.asDict()
+        | {"train_pos_ratio": metrics.train_pos / max(metrics.train_pos + metrics.train_neg, 1)},
+        "confusion_matrix": [[metrics.tn, metrics.fp], [metrics.fn, metrics.tp]],
+        "top_features": model.importance()[:TOP_FEATURES],
+    }
+    return RegisteredModel(model_name(recipe.name, metrics[HORIZON]), model, own | details)

@@ -1,8 +1,8 @@
 """The feature store: keyed tables, published datasets, reports and saved definitions in one shared folder.
 
 Everything is Parquet, CSV or JSON written by Spark into a new folder, and then made visible by one small JSON
-record. A job that stops halfway therefore leaves the earlier state readable, and nothing is ever overwritten
-or deleted.
+record. A job that stops halfway therefore leaves the earlier state readable. Only the documents for the dashboard
+are replaced where they lie, because its readers know just one path.
 """
 
 from daycast.store.feature_store import FeatureStore

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StructType
 
-from daycast.domain import DECISION_THRESHOLD
+from daycast.domain import DECISION_THRESHOLD, HORIZON, HORIZONS
 from daycast.models.trees import BoostedTrees
 from daycast.store.feature_store import FeatureStore
 from daycast.store.history import History
@@ -25,70 +25,109 @@ ALIASES = TableSpec(
 )
 
 _SUMMARY_SCHEMA = """
-    threshold double,
-    details struct<
-        view: struct<version: int>,
-        training_set_version: int,
-        metrics: struct<roc_auc: double, accuracy: double, precision: double, recall: double, f1: double>>"""
+    models map<string, struct<
+        threshold: double,
+        details: struct<
+            view: struct<version: int>,
+            training_set_version: int,
+            metrics: struct<roc_auc: double, accuracy: double, precision: double, recall: double, f1: double>>>>"""
 
 
 @dataclass(frozen=True)
 class RegisteredModel:
-    """A saved model with the probability from which it predicts a storm, and what is known of its training."""
+    """A model with the probability from which it predicts a storm, and what is known of its training.
+
+    It has no ``version`` until it has been registered.
+    """
 
     name: str
-    version: int
     model: BoostedTrees
-    threshold: float
     details: dict[str, Any]
+    threshold: float = DECISION_THRESHOLD
+    version: int | None = None
+
+
+def model_name(family: str, horizon: int) -> str:
+    """The name of a family's model for one horizon."""
+    return f"{family}_h{horizon}"
+
+
+def family_of(name: str) -> str:
+    """The inverse of ``model_name``."""
+    return name.rpartition("_h")[0] or name
 
 
 class ModelRegistry:
-    """The models of a store. Each version is one self-contained JSON record."""
+    """The models of a store. A version is one JSON record with all models of a family, so it is never torn."""
 
     def __init__(self, store: FeatureStore):
         self.store = store
 
-    def register(self, name: str, model: BoostedTrees, threshold: float = DECISION_THRESHOLD, **details: Any) -> int:
-        """Save the next version of a model and return its number. Earlier versions stay loadable."""
-        return self._versions(name).append({"threshold": threshold, "details": details, "model": model.to_record()})
+    def register(self, *models: RegisteredModel) -> int:
+        """Save models of one family as its next version, all or none, and return the number.
+
+        The family's other models are carried over, and earlier versions stay loadable.
+        """
+        [family] = {family_of(saved.name) for saved in models}
+        history = self._history(family)
+        latest = len(history)
+        entries = history.read(latest)["models"] if latest else {}
+        for saved in models:
+            trees = saved.model.to_record()
+            entries[saved.name] = {"threshold": saved.threshold, "details": saved.details, "model": trees}
+        return history.append({"models": entries}, after=latest)
 
-    def latest_version(self, name: str) -> int:
-        """The newest version of a model; 0 if it has none."""
-        return len(self._versions(name))
+    def latest_version(self, family: str) -> int:
+        """The newest version of a family; 0 if it has none."""
+        return len(self._history(family))
 
     def load(self, name: str, version: int | str | None = None) -> RegisteredModel:
         """A model by its version number or by an alias; by default the newest."""
-        number = self.resolve(name, version) if isinstance(version, str) else version or self.latest_version(name)
-        record = self._versions(name).read(number)
-        model = BoostedTrees.from_record(record["model"])
-        return RegisteredModel(name, number, model, record["threshold"], record["details"])
+        history = self._history(family_of(name))
+        number = self.resolve(name, version) if isinstance(version, str) else version or len(history)
+        entry = history.read(number)["models"].get(name) if 1 <= number <= len(history) else None
+        if entry is None:
+            wanted = f"version {number}, its {version}," if isinstance(version, str) else f"version {number or 1}"
+            raise LookupError(f"Model {name} has no {wanted} in the registry at {self.store.root.path}")
+        model = BoostedTrees.from_record(entry["model"])
+        return RegisteredModel(name, model, entry["details"], entry["threshold"], number)
+
+    def load_family(self, family: str, version: int | str | None = None) -> dict[int, RegisteredModel]:
+        """A family's models by horizon. An alias may stand for another version at each horizon."""
+        version = version or self.latest_version(family)
+        return {horizon: self.load(model_name(family, horizon), version) for horizon in HORIZONS}
 
     def summary(self) -> DataFrame:
         """One row per model and version, with where it came from and how it did on its test set."""
-        models = (self.store.root / "models").require()
-        return self.store.spark.read.json(f"{models.path}/*/[0-9]*.json", _SUMMARY_SCHEMA).selectExpr(
-            "split_part(_metadata.file_path, '/', -2) AS model_name",
-            "int(split_part(_metadata.file_name, '.', 1)) AS model_version",
-            "threshold",
-            "details.view.version AS view_version",
-            "details.training_set_version",
-            "details.metrics.*",
+        folder = (self.store.root / "models").require()
+        models = self.store.spark.read.json(f"{folder.path}/*/[0-9]*.json", _SUMMARY_SCHEMA).selectExpr(
+            "int(split_part(_metadata.file_name, '.', 1)) AS model_version", "explode(models) AS (model_name, saved)"
+        )
+        return models.selectExpr(
+            "model_name",
+            "model_version",
+            "saved.threshold",
+            "saved.details.view.version AS view_version",
+            "saved.details.training_set_version",
+            "saved.details.metrics.*",
         )
 
-    def assign(self, alias: str, versions: DataFrame) -> None:
-        """Point an alias at the ``model_version`` of each ``model_name`` in ``versions``."""
-        self.store.table(ALIASES).upsert(versions.withColumn("alias", F.lit(alias)))
+    def assign(self, alias: str, family: str, versions: DataFrame) -> DataFrame:
+        """Point an alias at the ``model_version`` of each ``horizon_days``; return those that are not registered."""
+        named = {"model_name": F.concat(F.lit(f"{family}_h"), F.col(HORIZON).cast("string")), "alias": F.lit(alias)}
+        assigned = self.store.table(ALIASES).upsert(versions.withColumns(named))
+        return assigned.where(~F.col("model_version").between(1, self.latest_version(family)))
 
     def resolve(self, name: str, alias: str) -> int:
         """The version that an alias stands for."""
-        found = self.store.read(ALIASES.name).where((F.col("model_name") == name) & (F.col("alias") == alias)).first()
+        aliases = self.store.table(ALIASES).read()
+        found = aliases.where((F.col("model_name") == name) & (F.col("alias") == alias)).first()
         if found is None:
             raise LookupError(f"Model {name} has no alias {alias}")
         return found.model_version
 
-    def _versions(self, name: str) -> History:
-        return History(self.store.root / "models" / name)
+    def _history(self, family: str) -> History:
+        return History(self.store.root / "models" / family)
 
 
 def model_schema(inputs: StructType) -> dict[str, list[dict[str, Any]]]:

@@ -32,8 +32,8 @@ class TableSpec:
     """What a table holds, and the rules that are checked on every insert.
 
     Keys are never null. Of two rows with the same ``keys`` the later upsert wins, unless the table has
-    ``precedence`` columns: then the row that is greater in those wins, whenever it came. Files are sorted by
-    ``event_time``, one of the keys, so that a filter on it skips most of their pages.
+    ``precedence`` columns: then the row that is greater in those wins, whenever it came. Files are split by the
+    month of ``event_time``, one of the keys, and sorted by it, so that a filter on it skips most of the data.
     """
 
     name: str

@@ -2,7 +2,8 @@
 
 A table is a list of Parquet folders, its *batches*. An upsert adds one with only its own rows, so a daily load
 costs the same whatever the size of the table. Reading lays the later batches over the first with a join, and
-batches are merged before their number slows that down.
+batches are merged before their number slows that down. A batch has one folder per month of its event time, so a read
+of some days opens only their files.
 """
 
 import logging
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from daycast.folders import Folder
 from daycast.operators.columns import without_nan
 from daycast.operators.keyed import newest_per_key, union_all
+from daycast.operators.pruning import Days
 from daycast.operators.quality import QualityError, Rule, require_columns, split_by_rules, suite_results
 from daycast.session import run_together
 from daycast.store.history import History, new_data_name
@@ -27,6 +29,7 @@ log = logging.getLogger(__name__)
 OnFailure = Literal["report", "raise", "quarantine"]
 
 MAX_BATCHES = 16
+MONTH = "event_month"
 
 
 @dataclass(frozen=True)
@@ -97,18 +100,21 @@ class Table:
         passed, failed = split_by_rules(self._one_per_key(rows, newest_by), self.spec.rules)
         return run_together(self.folder.spark, lambda: self._add_batch(passed), lambda: self.quarantine.upsert(failed))
 
-    def read(self, commit: int | None = None) -> DataFrame:
-        """One row per key, as of now or as of an earlier commit. Before its first commit a table is empty."""
+    def read(self, commit: int | None = None, days: Days | None = None) -> DataFrame:
+        """One row per key, as of now or as of an earlier commit. Before its first commit a table is empty.
+
+        With ``days``, only the rows whose event time is on one of them.
+        """
         batches = self.batches(commit)
         if not batches:
             return self.folder.spark.createDataFrame([], self.spec.schema)
-        return self._overlay(batches).to(self.spec.schema)
+        return self._overlay(batches, days).to(self.spec.schema)
 
     def compact(self) -> None:
         """Rewrite the table as a single batch of its own, after which reading it needs no join."""
         commit = len(self.history)
         if batches := self.batches(commit):
-            self._commit(commit, [self._merge(batches)])
+            self._commit(commit, [self._merge(batches)], self.validation(commit))
 
     def batches(self, commit: int | None = None) -> list[Batch]:
         """What the table consists of, oldest first, as of now or as of an earlier commit."""
@@ -116,7 +122,7 @@ class Table:
         return [Batch(**batch) for batch in self.history.read(number)["batches"]] if number else []
 
     def validation(self, commit: int | None = None) -> list[dict[str, Any]]:
-        """The result of every rule for the rows that a commit inserted."""
+        """The result of every rule for the rows last inserted, as of now or as of an earlier commit."""
         return self.history.read(commit)["validation"]
 
     @property
@@ -152,41 +158,50 @@ class Table:
 
     def _write(self, rows: DataFrame, rules: Sequence[Rule] = ()) -> tuple[Batch, list[dict[str, Any]]]:
         typed = rows.select(*(field.column() for field in self.spec.fields))
-        figures = [F.count("*").alias("rows")]
+        figures, folders = [F.count("*").alias("rows")], []
         if event_time := self.spec.event_time:
-            typed = typed.sortWithinPartitions(event_time)
+            typed, folders = typed.withColumn(MONTH, F.trunc(F.col(event_time).cast("date"), "month")), [MONTH]
             figures.append(F.min(event_time).cast("string").alias("earliest"))
         if rules:
             figures.append(suite_results(typed, rules).alias("results"))
         name, observation = new_data_name(), Observation()
-        typed.observe(observation, *figures).write.parquet((self.folder / name).path)
+        observed = typed.observe(observation, *figures)
+        ordered = observed.sortWithinPartitions(MONTH, event_time) if event_time else observed
+        ordered.write.partitionBy(*folders).parquet((self.folder / name).path)
         written = observation.get
         results = [result.asDict() for result in written.get("results", ())]
         return Batch(name, written["rows"], written.get("earliest")), results
 
-    def _read_batch(self, batch: Batch) -> DataFrame:
+    def _read_batch(self, batch: Batch, days: Days | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(self.spec.schema)
         if batch.is_starting_state:
-            return without_nan(reader.parquet(batch.path))
-        return reader.parquet((self.folder / batch.path).path)
-
-    def _overlay(self, batches: list[Batch]) -> DataFrame:
-        first, *later = batches
-        if not later or (self.spec.precedence and not first.is_starting_state):
-            return self._newest(batches)
-        # Here any later row beats the first batch, which is usually the largest, so it needs no ranking.
-        stored, rest, keys = self._read_batch(first), self._newest(later), list(self.spec.keys)
+            rows = without_nan(reader.parquet(batch.path))
+        else:
+            rows = reader.parquet((self.folder / batch.path).path)
+        if days is not None:
+            months = rows.where(days.in_month(MONTH)) if MONTH in rows.columns else rows
+            rows = days.filter(months, self.spec.event_time)
+        return rows.drop(MONTH)
+
+    def _overlay(self, batches: list[Batch], days: Days | None = None) -> DataFrame:
+        """Of the first batch, usually by far the largest, only rows whose keys come again are ever ranked."""
+        stored, *later = (self._read_batch(batch, days) for batch in batches)
+        if not later:
+            return stored
+        parts, keys = [], list(self.spec.keys)
         if self.spec.event_time:
             # History older than every later batch cannot have been replaced and bypasses the join.
-            is_older = F.col(self.spec.event_time) < min(batch.earliest for batch in later)
-            stored, rest = stored.where(~is_older), rest.unionByName(stored.where(is_older))
-        replaced = union_all(self._read_batch(batch).select(keys) for batch in later)
-        return rest.unionByName(stored.join(replaced, keys, "left_anti"))
-
-    def _newest(self, batches: list[Batch]) -> DataFrame:
-        if len(batches) == 1:
-            return self._read_batch(batches[0])
-        numbered = (self._read_batch(batch).withColumn("_batch", F.lit(at)) for at, batch in enumerate(batches))
+            is_older = F.col(self.spec.event_time) < min(batch.earliest for batch in batches[1:])
+            stored, parts = stored.where(~is_older), [stored.where(is_older)]
+        contested = union_all(rows.select(keys) for rows in later)
+        if self.spec.precedence and not batches[0].is_starting_state:
+            later.insert(0, stored.join(contested, keys, "left_semi"))
+        return union_all([self._newest(later), *parts, stored.join(contested, keys, "left_anti")])
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        numbered = (rows.withColumn("_batch", F.lit(at)) for at, rows in enumerate(parts))
         order = [*self.spec.precedence, "_batch"]
         return newest_per_key(union_all(numbered), self.spec.keys, order).drop("_batch")
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from daycast.store.feature_store import FeatureStore
 
@@ -12,11 +12,6 @@ from daycast.store.feature_store import FeatureStore
 Tables = Callable[[str], DataFrame]
 
 
-def restricted(tables: Tables, condition: Column) -> Tables:
-    """The same tables, each filtered by a condition on columns that all of them have."""
-    return lambda name: tables(name).where(condition)
-
-
 @dataclass(frozen=True)
 class Join:
     """Takes ``columns`` from a table that has at most one row for each value of ``on``."""
@@ -44,14 +39,21 @@ class FeatureView:
     joins: Sequence[Join]
     how: Literal["left", "inner"] = "left"
 
+    @staticmethod
+    def load(store: FeatureStore, name: str, version: int) -> "FeatureView":
+        """A saved definition."""
+        saved = (store.root / "views" / name).read_record(f"v{version}")
+        if saved is None:
+            raise LookupError(f"The store {store.root.path} has no version {version} of the feature view {name}")
+        return FeatureView(**saved | {"joins": [Join(**join) for join in saved["joins"]]})
+
     def get_or_create(self, store: FeatureStore) -> "FeatureView":
         """The definition that the store has under this name and version; this one, saved, if it has none."""
-        folder, name = store.root / "views" / self.name, f"v{self.version}"
-        saved = folder.read_record(name)
-        if saved is None:
-            folder.write_record(name, asdict(self))
+        try:
+            return self.load(store, self.name, self.version)
+        except LookupError:
+            (store.root / "views" / self.name).write_record(f"v{self.version}", asdict(self))
             return self
-        return FeatureView(**saved | {"joins": [Join(**join) for join in saved["joins"]]})
 
     def read(self, tables: Tables) -> DataFrame:
         """The whole view."""

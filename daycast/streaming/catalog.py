@@ -8,15 +8,20 @@ from daycast.catalog import (
     DATE_FIELD,
     DELIVERED_FORECASTS,
     DENSITY_FIELD,
+    FETCH_FIELDS,
+    GEOMAGNETIC,
     HORIZON_FIELD,
-    PREDICTIONS,
     PRESSURE_FIELD,
     PROBE_FIELD,
+    SITE_FIELD,
+    SOLAR,
     SPEED_FIELD,
     TARGET_DATE_FIELD,
+    WEATHER,
     newest_fetch_wins,
+    predictions_of,
 )
-from daycast.domain import DATE, HORIZON, PLASMA_VALUES, PROBE, PROBE_DAY, READING_KEY, TARGET_DATE
+from daycast.domain import DATE, FETCH_ORDER, HORIZON, PLASMA_VALUES, PROBE, PROBE_DAY, READING_KEY, SITE, TARGET_DATE
 from daycast.store.specs import Field, TableSpec
 
 _TIME = Field("time_tag", "timestamp_ntz", "When the reading was taken, in UTC")
@@ -42,6 +47,8 @@ SOLAR_DAYS = TableSpec(
     fields=(PROBE_FIELD, DATE_FIELD, *_SOLAR_FIELDS),
 )
 
+STREAMED_SOLAR = replace(SOLAR, name="streamed_solar_features")
+
 SEEN_READINGS = TableSpec(
     name="seen_readings",
     description="The timed readings of both feeds, kept for partners that arrive later",
@@ -132,4 +139,57 @@ HINDCAST_COUNTS = TableSpec(
     ),
 )
 
-STREAMED_PREDICTIONS = newest_fetch_wins(PREDICTIONS, "streamed_predictions")
+STREAMED_PREDICTIONS = newest_fetch_wins(predictions_of("storm"), "streamed_predictions")
+
+SETTLING_DAYS = newest_fetch_wins(GEOMAGNETIC, "settling_geomagnetic_daily")
+OPEN_FORECASTS = replace(DELIVERED_FORECASTS, name="forecasts_to_settle")
+
+SETTLED_FORECASTS = replace(
+    DELIVERED_FORECASTS,
+    name="settled_forecasts",
+    description="Every current forecast with its latest observation and the verdict on it",
+    precedence=(),
+    fields=(
+        SITE_FIELD,
+        TARGET_DATE_FIELD,
+        HORIZON_FIELD,
+        *(field for field in DELIVERED_FORECASTS.fields if field.name in ("forecast_id", "probability")),
+        Field("observed_ap", "float", "The day's ap as last revised"),
+        Field("source_fetch_id", "bigint", "Nowcast that the observation came from"),
+        Field("verdict", "string", "'pending', 'unscored', 'tp', 'fp', 'fn' or 'tn'"),
+        Field("initial_verdict", "string", "The verdict by the stored days before any nowcast"),
+    ),
+)
+
+_VERDICT_FIELDS = (
+    *CONFUSION_FIELDS,
+    Field("pending", "bigint", "Forecasts that wait for their observation"),
+    Field("unscored", "bigint", "Observed forecasts without a probability"),
+)
+VERDICTS = tuple(field.name for field in _VERDICT_FIELDS)
+VERDICT_COUNTS = replace(
+    HINDCAST_COUNTS, name="verdict_counts", fields=(TARGET_DATE_FIELD, HORIZON_FIELD, *_VERDICT_FIELDS)
+)
+
+DASHBOARD_WEATHER = newest_fetch_wins(WEATHER, "dashboard_weather")
+
+DASHBOARD_FORECASTS = replace(
+    DELIVERED_FORECASTS,
+    name="dashboard_forecasts",
+    description="Each site's current forecast for its last target date at every horizon",
+    keys=(SITE, HORIZON),
+    event_time=None,
+    precedence=(TARGET_DATE, "forecast_id"),
+)
+
+DASHBOARD_NOWCASTS = TableSpec(
+    name="dashboard_nowcasts",
+    description="What each site's newest nowcast holds",
+    keys=(SITE,),
+    precedence=FETCH_ORDER,
+    fields=(
+        SITE_FIELD,
+        *FETCH_FIELDS,
+        Field("recent_days", f"array<struct<{DATE}: date, values: array<float>>>", "Its complete recent days"),
+    ),
+)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.catalog import GEOMAGNETIC, SOLAR, WEATHER, newest_fetch_wins
+from daycast.catalog import GEOMAGNETIC, WEATHER, newest_fetch_wins
+from daycast.domain import PROBE
 from daycast.features.solar import LOOK_BACK_DAYS, PROBE_SERIES, complete_solar_features
 from daycast.sources.inputs import stream_input
 from daycast.sources.weather import complete_days
@@ -11,7 +12,7 @@ from daycast.steps.loading import load_nowcasts
 from daycast.store import FeatureStore
 from daycast.store.specs import TableSpec
 from daycast.store.tables import Table
-from daycast.streaming.catalog import SOLAR_DAYS
+from daycast.streaming.catalog import SOLAR_DAYS, STREAMED_SOLAR
 from daycast.streaming.runner import drain, maintain
 from daycast.workspace import Workspace
 
@@ -43,13 +44,13 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def stream_feature_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Maintain the solar feature table as daily rows arrive in any order.
+    """Maintain a solar feature table of its own as daily rows arrive in any order.
 
     A new day is derived together with the six after it, which may have been waiting for it. Returns one row per
     probe and day that has all 19 features.
     """
     store, days = FeatureStore(spark, store_dir), stream_input(spark, data_dir, "solar_daily")
-    return maintain(store, days, SOLAR_DAYS, SOLAR, _changed_features, margin_days=LOOK_BACK_DAYS)
+    return maintain(store, days, SOLAR_DAYS, STREAMED_SOLAR, _changed_features, [PROBE], margin_days=LOOK_BACK_DAYS)
 
 
 def _changed_features(days: DataFrame) -> DataFrame:

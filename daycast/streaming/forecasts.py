@@ -10,13 +10,12 @@ from daycast.features.scoring_window import WINDOW_DAYS, only_full, scored_days,
 from daycast.operators.daily import DailySeries
 from daycast.operators.keyed import newest_per_key
 from daycast.operators.metrics import confusion_aggregates
-from daycast.operators.pruning import in_days_of
+from daycast.operators.pruning import Days
 from daycast.recipes import STORM
 from daycast.session import materialize
 from daycast.sources.index_text import recent_complete_days
 from daycast.sources.inputs import stream_input
-from daycast.steps.modelling import load_models, score_horizons
-from daycast.store.views import restricted
+from daycast.steps.modelling import load_models, score_horizons, view_of
 from daycast.streaming.catalog import HINDCAST_COUNTS, RECEIVED_FORECASTS, STREAMED_PREDICTIONS
 from daycast.streaming.runner import drain, maintain
 from daycast.workspace import Workspace
@@ -42,7 +41,7 @@ def stream_hindcast_counts(spark: SparkSession, data_dir: str, store_dir: str |
         return counts.where("has_changed")
 
     deliveries = with_prediction(stream_input(spark, data_dir, "forecast_log"))
-    return maintain(work.store, deliveries, RECEIVED_FORECASTS, HINDCAST_COUNTS, changed_counts)
+    return maintain(work.store, deliveries, RECEIVED_FORECASTS, HINDCAST_COUNTS, changed_counts, [HORIZON])
 
 
 def stream_daily_scoring(
@@ -54,12 +53,12 @@ def stream_daily_scoring(
     is skipped unless that gives all seven days before its latest complete one, of which the last is scored.
     """
     work = Workspace(spark, data_dir, store_dir)
-    models, view = load_models(work, STORM, model_version), STORM.view.get_or_create(work.store)
-    table = work.store.table(STREAMED_PREDICTIONS)
+    models = load_models(work, STORM, model_version)
+    view, table = view_of(work, models), work.store.table(STREAMED_PREDICTIONS)
 
     def score(batch: DataFrame, _: int) -> None:
         delivered = materialize(batch)
-        tables = restricted(work.read, in_days_of(delivered, DATE, WINDOW_DAYS))
+        tables = work.within(Days.of(delivered, DATE, WINDOW_DAYS))
         windows = _file_windows(delivered, view.base(tables))
         table.upsert(score_horizons(view.attach(scored_days(windows, _FILE_SERIES), tables), models))
 

@@ -30,7 +30,7 @@ def stream_solar_join(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     mag = stream_input(spark, data_dir, "mag_readings").withColumnRenamed("bz_gsm", "bz")
     readings = both_feeds(_plasma_stream(spark, data_dir), mag).where("time_tag IS NOT NULL")
-    return maintain(FeatureStore(spark, store_dir), readings, SEEN_READINGS, READING_PAIRS, _new_pairs)
+    return maintain(FeatureStore(spark, store_dir), readings, SEEN_READINGS, READING_PAIRS, _new_pairs, READING_KEY)
 
 
 def stream_solar_daily_means(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_solar_daily_means(spark: SparkSession, data_dir: str, store_dir: str
     Returns one row per probe and day with readings. Means skip missing values, and nothing is filled.
     """
     readings = _plasma_stream(spark, data_dir).where("time_tag IS NOT NULL")
-    return maintain(FeatureStore(spark, store_dir), readings, CURRENT_PLASMA, PLASMA_DAYS, _changed_means)
+    return maintain(FeatureStore(spark, store_dir), readings, CURRENT_PLASMA, PLASMA_DAYS, _changed_means, [PROBE])
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, store_dir: str |
     Redeliveries count once and corrections as readings of their own. Missing values are counted but fail no day.
     """
     readings = _plasma_stream(spark, data_dir).withColumn("received_date", F.col("received_at").cast("date"))
-    return maintain(FeatureStore(spark, store_dir), readings, RECEIVED_PLASMA, PLASMA_FAULTS, _changed_fault_counts)
+    store = FeatureStore(spark, store_dir)
+    return maintain(store, readings, RECEIVED_PLASMA, PLASMA_FAULTS, _changed_fault_counts, [PROBE])
 
 
 def _plasma_stream(spark: SparkSession, data_dir: str) -> DataFrame:

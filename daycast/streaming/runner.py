@@ -1,13 +1,15 @@
 """Running a stream to the end of its input, and keeping a derived table current from it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.operators.pruning import in_days_of
+from daycast.functions.times import days_around
+from daycast.operators.pruning import Days
+from daycast.session import materialize
 from daycast.store import FeatureStore
 from daycast.store.specs import Field, TableSpec
 
@@ -44,20 +46,25 @@ def maintain(
     received: TableSpec,
     result: TableSpec,
     derive: Callable[[DataFrame], DataFrame],
+    scope: Sequence[str],
     margin_days: int = 0,
 ) -> DataFrame:
     """Bring the table ``result`` up to date with a stream whose rows may be late, repeated or corrected.
 
-    Each micro-batch is upserted into the table ``received``. ``derive`` then gets all received rows of the days
-    that the batch touches, and of ``margin_days`` around them, with ``is_new`` marking the batch's own. It
-    returns the result rows that the new ones affect.
+    Each micro-batch is upserted into the table ``received``. ``derive`` then gets the received rows that agree with
+    one of the batch's in the ``scope`` columns and in their day, give or take ``margin_days``, with ``is_new``
+    marking the batch's own. It returns the result rows that the new ones affect.
     """
     inputs, outputs = store.table(replace(received, fields=(*received.fields, _BATCH_ID))), store.table(result)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         distinct = batch if received.precedence else batch.dropDuplicates(list(received.keys))
         arrived = inputs.upsert(distinct.withColumn(_BATCH_ID.name, F.lit(batch_id)))
-        nearby = inputs.read().where(in_days_of(arrived, received.event_time, margin_days))
+        day = F.col(received.event_time).cast("date")
+        touched = arrived.select(*scope, day.alias("_day")).distinct()
+        reached = touched.withColumn("_day", F.explode(days_around(F.col("_day"), -margin_days, margin_days)))
+        same_days = inputs.read(days=Days.of(arrived, received.event_time, margin_days)).withColumn("_day", day)
+        nearby = same_days.join(materialize(reached.distinct()), [*scope, "_day"], "left_semi").drop("_day")
         outputs.upsert(derive(nearby.withColumn("is_new", F.col(_BATCH_ID.name) == batch_id)))
 
     drain(store, result.name, stream, update)

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.catalog import SOLAR
-from daycast.features.solar import complete_solar_features
+from daycast.domain import DATE
+from daycast.features.solar import LOOK_BACK_DAYS, complete_solar_features
 from daycast.folders import Folder
+from daycast.operators.pruning import Days
 from daycast.session import shared_folder
 from daycast.sources.inputs import input_path, read_input
 from daycast.store import FeatureStore
 from daycast.store.specs import TableSpec
 from daycast.store.tables import Table
+from daycast.store.views import Tables
 
 
 class Workspace:
@@ -37,11 +40,19 @@ class Workspace:
         """The fetched index files of one feed: 'archive' for a site's history, 'nowcast' for its last days."""
         return self.input("index_files").where(F.col("feed") == feed)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table: the store's if it has them, otherwise the starting state."""
+    def read(self, name: str, days: Days | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its days: the store's if it has them, else the starting state."""
         if self.store.versions(name):
-            return self.store.read(name, self.table_version)
-        return complete_solar_features(self.input("solar_daily")) if name == SOLAR.name else self.input(name)
+            return self.store.open(name, self.table_version).read(days=days)
+        if name == SOLAR.name:
+            rows = complete_solar_features(self.read("solar_daily", days and days.widened(LOOK_BACK_DAYS)))
+        else:
+            rows = self.input(name)
+        return rows if days is None else days.filter(rows, DATE)
+
+    def within(self, days: Days) -> Tables:
+        """``read`` for a view: its daily tables are limited to some days, and the sites stay whole."""
+        return lambda name: self.read(name, None if name == "sites" else days)
 
     def table(self, spec: TableSpec, starting_state: str | None = None) -> Table:
         """A table of the store to upsert into.
@@ -56,5 +67,8 @@ class Workspace:
         """The store for models. If none was named, the jobs of an application share one per state of the inputs."""
         if self._has_own_store:
             return self.store
-        inputs = Folder(self.spark, self.data_dir).fingerprint()
-        return FeatureStore(self.spark, f"{shared_folder(self.spark)}/models-{inputs}")
+        return FeatureStore(self.spark, f"{shared_folder(self.spark)}/models-{self.fingerprint()}")
+
+    def fingerprint(self) -> str:
+        """A name for the present state of the inputs."""
+        return Folder(self.spark, self.data_dir).fingerprint()

@@ -13,7 +13,7 @@ from daycast.plans import (
     solar_wind_sql,
     training_sets_sql,
 )
-from daycast.streaming import daily_tables_sql, forecasts_sql, live_readings_sql
+from daycast.streaming import daily_tables_sql, dashboard_sql, forecasts_sql, live_readings_sql, settlement_sql
 
 EXPECTED_SQL = {
     "index_text_to_csv": fetched_files_sql.INDEX_TEXT_TO_CSV,
@@ -55,6 +55,7 @@ EXPECTED_SQL = {
     "class_balance": training_sets_sql.CLASS_BALANCE,
     "impute_missing_features": training_sets_sql.IMPUTE_MISSING_FEATURES,
     "feature_drift": diagnostics_sql.FEATURE_DRIFT,
+    "solar_activity_screening": diagnostics_sql.SOLAR_ACTIVITY_SCREENING,
     "inference_refresh_window": inference_sql.INFERENCE_REFRESH_WINDOW,
     "context_export": publishing_sql.CONTEXT_EXPORT,
     "prediction_export": publishing_sql.PREDICTION_EXPORT,
@@ -89,4 +90,6 @@ EXPECTED_SQL = {
     "stream_latest_reading": live_readings_sql.STREAM_LATEST_READING,
     "stream_quality_monitor": live_readings_sql.STREAM_QUALITY_MONITOR,
     "stream_hindcast_counts": forecasts_sql.STREAM_HINDCAST_COUNTS,
+    "stream_forecast_settlement": settlement_sql.STREAM_FORECAST_SETTLEMENT,
+    "stream_dashboard_publish": dashboard_sql.STREAM_DASHBOARD_PUBLISH,
 }

@@ -24,9 +24,11 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, monkeypatch, a
 
 def test_compacting_leaves_one_batch_with_the_same_rows(spark, monkeypatch, awkward_dir, store_dir):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    before = JOBS["weather_backfill"](spark, awkward_dir, store_dir).toArrow()
-    cli.main(["compact_store", "--store", store_dir])
+    JOBS["daily_feature_update"](spark, awkward_dir, store_dir)
     table = FeatureStore(spark, store_dir).open("weather_daily")
+    before = table.read().toArrow()
+    assert len(table.batches()) == 2
+    cli.main(["compact_store", "--store", store_dir])
     assert len(table.batches()) == 1
     assert_same_rows(table.read(), before)
 

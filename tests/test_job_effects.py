@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from daycast.domain import INDEX_VALUES
+from daycast.jobs import JOBS
 from daycast.operators.fill import time_blocks
 from daycast.plans import (
     backfill,
@@ -28,6 +29,7 @@ from daycast.store.tables import Table
 from tests.awkward import awkward_tables
 from tests.building import add_rows, at, day, index_line, index_row, write_inputs
 from tests.comparing import as_tuples, assert_same_rows, run_sql
+from tests.expected import EXPECTED_SQL
 
 
 @pytest.fixture
@@ -49,13 +51,13 @@ def run_until(monkeypatch, table_name, job, *arguments):
         job(*arguments)
 
 
-def published_lines(dataset, suffix):
-    return [line for path in Path(dataset.location()).glob(f"*.{suffix}") for line in path.read_text().splitlines()]
+def published_lines(folder, suffix):
+    return [line for path in Path(folder).rglob(f"*.{suffix}") for line in path.read_text().splitlines()]
 
 
 def test_the_csv_export_has_the_publishers_header_and_counts_bad_lines(spark, awkward_dir, store, store_dir):
     fetched_files.index_text_to_csv(spark, awkward_dir, store_dir)
-    header = published_lines(store.dataset("index_records"), "csv")[0]
+    header = published_lines(store.dataset("index_records").location(), "csv")[0]
     assert header.startswith("fetch_id,site_id,line_no,YYYY,MM,DD,") and header.endswith("Ap,SN,F10.7obs,F10.7adj,D")
     assert store.notes("index_csv_export").read() == {"malformed_lines": 17}
 
@@ -175,13 +177,14 @@ def test_published_documents_have_the_shape_that_the_dashboard_reads(spark, tmp_
     log = [(1, 1, day(3), 2, None, 1, at(1)), (2, 1, day(2), 1, 0.25, 1, at(1)), (3, 1, day(3), 3, 0.9, 1, at(1))]
     data_dir = write_inputs(tmp_path, **awkward_tables() | {"forecast_log": log})
     publishing.prediction_export(spark, data_dir, store_dir)
-    assert published_lines(store.dataset("predictions"), "json") == [
+    assert published_lines(f"{store_dir}/published/predictions", "json") == [
         '{"site_id":1,"predictions":[{"timestamp":1740873600000,"horizon_days":1,"probability":0.25},'
         '{"timestamp":1740960000000,"horizon_days":2,"probability":null}]}'
     ]
 
     publishing.context_export(spark, data_dir, store_dir)
-    documents = {line["site_id"]: line for line in map(json.loads, published_lines(store.dataset("context"), "json"))}
+    lines = published_lines(f"{store_dir}/published/context", "json")
+    documents = {line["site_id"]: line for line in map(json.loads, lines)}
     assert [entry["date"] for entry in documents[1]["context"]] == [str(day(n)) for n in (66, 67, 68, 71, 72)]
     assert documents[1]["context"][3] == {
         "date": str(day(71)),
@@ -190,6 +193,24 @@ def test_published_documents_have_the_shape_that_the_dashboard_reads(spark, tmp_
     }
 
 
+def test_a_rerun_replaces_the_documents_at_their_path_and_leaves_other_files_alone(spark, tmp_path):
+    site = tmp_path / "site"
+    (site / "predictions").mkdir(parents=True)
+    (site / "predictions" / "_headers").write_text("not ours")
+    for run, sites in enumerate((range(40), (3, 50))):
+        log = [(n, n, day(2), 1, run / 2, 1, at(1)) for n in sites]
+        publishing.prediction_export(spark, write_inputs(tmp_path / str(run), forecast_log=log), publish_dir=str(site))
+    documents = spark.read.json(str(site / "predictions"))
+    assert as_tuples(documents.selectExpr("site_id", "predictions[0].probability AS p")) == [(3, 0.5), (50, 0.5)]
+    assert (site / "predictions" / "_headers").read_text() == "not ours"
+
+
+def test_the_solar_jobs_share_a_store_without_touching_each_other(spark, awkward_dir, store_dir):
+    names = ("solar_backfill", "stream_feature_refresh", "solar_nowcast_features", "feature_view_solar")
+    for name in (*names, "solar_backfill"):
+        assert_same_rows(JOBS[name](spark, awkward_dir, store_dir), run_sql(EXPECTED_SQL[name], awkward_dir))
+
+
 def test_a_batch_read_includes_its_start_but_not_its_end(spark, awkward_dir):
     window = feature_views.batch_window_read(spark, awkward_dir, start=day(2), end=day(5)).where("site_id = 5")
     assert as_tuples(window, "obs_date", "window_rows", "enough_rows") == [(day(n), 3, False) for n in (2, 3, 4)]

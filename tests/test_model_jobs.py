@@ -4,13 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daycast.domain import HORIZONS
-from daycast.models.settings import BoostSettings
+from daycast.models.in_task import fit_table
+from daycast.models.settings import DEFAULT_SETTINGS, BoostSettings
+from daycast.models.shards import ROW_HASH
 from daycast.plans import diagnostics, inference, inference_sql, monitoring, training, training_sets_sql
 from daycast.recipes import STORM, STORM_WITH_SOLAR
+from daycast.steps.documents import published
 from daycast.steps.modelling import load_models, load_site_models
 from daycast.store import FeatureStore
 from daycast.store.maintenance import list_models
@@ -36,6 +40,35 @@ def sample_models(spark, sample_dir, sample_metrics):
     return load_models(Workspace(spark, sample_dir), STORM)
 
 
+def auc_floors(days):
+    """By horizon, 0.07 less than what the day's mean Kp achieves on its own on the test days."""
+    test = days[days.subset == "test"]
+    return [rank_auc(test.kp_mean, test[f"y_{horizon}"]) - 0.07 for horizon in HORIZONS]
+
+
+def test_solar_and_cutoff_models_come_close_to_the_mean_kp_at_least(spark, sample_dir, sample_days, store_dir):
+    solar = frame(training.train_solar_models(spark, sample_dir, store_dir), "horizon_days")
+    assert all(solar.roc_auc > auc_floors(sample_days))
+    assert list(solar.train_pos) == [sample_days.query("subset == 'train'")[f"y_{h}"].sum() for h in HORIZONS]
+    at_cutoff = frame(training.train_cutoff_models(spark, sample_dir, store_dir).where("label = 1"), "horizon_days")
+    cutoff_days = run_sql(training_sets_sql.TRAINING_SET_CUTOFF_SPLIT, sample_dir).to_pandas()
+    assert all(at_cutoff.roc_auc > auc_floors(cutoff_days))
+
+
+def test_the_default_penalty_does_best_on_the_newest_training_days(sample_days):
+    days = sample_days[sample_days.subset == "train"].sort_values("obs_date", kind="stable")
+    days[ROW_HASH] = np.random.default_rng(0).integers(2**62, size=len(days))
+    validates, labels = days.obs_date >= days.obs_date.iloc[len(days) * 4 // 5], [f"y_{h}" for h in HORIZONS]
+    older, newest = pa.Table.from_pandas(days[~validates]), days[validates]
+
+    def mean_auc(l2):
+        models = fit_table(older, STORM.features, labels, replace(DEFAULT_SETTINGS, l2=l2))
+        scores = (pd.Series(score_directly(model, newest), newest.index) for model in models)
+        return np.mean([rank_auc(score, newest[label]) for score, label in zip(scores, labels)])
+
+    assert max((1, 100, 1_000, 10_000), key=mean_auc) == DEFAULT_SETTINGS.l2
+
+
 @pytest.mark.parametrize("horizon", HORIZONS)
 def test_production_models_are_judged_on_held_out_days(sample_days, sample_metrics, sample_models, horizon):
     label, result = f"y_{horizon}", sample_metrics.loc[horizon]
@@ -91,15 +124,15 @@ def test_daily_inference_scores_what_training_would_see(spark, awkward_dir, stor
         np.testing.assert_array_equal(rows.probability, score_directly(models[horizon].model, days))
 
     assert_same_rows(inference.daily_inference(spark, awkward_dir, store_dir, model_version=1), result)
-    assert work.store.read("predictions").count() == len(forecasts)
-    assert work.store.dataset("predictions").read().count() == len(scored)
-    assert work.store.dataset("context").read().first().context[0].geomagnetic.kp_max is not None
+    assert work.store.read("storm_predictions").count() == len(forecasts)
+    assert published(work.store, "predictions").read().count() == len(scored)
+    assert published(work.store, "context").read().first().context[0].geomagnetic.kp_max is not None
 
 
 def test_solar_inference_scores_every_site_by_the_saved_threshold(spark, awkward_dir, store_dir):
     work = Workspace(spark, awkward_dir, store_dir)
     models = load_models(work, STORM_WITH_SOLAR, settings=QUICK)
-    ModelRegistry(work.store).register(models[2].name, models[2].model, threshold=0.0)
+    ModelRegistry(work.store).register(replace(models[2], threshold=0.0))
     forecasts = frame(inference.daily_inference_solar(spark, awkward_dir, store_dir), "site_id", "horizon_days")
     history = frame(STORM_WITH_SOLAR.labelled_rows(work.store, work.read), "site_id", "obs_date")
     days = history.groupby("site_id").tail(1)
@@ -111,11 +144,12 @@ def test_solar_inference_scores_every_site_by_the_saved_threshold(spark, awkward
 
 
 def test_the_solar_comparison_registers_both_families(spark, sample_dir, sample_days, store_dir):
-    result = training.compare_solar_models(spark, sample_dir, store_dir, BoostSettings(trees=40))
+    result = training.compare_solar_models(spark, sample_dir, store_dir)
     comparison = frame(result, "horizon_days")
     assert list(comparison.test_rows) == [sample_days.query("subset == 'test'")[f"y_{h}"].count() for h in HORIZONS]
     assert list(comparison.auc_gain) == list(comparison.auc_with - comparison.auc_without)
     assert comparison.auc_gain.mean() > 0
+    assert all(np.minimum(comparison.auc_with, comparison.auc_without) > auc_floors(sample_days))
     registry = ModelRegistry(FeatureStore(spark, store_dir))
     saved = [registry.load(name) for name in ("storm_ap_lags_h5", "storm_solar_h5")]
     assert [(len(entry.model.features), entry.details["view"]["version"]) for entry in saved] == [(30, 1), (40, 2)]
@@ -201,14 +235,14 @@ def test_the_whole_chain_resumes_without_training_again(spark, awkward_dir, stor
     forecasts = inference.end_to_end_run(spark, awkward_dir, store_dir, QUICK)
     store = FeatureStore(spark, store_dir)
     assert as_tuples(forecasts, "site_id", "horizon_days") == [(site, h) for site in (1, 6) for h in HORIZONS]
-    assert store.read("predictions").count() == 10
-    assert ModelRegistry(store).latest_version("storm_h1") == 1
+    assert store.read("storm_predictions").count() == 10
+    assert ModelRegistry(store).latest_version("storm") == 1
 
 
 def test_the_champion_is_loadable_by_its_alias(spark, awkward_dir, store_dir, sample_models):
     registry = ModelRegistry(FeatureStore(spark, store_dir))
     for _ in range(3):
-        registry.register("storm_h4", sample_models[4].model)
+        registry.register(sample_models[4])
     ranking = monitoring.champion_selection(spark, awkward_dir, store_dir)
     champion = ranking.where("is_champion AND horizon_days = 4").first().model_version
     assert registry.load("storm_h4", "champion").version == champion == 2

@@ -100,9 +100,9 @@ def test_covering_ranges_leave_out_the_widest_gaps(at_most, expected):
 def test_a_late_row_brings_in_its_own_days_only(spark):
     hours = spark.createDataFrame([(at(n, hour),) for n in range(1, 40) for hour in (0, 23.99)], "time timestamp_ntz")
     arrived = spark.createDataFrame([(at(3, 5),), (at(30),), (None,)], hours.schema)
-    passed = as_tuples(hours.where(pruning.in_days_of(arrived, "time", margin_days=1)))
+    passed = as_tuples(pruning.Days.of(arrived, "time", margin_days=1).filter(hours, "time"))
     assert passed == [(at(n, hour),) for n in (2, 3, 4, 29, 30, 31) for hour in (0, 23.99)]
-    assert hours.where(pruning.in_days_of(arrived.limit(0), "time")).count() == 0
+    assert pruning.Days.of(arrived.limit(0), "time").filter(hours, "time").count() == 0
 
 
 def test_a_salted_join_equals_a_plain_one(spark):

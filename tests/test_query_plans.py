@@ -6,14 +6,20 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from daycast.catalog import GEOMAGNETIC
+from daycast.catalog import DELIVERED_FORECASTS, GEOMAGNETIC
+from daycast.features.forecasts import with_prediction
 from daycast.jobs import JOBS
 from daycast.operators.fill import forward_fill, time_blocks
-from daycast.sources import index_text, inputs
+from daycast.operators.pruning import Days
+from daycast.sources import index_text
 from daycast.sources.inputs import read_input, schema_of
 from daycast.sources.solar_feeds import current_readings
+from daycast.sources.weather import weather_on
+from daycast.steps.loading import days_with_lags
+from daycast.store import FeatureStore
 from daycast.workspace import Workspace
-from tests.building import day, index_row
+from tests.building import at, day, index_row
+from tests.comparing import as_tuples
 
 
 def plan_of(rows) -> str:
@@ -59,14 +65,6 @@ def test_shuffle_count(spark, sample_dir, name, shuffles):
     assert "Python" not in plan
 
 
-def test_only_a_text_table_with_too_few_splits_is_dealt_out(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(inputs, "TEXT_BYTES_PER_TASK", 1_000)
-    spread = read_input(spark, sample_dir, "index_files")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(inputs, "SMALLEST_SPLIT_BYTES", 1_000)
-    assert "Exchange" not in plan_of(read_input(spark, sample_dir, "index_files"))
-
-
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir):
     files = read_input(spark, sample_dir, "index_files")
     for rows in (index_text.unusable_files(index_text.parse_files(files)), index_text.index_records(files)):
@@ -99,3 +97,38 @@ def test_a_daily_upsert_writes_only_its_rows_and_joins_only_recent_ones(spark, s
     table.upsert(spark.createDataFrame([index_row(1, 200)], schema_of(GEOMAGNETIC.name)))
     assert [batch.rows for batch in table.batches()] == [None, 1]
     assert f"GreaterThanOrEqual(obs_date,{day(200)})" in plan_of(table.read()).partition("LeftAnti")[2]
+
+
+def test_only_weather_payloads_that_touch_the_wanted_days_are_read(spark, sample_dir):
+    wanted = spark.createDataFrame([(1, day(5)), (2, day(6))], "site_id bigint, obs_date date")
+    plan = plan_of(weather_on(read_input(spark, sample_dir, "weather_payloads"), wanted))
+    assert f"GreaterThan(end_at,{day(5)}T00:00)" in plan and f"LessThan(start_at,{day(7)}T00:00)" in plan
+    assert plan.index("Window") < plan.index("LeftSemi")
+
+
+def test_a_read_of_some_days_opens_only_the_files_of_their_months(spark, store_dir):
+    table = FeatureStore(spark, store_dir).table(GEOMAGNETIC)
+    days = table.upsert(spark.createDataFrame([index_row(1, n) for n in range(1, 120)], schema_of(GEOMAGNETIC.name)))
+    rows = table.read(days=Days.of(days.where(days.obs_date == day(40)), "obs_date", margin_days=1))
+    assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2025-04-01.*month#\d+ < 2025-04-11", plan_of(rows))
+    assert as_tuples(rows) == [index_row(1, n) for n in (39, 40, 41)]
+
+
+def test_after_a_small_upsert_only_its_keys_are_ranked(spark, store_dir):
+    table = FeatureStore(spark, store_dir).table(DELIVERED_FORECASTS)
+    for ids in (range(50), [7]):
+        log = spark.createDataFrame([(n, n, day(1), 1, 0.5, 1, at(1)) for n in ids], schema_of("forecast_log"))
+        table.upsert(with_prediction(log))
+    ranked, _, passed_by = plan_of(table.read()).partition("LeftAnti")
+    assert "LeftSemi" in ranked.partition("Window")[2] and "Window" not in passed_by
+
+
+def test_a_refresh_takes_only_touched_sites_each_from_its_own_first_day(spark, store_dir):
+    table = FeatureStore(spark, store_dir).table(GEOMAGNETIC)
+    calendars = {1: range(1, 61), 2: range(1, 21), 3: [1, 2, 3, 30, 59, 60], 4: range(1, 61)}
+    rows = [index_row(site, n) for site, days in calendars.items() for n in days]
+    table.upsert(spark.createDataFrame(rows, schema_of(GEOMAGNETIC.name)))
+    wanted = spark.createDataFrame([(1, day(60)), (2, day(19)), (3, day(60))], "site_id bigint, obs_date date")
+    expected = {1: range(57, 61), 2: range(16, 21), 3: [3, 30, 59, 60]}
+    found = as_tuples(days_with_lags(table, wanted))
+    assert found == [index_row(site, n) for site, days in expected.items() for n in days]

@@ -13,8 +13,10 @@ from daycast.steps.modelling import load_models
 from daycast.store import FeatureStore
 from daycast.store.registry import ModelRegistry
 from daycast.store.tables import Table
+from daycast.streaming import live_readings
 from daycast.streaming.forecasts import stream_daily_scoring
 from daycast.streaming.live_readings import stream_solar_daily_means
+from daycast.streaming.settlement import stream_forecast_settlement
 from daycast.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.building import add_rows, at, day, index_line, index_row, write_inputs
@@ -30,6 +32,8 @@ STREAMED_TABLES = {
     "stream_latest_reading": ["plasma_readings"],
     "stream_quality_monitor": ["plasma_readings"],
     "stream_hindcast_counts": ["forecast_log"],
+    "stream_forecast_settlement": ["forecast_log", "index_files"],
+    "stream_dashboard_publish": ["forecast_log", "index_files", "weather_payloads"],
 }
 DELIVERIES = 3
 
@@ -64,8 +68,8 @@ def test_stream_reaches_the_batch_result(spark, monkeypatch, tmp_path, awkward_d
 def test_streamed_scores_equal_those_of_the_daily_run(spark, monkeypatch, tmp_path, awkward_dir, store_dir):
     models = load_models(Workspace(spark, awkward_dir, store_dir), STORM, settings=BoostSettings(trees=10, l2=1.0))
     second_store = str(tmp_path / "store")
-    for saved in models.values():
-        ModelRegistry(FeatureStore(spark, second_store)).register(saved.name, saved.model)
+    ModelRegistry(FeatureStore(spark, second_store)).register(*models.values())
+    STORM.view.get_or_create(FeatureStore(spark, second_store))
 
     at_once = stream_daily_scoring(spark, awkward_dir, store_dir)
     next_day = as_tuples(at_once.where("horizon_days = 1"), "site_id", "target_date", "fetch_id")
@@ -103,3 +107,41 @@ def test_a_late_reading_rewrites_only_its_own_probe_and_day(spark, tmp_path, sto
     stream_solar_daily_means(spark, data_dir, store_dir)
     first, second = FeatureStore(spark, store_dir).open("plasma_daily_means").batches()
     assert first.rows > 1 and (second.rows, second.earliest) == (1, str(day(8)))
+
+
+@pytest.mark.parametrize(
+    ("name", "derive", "hours"),
+    [
+        ("stream_solar_daily_means", "_changed_means", {1, 2}),
+        ("stream_quality_monitor", "_changed_fault_counts", {1, 2}),
+        ("stream_solar_join", "_new_pairs", {2}),
+    ],
+)
+def test_a_late_reading_brings_only_its_own_probe_and_day_to_be_derived(
+    spark, monkeypatch, tmp_path, store_dir, name, derive, hours
+):
+    keys = enumerate((probe, at(n, hour)) for probe in (1, 2) for n in (7, 8) for hour in (1, 2))
+    data_dir = write_inputs(tmp_path, plasma_readings=[(n, *key, 4.0, 400.0, 1e5, key[1]) for n, key in keys])
+    JOBS[name](spark, data_dir, store_dir)
+    seen, derived = set(), getattr(live_readings, derive)
+
+    def watched(rows):
+        seen.update(as_tuples(rows, "probe_id", "time_tag"))
+        return derived(rows)
+
+    monkeypatch.setattr(live_readings, derive, watched)
+    add_rows(data_dir, "plasma_readings", [(99, 1, at(8, 2), 5.0, 500.0, 1e5, at(8, 9))])
+    JOBS[name](spark, data_dir, store_dir)
+    assert seen == {(1, at(8, hour)) for hour in hours}
+
+
+def test_a_forecast_is_settled_by_its_observation_and_again_by_a_revision(spark, tmp_path, store_dir):
+    data_dir = write_inputs(tmp_path, forecast_log=[(n, n, day(5), 1, 0.9, 1, at(4)) for n in (1, 2)])
+    assert as_tuples(stream_forecast_settlement(spark, data_dir, store_dir), "verdict") == [("pending",)] * 2
+    store = FeatureStore(spark, store_dir)
+    for fetch_id, ap, verdict in ((1, 20, "tp"), (2, 9, "fp")):
+        add_rows(data_dir, "index_files", [(fetch_id, 1, at(6), "nowcast", index_line(5, ap=ap))])
+        settled = stream_forecast_settlement(spark, data_dir, store_dir).where("site_id = 1")
+        assert as_tuples(settled, "source_fetch_id", "verdict", "initial_verdict") == [(fetch_id, verdict, "pending")]
+        assert store.open("settled_forecasts").batches()[-1].rows == 1
+    assert as_tuples(store.read("verdict_counts"), "tp", "fp", "pending") == [(0, 1, 1)]
