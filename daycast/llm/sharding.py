@@ -17,6 +17,9 @@ from daycast.operators.ranks import running_totals
 BUCKET_BYTES = 64 * 1024**2
 # What a record costs a task besides its own size. It also limits the number of records in a bucket.
 RECORD_OVERHEAD_BYTES = 256
+# Chance never fills a bucket this far beyond twice its share; only a key that very many records have does.
+CROWDING_ROWS = 100
+COPIES_PER_TASK = 100_000
 
 
 def write_shards(
@@ -36,19 +39,23 @@ def write_shards(
     is used.
 
     The order depends on the records, the seed and the bucket size, but not on how the input is partitioned. Only
-    ``keys`` are hashed, so copies of a text or a large source spread like all others. The keys should tell records
-    apart: null and repeated keys are all kept, but equal ones share a bucket. No records give no shards.
+    ``keys`` are hashed, so copies of a text or a large source spread like all others. Records with null and repeated
+    keys are all kept; if those crowd a bucket, whole records are hashed instead. No records give no shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     total, volume = records.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     buckets = max(1, math.ceil((volume + total * RECORD_OVERHEAD_BYTES) / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(buckets)).cast("int")
-    scattered = records.select(bucket.alias("bucket"), F.struct(*keys).alias("key"), F.struct("*").alias("record"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(buckets)).cast("int")
+    scattered = records.select(F.struct(*keys).alias("key"), F.struct("*").alias("record")).withColumn("bucket", bucket)
+    sizes = _bucket_sizes(scattered)
+    if not sizes.where(F.col("rows") > 2 * total / buckets + CROWDING_ROWS).isEmpty():
+        scattered = _with_distinct_keys(scattered).withColumn("bucket", bucket)
+        sizes = _bucket_sizes(scattered)
 
     kept = [name for name in records.columns if name.lower() not in ("shard", "slot")]
     placed = (
-        _shuffle_buckets(scattered, buckets, seed)
+        _shuffle_buckets(scattered, sizes, buckets, seed)
         .withColumn("shard", F.expr(f"cast(position * {shards} div {max(total, 1)} as int)"))
         .withColumn("slot", F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}"))
         .select(*(F.col("record")[name].alias(name) for name in kept), "slot", "shard")
@@ -95,13 +102,33 @@ def fisher_yates(count: Column, draw: Callable[[Column], Column]) -> Column:
     return _bind(_bind(F.sort_array(F.array_union(drawn, own)), with_next_step), trace)
 
 
-def _shuffle_buckets(scattered: DataFrame, buckets: int, seed: int) -> DataFrame:
+def _bucket_sizes(scattered: DataFrame) -> DataFrame:
+    return running_totals(scattered.groupBy("bucket").agg(F.count("*").alias("rows")), [], "bucket", ["rows"])
+
+
+def _with_distinct_keys(records: DataFrame) -> DataFrame:
+    """Key every record by its content and its number among its copies, which are counted before they are shuffled."""
+    first, count = F.col("first"), F.col("count")
+    return (
+        records.groupBy("record")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_TASK))))
+        .repartition(_content(), first)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + COPIES_PER_TASK, count) - 1)))
+        .select(F.struct(_content(), "copy").alias("key"), "record")
+    )
+
+
+def _content() -> Column:
+    return F.xxhash64(F.col("record").cast("string"))
+
+
+def _shuffle_buckets(scattered: DataFrame, sizes: DataFrame, buckets: int, seed: int) -> DataFrame:
     """Give every record its ``position`` in the whole order, with one task per bucket.
 
     A bucket's permutation needs only its length. It travels beside the records as rows of its own, and the n-th
     of those meets the n-th record inside the task, which a join would not do without shuffling the records again.
     """
-    sizes = running_totals(scattered.groupBy("bucket").agg(F.count("*").alias("rows")), [], "bucket", ["rows"])
     order = fisher_yates(F.col("rows"), lambda step: F.pmod(F.xxhash64(F.lit(seed), "bucket", step), step + 1))
     positions = (
         sizes.repartitionById(buckets, "bucket")
@@ -111,7 +138,7 @@ def _shuffle_buckets(scattered: DataFrame, buckets: int, seed: int) -> DataFrame
     is_record = F.col("item").isNull()
     same_kind = Window.partitionBy("bucket", is_record).orderBy("item", "key", "content")
     return (
-        scattered.withColumn("content", F.xxhash64(F.col("record").cast("string")))
+        scattered.withColumn("content", _content())
         .unionByName(positions, allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
         .withColumn("rank", F.row_number().over(same_kind))

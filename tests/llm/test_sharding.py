@@ -49,6 +49,13 @@ def test_records_are_shuffled_once_and_without_python(spark, monkeypatch):
     assert not any(node in plan for node in ("Python", "Arrow", "Join"))
 
 
+def test_a_key_that_most_records_have_is_spread_too(spark):
+    rows = documents(spark, [(7, "copy")] * 600 + [(None, f"text {n}") for n in range(600)])
+    written = shuffle(rows, 4, bucket_bytes=20_000)
+    assert as_tuples(written, "doc_id", "text") == as_tuples(rows)
+    assert all(110 < copies < 190 for _, copies in as_tuples(written.groupBy("shard").agg(F.count("doc_id"))))
+
+
 def test_odd_rows_are_all_kept_with_their_columns(odd_documents):
     written = shuffle(odd_documents, 20).collect()
     assert Counter((row.doc_id, row.text) for row in written) == Counter(ODD_ROWS)
