@@ -8,6 +8,8 @@ judge every row alone. The two later filters decide by ``doc_id``, so rows with
 together. Null text counts as empty, every text is judged whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from daycast.llm.packing import pack_documents
 from daycast.llm.positional_index import PositionalIndex
 from daycast.llm.quality import GOOD_FROM, train_quality
 from daycast.llm.toxicity import TOXIC_FROM, train_toxicity
+from daycast.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line. The cluster is chosen by ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
