@@ -3,6 +3,7 @@
 Values of several rows lie in one flat array; ``bounds[i]:bounds[i + 1]`` is the stretch that belongs to row ``i``.
 """
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,10 +20,19 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``size`` bytes in ``column``. A row is never cut."""
+    """A task's whole rows in batches with about ``size`` bytes in ``column``. At the end its memory is released."""
     for batch in batches:
         for start, stop in slice_ranges(batch[column], size):
             yield batch.slice(start, stop - start)
+        del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would hold on to it while idle."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slice_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

@@ -1,21 +1,20 @@
 """Byte-level BPE tokenization of large batches of text."""
 
-import itertools
 import os
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from daycast.llm.arrays import utf8
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
-# Remembered pieces take about 130 bytes each in every Python worker.
-MAX_CACHED_PIECES = 600_000
-MAX_CACHED_PIECE_LENGTH = 32
+# What a Python worker may spend on remembered pieces and their ids. The common ones are met, and kept, first.
+MAX_CACHE_BYTES = 40 * 1024**2
 PIECES_PER_CALL = 4096
 
 
@@ -29,7 +28,7 @@ class ByteTokenizer:
     def __init__(self, path: str | None = None):
         """``path`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
-        self._cache: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
         parsed = Tokenizer.from_str(self._definition)
         splitter = parsed.pre_tokenizer
         splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
@@ -43,8 +42,8 @@ class ByteTokenizer:
         cuts = _safe_cuts(data, text_bounds)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
-        ids, piece_bounds = utf8(self._encode_pieces(pieces.dictionary.to_numpy(False)).take(pieces.indices))
-        return ids.view(TOKEN), piece_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN.itemsize
+        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids."""
@@ -56,17 +55,23 @@ class ByteTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
-    def _encode_pieces(self, pieces: np.ndarray) -> pa.Array:
-        encoded = list(map(self._cache.get, pieces))
-        unknown = (index for index, ids in enumerate(encoded) if ids is None)
-        for indexes in itertools.batched(unknown, PIECES_PER_CALL):
-            new = pieces[list(indexes)].tolist()
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for index, piece, encoding in zip(indexes, new, encodings):
-                encoded[index] = np.array(encoding.ids, TOKEN).tobytes()
-                if len(self._cache) < MAX_CACHED_PIECES and len(piece) <= MAX_CACHED_PIECE_LENGTH:
-                    self._cache[piece] = encoded[index]
-        return pa.array(encoded, pa.large_binary())
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of some distinct pieces; only those that are not remembered go through the tokenizer."""
+        places = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        rows = np.full(len(pieces), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = pieces.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+
+        parts = [self._known_ids]
+        for start in range(0, len(new), PIECES_PER_CALL):
+            some = new.slice(start, PIECES_PER_CALL).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._known_ids.type))
+        ids = pa.concat_arrays(parts)
+        if self._known.nbytes + new.nbytes + ids.nbytes <= MAX_CACHE_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(rows)
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.llm.arrays import GOLDEN, Words, changes, mix, owners, slice_ranges, word_alphabet
+from daycast.llm.arrays import GOLDEN, Words, changes, mix, owners, release_memory, slice_ranges, word_alphabet
 from daycast.llm.labelled import labelled_sample, sigmoid
 
 TOXIC_FROM = 0.5
@@ -96,7 +96,9 @@ def train_toxicity(
     parts = max(1, math.ceil(volume / settings.bytes_per_task))
 
     def fit(part: pa.Table) -> pa.Table:
-        return _fit_part(part, settings)
+        fitted = _fit_part(part, settings)
+        release_memory()
+        return fitted
 
     averaged = (
         sample.withColumn("order", F.xxhash64("text", "label"))
