@@ -48,6 +48,11 @@ class DedupSettings:
         if not 0 < self.similarity <= 1:
             raise ValueError("The similarity must be above 0 and at most 1")
 
+    @property
+    def threshold(self) -> tuple[int, int]:
+        """The similarity as a fraction, so that a pair exactly at it is not lost to rounding."""
+        return Fraction(self.similarity).limit_denominator(1_000_000).as_integer_ratio()
+
 
 def near_duplicate_groups(documents: DataFrame, settings: DedupSettings = DedupSettings()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``doc_id, text``.
@@ -73,7 +78,8 @@ def near_duplicate_groups(documents: DataFrame, settings: DedupSettings = DedupS
 
     crowded = members.where((F.col("blocks") > 1) & (F.col("doc_id") != F.col("hub")))
     if not crowded.isEmpty():
-        links = _verified_links(_tiles_between_blocks(crowded, components, settings), texts, settings)
+        hopeful = crowded.join(_could_link(crowded, linkable, texts, settings), "doc_id", "semi")
+        links = _verified_links(_tiles_between_blocks(hopeful, components, settings), texts, settings)
         components = connected_components(links.union(components))
 
     component = F.coalesce("component", "doc_id")
@@ -106,10 +112,9 @@ def _sketch(texts: DataFrame, settings: DedupSettings) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SKETCH_BYTES):
             sets = _sets_of(batch["text"], settings)
-            digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
             keys = band_keys(signatures(sets, settings.signature_size, settings.seed), width)
             bands = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * keys.shape[1], keys.ravel())
-            columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), digests[::2], digests[1::2], bands]
+            columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), *_digests(sets), bands]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", *_DIGEST, "bands"])
 
     schema = "doc_id long, n_shingles long, digest_high long, digest_low long, bands array<long>"
@@ -121,6 +126,10 @@ def _sets_of(texts: pa.Array, settings: DedupSettings) -> list[np.ndarray]:
     return [elements for sets in parts for elements in sets]
 
 
+def _digests(sets: list[np.ndarray]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64).reshape(-1, 2).T
+
+
 def _neighbourhoods(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
     """``hub, doc_id, n_shingles`` for the documents in bands that hold different sets. A hub is its own member."""
     hubs = materialize(
@@ -151,6 +160,34 @@ def _tiles_with_hub(members: DataFrame) -> DataFrame:
     return members.select("doc_id", "hub", F.explode(blocks).alias("tile"))
 
 
+def _could_link(members: DataFrame, sketches: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFrame:
+    """The ids of those members that share enough of their shingles with any other members to reach the threshold.
+
+    That rules out, in linear time, the many documents that meet in a band only for a passage they all quote.
+    """
+
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = _sets_of(batch["text"], settings)
+            owner = np.repeat(_digests(sets)[1], [len(elements) for elements in sets])
+            yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), "owner": owner})
+
+    ids = materialize(members.select("doc_id").distinct())
+    private = (
+        prefilter(texts, ids, "doc_id")
+        .join(ids, "doc_id", "semi")
+        .mapInArrow(shingles, "shingle long, owner long")
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("digest_low"), F.max("owner").alias("other"))
+        .where("digest_low = other")
+        .groupBy("digest_low")
+        .count()
+    )
+    shared, (part, whole) = F.col("n_shingles") - F.coalesce("count", F.lit(0)), settings.threshold
+    sizes = sketches.join(ids, "doc_id", "semi").join(private, "digest_low", "left")
+    return sizes.where(shared * whole >= F.col("n_shingles") * part).select("doc_id")
+
+
 def _tiles_between_blocks(members: DataFrame, components: DataFrame, settings: DedupSettings) -> DataFrame:
     """Tiles in which every two members of a large neighbourhood meet, unless both are in its largest group so far.
 
@@ -178,14 +215,14 @@ def _tiles_between_blocks(members: DataFrame, components: DataFrame, settings: D
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFrame:
     """``left, right``: a spanning forest of the true links within each tile."""
-    threshold = Fraction(str(settings.similarity)).limit_denominator(1_000_000)
+    part, whole = settings.threshold
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         sets = _sets_of(tile["text"].combine_chunks(), settings)
         sizes, common = np.array([len(elements) for elements in sets]), overlaps(sets)
         united = sizes[:, None] + sizes - common
-        linked = (common > 0) & (common * threshold.denominator >= united * threshold.numerator)
+        linked = (common > 0) & (common * whole >= united * part)
         ids = tile["doc_id"].to_numpy()
         roots = ids[union_find(len(ids), *np.nonzero(np.triu(linked, 1)))]
         return pa.table({"left": roots[roots != ids], "right": ids[roots != ids]})
