@@ -16,11 +16,10 @@ from daycast.operators.pruning import Days
 from daycast.operators.quality import require_rows
 from daycast.plans.backfill import full_backfill
 from daycast.plans.daily_update import daily_feature_update, daily_update_catch_up
-from daycast.plans.solar_wind import solar_nowcast_features
 from daycast.recipes import STORM, STORM_WITH_SOLAR
 from daycast.session import materialize, run_together, scratch_folder
 from daycast.steps.documents import context_days, publish_context, publish_predictions
-from daycast.steps.loading import days_with_lags, load_newest_nowcasts, load_weather
+from daycast.steps.loading import days_with_lags, load_newest_nowcasts, load_solar_feeds, load_weather
 from daycast.steps.modelling import Family, load_models, newest_days, score_horizons, view_of
 from daycast.store.registry import family_of
 from daycast.store.views import FeatureView
@@ -97,9 +96,9 @@ def live_solar_inference(
     work = Workspace(spark, data_dir, store_dir)
     models = load_models(work, STORM_WITH_SOLAR, model_version)
     latest = materialize(run_dates(load_newest_nowcasts(work)).withColumnRenamed("run_date", DATE))
-    weather, _ = run_together(
-        spark, lambda: load_weather(work, latest), lambda: solar_nowcast_features(spark, data_dir, work.store.root.path)
-    )
+    fetch_days = Days.of(latest.select(F.date_add(DATE, 1).alias(DATE)), DATE)
+    feeds = fetch_days.filter(work.input("solar_feed_files"), "fetched_at")
+    weather, _ = run_together(spark, lambda: load_weather(work, latest), lambda: load_solar_feeds(feeds, work.store))
     days = with_index_features(days_with_lags(work.table(GEOMAGNETIC), latest)).join(latest, list(SITE_DAY))
     delivered = weather.select(SITE, F.lit(True).alias("has_weather"))
     view = LIVE_SOLAR_VIEW.get_or_create(work.store)

@@ -1,26 +1,15 @@
 """Jobs on the solar wind: the hourly archive, the live readings, the seven-day feeds and the daily values."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daycast.catalog import SOLAR_NOWCAST
-from daycast.domain import DATE, PLASMA_VALUES, PROBE, SOLAR_VALUES
-from daycast.features.solar import (
-    PROBE_SERIES,
-    clean_series,
-    complete_solar_features,
-    drop_report,
-    pair_feeds,
-    solar_features,
-)
-from daycast.functions.times import day_before
+
+from daycast.domain import PLASMA_VALUES, PROBE, SOLAR_VALUES
+from daycast.features.solar import PROBE_SERIES, clean_series, drop_report, pair_feeds, solar_features
 from daycast.operators.columns import narrow_to_float
-from daycast.operators.daily import DailySeries
 from daycast.operators.fill import forward_fill, time_blocks
-from daycast.session import materialize, run_together
 from daycast.sources.inputs import read_input
 from daycast.sources.solar_archive import archive_epochs, archive_hours
-from daycast.sources.solar_feeds import both_feeds, current_readings, feed_readings
+from daycast.sources.solar_feeds import both_feeds, current_readings
+from daycast.steps.loading import load_solar_feeds
 from daycast.workspace import Workspace
 
 
@@ -97,19 +86,7 @@ def solar_nowcast_features(spark: SparkSession, data_dir: str, store_dir: str |
     upserted by probe and day, the newest fetch winning, and returned by fetch.
     """
     work = Workspace(spark, data_dir, store_dir)
-    files, fetches = work.input("solar_feed_files"), DailySeries(("fetch_id", PROBE, "fetched_at"), DATE)
-    # A fetch is no larger than its two documents, and this one shuffle serves every later step.
-    readings = feed_readings(files).repartition("fetch_id")
-    clean = clean_series(pair_feeds(readings, fetches.keys, "row_no"), fetches.keys)
-    features = complete_solar_features(fetches.resample(clean, "time_tag", SOLAR_VALUES), fetches)
-    rows = materialize(features.where(F.col(DATE) == day_before(F.col("fetched_at"))))
-    without_row = files.select(*fetches.keys).join(rows, "fetch_id", "left_anti")
-    run_together(
-        spark,
-        lambda: work.store.table(SOLAR_NOWCAST).upsert(rows),
-        lambda: work.store.report("solar_fetches_without_row", without_row),
-    )
-    return rows.drop("fetched_at", "reading_count")
+    return load_solar_feeds(work.input("solar_feed_files"), work.store).drop("fetched_at", "reading_count")
 
 
 def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

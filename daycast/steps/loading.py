@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.catalog import GEOMAGNETIC, WEATHER
-from daycast.domain import DATE, FETCH_ORDER, SITE
+from daycast.catalog import GEOMAGNETIC, SOLAR_NOWCAST, WEATHER
+from daycast.domain import DATE, FETCH_ORDER, PROBE, SITE, SOLAR_VALUES
 from daycast.features.geomagnetic import MAX_LAG
+from daycast.features.solar import clean_series, complete_solar_features, pair_feeds
+from daycast.functions.times import day_before
+from daycast.operators.daily import DailySeries
 from daycast.operators.keyed import last_rows, newest_per_key
 from daycast.operators.pruning import Days
 from daycast.session import materialize, run_together
 from daycast.sources.index_text import FIELDS, HEADER, parse_files, recent_days, unusable_files
+from daycast.sources.solar_feeds import feed_readings
 from daycast.sources.weather import weather_on
 from daycast.store import FeatureStore
 from daycast.store.tables import Table
@@ -42,6 +46,23 @@ def load_weather(work: Workspace, days: DataFrame) -> DataFrame:
     return work.table(WEATHER).upsert(weather_on(work.input("weather_payloads"), days))
 
 
+def load_solar_feeds(files: DataFrame, store: FeatureStore) -> DataFrame:
+    """Upsert and return each fetch's feature row of the day before it, and report the fetches that give none."""
+    fetches = DailySeries(("fetch_id", PROBE, "fetched_at"), DATE)
+    # A fetch is no larger than its two documents, and this one shuffle serves every later step.
+    readings = feed_readings(files).repartition("fetch_id")
+    clean = clean_series(pair_feeds(readings, fetches.keys, "row_no"), fetches.keys)
+    features = complete_solar_features(fetches.resample(clean, "time_tag", SOLAR_VALUES), fetches)
+    rows = materialize(features.where(F.col(DATE) == day_before(F.col("fetched_at"))))
+    without_row = files.select(*fetches.keys).join(rows, "fetch_id", "left_anti")
+    run_together(
+        store.spark,
+        lambda: store.table(SOLAR_NOWCAST).upsert(rows),
+        lambda: store.report("solar_fetches_without_row", without_row),
+    )
+    return rows
+
+
 def days_with_lags(table: Table, wanted: DataFrame) -> DataFrame:
     """For the sites of ``wanted``, the rows from each one's own first wanted day on, and the three before that.
 

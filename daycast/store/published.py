@@ -1,35 +1,36 @@
 """JSON documents at a path that never changes, for readers that know nothing about the store."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.folders import Folder
 
-FILES = 16
-
 
 class PublishedDocuments:
-    """One line of JSON per ``key``, in a fixed set of files ``documents-<n>.json``.
+    """One line of JSON per ``key``, in a fixed set of files ``documents-<n>-of-<count>.json``.
 
     A key always lies in the same file, and a file gets its new content in one step. A reader therefore finds each
-    document once, old or new, even while a job publishes. Nothing else in the folder is touched.
+    document once, old or new, even while a job publishes. Nothing else in the folder is touched. The count is that
+    of the shuffle partitions when the folder is first filled.
     """
 
     def __init__(self, folder: Folder, key: str, schema: str):
         self.folder = folder
         self.key = key
         self.schema = schema
+        counts = [name.removesuffix(".json").rpartition("-")[2] for name in folder.names("documents-0-of-*.json")]
+        self.file_count = int(counts[0] if counts else folder.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def replace(self, documents: DataFrame, files: Iterable[int] = range(FILES)) -> DataFrame:
+    def replace(self, documents: DataFrame, files: Sequence[int] | None = None) -> DataFrame:
         """Make ``documents`` the whole content of the ``files``, by default of all; return all that is published."""
-        files = list(files)
-        dealt = documents.withColumn("file", self.file_number()).where(F.col("file").isin(files))
+        dealt = documents.withColumn("file", self.file_number()).repartitionById(self.file_count, "file")
         with self.folder.draft() as draft:
-            dealt.repartitionById(FILES, "file").write.partitionBy("file").json(draft.path, ignoreNullFields=False)
-            for number in files:
-                self.folder.take_file(f"documents-{number:02d}.json", draft / f"file={number}", "*.json")
+            dealt.write.partitionBy("file").json(draft.path, ignoreNullFields=False)
+            for number in range(self.file_count) if files is None else files:
+                name = f"documents-{number}-of-{self.file_count}.json"
+                self.folder.take_file(name, draft / f"file={number}", "*.json")
         return self.read()
 
     def read(self) -> DataFrame:
@@ -38,4 +39,4 @@ class PublishedDocuments:
 
     def file_number(self) -> Column:
         """The file that a row's key belongs in."""
-        return F.pmod(F.hash(self.key), F.lit(FILES))
+        return F.pmod(F.hash(self.key), F.lit(self.file_count))

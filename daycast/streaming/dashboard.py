@@ -64,9 +64,10 @@ def _keep_published(
 ) -> None:
     """Upsert every batch into ``table``, and rewrite only the files that hold the documents of its sites."""
 
-    def publish(batch: DataFrame, _: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         touched = table.upsert(batch).select(documents.file_number()).distinct()
-        files = [number for [number] in touched.collect()]
+        # The first batch also withdraws whatever other jobs have published there.
+        files = [number for [number] in touched.collect()] if batch_id else list(range(documents.file_count))
         documents.replace(documents_for(documents.file_number().isin(files)), files)
 
     if not documents.folder.exists():
