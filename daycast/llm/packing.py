@@ -24,7 +24,7 @@ from daycast.llm.tokenizing import TOKEN, ByteTokenizer
 TOKENIZE_BYTES = 4 * 1024**2
 WINDOWS_PER_BATCH = 256
 # One merging task holds the open windows of this many packing tasks.
-MERGE_FAN_IN = 64
+MERGE_FAN_IN = 8
 
 _NUMBERS = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary()), ("state", pa.string())])
