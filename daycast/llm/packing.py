@@ -21,7 +21,7 @@ from daycast.llm.arrays import slices
 from daycast.llm.frames import broadcast_model, stored, texts_of
 from daycast.llm.tokenizing import TOKEN, ByteTokenizer
 
-TOKENIZE_BYTES = 4 * 1024**2
+TOKENIZE_BYTES = 2 * 1024**2
 WINDOWS_PER_BATCH = 256
 # One merging task holds the open windows of this many packing tasks.
 MERGE_FAN_IN = 8

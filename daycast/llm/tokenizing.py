@@ -14,8 +14,8 @@ from daycast.llm.arrays import utf8
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 # What a Python worker may spend on remembered pieces and their ids. The common ones are met, and kept, first.
-MAX_CACHE_BYTES = 40 * 1024**2
-PIECES_PER_CALL = 4096
+MAX_CACHE_BYTES = 32 * 1024**2
+PIECES_PER_CALL = 1024
 
 
 class ByteTokenizer:
