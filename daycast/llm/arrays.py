@@ -39,9 +39,13 @@ def release_memory() -> None:
 
 def slice_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive, non-empty ranges of rows with about ``size`` bytes each."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    return ranges_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def ranges_by_size(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """``slice_ranges`` for rows whose bytes are known."""
     starts = np.flatnonzero(changes(np.cumsum(lengths + 64) // size)).tolist()
-    return zip(starts, [*starts[1:], len(texts)])
+    return zip(starts, [*starts[1:], len(lengths)])
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,7 @@
 """Formatting conversations as prefix trees, so that turns they begin with in common are trained on once.
 
-Sorting conversations by their turns puts them in the depth-first order of their prefix tree. They are therefore
-dealt out by ranges of that order, which also splits a first turn that very many share, and every task builds its
-trees while holding only one of them.
+Conversations reach a task in the depth-first order of their prefix tree, so it builds its trees while holding only
+one of them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,16 +10,18 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from daycast.llm.arrays import ranges_by_size
 from daycast.llm.chat_template import ChatTemplate
-from daycast.llm.frames import broadcast_model, or_empty
+from daycast.llm.conversations import PART_BYTES, TURN_OVERHEAD_BYTES, gather_examples
+from daycast.llm.frames import broadcast_model
 from daycast.llm.tokenizing import ByteTokenizer
 
 TRAINED_ROLE = "assistant"
-CONVERSATIONS_AT_ONCE = 512
+TOKENIZE_BYTES = 2 * 1024**2
 ITEMS_PER_BATCH = 1 << 20
 
 _INTERVAL = [("start", pa.int32()), ("stop", pa.int32())]
@@ -32,12 +33,13 @@ _TREES = pa.schema(
         "position_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "turns": pa.list_(pa.struct(_TURN)),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_turn": pa.int32()})),
+        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "part": pa.int64(), "last_turn": pa.int32()})),
     }
 )
 _CONVERSATIONS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "part": pa.int64(),
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "loss_text": pa.string(),
@@ -67,7 +69,7 @@ class PrefixTree:
 
     nodes: list[_Node] = field(default_factory=list)
     path: list[int] = field(default_factory=list)
-    conversations: list[tuple[int | None, int]] = field(default_factory=list)
+    conversations: list[tuple[int | None, int | None, int]] = field(default_factory=list)
     tokens: int = 0
 
     def shared_turns(self, turns: list[EncodedTurn]) -> int:
@@ -77,7 +79,7 @@ class PrefixTree:
                 return depth
         return min(len(self.path), len(turns))
 
-    def add(self, conv_id: int | None, turns: list[EncodedTurn]) -> None:
+    def add(self, conv_id: int | None, part: int | None, turns: list[EncodedTurn]) -> None:
         """Append the turns of a conversation that are not shared."""
         del self.path[self.shared_turns(turns) :]
         for turn in turns[len(self.path) :]:
@@ -89,7 +91,7 @@ class PrefixTree:
             self.tokens += len(turn.ids)
         for node in self.path:
             self.nodes[node].shared_by += 1
-        self.conversations.append((conv_id, self.path[-1]))
+        self.conversations.append((conv_id, part, self.path[-1]))
 
     def row(self) -> dict[str, Any]:
         """The tree as a row of the result."""
@@ -105,7 +107,11 @@ class PrefixTree:
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer_path: str | None = None, max_tokens: int = 16_384, max_conversations: int = 1024
+    turns: DataFrame,
+    tokenizer_path: str | None = None,
+    max_tokens: int = 16_384,
+    max_conversations: int = 1024,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Format and tokenize the rows ``conv_id, turn, role, text`` as one row per tree of conversations.
 
@@ -115,44 +121,39 @@ def format_conversations(
     ``attends`` to causally. ``conversations`` names the ``last_turn`` of each; the first of them is the ``tree_id``.
 
     A tree that would exceed ``max_tokens`` or ``max_conversations`` is continued in another row, which repeats the
-    shared turns. A conversation is one training example and is never cut, however long. Turns are ordered by
-    ``turn``, nulls last, then by role and text; repeated rows all stay. Null role and text are empty, rows with a
-    null ``conv_id`` form one conversation, other columns are ignored, and no rows give no trees.
+    shared turns. A conversation of up to ``part_bytes`` is one training example, whose ``part`` is null. A longer one
+    is cut between turns into examples of about that size with ascending ``part`` numbers, which together hold every
+    turn; no task sees all of it.
+
+    Turns are ordered by ``turn``, nulls last, and within an example then by role and text; repeated rows all stay.
+    Null role and text are empty, rows with a null ``conv_id`` form one conversation, other columns are ignored, and
+    no rows give no trees.
     """
     shared = broadcast_model(turns.sparkSession, ByteTokenizer(tokenizer_path))
 
     def trees(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         tree = PrefixTree()
-        for conv_id, encoded in _encoded(batches, shared.value):
+        for conv_id, part, encoded in _encoded(batches, shared.value):
             known = tree.shared_turns(encoded)
             fits = tree.tokens + sum(len(turn.ids) for turn in encoded[known:]) <= max(max_tokens, tree.tokens)
             if tree.nodes and not (known and fits and len(tree.conversations) < max_conversations):
                 yield tree.row()
                 tree = PrefixTree()
-            tree.add(conv_id, encoded)
+            tree.add(conv_id, part, encoded)
         if tree.nodes:
             yield tree.row()
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(trees(batches), _TREES, "input_ids")
 
-    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    return (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn("path", F.transform("turns", lambda one: F.xxhash64(one.role, one.text)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-        .select("conv_id", "turns")
-        .mapInArrow(build, from_arrow_schema(_TREES))
-    )
+    return gather_examples(turns, part_bytes).mapInArrow(build, from_arrow_schema(_TREES))
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Decode every conversation of some trees from the tokens that its last turn attends to, as a model sees it.
 
-    The result is ``conv_id``, the ``formatted`` text, the ``turns`` parsed from that, and ``loss_text``: all that is
-    under the loss mask, unescaped and joined.
+    The result is ``conv_id, part``, the ``formatted`` text, the ``turns`` parsed from that, and ``loss_text``: all
+    that is under the loss mask, unescaped and joined.
     """
     shared = broadcast_model(trees.sparkSession, ByteTokenizer(tokenizer_path))
 
@@ -166,7 +167,7 @@ def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> D
                     intervals = nodes[decoded_turn]["attends"].as_py()
                     seen = np.concatenate([np.arange(interval["start"], interval["stop"]) for interval in intervals])
                     decoded = _decoded(ids[seen], loss[seen], shared.value, template)
-                yield {"conv_id": member["conv_id"], **decoded}
+                yield {"conv_id": member["conv_id"], "part": member["part"], **decoded}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(conversations(batches), _CONVERSATIONS, "formatted")
@@ -177,12 +178,13 @@ def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> D
 
 def _encoded(
     batches: Iterable[pa.RecordBatch], tokenizer: ByteTokenizer
-) -> Iterator[tuple[int | None, list[EncodedTurn]]]:
+) -> Iterator[tuple[int | None, int | None, list[EncodedTurn]]]:
     """The three parts of a turn are tokenized apart, so that no token straddles the edge of the loss mask."""
     template = ChatTemplate(tokenizer.special_strings)
     for batch in batches:
-        for first in range(0, len(batch), CONVERSATIONS_AT_ONCE):
-            rows = batch.slice(first, CONVERSATIONS_AT_ONCE).to_pylist()
+        lengths = pc.binary_length(batch["turns"].flatten().field("text")).to_numpy() + TURN_OVERHEAD_BYTES
+        for start, stop in ranges_by_size(np.bincount(pc.list_parent_indices(batch["turns"]), lengths), TOKENIZE_BYTES):
+            rows = batch.slice(start, stop - start).to_pylist()
             turns = [turn for row in rows for turn in row["turns"]]
             parts = [part for turn in turns for part in template.parts(turn["role"], turn["text"])]
             ids, bounds = tokenizer.encode(pa.array(parts, pa.large_string()))
@@ -190,7 +192,7 @@ def _encoded(
             cuts = bounds[3:-1:3]
             encoded = map(EncodedTurn, np.split(ids, cuts), np.split(np.repeat(trained, np.diff(bounds)), cuts))
             for row in rows:
-                yield row["conv_id"], [next(encoded) for _ in row["turns"]]
+                yield row["conv_id"], row["part"], [next(encoded) for _ in row["turns"]]
 
 
 def _decoded(ids: np.ndarray, loss: np.ndarray, tokenizer: ByteTokenizer, template: ChatTemplate) -> dict[str, Any]:

@@ -46,6 +46,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *keys: Column | str) -> DataFr
 
     This is a Bloom filter of fixed size, to be followed by the real join. The fuller it is, the less it saves.
     """
+    return sift(rows, wanted, *keys)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, *keys: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass ``prefilter``, and all others. Rows with equal keys, null included, are on the same side."""
     code = F.xxhash64(*keys)
     word = F.pmod(code, F.lit(FILTER_WORDS))
     first, second = (
@@ -54,7 +59,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *keys: Column | str) -> DataFr
     )
     bits = first.bitwiseOR(second)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (bloom["_word"] == word) & (bloom["_bits"].bitwiseAND(bits) == bits), "semi")
+    passes = (bloom["_word"] == word) & (bloom["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "semi"), rows.join(F.broadcast(bloom), passes, "anti")
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Prefix trees must give back every conversation exactly. All turns here are made up for the tests."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -89,5 +91,19 @@ def test_odd_rows_come_back_in_a_defined_order(spark):
     assert trees.where("array_contains(input_ids, 50256)").isEmpty()
 
 
+def test_a_conversation_that_holds_most_rows_is_cut_into_bounded_parts(spark):
+    hot = [(("user", "assistant")[at % 2], prose(at, 5)) for at in range(600)]
+    unnumbered = [("assistant", "again")] * 500 + [("user", prose(n, 5)) for n in range(300)]
+    rows = numbered(spark, BRANCHING | {9: hot}).union(turn_rows(spark, [(None, None, *turn) for turn in unnumbered]))
+    trees = format_conversations(rows, part_bytes=2_000)
+    read = read_conversations(trees).orderBy("conv_id", "part").collect()
+    found = defaultdict(list)
+    for row in read:
+        found[row.conv_id] += map(tuple, row.turns)
+    assert sorted(found.pop(None)) == sorted(unnumbered) and found == BRANCHING | {9: hot}
+    assert {row.conv_id for row in read if row.part is None} == set(BRANCHING)
+    assert max(len(row.turns) for row in read) < 150
+
+
 def test_no_turns_give_no_trees(spark):
     assert_round_trip(format_conversations(turn_rows(spark, [])), {})
