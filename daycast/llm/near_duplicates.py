@@ -3,6 +3,9 @@
 Documents that share a band are gathered around the least id in it, their hub. Such a neighbourhood is verified in
 tiles of bounded size, each of which returns a spanning forest of the links in it, so no list of candidate pairs
 ever exists. Only the texts of candidates are shuffled.
+
+In a neighbourhood too large for one tile, the shingles that only one member has bound how similar it can be to any
+other. That gives the neighbourhood its most typical member as hub, and rules out most other pairs without a look.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,6 +30,8 @@ DOCUMENT_WEIGHT = 500
 SHINGLES_PER_PRODUCT = 2048
 
 _DIGEST = ["digest_high", "digest_low"]
+# A member's kind is a set of these bits. Two members with a bit in common need not be compared.
+_ON_FRINGE, _IN_CORE, _KINDS = 1, 2, 4
 
 
 @dataclass(frozen=True)
@@ -73,14 +78,14 @@ def near_duplicate_groups(documents: DataFrame, settings: DedupSettings = DedupS
     distinct = linkable.join(copies, ["doc_id", *_DIGEST], "anti")
 
     members = materialize(_in_blocks(_neighbourhoods(linkable, distinct), settings))
-    links = _verified_links(_tiles_with_hub(members), texts, settings)
-    components = connected_components(links.union(copies.select("first", "doc_id")))
-
-    crowded = members.where((F.col("blocks") > 1) & (F.col("doc_id") != F.col("hub")))
-    if not crowded.isEmpty():
-        hopeful = crowded.join(_could_link(crowded, linkable, texts, settings), "doc_id", "semi")
-        links = _verified_links(_tiles_between_blocks(hopeful, components, settings), texts, settings)
-        components = connected_components(links.union(components))
+    tiles, crowded = _tiles_with_hub(members.where("blocks = 1")), members.where("blocks > 1")
+    if any_crowded := not crowded.isEmpty():
+        crowded = _recentred(crowded, _prospects(crowded, linkable, texts, settings), settings)
+        tiles = tiles.union(_tiles_with_hub(crowded))
+    components = connected_components(_verified_links(tiles, texts, settings).union(copies.select("first", "doc_id")))
+    if any_crowded:
+        tiles = _tiles_between_blocks(crowded.where("doc_id != hub"), components, settings)
+        components = connected_components(_verified_links(tiles, texts, settings).union(components))
 
     component = F.coalesce("component", "doc_id")
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
@@ -160,10 +165,13 @@ def _tiles_with_hub(members: DataFrame) -> DataFrame:
     return members.select("doc_id", "hub", F.explode(blocks).alias("tile"))
 
 
-def _could_link(members: DataFrame, sketches: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFrame:
-    """The ids of those members that share enough of their shingles with any other members to reach the threshold.
+def _prospects(members: DataFrame, sketches: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFrame:
+    """``doc_id, private_share, on_fringe`` for the members that share enough shingles to reach the threshold at all.
 
     That rules out, in linear time, the many documents that meet in a band only for a passage they all quote.
+
+    A set of n shingles, p of them private, is at most (n - p) / (n + p) similar to one with p or more private ones.
+    It is on the fringe if that is below the threshold, so two such sets are never linked with each other.
     """
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,33 +191,57 @@ def _could_link(members: DataFrame, sketches: DataFrame, texts: DataFrame, setti
         .groupBy("digest_low")
         .count()
     )
-    shared, (part, whole) = F.col("n_shingles") - F.coalesce("count", F.lit(0)), settings.threshold
-    sizes = sketches.join(ids, "doc_id", "semi").join(private, "digest_low", "left")
-    return sizes.where(shared * whole >= F.col("n_shingles") * part).select("doc_id")
+    size, own, (part, whole) = F.col("n_shingles"), F.coalesce("count", F.lit(0)), settings.threshold
+    return (
+        sketches.join(ids, "doc_id", "semi")
+        .join(private, "digest_low", "left")
+        .where((size - own) * whole >= size * part)
+        .groupBy("doc_id")
+        .agg(
+            F.min(own / size).alias("private_share"),
+            F.every((size - own) * whole < (size + own) * part).alias("on_fringe"),
+        )
+    )
+
+
+def _recentred(members: DataFrame, prospects: DataFrame, settings: DedupSettings) -> DataFrame:
+    """The members that have prospects, in new blocks around the one with the least private text.
+
+    Edited copies may all be close to their original and not to each other, and the original need not have the least id.
+    """
+    hopeful = materialize(members.join(prospects, "doc_id"))
+    centres = hopeful.groupBy("hub").agg(F.min(F.struct("private_share", "doc_id")).doc_id.alias("centre"))
+    moved = hopeful.join(materialize(centres), "hub").selectExpr("centre AS hub", "doc_id", "n_shingles", "on_fringe")
+    return materialize(_in_blocks(materialize(moved.distinct()), settings))
 
 
 def _tiles_between_blocks(members: DataFrame, components: DataFrame, settings: DedupSettings) -> DataFrame:
-    """Tiles in which every two members of a large neighbourhood meet, unless both are in its largest group so far.
+    """Tiles in which every two members of a large neighbourhood meet whose link is possible and would be news.
 
-    The work is that of the outsiders against everyone, so a group of close copies of any size costs nothing here.
+    Neither two members of its core, the largest group so far, nor two on its fringe need to. Close copies therefore
+    cost nothing here however many they are, and nor do texts that each differ from a template in their own way.
     """
-    known = members.select("hub", "doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("node"), "left")
+    known = members.drop("blocks", "block").join(components, F.col("doc_id") == F.col("node"), "left")
     grouped = materialize(known.withColumn("component", F.coalesce("component", "doc_id")))
     largest = F.max_by("component", F.struct("count", "component")).alias("core")
     cores = materialize(grouped.groupBy("hub", "component").count().groupBy("hub").agg(largest))
-    sided, outside = grouped.join(cores, "hub"), F.col("component") != F.col("core")
-    sizes = sided.groupBy("hub").agg(
-        _blocks_for(outside, settings).alias("outer"), _blocks_for(~outside, settings).alias("inner")
-    )
-
-    # The outsiders' blocks are numbered first.
-    outer, blocks, draw = F.col("outer"), F.col("outer") + F.col("inner"), F.xxhash64("doc_id")
-    block, other = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, "inner")), F.col("other")
+    in_core = F.col("component") == F.col("core")
+    kind = in_core.cast("int") * _IN_CORE + F.col("on_fringe").cast("int") * _ON_FRINGE
+    sided = grouped.join(cores, "hub")
+    by_kind = F.array(*(_blocks_for(kind == k, settings) for k in range(_KINDS)))
+    sizes = sided.groupBy("hub").agg(by_kind.alias("blocks"))
+
+    # A block holds one kind, which is the remainder of its number.
+    blocks, other_kind, other = F.col("blocks"), F.col("other_kind"), F.col("other")
+    block = F.pmod(F.xxhash64("doc_id"), blocks[kind]) * _KINDS + kind
+    is_only_block = sum(blocks[k] for k in range(_KINDS)) == 1
+    to_meet = F.filter(F.lit(list(range(_KINDS))), lambda k: (k.bitwiseAND(kind) == 0) & (blocks[k] > 0))
     return (
-        sided.join(materialize(sizes.where(outer > 0)), "hub")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(outside, blocks).otherwise(outer) - 1)))
-        .where((block != other) | (blocks == 1))
-        .select("doc_id", "hub", (F.least(block, other) * blocks + F.greatest(block, other)).alias("tile"))
+        sided.join(materialize(sizes), "hub")
+        .withColumn("other_kind", F.explode(to_meet))
+        .withColumn("other", F.explode(F.sequence(other_kind, blocks[other_kind] * _KINDS - 1, F.lit(_KINDS))))
+        .where((block != other) | is_only_block)
+        .select("doc_id", "hub", (F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)).alias("tile"))
     )
 
 

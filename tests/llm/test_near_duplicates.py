@@ -95,19 +95,35 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, block_weight):
     assert as_tuples(groups) == [(n, len(sets[n]), first, n == first) for n, first in expected.items()]
 
 
-def test_documents_that_only_quote_the_same_passage_are_not_all_compared(spark, monkeypatch):
-    tiles, verified_links = [], near_duplicates._verified_links
+@pytest.fixture
+def tiles(monkeypatch):
+    """How many texts each pass of verification has looked at."""
+    counts, verified_links = [], near_duplicates._verified_links
 
     def counted(rows, *arguments):
-        tiles.append(rows.count())
+        counts.append(rows.count())
         return verified_links(rows, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    return counts
+
+
+def test_documents_that_only_quote_the_same_passage_are_not_all_compared(spark, tiles):
     quoting = documents(spark, [(n, f"{prose('passage', 75)} {prose(n, 25)}") for n in range(150)])
     assert all(row.kept for row in near_duplicate_groups(quoting, DedupSettings(block_weight=6_000)).collect())
     assert tiles[0] > 0 and tiles[1] == 0
 
 
+@pytest.mark.parametrize("with_original", [False, True])
+def test_copies_just_too_far_from_each_other_are_not_all_compared(spark, tiles, with_original):
+    # Each copy is 0.87 similar to the original, and 0.77 to every other copy.
+    original = prose("original", 104)
+    rows = [(n, f"{original} {prose(n, 15)}") for n in range(150)] + [(999, original)] * with_original
+    groups = near_duplicate_groups(documents(spark, rows), DedupSettings(block_weight=6_000)).collect()
+    assert sum(row.kept for row in groups) == (1 if with_original else 150)
+    assert tiles[1] == 0
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark, odd_documents):
     close = [(20, prose(20, 24)), (21, prose(20, 20)), (22, prose(22, 24)), (23, prose(22, 19))]
     copies = [(30, prose(6, 30)), (31, prose(7, 30)), (32, "42\t!?"), (33, None), (34, prose(8, 99_000))]
