@@ -23,6 +23,8 @@ TOXIC_FROM = 0.5
 _ALPHABET = word_alphabet(bytes(code for code in range(128) if not chr(code).isalnum()))
 # The first bytes of a word stand for all its inflections.
 STEM_BYTES = (4, 6, 8)
+# A word may be harmless once and abusive when it is insisted on, so a feature has a weight for each of these counts.
+REPEATS = (1, 2, 3)
 # A feature is a 64-bit hash whose lowest bit tells pairs of words from single ones.
 _PAIR = np.uint64(1)
 _BIAS = 0
@@ -52,15 +54,17 @@ class Vocabulary:
     max_skip: int
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Every distinct pair of a text and a feature in it, as row and index, in the order of the rows."""
+        """The rows of the texts in order, and their coordinates: one for each of the REPEATS that a feature reaches."""
         found = []
         for rows, features in text_features(texts, self.max_skip):
             likely = np.flatnonzero(self._sieve[_sieve_cells(features)])
             indexes = np.minimum(np.searchsorted(self.features, features[likely]), len(self.features) - 1)
             found.append((rows[likely] << 32 | indexes)[self.features[indexes] == features[likely]])
         pairs = np.sort(np.concatenate(found))
-        pairs = pairs[changes(pairs)]
-        return pairs >> 32, pairs.astype(np.int32)
+        firsts = np.flatnonzero(changes(pairs))
+        reached, repeat = np.nonzero(np.diff(firsts, append=len(pairs))[:, None] >= REPEATS)
+        pairs = pairs[firsts[reached]]
+        return pairs >> 32, pairs.astype(np.int32) * len(REPEATS) + repeat.astype(np.int32)
 
     @cached_property
     def _sieve(self) -> np.ndarray:
@@ -71,16 +75,21 @@ class Vocabulary:
 
 @dataclass
 class ToxicityModel:
-    """A weight for the presence of each feature. A text without any, such as an empty one, scores the bias."""
+    """The non-zero weights and their coordinates. A text without any, such as an empty one, scores the bias."""
 
     vocabulary: Vocabulary
+    coordinates: np.ndarray
     weights: np.ndarray
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For every text, the probability that it is toxic."""
         rows, indexes = self.vocabulary.find(texts)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[indexes], len(texts)))
+        return sigmoid(self.bias + np.bincount(rows, self._by_coordinate[indexes], len(texts)))
+
+    @cached_property
+    def _by_coordinate(self) -> np.ndarray:
+        return np.bincount(self.coordinates, self.weights, len(self.vocabulary.features) * len(REPEATS))
 
 
 def train_toxicity(
@@ -103,15 +112,12 @@ def train_toxicity(
     averaged = (
         sample.withColumn("order", F.xxhash64("text", "label"))
         .groupBy(F.pmod("order", F.lit(parts)))
-        .applyInArrow(fit, "feature long, weight double")
-        .groupBy("feature")
+        .applyInArrow(fit, "feature long, repeat long, weight double")
+        .groupBy("feature", "repeat")
         .agg((F.sum("weight") / parts).alias("weight"))
         .toArrow()
     )
-    features, weights = averaged["feature"].to_numpy().view(np.uint64), averaged["weight"].to_numpy()
-    order = np.argsort(features)
-    bias = weights[order[0]] if len(order) else -math.inf
-    return ToxicityModel(Vocabulary(features[order[1:]], settings.max_skip), weights[order[1:]], bias)
+    return _model_of(averaged, settings)
 
 
 def text_features(texts: pa.Array, max_skip: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,7 +162,7 @@ def _fit_part(part: pa.Table, settings: FtrlSettings) -> pa.Table:
     part = part.sort_by("order")
     labels = part["label"].to_numpy()
     vocabulary = Vocabulary(_recurring(part["text"].filter(labels == 1), settings.max_skip), settings.max_skip)
-    bias_index = len(vocabulary.features)
+    bias_index = len(vocabulary.features) * len(REPEATS)
     examples, counts = [], np.zeros((2, bias_index + 1))
     for texts in _sliced(part["text"]):
         rows, indexes = vocabulary.find(texts)
@@ -166,13 +172,22 @@ def _fit_part(part: pa.Table, settings: FtrlSettings) -> pa.Table:
 
     # Leaving out one toxic text and adding four clean ones discounts what is rare.
     excess = (counts[1] - 1) / (counts.sum(axis=0) + 4) - labels.mean()
-    features = np.append(vocabulary.features, np.uint64(_BIAS))
+    features = np.append(np.repeat(vocabulary.features, len(REPEATS)), np.uint64(_BIAS))
     values = np.maximum(excess, 0) / max(1 - labels.mean(), 1e-9) * np.where(features & _PAIR, settings.pair_value, 1)
     values[bias_index] = 1
     examples = [np.append(indexes[values[indexes] > 0], bias_index) for indexes in examples]
     weights = ftrl(examples, labels, values, settings) * values
-    kept = (weights != 0) | (features == _BIAS)
-    return pa.table({"feature": features[kept].view(np.int64), "weight": weights[kept]})
+    kept = np.flatnonzero((weights != 0) | (features == _BIAS))
+    return pa.table({"feature": features[kept].view(np.int64), "repeat": kept % len(REPEATS), "weight": weights[kept]})
+
+
+def _model_of(fitted: pa.Table, settings: FtrlSettings) -> ToxicityModel:
+    """The model with the weights ``feature, repeat, weight``."""
+    hashes, repeats, weights = (fitted[name].to_numpy() for name in ("feature", "repeat", "weight"))
+    own = hashes != _BIAS
+    features, indexes = np.unique(hashes[own].view(np.uint64), return_inverse=True)
+    coordinates, bias = indexes * len(REPEATS) + repeats[own], weights[~own].sum() if len(hashes) else -math.inf
+    return ToxicityModel(Vocabulary(features, settings.max_skip), coordinates, weights[own], bias)
 
 
 def _recurring(texts: pa.ChunkedArray, max_skip: int) -> np.ndarray:

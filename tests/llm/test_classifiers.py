@@ -63,6 +63,17 @@ def test_words_and_skip_grams_are_learnt_with_few_weights(spark, bytes_per_task)
     assert len(model.weights) < len(set(features)) / 500
 
 
+def test_a_stem_that_offends_only_when_it_is_repeated(spark):
+    # Made up for the test: one word that begins with 'zlump' is harmless, and three of them are abuse.
+    def text(seed, mentions):
+        return filler(seed) + "".join(f" zlump{prose((seed, n), 1)} {filler((seed, n), 3)}" for n in range(mentions))
+
+    examples = [(text(n, mentions), int(mentions == 3)) for n, mentions in enumerate([0, 1, 1, 3] * 150)]
+    model = fit(spark, train_toxicity, examples[:500])
+    texts, labels = zip(*examples[500:])
+    assert (model.probabilities(pa.array(texts)) >= 0.5).tolist() == list(labels)
+
+
 @pytest.mark.parametrize("dictionary_bytes", [4_000, 1_000_000])
 def test_shouting_is_told_from_prose_in_any_part_of_a_text(spark, dictionary_bytes):
     # The bad class is ordinary text, corrupted on purpose.
