@@ -2,17 +2,19 @@
 
 import json
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from daycast.models import training
+from daycast.models import boosting, in_task, training
 from daycast.models.boosting import LEAF_STEP
 from daycast.models.per_series import fit_models_per_series
 from daycast.models.scoring import staged_counts, with_every_probability, with_probability
 from daycast.models.settings import BoostSettings
+from daycast.models.shards import ROW_HASH
 from daycast.models.training import fit_models
 from daycast.models.trees import MISSING_BIN, BoostedTrees, sigmoid, to_bins
 from daycast.operators.daily import DailySeries
@@ -40,6 +42,13 @@ def to_rows(spark, values, labels):
     return spark.createDataFrame(table)
 
 
+def hashed_table(count, seed):
+    values, labels, _ = make_data(count, seed)
+    columns = {name: pa.array(column, from_pandas=True) for name, column in zip(FEATURES, values * (1 + seed))}
+    hashes = np.random.default_rng(seed).integers(2**63, size=count)
+    return pa.table({**columns, "y": labels, "other": pa.array(1 - labels, mask=values[1] > 3), ROW_HASH: hashes})
+
+
 def brute_force(values, labels, settings):
     """Textbook boosting that tries every threshold and both sides for missing values: probabilities and gains."""
     weight = np.where(labels == 1, (labels == 0).sum() / (labels == 1).sum(), 1)
@@ -153,6 +162,26 @@ def test_a_series_gets_the_model_that_it_would_get_alone(rows, model):
     assert records[1] == model.to_record() != records[2]
 
 
+@pytest.mark.parametrize("sizes", [(12, 40, 150, 300), (30, 4_000)])
+def test_small_tables_share_their_split_searches_but_not_their_models(monkeypatch, sizes):
+    tables = [(hashed_table(size, seed), ["y", "other"][: 1 + seed % 2]) for seed, size in enumerate(sizes)]
+    alone = [model for table, labels in tables for model in in_task.fit_table(table, FEATURES, labels, SMALL)]
+    monkeypatch.setattr(boosting, "_best_splits", search := Mock(wraps=boosting._best_splits))
+    together = in_task.fit_tables(tables, FEATURES, SMALL)
+    assert [model.to_record() for model in together] == [model.to_record() for model in alone]
+    assert search.call_count <= SMALL.trees * SMALL.depth
+
+
+@pytest.mark.parametrize("l2", [0.01, 1.0, 1000.0])
+def test_candidates_that_a_bound_rules_out_would_not_have_won(monkeypatch, l2):
+    tables = [(hashed_table(size, seed), ["y", "other"]) for seed, size in enumerate([15, 60, 200, 700, 3_000])]
+    settings = BoostSettings(trees=40, l2=l2)
+    pruned = in_task.fit_tables(tables, FEATURES, settings)
+    monkeypatch.setattr(boosting, "_gain_bounds", lambda running, _: np.full(running.shape[1:3], np.inf))
+    exhaustive = in_task.fit_tables(tables, FEATURES, settings)
+    assert [model.to_record() for model in pruned] == [model.to_record() for model in exhaustive]
+
+
 def test_without_rows_or_labels_the_odds_stay_even(rows):
     values = make_data(5)[0]
     for nothing in (rows.limit(0), rows.withColumn("y", F.lit(None).cast("int"))):
