@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daycast.models import boosting, in_task, training
 from daycast.models.boosting import LEAF_STEP
 from daycast.models.per_series import fit_models_per_series
-from daycast.models.scoring import staged_counts, with_every_probability, with_probability
+from daycast.models.scoring import STAGES_PER_TASK, staged_counts, with_every_probability, with_probability
 from daycast.models.settings import BoostSettings
 from daycast.models.shards import ROW_HASH
 from daycast.models.training import fit_models
@@ -226,3 +226,16 @@ def test_scoring_takes_columns_by_name_and_models_by_key(spark, model):
     assert as_tuples(last_stage, "probability", "positives", "negatives") == counted
     with pytest.raises(QualityError, match="noise"):
         with_probability(reordered.drop("noise"), {4: model}, "choice")
+
+
+def test_a_stage_is_counted_once_and_no_task_holds_all_stages(rows, model):
+    values, labels, _ = make_data(5_000)
+    counts = staged_counts(rows.withColumnRenamed("y", "outcome").repartition(5), model)
+    expected = [
+        (tree_count, value, labels[found == value].sum(), (1 - labels)[found == value].sum())
+        for tree_count, found in enumerate(sigmoid(model.staged_log_odds(values)), start=1)
+        for value in np.unique(found)
+    ]
+    assert as_tuples(counts, "tree_count", "probability", "positives", "negatives") == expected
+    stages = counts.groupBy(F.spark_partition_id()).agg(F.count_distinct("tree_count").alias("stages"))
+    assert max(row.stages for row in stages.collect()) <= STAGES_PER_TASK < SMALL.trees
