@@ -13,7 +13,7 @@ from daycast.domain import HORIZONS
 from daycast.features.solar import SOLAR_MODEL_FEATURES
 from daycast.models.trees import BoostedTrees
 from daycast.plans import backfill, backfill_sql, inference, monitoring, promotion, solar_wind_sql, training
-from daycast.recipes import STORM, STORM_WITH_SOLAR
+from daycast.recipes import STORM, STORM_WITH_SOLAR, Recipe
 from daycast.steps.modelling import load_models
 from daycast.store.registry import ModelRegistry, model_schema
 from daycast.workspace import Workspace
@@ -163,6 +163,14 @@ def test_the_better_models_are_promoted_and_a_rerun_trains_no_others(spark, samp
     assert list(results.index[results.is_champion]) == list(results.groupby("horizon_days").roc_auc.idxmax())
 
 
+def test_fresh_challengers_are_judged_without_building_their_rows_again(spark, awkward_dir, store_dir, monkeypatch):
+    labelled_rows, built = Recipe.labelled_rows, []
+    monkeypatch.setattr(Recipe, "labelled_rows", lambda *given: built.append(given) or labelled_rows(*given))
+    first = as_tuples(promotion.retrain_and_promote(spark, awkward_dir, store_dir, QUICK))
+    assert len(built) == 2
+    assert as_tuples(promotion.retrain_and_promote(spark, awkward_dir, store_dir, QUICK)) == first
+
+
 @pytest.mark.parametrize(("job", "rows"), [(promotion.tune_model_thresholds, 0), (promotion.retrain_and_promote, 10)])
 def test_empty_tables_leave_nothing_to_decide(spark, empty_dir, store_dir, job, rows):
     assert len(job(spark, empty_dir, store_dir, QUICK).collect()) == rows
